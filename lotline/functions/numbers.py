@@ -52,13 +52,17 @@ def parse_whole(column: ColumnOrName) -> Column:
     return F.when(text.rlike(_PLAIN_WHOLE), plain).when(text.rlike(_DECIMAL), unusual)
 
 
-def _without_currency_marks(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("$")), F.lit(","))
+def _amount_above(column: ColumnOrName, floor: float) -> Column:
+    text = as_column(column).cast("string")
+    bare = F.replace(F.replace(text, F.lit("$")), F.lit(","))
+    amount = bare.try_cast("double")
+    is_in_range = bare.rlike(_DECIMAL) & (amount > floor) & (amount < math.inf)
+    return F.when(text.rlike(_PLAIN_AMOUNT) | is_in_range, amount)
 
 
 def parse_currency(column: ColumnOrName) -> Column:
     """The finite number left without ``$``, commas and outer spaces; otherwise null."""
-    return parse_decimal(_without_currency_marks(as_column(column).cast("string")))
+    return _amount_above(column, -math.inf)
 
 
 def is_invalid_amount(column: ColumnOrName) -> Column:
@@ -68,10 +72,4 @@ def is_invalid_amount(column: ColumnOrName) -> Column:
 
 def valid_amount(column: ColumnOrName) -> Column:
     """``parse_currency`` where that is above zero; otherwise null."""
-    text = as_column(column).cast("string")
-    bare = _without_currency_marks(text)
-    amount = bare.try_cast("double")
-    is_valid = text.rlike(_PLAIN_AMOUNT) | (
-        bare.rlike(_DECIMAL) & (amount > 0) & (amount < math.inf)
-    )
-    return F.when(is_valid, amount)
+    return _amount_above(column, 0.0)

@@ -1,4 +1,4 @@
-"""Applying changes to keyed tables, and finding the changes between two of them."""
+"""Deciding between versions of keyed rows, and finding the changes between two tables."""
 
 from collections.abc import Sequence
 
@@ -18,19 +18,31 @@ def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataF
     return newest.select(*keys, "_row.*").select(*df.columns)
 
 
-def merge_latest(
+def touched_by(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``stored``, one per key, whose key occurs in ``changes``.
+
+    While the changed keys are few enough to broadcast, the stored table is not shuffled.
+    """
+    return Lookup(changes.select(*keys).distinct(), keys).attach(stored, "semi", skewed=False)
+
+
+def winning_rows(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """``stored``, one row per key, with the ``changes`` that are newer than its rows applied.
+    """For each changed key, the latest of its changes and its stored row: what to upsert.
+
+    Because stored rows compete too, repeating or reordering merges gives the same table.
+    """
+    return latest(touched_by(stored, changes, keys).unionByName(changes), keys, order_by)
+
+
+def overlay(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` with ``rows`` inserted, or put in place of those with their key.
 
-    Repeating or reordering merges gives the same table. While the changed keys are few enough
-    to broadcast, the stored rows that they do not touch are never shuffled.
+    Both have one row per key.
     """
-    touched = Lookup(changes.select(*keys).distinct(), keys)
-    if not touched.is_small:
-        return latest(stored.unionByName(changes), keys, order_by)
-    contested = touched.attach(stored, "semi").unionByName(changes)
-    return touched.attach(stored, "anti").unionByName(latest(contested, keys, order_by))
+    replaced = Lookup(rows.select(*keys), keys)
+    return replaced.attach(table, "anti", skewed=False).unionByName(rows)
 
 
 def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,9 +58,3 @@ def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
         .where("_old IS DISTINCT FROM _new")
         .select(*keys, F.expr(kind).alias("difference"), "_new.*")
     )
-
-
-def apply_differences(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``table`` with the result of ``differences`` applied. Applying it twice changes nothing."""
-    untouched = table.join(changed.select(*keys), list(keys), "anti")
-    return untouched.unionByName(changed.where("difference != 'delete'").drop("difference"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import all_present
 from lotline.functions.numbers import finite
 from lotline.operators.lookup import Lookup
-from lotline.operators.quantiles import median, summarize, with_overall_group
+from lotline.operators.quantiles import Count, median, summarize, with_overall_group
 from lotline.workspace import small_table
 
 _OVERALL_SCHEMA = "fill double, n_donors bigint"
@@ -65,12 +65,12 @@ class Imputer:
         if rule is Rule.GROUP_FIRST and not (by and order_by):
             raise ValueError("The group_first rule needs both by and order_by.")
         by = () if rule is Rule.GLOBAL_MEDIAN else by
-        values = with_overall_group(donors.withColumn(column, finite(column)), by)
+        values = with_overall_group(donors, by)
         if rule is not Rule.GROUP_FIRST:
             fill = median(column, exact=exact)
-            return cls(column, summarize(values, by, fill=fill, n_donors=F.count(column)))
+            return cls(column, summarize(values, by, fill=fill, n_donors=Count(column)))
         fills = summarize(
-            values.withColumn("_overall", ~all_present(by)),
+            values.withColumns({column: finite(column), "_overall": ~all_present(by)}),
             by,
             overall=median(column, where="_overall", exact=exact),
             first=first_present(column, order_by),

@@ -1,28 +1,20 @@
 """Grouped aggregation with exact medians and quantiles, for groups of any size.
 
 Spark's ``percentile`` holds every distinct value of a group in one task. ``summarize`` counts the
-groups first, and sorts a group whole only if it has at most ``spark.lotline.groupRows`` rows.
-
-A larger group is narrowed instead. Its values are counted in the cells of a logarithmic grid,
-which is an ordinary aggregation that combines before the shuffle and spreads over all tasks. The
-running count shows which cell holds each wanted rank. If those cells still hold too many rows
-they are counted again on a finer grid, and in the end only their values are gathered and sorted.
-A cell whose values are all equal is never gathered, however many rows it has.
+groups first, and sorts one in a task only if it has at most ``spark.lotline.groupRows`` rows.
+Larger groups go through ``select_ranks``, which never brings their rows together.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline import settings
 from lotline.functions.columns import all_present, quoted
 from lotline.operators.lookup import Lookup
-
-# Cells per factor of e, as powers of two. The first grid covers all doubles in under 3 million
-# cells, each later one cuts a cell into 2**14, and the last (None) is the values themselves.
-_GRID_BITS = (10, 24, 38, None)
+from lotline.operators.selection import Rank, select_ranks
 
 # Sketches are twice as fine as the promised rank error of n / 10,000.
 _SKETCH_ACCURACY = 20_000
@@ -54,115 +46,47 @@ class OrderStatistic:
     where: str = "true"
 
 
-def median(column: str, where: str = "true", *, exact: bool = True) -> Quantile:
-    """The median, as an output of ``summarize``. The exact one averages the middle pair."""
-    return Quantile(column, 0.5, where, exact)
+@dataclass(frozen=True)
+class Count:
+    """The number of a column's finite values or, without a column, of the group's rows.
+
+    Unlike ``F.count`` it costs large groups no pass of its own beside a quantile of that column.
+    """
 
+    column: str | None = None
+    where: str = "true"
 
-class _Measure:
-    """One column of values and the positions wanted from it. Its methods return SQL text."""
 
-    def __init__(self, name: str, column: str, where: str):
-        self.name = name
-        number = f"double({quoted(column)})"
-        self.definition = f"if(({where}) AND abs({number}) < double('inf'), {number}, NULL)"
-        self.slots: dict[tuple[float, int], str] = {}
-        self.sketched: list[float] = []
+Output = Column | Quantile | OrderStatistic | Count
+
+
+def median(column: str, where: str = "true", *, exact: bool = True) -> Quantile:
+    """The median, as an output of ``summarize``. The exact one averages the middle pair."""
+    return Quantile(column, 0.5, where, exact)
 
-    def request(self, wanted: Quantile | OrderStatistic) -> str:
-        """Note what ``wanted`` needs, and return its formula over the aggregated columns."""
-        if isinstance(wanted, OrderStatistic):
-            return self._slot(wanted.fraction, wanted.shift)
-        if not wanted.exact:
-            self.sketched.append(wanted.fraction)
-            return f"{self.name}_sketch[{len(self.sketched) - 1}]"
-        low, high = self._slot(wanted.fraction, 0), self._slot(wanted.fraction, 1)
-        weight = f"({wanted.fraction}D * ({self.name}_count - 1) % 1)"
-        between = f"{low} * (1 - {weight}) + {high} * {weight}"
-        return f"if({weight} = 0 OR {low} = {high}, {low}, {between})"
 
-    def _slot(self, fraction: float, shift: int) -> str:
-        return self.slots.setdefault((fraction, shift), f"{self.name}_{len(self.slots)}")
-
-    def ranks(self, count: str) -> dict[str, str]:
-        """Each slot's position, from 0, among ``count`` sorted values."""
-        return {
-            slot: f"(floor({fraction}D * ({count} - 1)) + {shift})"
-            for (fraction, shift), slot in self.slots.items()
-        }
-
-    def in_wanted_cell(self, *, mixed_only: bool = False) -> str:
-        """Whether the value lies in a slot's cell, or in one that holds differing values."""
-        return " OR ".join(
-            f"({self.name} >= {slot}_low AND {self.name} <= {slot}_high"
-            + (f" AND {slot}_low < {slot}_high)" if mixed_only else ")")
-            for slot in self.slots.values()
-        )
-
-    def aggregates(self, narrowed: bool) -> list[str]:
-        """The sketch, or the count and the sorted values, that the requests need."""
-        name, needed = self.name, []
-        if self.sketched:
-            fractions = ", ".join(f"{fraction}D" for fraction in self.sketched)
-            sketch = f"percentile_approx({name}, array({fractions}), {_SKETCH_ACCURACY})"
-            needed.append(f"{sketch} AS {name}_sketch")
-        if self.slots:
-            gathered = f"{name}_wanted" if narrowed else name
-            needed.append(f"count({name}) AS {name}_count")
-            needed.append(f"sort_array(collect_list({gathered})) AS {name}_sorted")
-        return needed
-
-    def picks(self, narrowed: bool) -> list[str]:
-        """Each slot's value, taken from the sorted values or from its cell."""
-        picks = []
-        for slot, rank in self.ranks(f"{self.name}_count").items():
-            value = f"get({self.name}_sorted, int({rank}))"
-            if narrowed:
-                value = (
-                    f"CASE WHEN _crowded IS NULL THEN {value}"
-                    f" WHEN {slot}_low = {slot}_high THEN {slot}_low"
-                    f" ELSE get({self.name}_sorted, int({rank} - {slot}_skipped)) END"
-                )
-            picks.append(f"{value} AS {slot}")
-        return picks
-
-
-def summarize(
-    df: DataFrame, by: Sequence[str], /, **outputs: Column | Quantile | OrderStatistic
-) -> DataFrame:
+def summarize(df: DataFrame, by: Sequence[str], /, **outputs: Output) -> DataFrame:
     """``df.groupBy(*by).agg(...)`` in which an output may be a quantile or an order statistic.
 
-    >>> summarize(homes, ["state"], n=F.count("*"), typical=median("price", where="is_sold = 1"))
+    >>> summarize(homes, ["state"], mean=F.avg("price"), sold=median("price", "is_sold = 1"))
 
-    Exact statistics run the counting passes at once; the final aggregation stays lazy.
+    Exact statistics run their counting passes at once; the last step stays lazy.
     """
-    by_source: dict[tuple[str, str], _Measure] = {}
-    ordinary, results = [], []
-    for name, wanted in outputs.items():
-        if isinstance(wanted, Column):
-            ordinary.append(wanted.alias(name))
-            results.append(quoted(name))
-            continue
-        source = (wanted.column, wanted.where)
-        measure = by_source.setdefault(source, _Measure(f"_m{len(by_source)}", *source))
-        results.append(f"{measure.request(wanted)} AS {quoted(name)}")
-    measures = list(by_source.values())
-    exact = [measure for measure in measures if measure.slots]
-
-    values = df.selectExpr("*", *(f"{m.definition} AS {m.name}" for m in measures))
-    cells = _narrow(values, by, exact) if exact else None
-    narrowed = cells is not None
-    if narrowed:
-        values = _mark_wanted(cells.attach(values), exact)
-    if any(measure.sketched for measure in measures):
+    needs = _Needs()
+    results = [f"{needs.formula(wanted)} AS {quoted(name)}" for name, wanted in outputs.items()]
+    values = df.selectExpr("*", *(f"{sql} AS {name}" for sql, name in needs.series.items()))
+    if needs.sketched:
         values = values.coalesce(_SKETCH_TASKS)
 
-    gathering = [F.expr(text) for m in measures for text in m.aggregates(narrowed)]
-    groups = values.groupBy(*by).agg(*ordinary, *gathering)
-    if narrowed:
-        groups = cells.attach(groups, skewed=False)
-    picked = groups.selectExpr("*", *(text for m in exact for text in m.picks(narrowed)))
-    return picked.selectExpr(*map(quoted, by), *results)
+    large = _large_groups(values, by) if needs.ranks else None
+    if large is None:
+        groups = _sort_in_tasks(values, by, needs)
+    elif not by:
+        groups = _select_across_tasks(values, large, needs)
+    else:
+        small = _sort_in_tasks(large.attach(values, "anti"), by, needs)
+        groups = small.unionByName(_select_across_tasks(large.attach(values, "semi"), large, needs))
+    return groups.selectExpr(*map(quoted, by), *results)
 
 
 def with_overall_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -177,85 +101,91 @@ def with_overall_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.withColumn("_own_group", F.explode(levels)).withColumns(keys).drop("_own_group")
 
 
-def _narrow(values: DataFrame, by: Sequence[str], measures: list[_Measure]) -> Lookup | None:
-    """The cells that hold the wanted ranks of each crowded group; None if there is no such group."""
-    limit = settings.group_rows(values.sparkSession)
-    sizes = values.groupBy(*by).agg(F.expr(f"count(*) > {limit} AS _crowded"))
-    cells = Lookup(sizes.where("_crowded"), by, match_nulls=True)
-    if cells.n_rows == 0:
-        return None
-    for bits in _GRID_BITS:
-        counts = _count_cells(cells.attach(values, "inner"), by, measures, bits)
-        cells = Lookup(_locate_ranks(counts, by, measures), by, match_nulls=True)
-        if cells.table.where(f"_to_gather > {limit}").isEmpty():
-            break
-    return cells
-
-
-def _count_cells(
-    values: DataFrame, by: Sequence[str], measures: list[_Measure], bits: int | None
-) -> DataFrame:
-    """The rows and the value range of each occupied cell."""
-    entries = []
-    for index, measure in enumerate(measures):
-        value, stretch = measure.name, "0"
-        cell = value
-        if bits is not None:
-            # ln of the smallest double is above -746, so cells keep the sign of their values.
-            magnitude = f"floor((ln(abs({value})) + 746) * {2**bits}D)"
-            cell = f"if({value} = 0, 0, signum({value}) * {magnitude})"
-        if bits != _GRID_BITS[0]:
-            # Each stretch between the cells found so far is counted as a single cell.
-            cell = f"if({measure.in_wanted_cell()}, {cell}, NULL)"
-            passed = (f"if({value} > {slot}_high, 1, 0)" for slot in measure.slots.values())
-            stretch = " + ".join(passed)
-        entries.append(f"{index}, {stretch}, {cell}, {value}")
-    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (_measure, _stretch, _cell, _value)"
-    totals = ["count(*) AS _rows", "min(_value) AS _low", "max(_value) AS _high"]
-    return (
-        values.selectExpr(*map(quoted, by), stacked)
-        .where("_value IS NOT NULL")
-        .groupBy(*by, "_measure", "_stretch", "_cell")
-        .agg(*map(F.expr, totals))
-    )
+class _Needs:
+    """What has to be computed per group. Outputs about the same values share a *series*."""
 
+    def __init__(self):
+        self.series: dict[str, str] = {}
+        self.ranks: dict[Rank, str] = {}
+        self.sketched: dict[str, list[float]] = {}
+        self.plain: list[Column] = []
 
-def _locate_ranks(counts: DataFrame, by: Sequence[str], measures: list[_Measure]) -> DataFrame:
-    """Per group, each slot's cell and how many lower values will not be gathered."""
-    holds = {
-        slot: f"(_measure = {index} AND {rank} >= _before AND {rank} < _before + _rows)"
-        for index, measure in enumerate(measures)
-        for slot, rank in measure.ranks("_total").items()
-    }
-    ascending = Window.partitionBy(*by, "_measure").orderBy("_low")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = {
-        "_before": F.sum("_rows").over(ascending) - F.col("_rows"),
-        "_total": F.sum("_rows").over(whole),
-        "_mixed_rows": F.expr("if(_low < _high, _rows, 0)"),
-    }
-    wanted = (
-        counts.withColumns(running)
-        .where(" OR ".join(holds.values()))
-        .withColumn("_gathered", F.sum("_mixed_rows").over(ascending))
-    )
-    facts = {"low": "_low", "high": "_high", "skipped": "_before - (_gathered - _mixed_rows)"}
-    columns = [
-        f"max(if({condition}, {fact}, NULL)) AS {slot}_{name}"
-        for slot, condition in holds.items()
-        for name, fact in facts.items()
-    ]
-    columns += ["max(_gathered) AS _to_gather", "true AS _crowded"]
-    return wanted.groupBy(*by).agg(*map(F.expr, columns))
-
-
-def _mark_wanted(values: DataFrame, measures: list[_Measure]) -> DataFrame:
-    """Add each measure again, null where a crowded group does not need the value."""
-    return values.selectExpr(
-        "*",
-        *(
-            f"if(_crowded IS NULL OR {m.in_wanted_cell(mixed_only=True)}, {m.name}, NULL)"
-            f" AS {m.name}_wanted"
-            for m in measures
-        ),
+    def formula(self, wanted: Output) -> str:
+        """Note what an output needs, and return its SQL over the computed columns."""
+        if isinstance(wanted, Column):
+            name = f"_plain{len(self.plain)}"
+            self.plain.append(wanted.alias(name))
+            return name
+        if wanted.column is None:
+            return "_group_rows"
+
+        number = f"double({quoted(wanted.column)})"
+        sql = f"if(({wanted.where}) AND abs({number}) < double('inf'), {number}, NULL)"
+        series = self.series.setdefault(sql, f"_series{len(self.series)}")
+        if isinstance(wanted, Count):
+            return f"coalesce({series}_count, 0)"
+        if isinstance(wanted, OrderStatistic):
+            return self._value_at(Rank(series, wanted.fraction, wanted.shift))
+        if not wanted.exact:
+            self.sketched.setdefault(series, []).append(wanted.fraction)
+            return f"{series}_sketch[{len(self.sketched[series]) - 1}]"
+
+        low, high = (self._value_at(Rank(series, wanted.fraction, shift)) for shift in (0, 1))
+        weight = f"({wanted.fraction}D * ({series}_count - 1) % 1)"
+        between = f"{low} * (1 - {weight}) + {high} * {weight}"
+        return f"if({weight} = 0 OR {low} = {high}, {low}, {between})"
+
+    def _value_at(self, rank: Rank) -> str:
+        return self.ranks.setdefault(rank, f"_rank{len(self.ranks)}")
+
+    def ranked_series(self) -> list[str]:
+        """The series from which exact ranks are wanted."""
+        return list(dict.fromkeys(rank.column for rank in self.ranks))
+
+    def aggregates(self) -> list[Column]:
+        """Everything that Spark can aggregate in bounded memory, whatever the group's size."""
+        texts = [
+            f"count({series}) AS {series}_count"
+            for series in self.series.values()
+            if series not in self.ranked_series()
+        ]
+        for series, fractions in self.sketched.items():
+            listed = ", ".join(f"{fraction}D" for fraction in fractions)
+            sketch = f"percentile_approx({series}, array({listed}), {_SKETCH_ACCURACY})"
+            texts.append(f"{sketch} AS {series}_sketch")
+        return [*self.plain, *map(F.expr, texts)]
+
+
+def _large_groups(values: DataFrame, by: Sequence[str]) -> Lookup | None:
+    """The groups that are too large for one task, with their sizes; None if there are none."""
+    sizes = values.groupBy(*by).agg(F.expr("count(*) AS _group_rows"))
+    too_large = f"_group_rows > {settings.group_rows(values.sparkSession)}"
+    large = Lookup(sizes.where(too_large), by, match_nulls=True)
+    return large if large.n_rows else None
+
+
+def _sort_in_tasks(values: DataFrame, by: Sequence[str], needs: _Needs) -> DataFrame:
+    """The needed columns in one aggregation, for groups that were counted and found small."""
+    texts = ["count(*) AS _group_rows"]
+    for series in needs.ranked_series():
+        texts.append(f"count({series}) AS {series}_count")
+        texts.append(f"sort_array(collect_list({series})) AS {series}")
+    picks = (
+        f"get({rank.column}, int({rank.position(f'{rank.column}_count')})) AS {name}"
+        for rank, name in needs.ranks.items()
     )
+    groups = values.groupBy(*by).agg(*map(F.expr, texts), *needs.aggregates())
+    return groups.selectExpr("*", *picks).drop(*needs.ranked_series())
+
+
+def _select_across_tasks(values: DataFrame, large: Lookup, needs: _Needs) -> DataFrame:
+    """The needed columns for the ``large`` groups, whose rows are ``values``."""
+    parts = [select_ranks(values, large.keys, {name: rank for rank, name in needs.ranks.items()})]
+    if aggregates := needs.aggregates():
+        parts.append(values.groupBy(*large.keys).agg(*aggregates))
+    rows = large.table
+    for part in parts:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    # Each part fills its own columns of a group, so the one value present is the group's.
+    computed = (name for name in rows.columns if name not in large.keys)
+    return rows.groupBy(*large.keys).agg(*(F.any_value(name, True).alias(name) for name in computed))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.columns import quoted
 from lotline.functions.numbers import finite
-from lotline.operators.quantiles import Quantile, summarize
+from lotline.operators.quantiles import Count, Quantile, summarize
 from lotline.workspace import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -84,12 +84,12 @@ class RobustColumnScaler(Estimator, HasInputCols, DefaultParamsReadable, Default
 
     def _fit(self, dataset: DataFrame) -> RobustColumnScalerModel:
         columns, exact = self.getInputCols(), self.getOrDefault(self.exact)
-        outputs = {f"{column}_n": F.count(column) for column in columns} | {
+        outputs = {f"{column}_n": Count(column) for column in columns} | {
             f"{column}_{name}": Quantile(column, fraction, exact=exact)
             for column in columns
             for name, fraction in QUARTILES.items()
         }
-        found = summarize(_finite_columns(dataset, columns), [], **outputs).first()
+        found = summarize(dataset, [], **outputs).first()
         statistics = []
         for column in columns:
             n_values = found[f"{column}_n"]
@@ -115,14 +115,11 @@ class StandardColumnScaler(Estimator, HasInputCols, DefaultParamsReadable, Defau
             f"struct(count({name}), if(min({name}) < max({name}), stddev_samp({name}), 0D))"
             for name in map(quoted, columns)
         ]
-        found = _finite_columns(dataset, columns).selectExpr(*spreads).first()
+        values = dataset.withColumns({column: finite(column) for column in columns})
+        found = values.selectExpr(*spreads).first()
         return StandardColumnScalerModel(
             [
                 {"feature": column, "n_values": n_values, "deviation": deviation}
                 for column, (n_values, deviation) in zip(columns, found, strict=True)
             ]
         )
-
-
-def _finite_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.withColumns({column: finite(column) for column in columns})

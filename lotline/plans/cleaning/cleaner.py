@@ -43,12 +43,7 @@ class Cleaner:
 
     @classmethod
     def fit(
-        cls,
-        inputs: Inputs,
-        rule: Rule | None = Rule.GROUP_MEDIAN,
-        *,
-        exact: bool = True,
-        keys: Sequence[str] = KEY,
+        cls, inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN, *, exact: bool = True
     ) -> Cleaner:
         """Learn prices from all listings, dropped ones too, and lots from the kept ones.
 
@@ -59,7 +54,7 @@ class Cleaner:
         def learn_prices() -> Imputer:
             if rule is None:
                 return Imputer.constant(spark, "price", None)
-            return fit_prices(parsed, rule, exact=exact, keys=keys)
+            return fit_prices(parsed, rule, exact=exact)
 
         def locate_and_fit_lots() -> tuple[Lookup, Imputer]:
             coordinates = coordinate_lookup(inputs.zip_coords)
@@ -74,12 +69,8 @@ class Cleaner:
         """Clean raw listings, batch or stream. Columns that cleaning does not read come first."""
         carried = [name for name in listings.columns if name not in RAW_COLUMNS]
         kept = self.locations.attach(parse_fields(listings)).where(is_kept())
-        return self.fill(kept).select(*carried, *CLEAN_COLUMNS)
-
-    def fill(self, kept: DataFrame) -> DataFrame:
-        """Fill the price and lot gaps of parsed listings, and add ``price_imputed``."""
         marked = kept.withColumn("price_imputed", F.isnull("price"))
-        return self.lots.transform(self.prices.transform(marked)).select(*marked.columns)
+        return self.lots.transform(self.prices.transform(marked)).select(*carried, *CLEAN_COLUMNS)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the learned group, overall and lot values."""

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators.changes import latest
-from lotline.operators.lookup import Lookup
+from lotline.operators.changes import latest, touched_by
 from lotline.plans.columns import KEY, RAW_COLUMNS
 from lotline.sources.tables import InputError, read_table
 from lotline.workspace import in_parallel
@@ -14,7 +13,6 @@ from lotline.workspace import in_parallel
 # Of a listing's changes only the last by these columns counts, whenever it arrived.
 CHANGE_ORDER = ("changed_at", "change_id")
 CHANGE_COLUMNS = ("change_id", "listing_id", "change_type", "changed_at")
-IS_REMOVAL = "change_type <=> 'remove'"
 
 
 @dataclass(frozen=True)
@@ -54,11 +52,14 @@ def read_inputs(
     return Inputs(*tables)
 
 
+def mark_removals(changes: DataFrame) -> DataFrame:
+    """Replace ``change_type`` by ``is_removed``. Every type but ``remove`` lists the home."""
+    return changes.selectExpr("* EXCEPT (change_type)", "change_type <=> 'remove' AS is_removed")
+
+
 def read_new_listings(spark: SparkSession, source: str, listings: DataFrame) -> DataFrame:
     """The listings that only the change feed knows, as their latest change left them."""
     changes = read_table(spark, source, "listing_changes", (*CHANGE_COLUMNS, *RAW_COLUMNS))
-    current = latest(changes, KEY, CHANGE_ORDER).where(f"NOT {IS_REMOVAL}")
-    # Narrowing the stored ids to those in the feed keeps a small feed from shuffling them all.
-    changed = Lookup(changes.select(*KEY).distinct(), KEY)
-    known = changed.attach(listings.select(*KEY), "semi", skewed=False)
+    current = latest(mark_removals(changes), KEY, CHANGE_ORDER).where("NOT is_removed")
+    known = touched_by(listings.select(*KEY), changes, KEY)
     return current.join(known, list(KEY), "anti").select(*KEY, *RAW_COLUMNS)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import all_present
 from lotline.models.fixed_effects import fit_fixed_effects
-from lotline.operators.quantiles import median, summarize
+from lotline.operators.quantiles import Count, median, summarize
 from lotline.plans.cleaning.cleaner import fit_prices
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.cleaning.locations import with_store_flag
@@ -22,10 +22,8 @@ def _read_flagged(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     return with_store_flag(spark, source, read_parsed(spark, source, "zip_code", "price", *columns))
 
 
-def _read_comparable(spark: SparkSession, source: str) -> DataFrame:
-    """The listings with a positive size, beds, baths and a city."""
-    listings = _read_flagged(spark, source, *CITY, *ROOMS, "house_size")
-    return listings.where(all_present((*CITY, *ROOMS))).where("house_size > 0")
+def _is_comparable() -> Column:
+    return all_present((*CITY, *ROOMS, "price")) & (F.col("house_size") > 0)
 
 
 def _compare_sides(listings: DataFrame, by: Sequence[str], column: str, prefix: str) -> DataFrame:
@@ -34,8 +32,8 @@ def _compare_sides(listings: DataFrame, by: Sequence[str], column: str, prefix:
     sides = summarize(
         listings,
         by,
-        n_near=F.expr(f"count(if({_NEAR}, {column}, NULL))"),
-        n_other=F.expr(f"count(if({_OTHER}, {column}, NULL))"),
+        n_near=Count(column, where=_NEAR),
+        n_other=Count(column, where=_OTHER),
         **{near: median(column, where=_NEAR), other: median(column, where=_OTHER)},
     )
     return sides.withColumn("price_ratio", F.try_divide(near, other))
@@ -50,7 +48,7 @@ def store_price_premium(spark: SparkSession, source: str) -> DataFrame:
     return summarize(
         prices.transform(flagged.withColumn("valid_price", F.col("price"))),
         ["is_near_store"],
-        n_listings=F.count("*"),
+        n_listings=Count(),
         median_price=median("price"),
         mean_price=F.avg("price"),
         median_valid_price=median("valid_price"),
@@ -68,7 +66,8 @@ def store_premium_like_for_like(spark: SparkSession, source: str) -> DataFrame:
 
     Only groups with validly priced homes both inside and outside store ZIPs appear.
     """
-    homes = _read_comparable(spark, source).selectExpr("*", "price / house_size AS sqft_price")
+    homes = _read_flagged(spark, source, *CITY, *ROOMS, "house_size")
+    homes = homes.withColumn("sqft_price", F.when(_is_comparable(), F.expr("price / house_size")))
     sides = _compare_sides(homes, (*CITY, *ROOMS), "sqft_price", "sqft_price")
     return sides.where("n_near > 0 AND n_other > 0")
 
@@ -79,7 +78,7 @@ def store_premium_adjusted(spark: SparkSession, source: str) -> DataFrame:
     Every city and every pair of beds and baths has a price level of its own. Both effects are
     null if the data do not determine both.
     """
-    homes = _read_comparable(spark, source).where("price IS NOT NULL")
+    homes = _read_flagged(spark, source, *CITY, *ROOMS, "house_size").where(_is_comparable())
     logs = homes.selectExpr("*", "ln(price) AS log_price", "ln(house_size) AS log_size")
     fit = fit_fixed_effects(logs, "log_price", ["log_size", "is_near_store"], CITY, ROOMS)
     effects = fit.slopes.values() if fit.slopes else (None, None)
@@ -92,7 +91,7 @@ def prices_by_sale_month(spark: SparkSession, source: str) -> DataFrame:
     return summarize(
         _read_flagged(spark, source, "prev_sold_date"),
         ["is_sold", "year_sold", "month_sold", "is_near_store"],
-        n_listings=F.count("*"),
-        n_priced=F.count("price"),
+        n_listings=Count(),
+        n_priced=Count("price"),
         median_price=median("price"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.columns import all_present
 from lotline.operators.nearest_site import nearest_site
-from lotline.operators.quantiles import Quantile, median, summarize
+from lotline.operators.quantiles import Count, Quantile, median, summarize
 from lotline.operators.scaling import QUARTILES
 from lotline.plans.cleaning.cleaner import read_cleaned
 from lotline.plans.cleaning.fields import read_parsed
@@ -21,7 +21,7 @@ def zip_market_summary(spark: SparkSession, source: str) -> DataFrame:
         read_cleaned(spark, source),
         ["zip_code"],
         **{shared: F.max(shared) for shared in (*COORDINATES, "is_near_store")},
-        n_listings=F.count("*"),
+        n_listings=Count(),
         n_sold=F.sum("is_sold"),
         n_price_imputed=F.count_if("price_imputed"),
         median_price=median("price"),
@@ -34,7 +34,7 @@ def zip_price_quartiles_approx(spark: SparkSession, source: str) -> DataFrame:
     """Give every ZIP's price quartiles in one pass, as observed prices within n/10,000 ranks."""
     prices = read_parsed(spark, source, "zip_code", "price").where("zip_code IS NOT NULL")
     quartiles = {name: Quantile("price", share, exact=False) for name, share in QUARTILES.items()}
-    zips = summarize(prices, ["zip_code"], n_prices=F.count("price"), **quartiles)
+    zips = summarize(prices, ["zip_code"], n_prices=Count("price"), **quartiles)
     return zips.where("n_prices > 0")
 
 
@@ -50,9 +50,7 @@ def price_by_store_distance(spark: SparkSession, source: str) -> DataFrame:
     sites = stores.withColumnRenamed("zip_code", "store_zip")
     markets, closest = in_parallel(
         spark,
-        lambda: summarize(
-            prices, ["zip_code"], n_listings=F.count("*"), median_price=median("price")
-        ),
+        lambda: summarize(prices, ["zip_code"], n_listings=Count(), median_price=median("price")),
         lambda: nearest_site(located, "zip_code", sites, "store_zip", COORDINATES),
     )
     report = markets.join(located, "zip_code", "semi").join(closest, "zip_code", "left")

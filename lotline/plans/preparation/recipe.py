@@ -3,13 +3,15 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lotline.operators.impute import Rule
+from lotline.operators.impute import Imputer, Rule
 from lotline.operators.scaling import RobustColumnScaler
 from lotline.operators.split import SEED, TEST, TEST_FRACTION, TRAIN, side, split_exact
 from lotline.operators.vectors import FEATURES, unpack_vector
-from lotline.plans.cleaning.cleaner import Cleaner, fit_lots, fit_prices
+from lotline.plans.cleaning.cleaner import fit_lots, fit_prices
 from lotline.plans.cleaning.fields import parse_fields
 from lotline.plans.cleaning.locations import Locations, is_kept
 from lotline.plans.columns import KEY, LABEL, MODEL_COLUMNS, PREDICTORS, SCALED
@@ -52,58 +54,84 @@ def prepare(
     inputs: Inputs,
     destination: str,
     recipe: Recipe,
-    other_counts: Callable[[], Mapping[str, int]] = dict,
+    other_output: Callable[[], Mapping[str, int]] = dict,
 ) -> DataFrame:
     """Clean, split and scale the listings, and write train, test and ``run_report``.
 
-    Nothing is written to ``destination`` unless the inputs are sound. Every output replaces the
-    earlier one, so a stopped run is simply run again. ``other_counts`` adds to the report.
+    The raw listings are read once. Nothing is written to ``destination`` unless the inputs are
+    sound, and every output replaces the earlier one, so a stopped run is simply run again.
+    ``other_output`` runs beside the writes, and the counts that it returns join the report.
     Returns the written rows with their keys, ``split`` and ``price_imputed``.
     """
     spark = inputs.listings.sparkSession
-    require_unique_zips(inputs.zip_coords)
-    clean_and_split = _split_then_impute if recipe.split_first else _impute_then_split
-    rows = clean_and_split(inputs, recipe)
-
-    if recipe.vector_format:
-        scaler, columns = vector_stages(), (FEATURES, LABEL)
-    else:
-        scaler, columns = RobustColumnScaler(SCALED, exact=recipe.exact), MODEL_COLUMNS
-    model, counts = in_parallel(
-        spark, lambda: scaler.fit(side(rows, TRAIN)), lambda: _count(inputs.listings, rows)
+    locations, _ = in_parallel(
+        spark,
+        lambda: Locations.of(inputs.stores, inputs.zip_coords),
+        lambda: require_unique_zips(inputs.zip_coords),
     )
-    scaled = model.transform(rows)
+    located = stage(locations.attach(parse_fields(inputs.listings)).drop("zip_code"), "located")
+    learn = _learn_from_train if recipe.split_first else _learn_from_all
+    rows, prices, scaler = learn(located, recipe)
+    priced = prices.transform(rows.withColumn("price_imputed", F.isnull(LABEL)))
+    scaled = scaler.transform(priced)
 
+    columns = (FEATURES, LABEL) if recipe.vector_format else MODEL_COLUMNS
     train_path, test_path = (f"{destination}/{folder}" for folder in recipe.folders)
-    more_counts, *_ = in_parallel(
+    counts, other_counts, *_ = in_parallel(
         spark,
-        other_counts,
+        lambda: _count(located, rows),
+        other_output,
         lambda: _write(side(scaled, TRAIN).select(*columns), train_path, recipe),
         lambda: _write(side(scaled, TEST).select(*columns), test_path, recipe),
     )
-    write_report(spark, {**counts, **more_counts}, f"{destination}/run_report")
+    write_report(spark, {**counts, **other_counts}, f"{destination}/run_report")
 
     result = scaled.select(*recipe.keys, "split", *columns, "price_imputed")
     return unpack_vector(result, PREDICTORS) if recipe.vector_format else result
 
 
-def _impute_then_split(inputs: Inputs, recipe: Recipe) -> DataFrame:
-    cleaner = Cleaner.fit(inputs, recipe.price_rule, exact=recipe.exact, keys=recipe.keys)
-    cleaned = stage(cleaner.transform(inputs.listings), "cleaned")
-    return recipe.split(cleaned, recipe.keys, recipe.test_fraction, recipe.seed)
+def _learn_from_all(located: DataFrame, recipe: Recipe) -> tuple[DataFrame, Imputer, Model]:
+    """The split rows with their lots filled, the price imputer, and the scaler."""
+    spark, kept = located.sparkSession, located.where(is_kept())
+
+    def split_and_fit_scaler() -> tuple[DataFrame, Model]:
+        rows, lots = in_parallel(
+            spark, lambda: _split(kept, recipe), lambda: fit_lots(kept, exact=recipe.exact)
+        )
+        return _fill_lots_and_fit_scaler(rows, lots, recipe)
+
+    prices, (rows, scaler) = in_parallel(
+        spark, lambda: _fit_prices(located, recipe), split_and_fit_scaler
+    )
+    return rows, prices, scaler
 
 
-def _split_then_impute(inputs: Inputs, recipe: Recipe) -> DataFrame:
-    locations = Locations.of(inputs.stores, inputs.zip_coords)
-    kept = stage(locations.attach(parse_fields(inputs.listings)).where(is_kept()), "kept")
-    rows = recipe.split(kept, recipe.keys, recipe.test_fraction, recipe.seed)
+def _learn_from_train(located: DataFrame, recipe: Recipe) -> tuple[DataFrame, Imputer, Model]:
+    """As ``_learn_from_all``, with the train rows as the only donors."""
+    rows = _split(located.where(is_kept()), recipe)
     train = side(rows, TRAIN)
-    prices, lots = in_parallel(
-        kept.sparkSession,
-        lambda: fit_prices(train, recipe.price_rule, exact=recipe.exact, keys=recipe.keys),
-        lambda: fit_lots(train, exact=recipe.exact),
+    prices, (rows, scaler) = in_parallel(
+        located.sparkSession,
+        lambda: _fit_prices(train, recipe),
+        lambda: _fill_lots_and_fit_scaler(rows, fit_lots(train, exact=recipe.exact), recipe),
     )
-    return Cleaner(locations, prices, lots).fill(rows)
+    return rows, prices, scaler
+
+
+def _split(kept: DataFrame, recipe: Recipe) -> DataFrame:
+    return recipe.split(kept, recipe.keys, recipe.test_fraction, recipe.seed)
+
+
+def _fit_prices(donors: DataFrame, recipe: Recipe) -> Imputer:
+    return fit_prices(donors, recipe.price_rule, exact=recipe.exact, keys=recipe.keys)
+
+
+def _fill_lots_and_fit_scaler(
+    rows: DataFrame, lots: Imputer, recipe: Recipe
+) -> tuple[DataFrame, Model]:
+    filled = lots.transform(rows)
+    robust = RobustColumnScaler(SCALED, exact=recipe.exact)
+    return filled, (vector_stages() if recipe.vector_format else robust).fit(side(filled, TRAIN))
 
 
 def _write(rows: DataFrame, path: str, recipe: Recipe) -> None:
@@ -113,8 +141,8 @@ def _write(rows: DataFrame, path: str, recipe: Recipe) -> None:
         write_csv(rows, path, single_file=recipe.single_file)
 
 
-def _count(listings: DataFrame, rows: DataFrame) -> dict[str, int]:
-    loaded, sold = listings.selectExpr("count(*)", "count(prev_sold_date)").first()
+def _count(located: DataFrame, rows: DataFrame) -> dict[str, int]:
+    loaded, sold = located.selectExpr("count(*)", "count_if(is_sold = 1)").first()
     kept, test = rows.selectExpr("count(*)", f"count_if(split = '{TEST}')").first()
     counts = {"loaded": loaded, "sold": sold, "kept": kept, "train": kept - test, "test": test}
     return {f"n_{name}": count for name, count in counts.items()}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.columns import all_present
 from lotline.operators.neighbours import nearest_neighbours
-from lotline.operators.quantiles import median, summarize
+from lotline.operators.quantiles import Count, median, summarize
 from lotline.operators.split import TEST, TRAIN, side, split_exact
 from lotline.plans.cleaning.cleaner import Cleaner
 from lotline.plans.cleaning.fields import read_parsed
@@ -50,7 +50,7 @@ def _test_errors(predicted: DataFrame, constant: float | None) -> dict[str, floa
         F.abs(F.log(F.lit(constant).cast("double")) - F.log(LABEL)).alias("baseline"),
     )
     medians = {f"{name}_error": median(name) for name in errors.columns}
-    return summarize(errors, [], n_test=F.count("*"), **medians).first().asDict()
+    return summarize(errors, [], n_test=Count(), **medians).first().asDict()
 
 
 def price_explanations(spark: SparkSession, source: str) -> DataFrame:

@@ -1,57 +1,48 @@
 """Jobs that merge changes into stored tables.
 
-The first run stores the table in the destination, and every run merges into what is stored
-there. Merging the same changes again, also after a stop, leaves the same rows.
+The first run stores the table in the destination. Every run then writes only the rows that the
+changes touch. Merging the same changes again, also after a stop, leaves the same table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.numbers import finite
-from lotline.operators.changes import apply_differences, differences, merge_latest
+from lotline.operators.changes import differences, latest, overlay, winning_rows
 from lotline.plans.cleaning.cleaner import clean
 from lotline.plans.columns import KEY, RAW_COLUMNS
-from lotline.plans.inputs import CHANGE_COLUMNS, CHANGE_ORDER, IS_REMOVAL, Inputs, read_inputs
-from lotline.sources.keyed_table import KeyedTable
+from lotline.plans.inputs import CHANGE_COLUMNS, CHANGE_ORDER, Inputs, mark_removals, read_inputs
+from lotline.sources.keyed_table import DELETED, KeyedTable
 from lotline.sources.tables import HOME_TYPES, read_table
 from lotline.workspace import in_parallel, new_folder, stage, store
 
+_REVISION_ORDER = ("released_on", "revision_id")
+
 
 def as_unchanged(listings: DataFrame) -> DataFrame:
-    """Listings in stored form, older than any change."""
+    """Listings in the form of changes, older than any real one."""
     stamps = ("bigint(NULL) AS change_id", "CAST(NULL AS timestamp_ntz) AS changed_at")
     return listings.selectExpr("*", *stamps, "false AS is_removed")
 
 
-def as_stored(changes: DataFrame) -> DataFrame:
-    """Changes in stored form. A removal stays as a row, so that no older change can undo it."""
-    return changes.withColumn("is_removed", F.expr(IS_REMOVAL)).drop("change_type")
-
-
-def _as_unrevised(zip_coords: DataFrame) -> DataFrame:
-    return zip_coords.selectExpr("*", "bigint(NULL) AS revision_id", "date(NULL) AS released_on")
-
-
-def _merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return merge_latest(stored, as_stored(changes), KEY, CHANGE_ORDER)
-
-
-def _merge_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+def _read_usable_revisions(spark: SparkSession, source: str) -> DataFrame:
     is_usable = F.isnotnull("zip") & finite("lat").isNotNull() & finite("lng").isNotNull()
-    return merge_latest(stored, revisions.where(is_usable), ["zip"], ["released_on", "revision_id"])
+    return read_table(spark, source, "zip_revisions").where(is_usable)
 
 
 def listings_merge(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Apply the change feed to the stored table ``listings``, and return the listings that exist.
 
     A listing's latest change inserts, replaces or removes it; ``change_id`` names that change.
+    A removal stays in the stored table as a row, so that no older change can undo it later.
     """
     destination = destination or new_folder(spark, "listings_merge")
     table = KeyedTable(spark, f"{destination}/listings", KEY)
-    changes = read_table(spark, source, "listing_changes")
+    changes = mark_removals(read_table(spark, source, "listing_changes"))
     if not table.versions():
         table.replace(as_unchanged(read_table(spark, source, "listings", (*KEY, *HOME_TYPES))))
-    table.replace(_merge_changes(table.read(), changes))
+    changed_before = table.read().where("change_id IS NOT NULL")
+    table.upsert(winning_rows(changed_before, changes, KEY, CHANGE_ORDER))
     return table.read().where("NOT is_removed").select(*KEY, "change_id", *HOME_TYPES)
 
 
@@ -62,24 +53,29 @@ def zip_coords_merge(spark: SparkSession, source: str, destination: str | None =
     """
     destination = destination or new_folder(spark, "zip_coords_merge")
     table = KeyedTable(spark, f"{destination}/zip_coords", ["zip"])
-    revisions = read_table(spark, source, "zip_revisions")
+    revisions = _read_usable_revisions(spark, source)
     if not table.versions():
-        table.replace(_as_unrevised(read_table(spark, source, "zip_coords")))
-    table.replace(_merge_revisions(table.read(), revisions))
+        unrevised = ("bigint(NULL) AS revision_id", "date(NULL) AS released_on")
+        table.replace(read_table(spark, source, "zip_coords").selectExpr("*", *unrevised))
+    table.upsert(winning_rows(table.read(), revisions, ["zip"], _REVISION_ORDER))
     return table.read().select("zip", "lat", "lng", "revision_id")
 
 
 def _updated(spark: SparkSession, source: str, inputs: Inputs) -> Inputs:
     """The inputs with all changes and revisions applied."""
-    changes = read_table(spark, source, "listing_changes", (*CHANGE_COLUMNS, *RAW_COLUMNS))
-    revisions = read_table(spark, source, "zip_revisions")
-    merged = _merge_changes(as_unchanged(inputs.listings), changes).where("NOT is_removed")
-    listings, zip_coords = in_parallel(
-        spark,
-        lambda: stage(merged.select(*inputs.listings.columns), "merged"),
-        lambda: _merge_revisions(_as_unrevised(inputs.zip_coords), revisions),
-    )
-    return Inputs(listings, inputs.stores, zip_coords)
+
+    def listings() -> DataFrame:
+        changes = read_table(spark, source, "listing_changes", (*CHANGE_COLUMNS, *RAW_COLUMNS))
+        newest = latest(mark_removals(changes), KEY, CHANGE_ORDER)
+        merged = overlay(as_unchanged(inputs.listings), newest, KEY).where("NOT is_removed")
+        return stage(merged.select(*inputs.listings.columns), "merged")
+
+    def zip_coords() -> DataFrame:
+        newest = latest(_read_usable_revisions(spark, source), ["zip"], _REVISION_ORDER)
+        return overlay(inputs.zip_coords, newest.drop(*_REVISION_ORDER), ["zip"])
+
+    merged_listings, merged_coords = in_parallel(spark, listings, zip_coords)
+    return Inputs(merged_listings, inputs.stores, merged_coords)
 
 
 def clean_listings_refresh(
@@ -101,5 +97,5 @@ def clean_listings_refresh(
 
     before, after = in_parallel(spark, stored, lambda: clean(_updated(spark, source, inputs)))
     changed = store(differences(before, after, KEY), f"{destination}/differences")
-    table.replace(apply_differences(before, changed, KEY))
+    table.upsert(changed.withColumn(DELETED, F.expr("difference = 'delete'")).drop("difference"))
     return changed

@@ -80,14 +80,15 @@ def typed_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     A column is bound to the first header field of its name, and is null if there is none.
     """
-    fields = records.where("line_number > 0 AND reason IS NULL").select(
-        "file_id", "line_number", *(_field_named(name).alias(name) for name in types)
-    )
-    return (
-        fields.withColumns({name: unquote(name) for name in types})
-        .withColumns({name: without_gap_tokens(name) for name in types})
-        .withColumns({name: convert(F.col(name), "string", kind) for name, kind in types.items()})
+    texts = F.lit(list(types))
+    for step in (_field_named, unquote, without_gap_tokens):
+        texts = F.transform(texts, step)
+    typed = (
+        convert(F.get("texts", index), "string", kind).alias(name)
+        for index, (name, kind) in enumerate(types.items())
     )
+    well_formed = records.where("line_number > 0 AND reason IS NULL")
+    return well_formed.withColumn("texts", texts).select("file_id", "line_number", *typed)
 
 
 def malformed_lines(records: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def column_types(records: DataFrame) -> DataFrame:
     )
 
 
-def _field_named(name: str) -> Column:
+def _field_named(name: Column) -> Column:
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 

@@ -39,12 +39,10 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names directly under a folder, sorted; none if it does not exist."""
-    system, location = _open(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the complete folders directly under ``path``, sorted."""
+    system, markers = _open(spark, f"{escape_glob(path)}/*/_SUCCESS")
+    return sorted(found.getPath().getParent().getName() for found in system.globStatus(markers))
 
 
 def escape_glob(path: str) -> str:

@@ -7,15 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.changes import latest, merge_latest
+from lotline.operators.changes import latest, overlay
 from lotline.sources import files
+from lotline.workspace import checkpoint
 
-_VERSION_NAME = r"(\d{12})-(full|upsert)"
+# An upserted row in which this column is true takes its key out of the table.
+DELETED = "_deleted"
+_WRITE_NUMBER = "_write_number"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: all rows, or only the rows that replace those with their key."""
+    """One finished write: all rows, or only those that changed."""
 
     number: int
     is_full: bool
@@ -26,8 +29,11 @@ class KeyedTable:
     """Every write adds a folder, which counts once it is complete.
 
     A finished folder is never touched again, so a stop at any point leaves the old or the new
-    table readable. One job writes at a time. After ``compact_after`` upserts the next one writes
-    the whole table, which keeps reading cheap.
+    table readable. An upsert writes only its own rows, until ``compact_after`` of them have piled
+    up and the next writes the whole table. One job writes at a time.
+
+    A write that is given a ``number`` is skipped if the table has already got that far, which
+    makes it safe to repeat after a stop.
     """
 
     def __init__(
@@ -41,74 +47,72 @@ class KeyedTable:
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
         found = []
-        for name in files.names_in(self.spark, self.path):
-            match, path = re.fullmatch(_VERSION_NAME, name), f"{self.path}/{name}"
-            if match and files.is_complete(self.spark, path):
-                found.append(Version(int(match[1]), match[2] == "full", path))
+        for name in files.finished_folders(self.spark, self.path):
+            if match := re.fullmatch(r"(\d+)-(full|upsert)", name):
+                found.append(Version(int(match[1]), match[2] == "full", f"{self.path}/{name}"))
         return found
 
-    def next_number(self) -> int:
-        """The lowest number that a new write can have; 0 if the table does not exist yet."""
-        versions = self.versions()
-        return versions[-1].number + 1 if versions else 0
-
     def superseded(self) -> list[str]:
-        """The folders that the current table no longer needs, for a retention job to remove."""
-        needed = self._needed()
-        return [version.path for version in self.versions() if version not in needed]
+        """The folders that neither readers nor a restart need, for a retention job to remove."""
+        versions = self.versions()
+        needed = _since_last_full(versions[:-1]) + versions[-1:]
+        return [version.path for version in versions if version not in needed]
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after write number ``up_to``."""
-        needed = self._needed(up_to)
-        if not needed:
+        versions = [v for v in self.versions() if up_to is None or v.number <= up_to]
+        paths = [version.path for version in _since_last_full(versions)]
+        if not paths:
             raise FileNotFoundError(f"There is no finished table at {self.path}.")
-        full = self.spark.read.parquet(needed[0].path)
-        if len(needed) == 1:
-            return full
-        number = F.regexp_extract("_metadata.file_path", f"{_VERSION_NAME}/[^/]*$", 1)
-        upserts = self.spark.read.schema(full.schema).parquet(*(v.path for v in needed[1:]))
-        merged = merge_latest(
-            full.withColumn("_version", F.lit("")),
-            upserts.withColumn("_version", number),
-            self.keys,
-            ["_version"],
-        )
-        return merged.drop("_version")
-
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself.
-
-        Given a ``number``, nothing happens if the table has already got that far.
-        """
-        lowest = self.next_number()
-        if number is None or number >= lowest:
-            self._write(rows, lowest if number is None else number, "full")
-
-    def upsert(self, rows: DataFrame, number: int) -> bool:
-        """Insert or replace ``rows``, one per key, as write ``number``.
-
-        Returns False, without computing the rows, if the table has already got that far.
-        """
-        needed = self._needed()
-        if needed and needed[-1].number >= number:
-            return False
-        if not needed:
+        table = self.spark.read.parquet(paths[0])
+        if len(paths) == 1:
+            return table
+        upserts = self.spark.read.parquet(*paths[1:])
+        if len(paths) > 2:
+            upserts = latest(upserts, self.keys, [_WRITE_NUMBER])
+        return self._applied(table, upserts.drop(_WRITE_NUMBER))
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> bool:
+        """Make ``rows`` the whole table. Returns whether they were written."""
+        number = _free_number(self.versions(), number)
+        if number is not None:
             self._write(rows, number, "full")
-        elif len(needed) <= self.compact_after:
-            self._write(rows, number, "upsert")
+        return number is not None
+
+    def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
+        """Insert, replace or delete ``rows``, one per key. Returns whether they were written."""
+        versions = self.versions()
+        number = _free_number(versions, number)
+        if number is None:
+            return False
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        if not versions:
+            self._write(rows.where(f"NOT {DELETED}").drop(DELETED), number, "full")
+        elif len(_since_last_full(versions)) > self.compact_after:
+            self._write(self._applied(self.read(), checkpoint(rows)), number, "full")
         else:
-            old, new = self.read().selectExpr("*", "0 AS _age"), rows.selectExpr("*", "1 AS _age")
-            merged = latest(old.unionByName(new), self.keys, ["_age"]).drop("_age")
-            self._write(merged, number, "full")
+            self._write(rows.selectExpr("*", f"{number}L AS {_WRITE_NUMBER}"), number, "upsert")
         return True
 
-    def _needed(self, up_to: int | None = None) -> list[Version]:
-        """The last full version and the upserts after it."""
-        versions = [v for v in self.versions() if up_to is None or v.number <= up_to]
-        fulls = [index for index, version in enumerate(versions) if version.is_full]
-        return versions[fulls[-1] :] if fulls else []
+    def _applied(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        merged = overlay(table.withColumn(DELETED, F.lit(False)), rows, self.keys)
+        return merged.where(f"NOT {DELETED}").drop(DELETED)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         path = f"{self.path}/{number:012d}-{kind}"
         rows.write.parquet(path, mode="overwrite")
         files.mark_complete(self.spark, path)
+
+
+def _since_last_full(versions: list[Version]) -> list[Version]:
+    fulls = [index for index, version in enumerate(versions) if version.is_full]
+    return versions[fulls[-1] :] if fulls else []
+
+
+def _free_number(versions: list[Version], wanted: int | None) -> int | None:
+    """The number for the next write; None if the wanted one has been passed."""
+    lowest = versions[-1].number + 1 if versions else 0
+    if wanted is None:
+        return lowest
+    return wanted if wanted >= lowest else None

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from lotline.plans.cleaning.fields import parse_fields
 from lotline.plans.cleaning.locations import Locations, is_kept
 from lotline.plans.columns import KEY
-from lotline.plans.inputs import CHANGE_COLUMNS, CHANGE_ORDER, IS_REMOVAL
+from lotline.plans.inputs import CHANGE_COLUMNS, CHANGE_ORDER, mark_removals
 from lotline.streaming.runner import read_stream, upsert_rows
 from lotline.workspace import new_folder
 
 
 def read_changes(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """The change feed as a stream, with ``is_removed`` and the given columns of the home."""
-    changes = read_stream(spark, source, "listing_changes", (*CHANGE_COLUMNS, *columns))
-    return changes.withColumn("is_removed", F.expr(IS_REMOVAL)).drop("change_type")
+    return mark_removals(read_stream(spark, source, "listing_changes", (*CHANGE_COLUMNS, *columns)))
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
