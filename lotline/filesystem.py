@@ -1,12 +1,6 @@
-"""Looking at folders, and numbering rows by their place in files."""
+"""Files and folders on any storage that Spark can reach, through Hadoop's file system API."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from lotline.operators.lookup import Lookup
-from lotline.workspace import stage
+from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\{}[]*?"
 
@@ -45,32 +39,12 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(found.getPath().getParent().getName() for found in system.globStatus(markers))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made."""
+    system, location = _open(spark, path)
+    system.delete(location, True)
+
+
 def escape_glob(path: str) -> str:
     """The path, spelled so that Spark's readers take none of its characters as a wildcard."""
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
-
-
-def with_file_position(df: DataFrame) -> DataFrame:
-    """Add ``_file``, ``_block`` and ``_serial``, which order the rows of a file reader."""
-    return df.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _serial",
-    )
-
-
-def number_rows(positioned: DataFrame, output: str, restart_by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of ``with_file_position`` from 0, however the files were cut into tasks.
-
-    Serials differ between scans, so the rows are stored first. The window sees one row per block.
-    """
-    rows = stage(positioned, "positioned")
-    block = ["_file", "_block"]
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*restart_by).orderBy(*block))
-    offsets = blocks.select(*block, (rows_so_far - 1 - F.col("_last")).alias("_offset"))
-    numbered = Lookup(offsets, block).attach(rows, skewed=False)
-    return numbered.withColumn(output, F.expr("_serial + _offset")).drop(
-        "_block", "_serial", "_offset"
-    )

@@ -33,9 +33,9 @@ def split_fields(column: ColumnOrName) -> Column:
 
 
 def unquote(column: ColumnOrName) -> Column:
-    """A field without its enclosing quotes, and with doubled inner quotes made single."""
+    """A field without its enclosing quotes, and with the quotes between them made single."""
     field = as_column(column)
-    inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    inner = F.regexp_replace(F.substr(field, F.lit(2)), '(?s)"(?:(")|(.*))', "$1$2")
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 

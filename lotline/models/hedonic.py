@@ -46,14 +46,13 @@ class Curve:
     offset: float = 0.0
 
     def terms(self) -> list[str]:
-        """SQL for a gap indicator, and for a ramp from 0 to 1 between each pair of knots."""
-        column = quoted(self.column)
-        ramps = [
-            f"least(greatest((coalesce({column}, {self.knots[len(self.knots) // 2]!r}D)"
-            f" - {low!r}D) / {high - low!r}D, 0D), 1D)"
-            for low, high in itertools.pairwise(self.knots)
-        ]
-        return [f"double({column} IS NULL)", *ramps]
+        """SQL for a gap indicator, and for a line that starts to rise at each knot but the last."""
+        column, knots = quoted(self.column), [f"{knot!r}D" for knot in self.knots]
+        terms = [f"if({column} IS NULL, 1D, 0D)"]
+        if knots:
+            value = f"least(coalesce({column}, {knots[len(knots) // 2]}), {knots[-1]})"
+            terms += [f"greatest({value}, {knot})" for knot in knots[:-1]]
+        return terms
 
     def effect(self) -> Column:
         """The curve's value on a row."""

@@ -53,7 +53,7 @@ class Imputer:
         column: str,
         by: Sequence[str] = (),
         *,
-        rule: Rule = Rule.GROUP_MEDIAN,
+        rule: Rule | str = Rule.GROUP_MEDIAN,
         order_by: Sequence[str] = (),
         exact: bool = True,
     ) -> Imputer:
@@ -62,6 +62,7 @@ class Imputer:
         A row with a null key belongs to no group. ``order_by`` says which row of a group is
         first, and ``exact=False`` takes the medians from sketches.
         """
+        rule = Rule(rule)
         if rule is Rule.GROUP_FIRST and not (by and order_by):
             raise ValueError("The group_first rule needs both by and order_by.")
         by = () if rule is Rule.GLOBAL_MEDIAN else by

@@ -31,8 +31,10 @@ def nearest_neighbours(
     offer = F.struct(
         F.col(key).alias("key"), F.col(position).alias("position"), F.col(value).alias("value")
     )
+    # Spark shuffles again for every step that groups by a float, but not by its text.
+    floats = {name for name, kind in df.dtypes if kind in ("float", "double")}
     rows = df.select(
-        *by,
+        *(F.expr(f"string({quoted(n)} + 0)").alias(n) if n in floats else n for n in by),
         F.col(position).alias("_position"),
         F.col(key).alias("_asker"),
         F.when(F.isnotnull(value), offer).alias("_offer"),

@@ -42,19 +42,17 @@ def select_ranks(df: DataFrame, by: Sequence[str], ranks: Mapping[str, Rank]) ->
     columns = list(dict.fromkeys(rank.column for rank in ranks.values()))
     holds = {
         name: f"_column = {columns.index(rank.column)}"
-        f" AND {rank.position('_total')} - _before BETWEEN 0 AND _rows - 1"
+        f" AND _before <= {rank.position('_total')} AND {rank.position('_total')} < _before + _rows"
         for name, rank in ranks.items()
     }
-    is_wanted, series = " OR ".join(holds.values()), [*by, "_column"]
     entries = ", ".join(f"{index}, {quoted(name)}" for index, name in enumerate(columns))
     values = df.selectExpr(
         *map(quoted, by), f"stack({len(columns)}, {entries}) AS (_column, _value)", "1L AS _rows"
     ).where("_value IS NOT NULL")
 
-    limit = settings.group_rows(df.sparkSession)
+    series, limit = [*by, "_column"], settings.group_rows(df.sparkSession)
     for grid in _GRIDS:
-        cells = _ranked(_count_cells(values, grid), series).where(is_wanted)
-        values = checkpoint(_values_in(cells, values, series))
+        values = checkpoint(_narrow(values, series, grid, is_wanted=" OR ".join(holds.values())))
         if values.groupBy(*series, "_before").count().where(f"count > {limit}").isEmpty():
             break
 
@@ -63,39 +61,34 @@ def select_ranks(df: DataFrame, by: Sequence[str], ranks: Mapping[str, Rank]) ->
         f"max(if(_column = {index}, _total, 0)) AS {quoted(f'{name}_count')}"
         for index, name in enumerate(columns)
     ]
-    return _ranked(values, series).groupBy(*by).agg(*map(F.expr, picks + counts))
-
-
-def _count_cells(values: DataFrame, grid: int) -> DataFrame:
-    """Each occupied cell's ``_rows``, its lowest ``_value`` and its ``_highest``."""
-    # ln of the smallest double is above -746, so cells keep the sign of their values.
-    cell = f"if(_value = 0, 0, signum(_value) * floor((ln(abs(_value)) + 746) * {grid}D))"
-    context = [quoted(name) for name in values.columns if name not in ("_value", "_rows")]
-    totals = ("sum(_rows) AS _rows", "min(_value) AS _value", "max(_value) AS _highest")
-    return values.groupBy(*context, F.expr(cell).alias("_cell")).agg(*map(F.expr, totals))
+    return _ranked(values, series, "_value").groupBy(*by).agg(*map(F.expr, picks + counts))
+
+
+def _narrow(values: DataFrame, series: list[str], grid: int, is_wanted: str) -> DataFrame:
+    """The distinct values in the wanted cells, with their ``_rows`` and their cell's ``_before``."""
+    # ln of the smallest double is above -746, so cells are in the order of their values.
+    magnitude = f"floor((ln(abs(_value)) + 746) * {grid}D)"
+    cell = f"CASE WHEN _value > 0 THEN {magnitude} WHEN _value < 0 THEN -{magnitude} ELSE 0 END"
+    placed = values.withColumn("_cell", F.expr(cell))
+    cell_keys = [name for name in placed.columns if name not in ("_value", "_rows")]
+    cells = _ranked(placed.groupBy(*cell_keys).agg(F.sum("_rows").alias("_rows")), series, "_cell")
+    wanted = Lookup(cells.where(is_wanted).drop("_rows"), [*series, "_cell"], match_nulls=True)
+    return (
+        wanted.attach(placed.drop("_before", "_total"), "inner")
+        .groupBy(*series, "_before", "_total", "_value")
+        .agg(F.sum("_rows").alias("_rows"))
+    )
 
 
-def _ranked(counts: DataFrame, series: list[str]) -> DataFrame:
-    """Set ``_before`` to the number of lower values in the whole series, of ``_total``.
+def _ranked(counts: DataFrame, series: list[str], order: str) -> DataFrame:
+    """Set ``_before`` to the number of lower values in the whole series, out of ``_total``.
 
-    After the first pass, ``counts`` cover only some cells and bring those cells' ``_before``.
+    Once narrowed, ``counts`` cover only some cells, and go on from those cells' ``_before``.
     """
     if "_total" in counts.columns:
         start, stretch = F.col("_before"), Window.partitionBy(*series, "_before")
     else:
         start, stretch = F.lit(0), Window.partitionBy(*series)
         counts = counts.withColumn("_total", F.sum("_rows").over(stretch))
-    so_far = F.sum("_rows").over(stretch.orderBy("_value"))
+    so_far = F.sum("_rows").over(stretch.orderBy(order))
     return counts.withColumn("_before", start + so_far - F.col("_rows"))
-
-
-def _values_in(cells: DataFrame, values: DataFrame, series: list[str]) -> DataFrame:
-    """The distinct values inside the cells with their ``_rows``, and what is known of the cell."""
-    facts = ("_value AS _lowest", "_highest", "_before", "_total")
-    ranges = Lookup(cells.selectExpr(*map(quoted, series), *facts), series, match_nulls=True)
-    return (
-        ranges.attach(values.select(*series, "_value", "_rows"), "inner")
-        .where("_value >= _lowest AND _value <= _highest")
-        .groupBy(*series, "_before", "_total", "_value")
-        .agg(F.sum("_rows").alias("_rows"))
-    )

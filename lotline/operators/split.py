@@ -74,9 +74,11 @@ def split_exact(
         if n_rows <= settings.group_rows(df.sparkSession):
             break
     else:
-        raise ValueError(f"An exact split needs unique keys, but {n_rows} rows share {keys}.")
+        raise ValueError(f"An exact split needs unique keys, but {n_rows} rows share one.")
 
-    last = candidates.orderBy("_draw", *keys).offset(rank - 1).first()
+    last, *following = candidates.orderBy("_draw", *keys).offset(rank - 1).take(2)
+    if last in following:
+        raise ValueError(f"An exact split needs unique keys, but several rows have {last[1:]}.")
     last_key = F.struct(*(F.lit(last[key]).cast(df.schema[key].dataType) for key in keys))
     wins_tie = (draw == last["_draw"]) & (F.struct(*keys) <= last_key)
     return _labelled(df, (draw < last["_draw"]) | wins_tie)

@@ -7,7 +7,8 @@ WITH files AS (
 ), cut AS (
     SELECT *, list_transform(
         regexp_extract_all(line || ',', '("(?:[^"]|"")*"[^,]*|[^,]*),', 1),
-        lambda f: if(prefix(f, '"'), regexp_replace(f[2:], '"("?)', '\1', 'g'), f)) AS fields
+        lambda f: if(prefix(f, '"'), regexp_replace(f[2:], '(?s)"(?:(")|(.*))', '\1\2', 'g'), f)
+    ) AS fields
     FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS line_number
           FROM files)
 )

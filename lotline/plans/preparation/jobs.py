@@ -5,7 +5,6 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators.impute import Rule
-from lotline.operators.split import split_weighted
 from lotline.plans.columns import KEY, RAW_COLUMNS
 from lotline.plans.files.imports import RECORD_TYPES, read_deliveries
 from lotline.plans.inputs import Inputs, read_inputs
@@ -64,7 +63,7 @@ def prepare_vector(
     0.2, else to ``training_vectors``. The result has the vector's elements by name.
     """
     recipe = Recipe(
-        split=split_weighted, vector_format="parquet", folders=("training_vectors", "test_vectors")
+        exact_split=False, vector_format="parquet", folders=("training_vectors", "test_vectors")
     )
     return _run(spark, source, destination, recipe, **options).drop("price_imputed")
 
@@ -80,7 +79,7 @@ def prepare_vector_group_first(
     recipe = Recipe(
         price_rule=Rule.GROUP_FIRST,
         exact=False,
-        split=split_weighted,
+        exact_split=False,
         vector_format="csv",
         folders=("training_imputed_csv", "test_imputed_csv"),
         single_file=True,

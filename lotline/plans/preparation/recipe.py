@@ -1,15 +1,16 @@
 """The steps that every end-to-end job shares, and the choices in which they differ."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.operators import split
 from lotline.operators.impute import Imputer, Rule
 from lotline.operators.scaling import RobustColumnScaler
-from lotline.operators.split import SEED, TEST, TEST_FRACTION, TRAIN, side, split_exact
+from lotline.operators.split import TEST, TRAIN, side
 from lotline.operators.vectors import FEATURES, unpack_vector
 from lotline.plans.cleaning.cleaner import fit_lots, fit_prices
 from lotline.plans.cleaning.fields import parse_fields
@@ -30,7 +31,8 @@ class Recipe:
 
     price_rule      what replaces an invalid price
     exact           exact medians and quartiles, or one-pass sketches
-    split           ``split_exact`` or ``split_weighted``, by ``keys``
+    exact_split     hold out exactly ``test_fraction`` of the rows, or each row with that chance
+    keys            the columns that identify a row, on which its side depends
     split_first     split before imputing, so that only train rows donate; otherwise test rows
                     influence the imputed prices and lots, though never the scaler
     vector_format   None for robust-scaled CSV columns; else how standard-scaled vectors are stored
@@ -38,12 +40,12 @@ class Recipe:
     single_file     one file per output in place of one per task
     """
 
-    price_rule: Rule = Rule.GROUP_MEDIAN
+    price_rule: Rule | str = Rule.GROUP_MEDIAN
     exact: bool = True
-    split: Callable[[DataFrame, Sequence[str], float, int], DataFrame] = split_exact
+    exact_split: bool = True
     keys: tuple[str, ...] = KEY
-    test_fraction: float = TEST_FRACTION
-    seed: int = SEED
+    test_fraction: float = split.TEST_FRACTION
+    seed: int = split.SEED
     split_first: bool = False
     vector_format: FileFormat | None = None
     folders: tuple[str, str] = ("training_processed", "test_processed")
@@ -119,7 +121,8 @@ def _learn_from_train(located: DataFrame, recipe: Recipe) -> tuple[DataFrame, Im
 
 
 def _split(kept: DataFrame, recipe: Recipe) -> DataFrame:
-    return recipe.split(kept, recipe.keys, recipe.test_fraction, recipe.seed)
+    divide = split.split_exact if recipe.exact_split else split.split_weighted
+    return divide(kept, recipe.keys, recipe.test_fraction, recipe.seed)
 
 
 def _fit_prices(donors: DataFrame, recipe: Recipe) -> Imputer:

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline import filesystem
 from lotline.models.hedonic import HedonicModel
 from lotline.plans.cleaning.cleaner import Cleaner
 from lotline.plans.cleaning.locations import Locations
 from lotline.plans.columns import COORDINATES, LABEL, PREDICTORS
-from lotline.sources import files
 from lotline.workspace import in_parallel
 
 STORE_FLAG = "is_near_store"
@@ -59,6 +59,6 @@ class PriceModel:
             *in_parallel(
                 spark,
                 lambda: Cleaner.load(spark, f"{path}/medians", locations),
-                lambda: HedonicModel.load(spark, hedonic) if files.exists(spark, hedonic) else None,
+                lambda: HedonicModel.load(spark, hedonic) if filesystem.exists(spark, hedonic) else None,
             )
         )

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from lotline.filesystem import escape_glob
 from lotline.functions.columns import quoted
 from lotline.functions.csv_fields import has_unclosed_quote, header_names, without_gap_tokens
 from lotline.functions.numbers import finite
-from lotline.sources.files import escape_glob, number_rows, with_file_position
+from lotline.sources.positions import number_rows, with_file_position
 from lotline.sources.types import conform, infer_types
 
 # Spark escapes inner quotes with a backslash unless told to double them, as other tools do.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, the reader drops a NUL character that stands next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -19,7 +19,7 @@ from lotline.functions.csv_fields import (
     without_gap_tokens,
 )
 from lotline.operators.lookup import Lookup
-from lotline.sources.files import number_rows, with_file_position
+from lotline.sources.positions import number_rows, with_file_position
 from lotline.sources.types import convert, type_width
 
 _BYTE_ORDER_MARK = "\ufeff"

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline import filesystem
 from lotline.operators.changes import latest, overlay
-from lotline.sources import files
 from lotline.workspace import checkpoint
 
 # An upserted row in which this column is true takes its key out of the table.
@@ -47,7 +47,7 @@ class KeyedTable:
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
         found = []
-        for name in files.finished_folders(self.spark, self.path):
+        for name in filesystem.finished_folders(self.spark, self.path):
             if match := re.fullmatch(r"(\d+)-(full|upsert)", name):
                 found.append(Version(int(match[1]), match[2] == "full", f"{self.path}/{name}"))
         return found
@@ -102,7 +102,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         path = f"{self.path}/{number:012d}-{kind}"
         rows.write.parquet(path, mode="overwrite")
-        files.mark_complete(self.spark, path)
+        filesystem.mark_complete(self.spark, path)
 
 
 def _since_last_full(versions: list[Version]) -> list[Version]:

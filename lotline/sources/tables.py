@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.sources import files
+from lotline import filesystem
 from lotline.sources.csv_files import read_csv_text
 from lotline.sources.types import conform
 
@@ -54,7 +54,7 @@ def table_path(spark: SparkSession, source: str, name: str) -> str:
     """Where the table lies in ``source``."""
     for suffix in _SUFFIXES:
         path = f"{source}/{name}{suffix}"
-        if files.exists(spark, path):
+        if filesystem.exists(spark, path):
             return path
     raise InputError(f"Input '{name}' is missing: {source} has no {name}.parquet or {name}.csv.")
 

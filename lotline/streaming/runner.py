@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotline import settings
-from lotline.sources import files
+from lotline import filesystem, settings
 from lotline.sources.keyed_table import KeyedTable
 from lotline.sources.tables import InputError, select_declared, table_path
 
@@ -27,7 +26,7 @@ def read_stream(
         raise InputError(f"Input '{name}' must be Parquet to be read as a stream.")
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     # A file stream takes a folder or a pattern, so a single file is named as a pattern.
-    pattern = path if files.is_folder(spark, path) else f"{source}/{{{name}.parquet}}"
+    pattern = path if filesystem.is_folder(spark, path) else f"{source}/{{{name}.parquet}}"
     stream = reader.option("maxBytesPerTrigger", settings.batch_bytes(spark)).parquet(pattern)
     return select_declared(stream, name, columns)
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline import filesystem
 from lotline.operators.scaling import RobustColumnScaler, RobustColumnScalerModel
 from lotline.operators.split import split_weighted
 from lotline.plans.cleaning.cleaner import Cleaner
@@ -11,7 +12,6 @@ from lotline.plans.cleaning.locations import Locations
 from lotline.plans.columns import KEY, MODEL_COLUMNS, RAW_COLUMNS, SCALED
 from lotline.plans.inputs import Inputs, read_inputs
 from lotline.plans.pricing.price_model import PriceModel
-from lotline.sources import files
 from lotline.streaming.feed import first_deliveries, read_changes
 from lotline.streaming.runner import append_rows
 from lotline.workspace import in_parallel, new_folder, stage
@@ -21,10 +21,10 @@ def _fit_once(
     spark: SparkSession, source: str, path: str, fit_and_save: Callable[[Inputs], Cleaner]
 ) -> Locations:
     """Fit unless an earlier run finished doing so, and return today's ZIP lookups."""
-    if files.is_complete(spark, path):
+    if filesystem.is_complete(spark, path):
         return Locations.read(spark, source)
     cleaner = fit_and_save(read_inputs(spark, source))
-    files.mark_complete(spark, path)
+    filesystem.mark_complete(spark, path)
     return cleaner.locations
 
 
@@ -79,6 +79,6 @@ def stream_price_scoring(
         return cleaner
 
     model = PriceModel.load(spark, path, _fit_once(spark, source, path, fit_and_save))
-    scored = model.score(_read_offered_homes(spark, source))
-    rows = scored.selectExpr("change_id", *KEY, "price AS asking_price", "predicted_price")
-    return append_rows(first_deliveries(rows), destination, "predictions", every)
+    cleaned = first_deliveries(model.cleaner.transform(_read_offered_homes(spark, source)))
+    columns = ("change_id", *KEY, "price AS asking_price", "predicted_price")
+    return append_rows(model.predict(cleaned).selectExpr(*columns), destination, "predictions", every)

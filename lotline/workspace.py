@@ -3,9 +3,8 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotline import filesystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_staged_by_this_run: list[str] = []
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -58,17 +61,15 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` now into shared Parquet. Suits large tables whose passes read few columns."""
-    return store(df, new_folder(df.sparkSession, label))
+    path = new_folder(df.sparkSession, f"staged/{label}")
+    _staged_by_this_run.append(path)
+    return store(df, path)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in executor memory for the length of a ``with`` block."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def discard_staged(spark: SparkSession) -> None:
+    """Remove the tables that this run has staged. Call it when no result is needed any more."""
+    while _staged_by_this_run:
+        filesystem.remove_folder(spark, _staged_by_this_run.pop())
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -61,8 +61,11 @@ def assert_same_rows(actual, expected) -> None:
         assert _is_close(got, wanted), f"{got} != {wanted}"
 
 
-def assert_near_rank(value: float, values: list[float], fraction: float) -> None:
+def assert_near_rank(value: float | None, values: list[float], fraction: float) -> None:
     """``value`` is one of ``values``, within 1 + n/10,000 ranks of the given fraction of them."""
+    if not values:
+        assert value is None
+        return
     ordered = sorted(values)
     first, last = bisect.bisect_left(ordered, value) + 1, bisect.bisect_right(ordered, value)
     slack = 1 + len(ordered) / 10_000
