@@ -5,20 +5,21 @@ from pyspark.sql import SparkSession
 _GLOB_CHARACTERS = "\\{}[]*?"
 
 
-def _open(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _open(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at ``path``."""
-    system, location = _open(spark, path)
+    system, location = resolve(spark, path)
     return system.isDirectory(location)
 
 
@@ -29,22 +30,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Mark a folder as finished, as Spark's writers do by default."""
-    system, location = _open(spark, f"{path}/_SUCCESS")
+    system, location = resolve(spark, f"{path}/_SUCCESS")
     system.createNewFile(location)
 
 
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the complete folders directly under ``path``, sorted."""
-    system, markers = _open(spark, f"{escape_glob(path)}/*/_SUCCESS")
+    system, markers = resolve(spark, f"{escape_glob(path)}/*/_SUCCESS")
     return sorted(found.getPath().getParent().getName() for found in system.globStatus(markers))
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run made."""
-    system, location = _open(spark, path)
-    system.delete(location, True)
-
-
 def escape_glob(path: str) -> str:
     """The path, spelled so that Spark's readers take none of its characters as a wildcard."""
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)

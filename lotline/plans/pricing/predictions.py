@@ -61,10 +61,8 @@ def price_explanations(spark: SparkSession, source: str) -> DataFrame:
     ``store_premium`` is what the home would lose without a store in its ZIP, 0 if it has none,
     and ``store_premium_share`` is that as a share of the price it would then have.
     """
-    inputs = read_inputs(spark, source)
-    cleaner = Cleaner.fit(inputs, rule=None)
-    cleaned = stage(cleaner.transform(inputs.listings), "cleaned")
-    hedonic = PriceModel.fit(cleaner, cleaned).hedonic
+    model, cleaned = PriceModel.fit_all(read_inputs(spark, source))
+    hedonic = model.hedonic
     figures = {
         "predicted_price": "exp(log_price)",
         "base_price": "exp(base)",

@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from lotline import filesystem
 from lotline.models.hedonic import HedonicModel
-from lotline.plans.cleaning.cleaner import Cleaner
+from lotline.plans.cleaning.cleaner import Cleaner, clean
 from lotline.plans.cleaning.locations import Locations
 from lotline.plans.columns import COORDINATES, LABEL, PREDICTORS
-from lotline.workspace import in_parallel
+from lotline.plans.inputs import Inputs
+from lotline.workspace import in_parallel, stage
 
 STORE_FLAG = "is_near_store"
 _ATTRIBUTES = tuple(name for name in PREDICTORS if name not in (*COORDINATES, STORE_FLAG))
 
 
+def _learn(rows: DataFrame) -> HedonicModel | None:
+    return HedonicModel.fit(rows, LABEL, _ATTRIBUTES, COORDINATES, STORE_FLAG)
+
+
 @dataclass(frozen=True)
 class PriceModel:
     """Prices listings. ``hedonic`` is None if there was no price to learn from."""
@@ -28,11 +33,17 @@ class PriceModel:
     @classmethod
     def fit(cls, cleaner: Cleaner, cleaned: DataFrame) -> PriceModel:
         """Learn from cleaned rows with a price of their own; from imputed ones only if none has."""
+        return cls(cleaner, _learn(cleaned.where("NOT price_imputed")) or _learn(cleaned))
 
-        def learn(rows: DataFrame) -> HedonicModel | None:
-            return HedonicModel.fit(rows, LABEL, _ATTRIBUTES, COORDINATES, STORE_FLAG)
+    @classmethod
+    def fit_all(cls, inputs: Inputs) -> tuple[PriceModel, DataFrame]:
+        """As ``fit`` on all the inputs, with a cleaner that leaves invalid prices null.
 
-        return cls(cleaner, learn(cleaned.where("NOT price_imputed")) or learn(cleaned))
+        Also returns the listings as that cleaner leaves them.
+        """
+        cleaner = Cleaner.fit(inputs, rule=None)
+        cleaned = stage(cleaner.transform(inputs.listings), "cleaned")
+        return cls(cleaner, _learn(cleaned) or _learn(clean(inputs))), cleaned
 
     def predict(self, cleaned: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to cleaned rows, batch or stream."""

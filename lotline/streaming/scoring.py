@@ -14,7 +14,7 @@ from lotline.plans.inputs import Inputs, read_inputs
 from lotline.plans.pricing.price_model import PriceModel
 from lotline.streaming.feed import first_deliveries, read_changes
 from lotline.streaming.runner import append_rows
-from lotline.workspace import in_parallel, new_folder, stage
+from lotline.workspace import in_parallel, new_folder
 
 
 def _fit_once(
@@ -73,10 +73,9 @@ def stream_price_scoring(
     path = f"{destination}/price_model"
 
     def fit_and_save(inputs: Inputs) -> Cleaner:
-        cleaner = Cleaner.fit(inputs, rule=None)
-        cleaned = stage(cleaner.transform(inputs.listings), "cleaned")
-        PriceModel.fit(cleaner, cleaned).save(spark, path)
-        return cleaner
+        trained, _ = PriceModel.fit_all(inputs)
+        trained.save(spark, path)
+        return trained.cleaner
 
     model = PriceModel.load(spark, path, _fit_once(spark, source, path, fit_and_save))
     cleaned = first_deliveries(model.cleaner.transform(_read_offered_homes(spark, source)))

@@ -69,7 +69,8 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 def discard_staged(spark: SparkSession) -> None:
     """Remove the tables that this run has staged. Call it when no result is needed any more."""
     while _staged_by_this_run:
-        filesystem.remove_folder(spark, _staged_by_this_run.pop())
+        system, staged = filesystem.resolve(spark, _staged_by_this_run.pop())
+        system.delete(staged, True)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,15 +4,13 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, Phase
-from hypothesis import settings as hypothesis_settings
+from hypothesis import HealthCheck, Phase, settings
 
-from lotline import settings
 from lotline.session import build_session
 from tests import tables
-from tests.support import configured
+from tests.support import LARGE_DATA_PLANS, configured
 
-hypothesis_settings.register_profile(
+settings.register_profile(
     "spark",
     max_examples=6,
     deadline=None,
@@ -21,7 +19,7 @@ hypothesis_settings.register_profile(
     phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
-hypothesis_settings.load_profile("spark")
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -61,13 +59,7 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Lower the size limits so far that small tables get the plans meant for huge ones."""
-    limits = {
-        settings.GROUP_ROWS: "20",
-        settings.BROADCAST_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with configured(spark, limits):
+    with configured(spark, LARGE_DATA_PLANS):
         yield
 
 

@@ -8,8 +8,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from lotline import settings
 from lotline.statements import statement
 
+# Size limits so low that small tables get the plans meant for huge ones.
+LARGE_DATA_PLANS = {
+    settings.GROUP_ROWS: "20",
+    settings.BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
 
 
