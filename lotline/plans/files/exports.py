@@ -11,7 +11,7 @@ from lotline.plans.columns import KEY, LABEL, PREDICTORS
 from lotline.sources.csv_files import read_written_csv, write_csv
 from lotline.sources.feature_files import FileFormat, read_features, write_features
 from lotline.sources.tables import read_table
-from lotline.workspace import in_parallel, new_folder
+from lotline.workspace import in_parallel, new_folder, spread
 
 
 def csv_sink(
@@ -23,15 +23,18 @@ def csv_sink(
     """
     path = f"{destination or new_folder(spark, 'csv_sink')}/listings_csv"
     listings = read_table(spark, source, "listings")
-    write_csv(listings, path, single_file=single_file)
+    write_csv(spread(listings, KEY), path, single_file=single_file)
     return read_written_csv(spark, path, listings.schema)
 
 
 def csv_sink_single_file(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Export the listings as exactly one CSV file, for a tool that cannot read a folder."""
-    return csv_sink(spark, source, destination, single_file=True)
+    """Export the cleaned table as one file in ``clean_csv``, for tools that cannot read many."""
+    path = f"{destination or new_folder(spark, 'csv_sink_single_file')}/clean_csv"
+    cleaned = read_cleaned(spark, source)
+    write_csv(cleaned, path, single_file=True)
+    return read_written_csv(spark, path, cleaned.schema)
 
 
 def vector_sink(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline import filesystem
 from lotline.sources import deliveries
 from lotline.sources.tables import HOME_TYPES, read_table
-from lotline.workspace import new_folder, store
+from lotline.workspace import new_folder, spread, store
 
 RECORD_TYPES = {"listing_id": "bigint", **HOME_TYPES}
 
@@ -21,7 +21,7 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
         lines = deliveries.lines_of_folder(spark, folder)
     else:
         contents = read_table(spark, source, "listing_files", ["file_id", "content"])
-        lines = deliveries.lines_of_contents(contents)
+        lines = deliveries.lines_of_contents(spread(contents, ["file_id"]))
     return deliveries.split_records(lines)
 
 

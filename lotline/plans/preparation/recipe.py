@@ -22,7 +22,7 @@ from lotline.plans.quality.validation import require_unique_zips
 from lotline.sources.csv_files import write_csv
 from lotline.sources.feature_files import FileFormat, write_features
 from lotline.sources.reports import write_report
-from lotline.workspace import in_parallel, stage
+from lotline.workspace import in_parallel, spread, stage
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,8 @@ def prepare(
         lambda: Locations.of(inputs.stores, inputs.zip_coords),
         lambda: require_unique_zips(inputs.zip_coords),
     )
-    located = stage(locations.attach(parse_fields(inputs.listings)).drop("zip_code"), "located")
+    parsed = parse_fields(spread(inputs.listings, recipe.keys))
+    located = stage(locations.attach(parsed).drop("zip_code"), "located")
     learn = _learn_from_train if recipe.split_first else _learn_from_all
     rows, prices, scaler = learn(located, recipe)
     priced = prices.transform(rows.withColumn("price_imputed", F.isnull(LABEL)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotline.plans.files.imports import RECORD_TYPES
 from lotline.sources import deliveries
 from lotline.streaming.runner import read_stream, run
-from lotline.workspace import in_parallel, new_folder, store
+from lotline.workspace import in_parallel, new_folder, spread, store
 
 
 def stream_csv_ingest(
@@ -23,7 +23,7 @@ def stream_csv_ingest(
         def stored(rows: DataFrame, table: str) -> DataFrame:
             return store(rows, f"{destination}/{table}/batch={number}")
 
-        lines = deliveries.split_records(deliveries.lines_of_contents(batch))
+        lines = deliveries.split_records(deliveries.lines_of_contents(spread(batch, ["file_id"])))
         records, malformed = in_parallel(
             batch.sparkSession,
             lambda: stored(deliveries.typed_records(lines, RECORD_TYPES), "records"),

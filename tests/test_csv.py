@@ -20,9 +20,9 @@ from tests.support import assert_same_rows, configured, stated_rows
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000"}
 
 
-def write_and_read(spark, rows, schema, folder):
+def write_and_read(spark, rows, schema, folder, single_file=False):
     table = small_table(spark, rows, schema)
-    write_csv(table, str(folder))
+    write_csv(table, str(folder), single_file=single_file)
     return read_written_csv(spark, str(folder), table.schema).collect()
 
 
@@ -32,16 +32,18 @@ def test_any_text_reads_back_unchanged(spark, tmp_path, texts):
     assert_same_rows(write_and_read(spark, rows, "a string, n int, z string", tmp_path), rows)
 
 
-def test_every_short_run_of_special_characters_reads_back_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_every_short_run_of_special_characters_reads_back_unchanged(spark, tmp_path, single_file):
     runs = itertools.product(["", *'a ,"\\\r\n#\0\ufeff'], repeat=4)
     rows = [(text, text) for text in {"".join(run) for run in runs} if text]
-    assert_same_rows(write_and_read(spark, rows, "a string, z string", tmp_path), rows)
+    assert_same_rows(write_and_read(spark, rows, "a string, z string", tmp_path, single_file), rows)
 
 
-def test_numbers_keep_every_digit_and_long_text_its_length(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_numbers_keep_every_digit_and_long_text_its_length(spark, tmp_path, single_file):
     long_text = 'a "long" line\n' * 50_000
     rows = [(2**63 - 1, 0.1 + 0.2, long_text), (-1, 5e-324, "NA"), (0, math.nan, ""), (None,) * 3]
-    found = write_and_read(spark, rows, "n bigint, x double, text string", tmp_path)
+    found = write_and_read(spark, rows, "n bigint, x double, text string", tmp_path, single_file)
     assert set(map(tuple, found)) == {rows[0], rows[1], (0, None, None), rows[3]}
 
 
