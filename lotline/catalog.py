@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from lotline.plans.cleaning import jobs as cleaning
 from lotline.plans.cleaning import steps
-from lotline.plans.features import correlations, scaling, splits
+from lotline.plans.features import correlations, drift, scaling, splits
 from lotline.plans.files import exports, imports
 from lotline.plans.imputation import jobs as imputation
 from lotline.plans.imputation import rules
@@ -26,7 +26,7 @@ _MODULES = {
     "Cleaning": (cleaning, steps),
     "Input quality": (validation, counts, losses),
     "Imputation": (imputation, rules),
-    "Splits, scalers and vectors": (splits, scaling, correlations),
+    "Splits, scalers and vectors": (splits, scaling, correlations, drift),
     "Market reports": (premiums, zips),
     "Price models": (linear, predictions),
     "Stored tables": (updates,),

@@ -6,14 +6,13 @@ A curve is piecewise linear between quantiles of its attribute and flat beyond t
 a digit too many cannot run away with a prediction. Areas are nested squares of latitude and
 longitude. Each is pulled towards the square around it, the more the fewer homes it has.
 
-Fitting takes three passes over the rows (quantiles, curves, areas), and predicting is a Spark
-expression with lookups, which also runs on streams.
+Fitting does not iterate: it finds the quantiles, then the curves, then the areas. Predicting is a
+Spark expression with lookups, which also runs on streams.
 """
 
 from __future__ import annotations
 
 import itertools
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -25,11 +24,13 @@ from lotline.models.least_squares import fit_least_squares
 from lotline.models.moments import spread_of
 from lotline.operators.lookup import Lookup
 from lotline.operators.quantiles import OrderStatistic, summarize
-from lotline.workspace import checkpoint, in_parallel, small_table
+from lotline.sources.reports import read_json, write_json
+from lotline.workspace import checkpoint
 
 # The outer two also clip the training prices, which tames placeholders such as $1.
 _KNOT_FRACTIONS = (0.005, 0.1, 0.35, 0.65, 0.9, 0.995)
 _AREAS_PER_DEGREE = (0.25, 1.0, 4.0, 16.0)
+_SQUARES = tuple(f"square{depth}" for depth in range(len(_AREAS_PER_DEGREE)))
 # How many homes' worth of evidence the surrounding area counts for.
 _LEVEL_PRIOR = 5
 _PREMIUM_PRIOR = 50
@@ -122,21 +123,16 @@ class HedonicModel:
         price = F.expr("exp(least(greatest(log_price, -700), 700))")
         return self.effects(df).withColumn("predicted_price", price).drop("effects", "log_price")
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the model in place of earlier output."""
         fields = {**vars(self), "curves": [asdict(curve) for curve in self.curves]}
-        areas = fields.pop("areas").table
-        text = small_table(areas.sparkSession, [[json.dumps(fields)]], "value string")
-        in_parallel(
-            areas.sparkSession,
-            lambda: areas.write.parquet(f"{path}/areas", mode="overwrite"),
-            lambda: text.write.mode("overwrite").text(f"{path}/curves"),
-        )
+        fields.pop("areas").table.write.parquet(f"{path}/areas", mode="overwrite")
+        write_json(spark, fields, f"{path}/curves")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> HedonicModel:
         """The model that ``save`` wrote."""
-        fields = json.loads(spark.read.text(f"{path}/curves").first().value)
+        fields = read_json(spark, f"{path}/curves")
         fields["curves"] = [Curve(**curve) for curve in fields["curves"]]
         return cls(**fields, areas=Lookup(spark.read.parquet(f"{path}/areas"), ["_area"]))
 
@@ -176,36 +172,39 @@ def _area_ids(coordinates: Sequence[str]) -> list[Column]:
 
 def _fit_areas(rows: DataFrame, coordinates: Sequence[str], flag: str) -> tuple[float, Lookup]:
     """The overall premium, and the level and premium of every area, from ``_excess``."""
-    ids = {f"area_{depth}": area for depth, area in enumerate(_area_ids(coordinates))}
-    sums = rows.withColumns(ids).groupBy(*ids).agg(
+    placed = rows.withColumns(dict(zip(_SQUARES, _area_ids(coordinates), strict=True)))
+    sums = placed.groupBy(*_SQUARES).agg(
         F.count("*").alias("n"),
         F.sum(flag).alias("flagged"),
         F.sum("_excess").alias("excess"),
         F.sum(F.col(flag) * F.col("_excess")).alias("flagged_excess"),
     )
     # contrast / evidence is the difference between an area's flagged homes and its others.
-    smallest = checkpoint(
-        sums.selectExpr(
-            "*",
-            "flagged * (1 - flagged / n) AS evidence",
-            "flagged_excess - excess * flagged / n AS contrast",
-        )
+    areas = checkpoint(sums).selectExpr(
+        "*",
+        "flagged * (1 - flagged / n) AS evidence",
+        "flagged_excess - excess * flagged / n AS contrast",
     )
-    (overall,) = smallest.selectExpr(f"sum(contrast) / (sum(evidence) + {_PREMIUM_PRIOR})").first()
-
-    def nested_means(areas: DataFrame, name: str, top: float, total: str, weight: str, prior: int):
-        """Add ``<name>_<depth>``. A window holds one largest square: at most 4,096 areas."""
-        outer = F.lit(top)
-        for depth in range(len(ids)):
-            square = Window.partitionBy(*list(ids)[: depth + 1])
-            pulled = F.sum(F.expr(total)).over(square) + prior * outer
-            areas = areas.withColumn(f"{name}_{depth}", pulled / (F.sum(weight).over(square) + prior))
-            outer = F.col(f"{name}_{depth}")
-        return areas
-
-    areas = nested_means(smallest, "premium", overall, "contrast", "evidence", _PREMIUM_PRIOR)
-    unflagged_excess = f"excess - flagged * premium_{len(ids) - 1}"
-    areas = nested_means(areas, "level", 0.0, unflagged_excess, "n", _LEVEL_PRIOR)
-    depths = ", ".join(f"area_{d}, level_{d}, premium_{d}" for d in range(len(ids)))
-    table = areas.selectExpr(f"stack({len(ids)}, {depths}) AS (_area, _level, _premium)")
+    (overall,) = areas.selectExpr(f"sum(contrast) / (sum(evidence) + {_PREMIUM_PRIOR})").first()
+    areas = _nested_means(areas, "premium", ("contrast", "evidence"), overall, _PREMIUM_PRIOR)
+    areas = areas.withColumn("unflagged", F.expr(f"excess - flagged * {_SQUARES[-1]}_premium"))
+    areas = _nested_means(areas, "level", ("unflagged", "n"), 0.0, _LEVEL_PRIOR)
+
+    entries = ", ".join(f"{square}, {square}_level, {square}_premium" for square in _SQUARES)
+    table = areas.selectExpr(f"stack({len(_SQUARES)}, {entries}) AS (_area, _level, _premium)")
     return overall, Lookup(table.dropDuplicates(["_area"]), ["_area"])
+
+
+def _nested_means(
+    areas: DataFrame, name: str, ratio: tuple[str, str], overall: float, prior: int
+) -> DataFrame:
+    """Add ``<square>_<name>``: each square's ratio of two sums, pulled to the next larger one's.
+
+    A window holds the smallest areas of one largest square, which are at most 4,096.
+    """
+    outer = F.lit(overall)
+    for depth, square in enumerate(_SQUARES, start=1):
+        total, weight = (F.sum(part).over(Window.partitionBy(*_SQUARES[:depth])) for part in ratio)
+        areas = areas.withColumn(f"{square}_{name}", (total + prior * outer) / (weight + prior))
+        outer = F.col(f"{square}_{name}")
+    return areas

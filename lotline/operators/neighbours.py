@@ -78,8 +78,8 @@ def _cut_into_bands(rows: DataFrame, by: list[str], n_rows: int, band_rows: int)
 def _band_ends(bands: DataFrame, by: list[str], length: int) -> DataFrame:
     """Every band as an asker at both its ends, and its best offers as seen from either side."""
     band = [*by, "_band"]
-    extents = bands.groupBy(*band).agg(F.array(F.min("_position"), F.max("_position")).alias("ends"))
-    ends = extents.selectExpr(*map(quoted, by), "explode(ends) AS _position", "_band AS _asker")
+    extents = bands.groupBy(*band).agg(F.expr("array(min(_position), max(_position)) AS _ends"))
+    ends = extents.selectExpr(*map(quoted, by), "explode(_ends) AS _position", "_band AS _asker")
     for inwards in (F.asc("_position"), F.desc("_position")):
         rank = F.row_number().over(Window.partitionBy(*band).orderBy(inwards, "_offer.key"))
         ranked = bands.where("_offer IS NOT NULL").withColumn("_rank", rank)

@@ -70,7 +70,8 @@ def summarize(df: DataFrame, by: Sequence[str], /, **outputs: Output) -> DataFra
 
     >>> summarize(homes, ["state"], mean=F.avg("price"), sold=median("price", "is_sold = 1"))
 
-    Exact statistics run their counting passes at once; the last step stays lazy.
+    Exact statistics read ``df`` several times, so it must give the same rows each time. All but the
+    last of those passes run at once.
     """
     needs = _Needs()
     results = [f"{needs.formula(wanted)} AS {quoted(name)}" for name, wanted in outputs.items()]
@@ -187,5 +188,5 @@ def _select_across_tasks(values: DataFrame, large: Lookup, needs: _Needs) -> Dat
     for part in parts:
         rows = rows.unionByName(part, allowMissingColumns=True)
     # Each part fills its own columns of a group, so the one value present is the group's.
-    computed = (name for name in rows.columns if name not in large.keys)
-    return rows.groupBy(*large.keys).agg(*(F.any_value(name, True).alias(name) for name in computed))
+    merged = (f"any_value({name}, true) AS {name}" for name in rows.drop(*large.keys).columns)
+    return rows.groupBy(*large.keys).agg(*map(F.expr, merged))

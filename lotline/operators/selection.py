@@ -65,7 +65,7 @@ def select_ranks(df: DataFrame, by: Sequence[str], ranks: Mapping[str, Rank]) ->
 
 
 def _narrow(values: DataFrame, series: list[str], grid: int, is_wanted: str) -> DataFrame:
-    """The distinct values in the wanted cells, with their ``_rows`` and their cell's ``_before``."""
+    """The distinct values in the wanted cells, with their ``_rows`` and the cell's ``_before``."""
     # ln of the smallest double is above -746, so cells are in the order of their values.
     magnitude = f"floor((ln(abs(_value)) + 746) * {grid}D)"
     cell = f"CASE WHEN _value > 0 THEN {magnitude} WHEN _value < 0 THEN -{magnitude} ELSE 0 END"

@@ -13,13 +13,13 @@ from lotline.operators.lookup import Lookup
 from lotline.plans.cleaning.fields import parse_fields
 from lotline.plans.cleaning.locations import Locations, coordinate_lookup, is_kept, store_zips
 from lotline.plans.columns import CLEAN_COLUMNS, KEY, RAW_COLUMNS, ROOMS
-from lotline.plans.inputs import Inputs, read_inputs
+from lotline.plans.inputs import Inputs, read_inputs, read_new_listings
 from lotline.workspace import in_parallel
 
 
 def fit_prices(
     donors: DataFrame,
-    rule: Rule = Rule.GROUP_MEDIAN,
+    rule: Rule | str = Rule.GROUP_MEDIAN,
     *,
     exact: bool = True,
     keys: Sequence[str] = KEY,
@@ -42,9 +42,7 @@ class Cleaner:
     lots: Imputer
 
     @classmethod
-    def fit(
-        cls, inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN, *, exact: bool = True
-    ) -> Cleaner:
+    def fit(cls, inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN) -> Cleaner:
         """Learn prices from all listings, dropped ones too, and lots from the kept ones.
 
         Without a ``rule`` invalid prices stay null, which saves work where only real ones count.
@@ -54,11 +52,11 @@ class Cleaner:
         def learn_prices() -> Imputer:
             if rule is None:
                 return Imputer.constant(spark, "price", None)
-            return fit_prices(parsed, rule, exact=exact)
+            return fit_prices(parsed, rule)
 
         def locate_and_fit_lots() -> tuple[Lookup, Imputer]:
             coordinates = coordinate_lookup(inputs.zip_coords)
-            return coordinates, fit_lots(coordinates.attach(parsed).where(is_kept()), exact=exact)
+            return coordinates, fit_lots(coordinates.attach(parsed).where(is_kept()))
 
         prices, (coordinates, lots), stores = in_parallel(
             spark, learn_prices, locate_and_fit_lots, lambda: store_zips(inputs.stores)
@@ -99,3 +97,16 @@ def clean(inputs: Inputs) -> DataFrame:
 def read_cleaned(spark: SparkSession, source: str) -> DataFrame:
     """The cleaned table of the inputs in ``source``."""
     return clean(read_inputs(spark, source))
+
+
+def read_old_and_new(
+    spark: SparkSession, source: str, rule: Rule | None = Rule.GROUP_MEDIAN
+) -> tuple[DataFrame, DataFrame]:
+    """The stored listings and those that the feed added, both cleaned with the former's values."""
+    inputs = read_inputs(spark, source)
+    cleaner, arrivals = in_parallel(
+        spark,
+        lambda: Cleaner.fit(inputs, rule),
+        lambda: read_new_listings(spark, source, inputs.listings),
+    )
+    return cleaner.transform(inputs.listings), cleaner.transform(arrivals)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions import numbers
+from lotline.functions.columns import all_present
 from lotline.operators.lookup import Lookup
+from lotline.operators.quantiles import median, summarize
 from lotline.plans.cleaning.cleaner import Cleaner, read_cleaned
 from lotline.plans.cleaning.fields import read_parsed
-from lotline.plans.cleaning.locations import Locations, coordinate_columns
-from lotline.plans.columns import COORDINATES
+from lotline.plans.cleaning.locations import Locations, coordinate_columns, with_coordinates
+from lotline.plans.columns import CITY, COORDINATES
 from lotline.plans.inputs import read_inputs, read_new_listings
 from lotline.sources.tables import read_table
 from lotline.workspace import in_parallel, new_folder, store
@@ -33,6 +35,23 @@ def enrich_locations(spark: SparkSession, source: str) -> DataFrame:
     return located.select("listing_id", "zip_code", "is_near_store", *COORDINATES)
 
 
+def locate_by_city(spark: SparkSession, source: str) -> DataFrame:
+    """Place the listings whose ZIP has no coordinates in the middle of their city.
+
+    The middle is the median position of the city's other listings. ``location_source`` is ``zip``,
+    ``city`` or ``none``, so the ``city`` rows are those that need not be lost to a bad ZIP.
+    """
+    listings = read_parsed(spark, source, "listing_id", "zip_code", *CITY)
+    homes = with_coordinates(spark, source, listings).withColumn("by_zip", all_present(COORDINATES))
+    middles = {f"city_{name}": median(name) for name in COORDINATES}
+    cities = Lookup(summarize(homes.where("by_zip"), CITY, **middles), CITY)
+    return cities.attach(homes).selectExpr(
+        "listing_id",
+        *(f"if(by_zip, {name}, city_{name}) AS {name}" for name in COORDINATES),
+        "if(by_zip, 'zip', if(city_latitude IS NULL, 'none', 'city')) AS location_source",
+    )
+
+
 def enrich_repeated_zips(spark: SparkSession, source: str) -> DataFrame:
     """List every position that the directory's revisions offer for each listing.
 

@@ -8,7 +8,7 @@ from lotline.functions.numbers import is_invalid_amount, parse_currency
 from lotline.plans.cleaning.cleaner import fit_prices, read_cleaned
 from lotline.plans.cleaning.fields import parse_fields, read_parsed
 from lotline.plans.cleaning.locations import Locations, is_kept, with_coordinates, with_store_flag
-from lotline.plans.columns import COORDINATES, MODEL_COLUMNS, PREDICTORS, ROOMS
+from lotline.plans.columns import MODEL_COLUMNS, PREDICTORS, ROOMS
 from lotline.plans.inputs import read_inputs
 from lotline.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def replaced_prices(spark: SparkSession, source: str) -> DataFrame:
 
 
 def zero_filled_rooms(spark: SparkSession, source: str) -> DataFrame:
-    """Read missing beds and baths as none, which suits bare land and learners that allow no gaps."""
+    """Read missing beds and baths as none, as on bare land, for learners that allow no gaps."""
     return read_parsed(spark, source, "listing_id", *ROOMS).fillna(0.0, subset=list(ROOMS))
 
 

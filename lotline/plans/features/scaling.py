@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.operators.scaling import RobustColumnScaler, StandardColumnScaler
 from lotline.operators.split import TRAIN, side, split_exact, split_weighted
 from lotline.operators.vectors import FEATURES, OnMissing, assembler, vector_elements
-from lotline.plans.cleaning.cleaner import Cleaner, read_cleaned
+from lotline.plans.cleaning.cleaner import read_cleaned, read_old_and_new
 from lotline.plans.columns import KEY, LABEL, MODEL_COLUMNS, PREDICTORS, SCALED, UNSCALED
-from lotline.plans.inputs import read_inputs, read_new_listings
-from lotline.workspace import in_parallel, new_folder
+from lotline.workspace import new_folder
 
 
 def vector_stages() -> Pipeline:
@@ -55,15 +54,10 @@ def _apply_to_new_listings(
     spark: SparkSession, source: str, destination: str | None, estimator: Estimator
 ) -> DataFrame:
     path = f"{destination or new_folder(spark, 'new_listings')}/scaler"
-    inputs = read_inputs(spark, source)
-    cleaner, arrivals = in_parallel(
-        spark,
-        lambda: Cleaner.fit(inputs),
-        lambda: read_new_listings(spark, source, inputs.listings),
-    )
-    model = estimator.fit(cleaner.transform(inputs.listings))
+    old, new = read_old_and_new(spark, source)
+    model = estimator.fit(old)
     model.write().overwrite().save(path)
-    return type(model).load(path).transform(cleaner.transform(arrivals))
+    return type(model).load(path).transform(new)
 
 
 def robust_transform_new_listings(

@@ -38,7 +38,7 @@ def csv_sink_single_file(
 
 
 def vector_sink(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Store the unscaled feature vectors and prices in ``features_parquet`` and ``features_csv``."""
+    """Store unscaled feature vectors and prices in ``features_parquet`` and ``features_csv``."""
     destination = destination or new_folder(spark, "vector_sink")
     assembled = assembler(PREDICTORS).transform(read_cleaned(spark, source))
     vectors = assembled.select(*KEY, FEATURES, LABEL)

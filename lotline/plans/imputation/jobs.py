@@ -105,7 +105,7 @@ def first_donors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def group_median_transform(spark: SparkSession, source: str) -> DataFrame:
-    """Put the median price of homes with equal beds and baths, and the ratio, beside every price."""
+    """Compare every price with the median of homes with equal beds and baths."""
     prices = read_prices(spark, source)
     medians = summarize(prices.where(all_present(ROOMS)), ROOMS, group_median=median("price"))
     compared = Lookup(medians, ROOMS).attach(prices)

@@ -11,10 +11,9 @@ from lotline.operators.quantiles import Count, median, summarize
 from lotline.plans.cleaning.cleaner import fit_prices
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.cleaning.locations import with_store_flag
-from lotline.plans.columns import ROOMS
+from lotline.plans.columns import CITY, ROOMS
 from lotline.workspace import in_parallel, small_table
 
-CITY = ("state", "city")
 _NEAR, _OTHER = "is_near_store = 1", "is_near_store = 0"
 
 

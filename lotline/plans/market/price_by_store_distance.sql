@@ -9,7 +9,8 @@ WITH markets AS (
     SELECT zip_code, min({
         'km': 2 * 6371 * asin(least(1, sqrt(
             sin(radians(lat - latitude) / 2) ** 2
-            + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(lng - longitude) / 2) ** 2))),
+            + cos(radians(lat)) * cos(radians(latitude))
+            * sin(radians(lng - longitude) / 2) ** 2))),
         'zip': zip}) AS store
     FROM markets, sites
     GROUP BY zip_code

@@ -1,6 +1,6 @@
 """The end-to-end jobs. Each takes fields of ``Recipe``, such as ``seed``, as further options."""
 
-import dataclasses
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from lotline.plans.inputs import Inputs, read_inputs
 from lotline.plans.preparation.recipe import Recipe, prepare
 from lotline.sources.deliveries import malformed_lines, typed_records
 from lotline.sources.tables import read_table
-from lotline.workspace import new_folder, stage, store
+from lotline.workspace import new_folder, spread, store
 
 
 def _run(
@@ -24,8 +24,8 @@ def _run(
     **options,
 ) -> DataFrame:
     inputs = read_inputs(spark, source, number_rows=number_rows)
-    destination = destination or new_folder(spark, "prepared")
-    return prepare(inputs, destination, dataclasses.replace(recipe, **options))
+    inputs = replace(inputs, listings=spread(inputs.listings, KEY))
+    return prepare(inputs, destination or new_folder(spark, "prepared"), replace(recipe, **options))
 
 
 def prepare_flat(
@@ -98,7 +98,7 @@ def prepare_flat_from_csv(
     stores, zip_coords = (read_table(spark, source, name) for name in ("stores", "zip_coords"))
     records = read_deliveries(spark, source)
     types = {name: RECORD_TYPES[name] for name in (*KEY, *RAW_COLUMNS)}
-    inputs = Inputs(stage(typed_records(records, types), "records"), stores, zip_coords)
+    inputs = Inputs(typed_records(records, types), stores, zip_coords)
 
     def quarantine() -> dict[str, int]:
         return {"n_malformed": store(malformed_lines(records), f"{destination}/quarantine").count()}

@@ -1,6 +1,7 @@
 """Readable linear models. They learn from cleaned rows with their own price and no gaps."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from lotline.functions.columns import all_present
 from lotline.models.least_squares import INTERCEPT, LinearModel, fit_least_squares
 from lotline.models.median_regression import fit_median_regression
 from lotline.models.moments import Spread, spread_of
-from lotline.plans.cleaning.cleaner import Cleaner
+from lotline.plans.cleaning.cleaner import Cleaner, read_old_and_new
 from lotline.plans.columns import LABEL, MODEL_COLUMNS, PREDICTORS
-from lotline.plans.inputs import read_inputs, read_new_listings
+from lotline.plans.inputs import read_inputs
 from lotline.workspace import in_parallel, new_folder, small_table, stage
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -28,18 +29,19 @@ def _log_price_spread(cleaned: DataFrame) -> Spread:
 
 
 def _term_table(
-    spark: SparkSession, model: LinearModel | None, score_name: str, score: float | None, n_rows: int
+    spark: SparkSession, model: LinearModel | None, measure: str, score: float | None, n_rows: int
 ) -> DataFrame:
+    """One row per term, each with the model's ``score`` in the column ``measure``."""
     terms = model.terms() if model else dict.fromkeys((*PREDICTORS, INTERCEPT))
     rows = [(term, coefficient, score, n_rows) for term, coefficient in terms.items()]
-    schema = f"term string, coefficient double, {score_name} double, n_rows bigint"
+    schema = f"term string, coefficient double, {measure} double, n_rows bigint"
     return small_table(spark, rows, schema)
 
 
 def price_linear_model(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Fit each predictor's effect on log price by least squares, and save it as ``linear_model``."""
+    """Fit each predictor's effect on log price, and save the model as ``linear_model``."""
     destination = destination or new_folder(spark, "price_linear_model")
     rows = _log_price_spread(_read_with_own_prices(spark, source))
     model = fit_least_squares(rows, PREDICTORS, _LOG_PRICE)
@@ -77,17 +79,8 @@ def price_model_tuning(
     Ties go to the larger penalty. The best model is saved as ``linear_model``.
     """
     destination = destination or new_folder(spark, "price_model_tuning")
-    inputs = read_inputs(spark, source)
-    cleaner, arrivals = in_parallel(
-        spark,
-        lambda: Cleaner.fit(inputs, rule=None),
-        lambda: read_new_listings(spark, source, inputs.listings),
-    )
-    old, new = in_parallel(
-        spark,
-        lambda: _log_price_spread(cleaner.transform(inputs.listings)),
-        lambda: _log_price_spread(cleaner.transform(arrivals)),
-    )
+    cleaned = read_old_and_new(spark, source, rule=None)
+    old, new = in_parallel(spark, *(partial(_log_price_spread, rows) for rows in cleaned))
     models = {p: fit_least_squares(old, PREDICTORS, _LOG_PRICE, p) for p in penalties}
     errors = {
         penalty: [model.rmse(rows, _LOG_PRICE) if model else None for rows in (old, new)]

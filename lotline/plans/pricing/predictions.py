@@ -1,5 +1,7 @@
 """Jobs that put a price on every home, and explain it."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,11 @@ def price_model_holdout(
         lambda: PriceModel.fit(cleaner, train),
         lambda: summarize(train, [], price=median(LABEL)).first(),
     )
-    predicted = model.predict(rows)
+    predicted, report = model.predict(rows), f"{destination}/test_report"
     in_parallel(
         spark,
         lambda: model.save(spark, f"{destination}/price_model"),
-        lambda: write_report(spark, _test_errors(predicted, constant), f"{destination}/test_report"),
+        lambda: write_report(spark, _test_errors(predicted, constant), report),
     )
     return predicted.select(*KEY, "split", LABEL, "price_imputed", "predicted_price")
 
@@ -81,7 +83,7 @@ def price_explanations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def store_premium_by_zip(spark: SparkSession, source: str) -> DataFrame:
-    """Total the model's store premium over the homes of each store ZIP: where stores matter most."""
+    """Total the model's store premium over each store ZIP, to see where stores matter most."""
     near = price_explanations(spark, source).where(f"{STORE_FLAG} = 1")
     return near.groupBy("zip_code").agg(
         F.count("*").alias("n_listings"),
@@ -92,6 +94,18 @@ def store_premium_by_zip(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def suspect_prices(spark: SparkSession, source: str, *, factor: float = 3.0) -> DataFrame:
+    """List the asking prices that are over ``factor`` times above or below the model's.
+
+    Placeholders such as $1 and slipped digits count as valid, so cleaning makes labels of them.
+    """
+    model, cleaned = PriceModel.fit_all(read_inputs(spark, source))
+    compared = model.predict(cleaned).selectExpr(
+        *KEY, "price AS asking_price", "predicted_price", "price / predicted_price AS price_ratio"
+    )
+    return compared.where(F.abs(F.log("price_ratio")) > math.log(factor))
+
+
 def comparable_homes_price(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:
     """Estimate each home's price as the median of its ``k`` closest comparables.
 

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline import filesystem
 from lotline.models.hedonic import HedonicModel
 from lotline.plans.cleaning.cleaner import Cleaner, clean
 from lotline.plans.cleaning.locations import Locations
 from lotline.plans.columns import COORDINATES, LABEL, PREDICTORS
 from lotline.plans.inputs import Inputs
+from lotline.sources.reports import read_json, write_json
 from lotline.workspace import in_parallel, stage
 
 STORE_FLAG = "is_near_store"
@@ -57,19 +57,21 @@ class PriceModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model and the cleaning's medians, in place of earlier output."""
-        steps = [lambda: self.cleaner.save(spark, f"{path}/medians")]
+        steps = [
+            lambda: self.cleaner.save(spark, f"{path}/medians"),
+            lambda: write_json(spark, self.hedonic is not None, f"{path}/is_trained"),
+        ]
         if self.hedonic:
-            steps.append(lambda: self.hedonic.save(f"{path}/hedonic"))
+            steps.append(lambda: self.hedonic.save(spark, f"{path}/hedonic"))
         in_parallel(spark, *steps)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, locations: Locations) -> PriceModel:
         """The model that ``save`` stored, with today's stores and coordinates."""
-        hedonic = f"{path}/hedonic"
-        return cls(
-            *in_parallel(
-                spark,
-                lambda: Cleaner.load(spark, f"{path}/medians", locations),
-                lambda: HedonicModel.load(spark, hedonic) if filesystem.exists(spark, hedonic) else None,
-            )
+        is_trained = read_json(spark, f"{path}/is_trained")
+        cleaner, hedonic = in_parallel(
+            spark,
+            lambda: Cleaner.load(spark, f"{path}/medians", locations),
+            lambda: HedonicModel.load(spark, f"{path}/hedonic") if is_trained else None,
         )
+        return cls(cleaner, hedonic)

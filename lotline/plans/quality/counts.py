@@ -11,7 +11,7 @@ from lotline.plans.columns import MODEL_COLUMNS, ROOMS
 
 
 def run_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count, in one pass, the listings loaded, sold, badly priced, kept, and due for train and test.
+    """Count the listings loaded, sold, badly priced, kept, and due for train and test.
 
     ``needs_fallback`` tells whether some invalid price has no group to borrow from.
     """

@@ -21,7 +21,7 @@ def _read_directory(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _count_by_zip(spark: SparkSession, source: str) -> DataFrame:
-    """Per ZIP, its listings and those with a size. Counting first leaves the joins no common key."""
+    """Per ZIP, its listings and those with a size. Counting first takes the skew out of joins."""
     listings = read_parsed(spark, source, "zip_code", "house_size").where("zip_code IS NOT NULL")
     counts = listings.groupBy("zip_code").agg(
         F.count("*").alias("n_listings"), F.count("house_size").alias("n_sized")
@@ -82,7 +82,7 @@ def cleaning_loss_by_state(spark: SparkSession, source: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count per state the gaps, and the values present but unusable, in each column that is used."""
+    """Count per state the gaps, and the values that are present but unusable, by column."""
     listings = read_table(spark, source, "listings", ("state", *RAW_COLUMNS))
     present = {name: finite(name) if name in MEASURES else name for name in RAW_COLUMNS}
     parsed = {"price": valid_amount("price"), "prev_sold_date": parse_date("prev_sold_date")}

@@ -17,12 +17,12 @@ from lotline.sources.types import conform, infer_types
 
 # Spark escapes inner quotes with a backslash unless told to double them, as other tools do.
 _DIALECT = {
-    "header": "true",
+    "header": True,
     "escape": '"',
     # Left at its default, the reader drops a NUL character that stands next to a quote.
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
 
 
@@ -30,21 +30,13 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Write a folder of UTF-8 CSV files, each with a header, in place of earlier output.
 
     Nulls, empty text, NaN and infinities become empty fields. For a ``single_file`` all tasks
-    format lines and one copies them out, so ask for it only if a consumer cannot read a folder.
+    format the values and one writes them, so ask for it only if a consumer cannot read a folder.
     """
     floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
-    rows = df.withColumns({name: finite(quoted(name)) for name in floats})
-    options = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
-    if not single_file:
-        rows.write.csv(path, mode="overwrite", **options)
-        return
-
-    def lines(fields: DataFrame, order: int) -> DataFrame:
-        return fields.select(F.to_csv(F.struct("*"), options), F.lit(order)).toDF("line", "order")
-
-    header = df.sparkSession.range(0, 1, numPartitions=1).select(*map(F.lit, df.columns))
-    whole = lines(header, 0).union(lines(rows, 1)).repartition(1).sortWithinPartitions("order")
-    whole.select("line").write.mode("overwrite").text(path)
+    rows = df.withColumns({name: finite(quoted(name)).cast("string") for name in floats})
+    if single_file:
+        rows = rows.repartition(1)
+    rows.write.csv(path, mode="overwrite", emptyValue="", lineSep="\n", **_DIALECT)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -121,6 +121,6 @@ def _field_named(name: Column) -> Column:
 
 
 def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that a later filter does not compute them again."""
+    """Add costly columns through a generator, so that no later filter computes them again."""
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
     return df.select("*", F.inline(F.array(row)))

@@ -1,8 +1,9 @@
-"""The few figures that a run reports about itself."""
+"""Small JSON documents: a model's fitted values, or the figures that a run reports."""
 
 import json
 import logging
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -11,13 +12,18 @@ from lotline.workspace import small_table
 logger = logging.getLogger(__name__)
 
 
-def write_report(spark: SparkSession, figures: Mapping[str, float | None], path: str) -> None:
-    """Log the figures, and store them as one line of JSON in place of earlier output."""
-    line = json.dumps(dict(figures))
-    logger.info("%s: %s", path, line)
-    small_table(spark, [[line]], "value string").write.mode("overwrite").text(path)
+def write_json(spark: SparkSession, document: Any, path: str) -> None:
+    """Store a document as a folder with one line of JSON, in place of earlier output."""
+    line = small_table(spark, [[json.dumps(document)]], "value string")
+    line.write.mode("overwrite").text(path)
 
 
-def read_report(spark: SparkSession, path: str) -> dict[str, float | None]:
-    """The figures that ``write_report`` stored."""
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The document that ``write_json`` or ``write_report`` stored."""
     return json.loads(spark.read.text(path).first().value)
+
+
+def write_report(spark: SparkSession, figures: Mapping[str, float | None], path: str) -> None:
+    """Log the figures and store them."""
+    logger.info("%s: %s", path, figures)
+    write_json(spark, figures, path)

@@ -46,7 +46,7 @@ def stream_listings_upsert(
 def stream_daily_counts(
     spark: SparkSession, source: str, destination: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep ``daily_counts``: per UTC day the changes, and those sold, near, badly priced and kept."""
+    """Keep ``daily_counts``: per UTC day, the changes sold, near a store, unpriced and kept."""
     destination = destination or new_folder(spark, "stream_daily_counts")
     changes = read_changes(spark, source, "price", "zip_code", "house_size", "prev_sold_date")
     located = Locations.read(spark, source).attach(parse_fields(changes))

@@ -12,7 +12,7 @@ from lotline.workspace import in_parallel, new_folder, spread, store
 def stream_csv_ingest(
     spark: SparkSession, source: str, destination: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Load deliveries into ``records`` and ``quarantine``, and return the ``load_log`` of all files.
+    """Load deliveries into ``records`` and ``quarantine``, and return the ``load_log``.
 
     Each micro-batch owns the folder ``batch=<number>`` of the three tables, and replaces it if it
     is run again after a stop.

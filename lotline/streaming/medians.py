@@ -73,7 +73,8 @@ def _medians(counts: DataFrame) -> DataFrame:
         f"exp((min(if(2 * so_far {reaches} n_prices, band, NULL)) + 0.5D) / {_BANDS_PER_LOG_UNIT})"
         for reaches in (">=", ">")
     )
-    return running.groupBy(*ROOMS, "n_prices").agg(F.expr(f"{low} / 2 + {high} / 2 AS median_price"))
+    middle = F.expr(f"{low} / 2 + {high} / 2 AS median_price")
+    return running.groupBy(*ROOMS, "n_prices").agg(middle)
 
 
 def stream_group_medians(

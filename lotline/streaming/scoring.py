@@ -79,5 +79,6 @@ def stream_price_scoring(
 
     model = PriceModel.load(spark, path, _fit_once(spark, source, path, fit_and_save))
     cleaned = first_deliveries(model.cleaner.transform(_read_offered_homes(spark, source)))
-    columns = ("change_id", *KEY, "price AS asking_price", "predicted_price")
-    return append_rows(model.predict(cleaned).selectExpr(*columns), destination, "predictions", every)
+    scored = model.predict(cleaned)
+    rows = scored.selectExpr("change_id", *KEY, "price AS asking_price", "predicted_price")
+    return append_rows(rows, destination, "predictions", every)

@@ -7,7 +7,7 @@ import pytest
 
 from lotline import cli, workspace
 from lotline.catalog import JOBS
-from lotline.sources.reports import read_report
+from lotline.sources.reports import read_json
 from tests.support import assert_matches_statement
 
 
@@ -32,7 +32,7 @@ def test_help_lists_every_job(capsys):
 def test_options_reach_the_job_and_staged_tables_are_removed(spark, awkward, tmp_path):
     options = ("--option", "test_fraction=0.5", "--option", "price_rule=global_median")
     assert run(spark, "prepare_flat", awkward, tmp_path, *options) == 0
-    report = read_report(spark, f"{tmp_path}/run_report")
+    report = read_json(spark, f"{tmp_path}/run_report")
     assert report["n_test"] - report["n_train"] in (0, 1)
     assert not list(Path(workspace.shared_root(spark), "lotline", "staged").iterdir())
 

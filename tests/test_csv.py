@@ -115,8 +115,8 @@ def test_records_and_quarantine_of_one_broken_file(spark, tmp_path):
     ]
     file = {"file_id": 1, "file_name": "a.csv", "content": "\r\n".join(lines)}
     source = tables.write_source(tmp_path / "source", listing_files=[file])
-    records = imports.csv_scan(spark, source).select("listing_id", "price", "bed", "zip_code", "bath")
-    assert records.collect() == [
+    records = imports.csv_scan(spark, source)
+    assert records.select("listing_id", "price", "bed", "zip_code", "bath").collect() == [
         (7, "$1,000", None, 601, None),
         (2**53 + 1, None, 2.5, 601, None),
         (None, " NA ", 1.0, None, None),

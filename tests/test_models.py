@@ -45,7 +45,7 @@ def test_least_squares_survives_constant_and_collinear_predictors(spark):
 
 
 def least_possible_error(design: np.ndarray, label: np.ndarray) -> float:
-    """Some best fit passes through as many rows as it has terms, so trying all of those finds it."""
+    """Some best fit passes through as many rows as it has terms, so all of those are tried."""
     subsets = np.array(list(itertools.combinations(range(len(label)), design.shape[1])))
     fits = np.einsum("sij,sj->si", np.linalg.pinv(design[subsets]), label[subsets])
     return np.abs(fits @ design.T - label).mean(axis=1).min()
@@ -120,7 +120,7 @@ def test_the_hedonic_model_recovers_local_levels_and_premiums(spark, tmp_path):
     homes = table_of(
         spark, size=size, lat=np.full(6000, 40.0), lng=-75.0 - 45 * west, flag=flag * 1, price=price
     )
-    HedonicModel.fit(homes, "price", ["size"], ["lat", "lng"], "flag").save(str(tmp_path))
+    HedonicModel.fit(homes, "price", ["size"], ["lat", "lng"], "flag").save(spark, str(tmp_path))
     model = HedonicModel.load(spark, str(tmp_path))
 
     asked = [(2000.0, 40.0, lng, flag) for lng in (-75.0, -120.0) for flag in (0, 1)]

@@ -3,6 +3,7 @@
 import csv
 import math
 import statistics
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from lotline.plans.columns import MODEL_COLUMNS, SCALED, UNSCALED
 from lotline.plans.preparation import jobs
 from lotline.plans.quality.validation import validate_inputs
-from lotline.sources.reports import read_report
+from lotline.sources.reports import read_json
 from lotline.sources.tables import InputError
 from tests import tables
 from tests.support import assert_matches_statement, assert_near_rank, assert_same_rows, stated_rows
@@ -57,7 +58,7 @@ def test_flat_files_hold_the_result_and_a_rerun_replaces_them(spark, awkward, tm
     assert_same_rows(csv_rows(tmp_path / "test_processed"), side_rows(result, "test"))
     (counts,) = stated_rows(awkward, "run_counts")
     names = ("n_loaded", "n_sold", "n_kept", "n_train", "n_test")
-    assert read_report(spark, f"{tmp_path}/run_report") == {name: counts[name] for name in names}
+    assert read_json(spark, f"{tmp_path}/run_report") == {name: counts[name] for name in names}
 
 
 def test_vector_files_hold_the_vector_and_then_the_price(spark, awkward, tmp_path):
@@ -83,7 +84,7 @@ def test_first_price_job_uses_observed_medians_and_single_files(spark, request,
         for statement in ("prepare_vector", "impute_group_first", "located_listings")
     )
     same = [column for column in result[0].asDict() if column not in ("acre_lot", "price")]
-    assert_same_rows(*([[row[c] for c in same] for row in rows] for rows in (result, exact.values())))
+    assert_same_rows(map(itemgetter(*same), result), map(itemgetter(*same), exact.values()))
 
     falls_back = {key for key, row in imputed.items() if row["price_source"] == "global"}
     assert all(r.price == imputed[r[0]]["price"] for r in result if r[0] not in falls_back)
@@ -108,7 +109,7 @@ def test_deliveries_are_prepared_like_a_table_of_their_records(
     cleaned = stated_rows(tables.write_source(tmp_path / "table", **as_table), "clean_listings")
 
     def unscaled(column: str) -> list[float | None]:
-        """The result's column mapped back, by the line through its extremes and the cleaned ones."""
+        """The result's column, mapped linearly onto the range of the cleaned one."""
         scaled = np.array([row[column] for row in result], dtype=float)
         raw = np.array([row[column] for row in cleaned], dtype=float)
         in_train = scaled[[row.split == "train" for row in result]]
@@ -132,7 +133,7 @@ def test_deliveries_are_prepared_like_a_table_of_their_records(
     ]
     assert_same_rows(found, expected)
 
-    report = read_report(spark, f"{tmp_path}/run_report")
+    report = read_json(spark, f"{tmp_path}/run_report")
     assert report["n_loaded"] == len(records)
     assert report["n_test"] == len(csv_rows(tmp_path / "test_processed")) == -(-len(cleaned) // 5)
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")

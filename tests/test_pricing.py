@@ -11,7 +11,7 @@ from lotline.plans.inputs import read_inputs
 from lotline.plans.market.premiums import store_premium_adjusted
 from lotline.plans.pricing import linear, predictions
 from lotline.plans.pricing.price_model import PriceModel
-from lotline.sources.reports import read_report
+from lotline.sources.reports import read_json
 from tests import tables
 from tests.support import assert_same_rows, stated_rows
 
@@ -99,7 +99,8 @@ def test_adjusted_premium(spark, source):
 def test_without_rows_there_are_no_estimates(spark, empty):
     for job in (linear.price_linear_model, linear.price_median_regression):
         assert [row[1:] for row in job(spark, empty).collect()] == [(None, None, 0)] * 11
-    assert [row[1:] for row in linear.predictor_ablation(spark, empty).collect()] == [(None, 0)] * 11
+    ablated = linear.predictor_ablation(spark, empty).collect()
+    assert [row[1:] for row in ablated] == [(None, 0)] * 11
     tuned = linear.price_model_tuning(spark, empty).collect()
     assert [row[1:] for row in tuned] == [(None, None, False)] * 5
     assert store_premium_adjusted(spark, empty).collect() == [(0, 0, None, None)]
@@ -118,7 +119,7 @@ def test_the_model_beats_a_constant_on_held_out_listings(spark, sample, tmp_path
     error = np.abs(np.log(test.predicted_price / test.price)).median()
     baseline = np.abs(np.log(rows.query("split == 'train'").price.median() / test.price)).median()
     assert error < 0.5 * baseline
-    assert read_report(spark, f"{tmp_path}/test_report") == pytest.approx(
+    assert read_json(spark, f"{tmp_path}/test_report") == pytest.approx(
         {"n_test": len(test), "model_error": error, "baseline_error": baseline}
     )
 
@@ -147,8 +148,22 @@ def test_imputed_prices_are_learned_from_only_for_want_of_others(spark, tmp_path
         listings=[*unpriced, {"listing_id": 9, "price": donor_price}],
         zip_coords=[{"zip": 601, "lat": 18.25, "lng": -66.75}],
     )
-    found = [row.predicted_price for row in predictions.price_model_holdout(spark, source).collect()]
-    assert found == [donor_price and pytest.approx(float(donor_price))] * 5
+    found = predictions.price_model_holdout(spark, source).collect()
+    expected = donor_price and pytest.approx(float(donor_price))
+    assert [row.predicted_price for row in found] == [expected] * 5
+
+
+def test_planted_price_mistakes_are_the_suspects(spark, tmp_path):
+    mistakes = {10: 1, 500: 20_000_000}
+    listings = [
+        {"listing_id": key, "zip_code": 601, "house_size": 1000.0 + key} for key in range(1000)
+    ]
+    for row in listings:
+        row["price"] = str(mistakes.get(row["listing_id"], 150 * row["house_size"]))
+    directory = [{"zip": 601, "lat": 18.25, "lng": -66.75}]
+    source = tables.write_source(tmp_path, listings=listings, zip_coords=directory)
+    suspects = predictions.suspect_prices(spark, source)["listing_id", "asking_price"]
+    assert dict(suspects.collect()) == mistakes
 
 
 def test_explanations_add_up_to_the_prediction(spark, source):
@@ -158,7 +173,8 @@ def test_explanations_add_up_to_the_prediction(spark, source):
     shares = rows[[f"from_{name}" for name in PREDICTORS]]
     assert np.allclose(rows.base_price + shares.sum(axis=1, skipna=False), rows.predicted_price)
     assert shares.abs().mean().idxmax() == "from_house_size"
-    assert not rows.query("is_near_store == 0")[["from_is_near_store", "store_premium"]].any(axis=None)
+    elsewhere = rows.query("is_near_store == 0")
+    assert not elsewhere.from_is_near_store.any() and not elsewhere.store_premium.any()
     without_store = rows.predicted_price - rows.store_premium
     assert np.allclose(rows.store_premium_share, rows.store_premium / without_store)
 
