@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType
 
 from lotline import settings
 from lotline.functions.columns import all_present, quoted
@@ -47,7 +47,7 @@ class Lookup:
         if not self.keys:
             return self._attach_constants(rows)
         if self.is_small:
-            return self._join(rows, F.broadcast(self.table), self.keys, how)
+            return self._broadcast_join(rows, how)
         if not skewed or rows.isStreaming:
             return self._join(rows, self.table, self.keys, how)
         return self._salted_join(rows, how)
@@ -60,16 +60,33 @@ class Lookup:
         }
         return rows.withColumns(constants)
 
-    def _join(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    def _join(
+        self, rows: DataFrame, table: DataFrame, keys: list[str], how: str, by_hash: bool = False
+    ) -> DataFrame:
         renamed = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
-        equals = "<=>" if self.match_nulls else "="
-        condition = " AND ".join(f"{quoted(key)} {equals} {renamed[key]}" for key in keys)
-        joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
+        equals = "<=>" if self.match_nulls or by_hash else "="
+        matches = [f"{quoted(key)} {equals} {renamed[key]}" for key in keys]
+        if by_hash:
+            ours, theirs = ", ".join(map(quoted, keys)), ", ".join(renamed.values())
+            # Inside least(), the comparisons rule out collisions without becoming join keys.
+            all_match = f"least(true, {', '.join(matches)})"
+            matches = [f"xxhash64({ours}) = xxhash64({theirs})", all_match]
+        if not self.match_nulls:
+            table = table.where(all_present(keys))
+        joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
         return joined.drop(*renamed.values())
 
+    def _broadcast_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Spark probes a table about four times faster by one integer than by any other key."""
+        ours, theirs = ([df.schema[key].dataType for key in self.keys] for df in (rows, self.table))
+        is_integer = len(ours) == 1 and isinstance(ours[0], IntegralType) and not self.match_nulls
+        by_hash = ours == theirs and not is_integer
+        return self._join(rows, F.broadcast(self.table), self.keys, how, by_hash)
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         limit = settings.group_rows(rows.sparkSession)
-        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
+        typed_keys = (F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys)
+        key_hash = F.xxhash64(*typed_keys).alias("_key_hash")
         common = checkpoint(
             rows.groupBy(key_hash)
             .count()

@@ -14,17 +14,22 @@ from lotline.plans.cleaning.fields import parse_fields
 from lotline.plans.cleaning.locations import Locations, coordinate_lookup, is_kept, store_zips
 from lotline.plans.columns import CLEAN_COLUMNS, KEY, RAW_COLUMNS, ROOMS
 from lotline.plans.inputs import Inputs, read_inputs, read_new_listings
-from lotline.workspace import in_parallel
+from lotline.workspace import in_parallel, spread, stage
 
 
 def fit_prices(
     donors: DataFrame,
-    rule: Rule | str = Rule.GROUP_MEDIAN,
+    rule: Rule | str | None = Rule.GROUP_MEDIAN,
     *,
     exact: bool = True,
     keys: Sequence[str] = KEY,
 ) -> Imputer:
-    """Learn the prices of homes with equal beds and baths from parsed listings."""
+    """Learn the prices of homes with equal beds and baths from parsed listings.
+
+    Without a ``rule`` invalid prices stay null, which saves the work where they are not used.
+    """
+    if rule is None:
+        return Imputer.constant(donors.sparkSession, "price", None)
     return Imputer.fit(donors, "price", ROOMS, rule=rule, order_by=keys, exact=exact)
 
 
@@ -43,32 +48,45 @@ class Cleaner:
 
     @classmethod
     def fit(cls, inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN) -> Cleaner:
-        """Learn prices from all listings, dropped ones too, and lots from the kept ones.
-
-        Without a ``rule`` invalid prices stay null, which saves work where only real ones count.
-        """
-        spark, parsed = inputs.listings.sparkSession, parse_fields(inputs.listings)
-
-        def learn_prices() -> Imputer:
-            if rule is None:
-                return Imputer.constant(spark, "price", None)
-            return fit_prices(parsed, rule)
+        """Learn prices from all listings, dropped ones too, and lots from the kept ones."""
+        parsed = parse_fields(inputs.listings)
 
         def locate_and_fit_lots() -> tuple[Lookup, Imputer]:
             coordinates = coordinate_lookup(inputs.zip_coords)
             return coordinates, fit_lots(coordinates.attach(parsed).where(is_kept()))
 
         prices, (coordinates, lots), stores = in_parallel(
-            spark, learn_prices, locate_and_fit_lots, lambda: store_zips(inputs.stores)
+            parsed.sparkSession,
+            lambda: fit_prices(parsed, rule),
+            locate_and_fit_lots,
+            lambda: store_zips(inputs.stores),
         )
         return cls(Locations(stores, coordinates), prices, lots)
 
+    @classmethod
+    def fit_staged(
+        cls, inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN
+    ) -> tuple[Cleaner, DataFrame]:
+        """``fit`` and ``transform`` for work with many passes: the text is parsed only once."""
+        locations = Locations.of(inputs.stores, inputs.zip_coords)
+        located = stage(locations.attach(parse_fields(spread(inputs.listings, KEY))), "located")
+        prices, lots = in_parallel(
+            located.sparkSession,
+            lambda: fit_prices(located, rule),
+            lambda: fit_lots(located.where(is_kept())),
+        )
+        cleaner = cls(locations, prices, lots)
+        return cleaner, cleaner._keep_and_fill(located).select(*KEY, *CLEAN_COLUMNS)
+
     def transform(self, listings: DataFrame) -> DataFrame:
         """Clean raw listings, batch or stream. Columns that cleaning does not read come first."""
         carried = [name for name in listings.columns if name not in RAW_COLUMNS]
-        kept = self.locations.attach(parse_fields(listings)).where(is_kept())
-        marked = kept.withColumn("price_imputed", F.isnull("price"))
-        return self.lots.transform(self.prices.transform(marked)).select(*carried, *CLEAN_COLUMNS)
+        located = self.locations.attach(parse_fields(listings))
+        return self._keep_and_fill(located).select(*carried, *CLEAN_COLUMNS)
+
+    def _keep_and_fill(self, located: DataFrame) -> DataFrame:
+        kept = located.where(is_kept()).withColumn("price_imputed", F.isnull("price"))
+        return self.lots.transform(self.prices.transform(kept))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the learned group, overall and lot values."""
@@ -89,14 +107,16 @@ class Cleaner:
         return cls(locations, prices, lots)
 
 
-def clean(inputs: Inputs) -> DataFrame:
+def clean(inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN) -> DataFrame:
     """The listings, cleaned with values learned from themselves."""
-    return Cleaner.fit(inputs).transform(inputs.listings)
+    return Cleaner.fit(inputs, rule).transform(inputs.listings)
 
 
-def read_cleaned(spark: SparkSession, source: str) -> DataFrame:
+def read_cleaned(
+    spark: SparkSession, source: str, rule: Rule | None = Rule.GROUP_MEDIAN
+) -> DataFrame:
     """The cleaned table of the inputs in ``source``."""
-    return clean(read_inputs(spark, source))
+    return clean(read_inputs(spark, source), rule)
 
 
 def read_old_and_new(

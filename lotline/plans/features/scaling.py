@@ -21,6 +21,10 @@ def fit_on_train(estimator: Estimator, rows: DataFrame) -> DataFrame:
     return estimator.fit(side(rows, TRAIN)).transform(rows)
 
 
+def _read_predictors(spark: SparkSession, source: str) -> DataFrame:
+    return read_cleaned(spark, source, rule=None).select(*KEY, *PREDICTORS)
+
+
 def _with_label(vectors: DataFrame, *leading: str) -> DataFrame:
     return vectors.select(*KEY, *leading, vector_elements().alias(FEATURES), LABEL)
 
@@ -28,7 +32,7 @@ def _with_label(vectors: DataFrame, *leading: str) -> DataFrame:
 def _fit_and_save(
     spark: SparkSession, source: str, destination: str | None, scaler: Estimator
 ) -> DataFrame:
-    model = scaler.fit(read_cleaned(spark, source))
+    model = scaler.fit(_read_predictors(spark, source))
     model.write().overwrite().save(f"{destination or new_folder(spark, 'scaler_fit')}/scaler")
     return model.summary(spark)
 
@@ -77,20 +81,20 @@ def standard_transform_new_listings(
 
 def robust_transform(spark: SparkSession, source: str) -> DataFrame:
     """Robust-scale the six predictors on both sides of the exact split, from train's quartiles."""
-    rows = split_exact(read_cleaned(spark, source), KEY)
+    rows = split_exact(_read_predictors(spark, source), KEY)
     return fit_on_train(RobustColumnScaler(SCALED), rows).select(*KEY, "split", *SCALED)
 
 
 def standard_transform(spark: SparkSession, source: str) -> DataFrame:
     """Divide the six predictors on both sides of the weighted split by train's deviations."""
-    rows = split_weighted(read_cleaned(spark, source), KEY)
+    rows = split_weighted(_read_predictors(spark, source), KEY)
     return fit_on_train(StandardColumnScaler(SCALED), rows).select(*KEY, "split", *SCALED)
 
 
 def scaled_predictors(spark: SparkSession, source: str) -> DataFrame:
     """Robust-scale the whole cleaned table, for work without a test set such as clustering."""
-    cleaned = read_cleaned(spark, source)
-    return RobustColumnScaler(SCALED).fit(cleaned).transform(cleaned).select(*KEY, *PREDICTORS)
+    predictors = _read_predictors(spark, source)
+    return RobustColumnScaler(SCALED).fit(predictors).transform(predictors)
 
 
 def split_vectors(spark: SparkSession, source: str) -> DataFrame:
@@ -112,7 +116,7 @@ def assemble_vector(
 
 def concat_vector(spark: SparkSession, source: str) -> DataFrame:
     """Give the vector of the six measurements, and that vector with the other four appended."""
-    measured = assembler(SCALED, "measurements").transform(read_cleaned(spark, source))
+    measured = assembler(SCALED, "measurements").transform(_read_predictors(spark, source))
     extended = assembler(["measurements", *UNSCALED]).transform(measured)
     vectors = {name: vector_elements(name) for name in ("measurements", FEATURES)}
     return extended.withColumns(vectors).select(*KEY, *vectors)

@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators import split
-from lotline.operators.quantiles import median, summarize
-from lotline.plans.cleaning.cleaner import read_cleaned
+from lotline.operators.quantiles import Count, median, summarize
+from lotline.plans.cleaning.cleaner import Cleaner
 from lotline.plans.cleaning.steps import kept_listings
 from lotline.plans.columns import KEY, MODEL_COLUMNS
-from lotline.workspace import small_table, stage
+from lotline.plans.inputs import read_inputs
+from lotline.workspace import small_table
+
+_FIGURES = {
+    "n_values": Count,
+    "mean_value": F.avg,
+    "min_value": lambda column: F.expr(f"double(min({column}))"),
+    "median_value": median,
+    "max_value": lambda column: F.expr(f"double(max({column}))"),
+}
 
 
 def split_exact(spark: SparkSession, source: str, *, seed: int = split.SEED) -> DataFrame:
@@ -23,20 +32,20 @@ def split_weighted(spark: SparkSession, source: str, *, seed: int = split.SEED)
 
 def split_balance(spark: SparkSession, source: str, *, seed: int = split.SEED) -> DataFrame:
     """Describe every predictor and the price on both sides of the exact split, to compare them."""
-    cleaned = stage(read_cleaned(spark, source), "cleaned")
-    values = split.split_exact(cleaned, KEY, seed=seed).unpivot(
-        "split", list(MODEL_COLUMNS), "column_name", "value"
-    )
-    described = summarize(
-        values,
-        ["split", "column_name"],
-        n_rows=F.count("*"),
-        n_values=F.count("value"),
-        mean_value=F.avg("value"),
-        min_value=F.min("value"),
-        median_value=median("value"),
-        max_value=F.max("value"),
+    _, cleaned = Cleaner.fit_staged(read_inputs(spark, source))
+    rows = split.split_exact(cleaned, KEY, seed=seed)
+    outputs = {
+        f"{column}_{name}": figure(column)
+        for column in MODEL_COLUMNS
+        for name, figure in _FIGURES.items()
+    }
+    entries = ", ".join(
+        f"'{column}', " + ", ".join(f"{column}_{name}" for name in _FIGURES)
+        for column in MODEL_COLUMNS
     )
+    stacked = f"stack({len(MODEL_COLUMNS)}, {entries}) AS (column_name, {', '.join(_FIGURES)})"
+    sides = summarize(rows, ["split"], n_rows=Count(), **outputs)
+    described = sides.selectExpr("split", "n_rows", stacked)
     # An empty side keeps its lines.
     lines = [(side, name) for side in (split.TRAIN, split.TEST) for name in MODEL_COLUMNS]
     report = small_table(spark, lines, "split string, column_name string")

@@ -10,20 +10,14 @@ from lotline.functions.columns import all_present
 from lotline.models.least_squares import INTERCEPT, LinearModel, fit_least_squares
 from lotline.models.median_regression import fit_median_regression
 from lotline.models.moments import Spread, spread_of
-from lotline.plans.cleaning.cleaner import Cleaner, read_old_and_new
+from lotline.plans.cleaning.cleaner import read_cleaned, read_old_and_new
 from lotline.plans.columns import LABEL, MODEL_COLUMNS, PREDICTORS
-from lotline.plans.inputs import read_inputs
 from lotline.workspace import in_parallel, new_folder, small_table, stage
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 _LOG_PRICE = "log_price"
 
 
-def _read_with_own_prices(spark: SparkSession, source: str) -> DataFrame:
-    inputs = read_inputs(spark, source)
-    return Cleaner.fit(inputs, rule=None).transform(inputs.listings)
-
-
 def _log_price_spread(cleaned: DataFrame) -> Spread:
     return spread_of(cleaned.withColumn(_LOG_PRICE, F.log(LABEL)), [*PREDICTORS, _LOG_PRICE])
 
@@ -43,7 +37,7 @@ def price_linear_model(
 ) -> DataFrame:
     """Fit each predictor's effect on log price, and save the model as ``linear_model``."""
     destination = destination or new_folder(spark, "price_linear_model")
-    rows = _log_price_spread(_read_with_own_prices(spark, source))
+    rows = _log_price_spread(read_cleaned(spark, source, rule=None))
     model = fit_least_squares(rows, PREDICTORS, _LOG_PRICE)
     if model is None:
         return _term_table(spark, None, "r_squared", None, 0)
@@ -53,7 +47,7 @@ def price_linear_model(
 
 def predictor_ablation(spark: SparkSession, source: str) -> DataFrame:
     """Measure what each predictor adds, by refitting without it. All eleven fits share one pass."""
-    rows = _log_price_spread(_read_with_own_prices(spark, source))
+    rows = _log_price_spread(read_cleaned(spark, source, rule=None))
 
     def r_squared(left_out: str) -> float | None:
         remaining = [name for name in PREDICTORS if name != left_out]
@@ -100,7 +94,7 @@ def price_median_regression(spark: SparkSession, source: str) -> DataFrame:
 
     Its mean absolute error is proved to be within 0.4% of the least possible.
     """
-    values = stage(_read_with_own_prices(spark, source).select(*MODEL_COLUMNS), "training")
+    values = stage(read_cleaned(spark, source, rule=None).select(*MODEL_COLUMNS), "training")
     fit = fit_median_regression(values.where(all_present(MODEL_COLUMNS)), PREDICTORS, LABEL)
     if fit is None:
         return _term_table(spark, None, "mean_abs_error", None, 0)

@@ -15,7 +15,7 @@ from lotline.plans.columns import KEY, LABEL, PREDICTORS, ROOMS
 from lotline.plans.inputs import read_inputs
 from lotline.plans.pricing.price_model import STORE_FLAG, PriceModel
 from lotline.sources.reports import write_report
-from lotline.workspace import in_parallel, new_folder, stage
+from lotline.workspace import in_parallel, new_folder
 
 
 def price_model_holdout(
@@ -27,9 +27,8 @@ def price_model_holdout(
     absolute log error on the held-out fifth, beside that of always predicting train's median.
     """
     destination = destination or new_folder(spark, "price_model_holdout")
-    inputs = read_inputs(spark, source)
-    cleaner = Cleaner.fit(inputs)
-    rows = split_exact(stage(cleaner.transform(inputs.listings), "cleaned"), KEY)
+    cleaner, cleaned = Cleaner.fit_staged(read_inputs(spark, source))
+    rows = split_exact(cleaned, KEY)
     train = side(rows, TRAIN)
     model, (constant,) = in_parallel(
         spark,

@@ -13,7 +13,7 @@ from lotline.plans.cleaning.locations import Locations
 from lotline.plans.columns import COORDINATES, LABEL, PREDICTORS
 from lotline.plans.inputs import Inputs
 from lotline.sources.reports import read_json, write_json
-from lotline.workspace import in_parallel, stage
+from lotline.workspace import in_parallel
 
 STORE_FLAG = "is_near_store"
 _ATTRIBUTES = tuple(name for name in PREDICTORS if name not in (*COORDINATES, STORE_FLAG))
@@ -41,8 +41,7 @@ class PriceModel:
 
         Also returns the listings as that cleaner leaves them.
         """
-        cleaner = Cleaner.fit(inputs, rule=None)
-        cleaned = stage(cleaner.transform(inputs.listings), "cleaned")
+        cleaner, cleaned = Cleaner.fit_staged(inputs, rule=None)
         return cls(cleaner, _learn(cleaned) or _learn(clean(inputs))), cleaned
 
     def predict(self, cleaned: DataFrame) -> DataFrame:

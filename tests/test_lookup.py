@@ -28,6 +28,21 @@ def test_lookup_equals_a_plain_join(either_plan, rows, table, how):
     assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
 
 
+def test_compound_keys_match_by_value_and_not_by_hash(spark, either_plan):
+    # (1, null) and (null, 1) have the same hash, while 0.0 and -0.0 differ in their bits.
+    schema = "a double, b double"
+    rows = small_table(spark, [(1.0, None), (None, 1.0), (-0.0, 2.0), (2.0, 0.0)], schema)
+    table = small_table(spark, [(1.0, None), (0.0, 2.0)], schema)
+    assert Lookup(table, ["a", "b"]).attach(rows, "semi").collect() == [(0.0, 2.0)]
+    with_nulls = Lookup(table, ["a", "b"], match_nulls=True).attach(rows, "semi")
+    assert_same_rows(with_nulls.collect(), [(1.0, None), (0.0, 2.0)])
+
+
+def test_keys_of_different_widths_match(either_plan, rows, table):
+    narrow = table.withColumn("key", F.col("key").cast("int"))
+    assert Lookup(narrow, ["key"], match_nulls=True).attach(rows, "semi").count() == 496
+
+
 def test_null_keys_match_on_request(either_plan, rows, table):
     joined = Lookup(table, ["key"], match_nulls=True).attach(rows)
     assert joined.where("name = 'no key'").count() == 80
