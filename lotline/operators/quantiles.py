@@ -172,8 +172,8 @@ def _sort_in_tasks(values: DataFrame, by: Sequence[str], needs: _Needs) -> DataF
         texts.append(f"count({series}) AS {series}_count")
         texts.append(f"sort_array(collect_list({series})) AS {series}")
     picks = (
-        f"get({rank.column}, int({rank.position(f'{rank.column}_count')})) AS {name}"
-        for rank, name in needs.ranks.items()
+        f"get({series}, int(floor({fraction}D * ({series}_count - 1))) + {shift}) AS {name}"
+        for (series, fraction, shift), name in needs.ranks.items()
     )
     groups = values.groupBy(*by).agg(*map(F.expr, texts), *needs.aggregates())
     return groups.selectExpr("*", *picks).drop(*needs.ranked_series())
@@ -181,7 +181,7 @@ def _sort_in_tasks(values: DataFrame, by: Sequence[str], needs: _Needs) -> DataF
 
 def _select_across_tasks(values: DataFrame, large: Lookup, needs: _Needs) -> DataFrame:
     """The needed columns for the ``large`` groups, whose rows are ``values``."""
-    parts = [select_ranks(values, large.keys, {name: rank for rank, name in needs.ranks.items()})]
+    parts = [select_ranks(values, large.keys, needs.ranks)]
     if aggregates := needs.aggregates():
         parts.append(values.groupBy(*large.keys).agg(*aggregates))
     rows = large.table

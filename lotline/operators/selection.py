@@ -9,7 +9,7 @@ only. Should a cell have too many to sort in one task, the same is done to them
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline import settings
@@ -29,42 +29,47 @@ class Rank(NamedTuple):
     fraction: float
     shift: int
 
-    def position(self, n: str) -> str:
-        """The position as SQL, given the SQL for n."""
-        return f"(floor({self.fraction}D * ({n} - 1)) + {self.shift})"
 
+def select_ranks(df: DataFrame, by: Sequence[str], ranks: Mapping[Rank, str]) -> DataFrame:
+    """Per group, the value at each rank under the name given for it, and each ``<column>_count``.
 
-def select_ranks(df: DataFrame, by: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """Per group, the value at each of the named ``ranks``, and each ranked ``<column>_count``.
-
-    The columns must be finite doubles or null. A group without any value has no row.
+    The ranked columns must be finite doubles or null. A group without any value has no row.
     """
-    columns = list(dict.fromkeys(rank.column for rank in ranks.values()))
-    holds = {
-        name: f"_column = {columns.index(rank.column)}"
-        f" AND _before <= {rank.position('_total')} AND {rank.position('_total')} < _before + _rows"
-        for name, rank in ranks.items()
-    }
+    columns = list(dict.fromkeys(rank.column for rank in ranks))
     entries = ", ".join(f"{index}, {quoted(name)}" for index, name in enumerate(columns))
     values = df.selectExpr(
         *map(quoted, by), f"stack({len(columns)}, {entries}) AS (_column, _value)", "1L AS _rows"
     ).where("_value IS NOT NULL")
 
-    series, limit = [*by, "_column"], settings.group_rows(df.sparkSession)
+    series, held = [*by, "_column"], _ranks_held(ranks, columns)
+    limit = settings.group_rows(df.sparkSession)
     for grid in _GRIDS:
-        values = checkpoint(_narrow(values, series, grid, is_wanted=" OR ".join(holds.values())))
+        values = checkpoint(_narrow(values, series, grid, is_wanted=F.size(held) > 0))
         if values.groupBy(*series, "_before").count().where(f"count > {limit}").isEmpty():
             break
 
-    picks = [f"max(if({condition}, _value, NULL)) AS {name}" for name, condition in holds.items()]
+    found = _ranked(values, series, "_value").withColumn("_name", F.explode(held))
+    picks = [f"max(if(_name = '{name}', _value, NULL)) AS {name}" for name in ranks.values()]
     counts = [
         f"max(if(_column = {index}, _total, 0)) AS {quoted(f'{name}_count')}"
         for index, name in enumerate(columns)
     ]
-    return _ranked(values, series, "_value").groupBy(*by).agg(*map(F.expr, picks + counts))
+    return found.groupBy(*by).agg(*map(F.expr, picks + counts))
+
+
+def _ranks_held(ranks: Mapping[Rank, str], columns: list[str]) -> Column:
+    """The names of the ranks among the ``_rows`` values that follow ``_before`` others."""
+    table = ", ".join(
+        f"named_struct('name', '{name}', 'series', {columns.index(rank.column)},"
+        f" 'fraction', {rank.fraction}D, 'shift', {rank.shift})"
+        for rank, name in ranks.items()
+    )
+    offset = "floor(r.fraction * (_total - 1)) + r.shift - _before"
+    is_held = f"r.series = _column AND {offset} >= 0 AND {offset} < _rows"
+    return F.expr(f"filter(array({table}), r -> {is_held}).name")
 
 
-def _narrow(values: DataFrame, series: list[str], grid: int, is_wanted: str) -> DataFrame:
+def _narrow(values: DataFrame, series: list[str], grid: int, is_wanted: Column) -> DataFrame:
     """The distinct values in the wanted cells, with their ``_rows`` and the cell's ``_before``."""
     # ln of the smallest double is above -746, so cells are in the order of their values.
     magnitude = f"floor((ln(abs(_value)) + 746) * {grid}D)"

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs make several passes that share generated code; the default cache holds 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a method above this size, so Spark is to generate smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -22,6 +24,6 @@ def build_session(
     """Join the cluster that ``spark-submit`` names, or run on ``local_cores`` of this machine."""
     builder = SparkSession.builder.appName("lotline").config(map=_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": "4g"}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -12,7 +12,7 @@ from lotline.filesystem import escape_glob
 from lotline.functions.columns import quoted
 from lotline.functions.csv_fields import has_unclosed_quote, header_names, without_gap_tokens
 from lotline.functions.numbers import finite
-from lotline.sources.positions import number_rows, with_file_position
+from lotline.sources.positions import POSITION, with_file_position
 from lotline.sources.types import conform, infer_types
 
 # Spark escapes inner quotes with a backslash unless told to double them, as other tools do.
@@ -47,44 +47,41 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a CSV file or folder into the given column types, or into inferred ones."""
-    texts = read_csv_text(spark, path)
+    texts = read_csv_text(spark, path).drop(*POSITION)
     return conform(texts, types or infer_types(texts))
 
 
-def read_csv_text(spark: SparkSession, path: str, row_number: str | None = None) -> DataFrame:
-    """Read a CSV file or folder as text columns, with gap tokens as null.
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or folder as text, with gap tokens as null, and each row's ``POSITION``.
 
     Each file's columns are bound by its own header. A large file is cut into many tasks unless
-    one of its fields spans lines. ``row_number`` names a column that numbers the rows in order.
+    one of its fields spans lines.
     """
     parts = [_read_layout(spark, layout) for layout in _layouts(spark, path)]
     if not parts:
         return spark.range(0).select()
-    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    if row_number:
-        rows = number_rows(rows, row_number)
-    return rows.drop("_file", "_block", "_serial")
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _layouts(spark: SparkSession, path: str) -> list[Row]:
     """The files, grouped by their header and by whether a field in them spans lines."""
     lines = with_file_position(spark.read.text(path).where("trim(value) != ''"))
+    lines = lines.withColumn("is_open", has_unclosed_quote("value")).where("_block = 0 OR is_open")
     files = lines.groupBy("_file").agg(
-        F.min_by("value", F.struct("_block", "_serial")).alias("header"),
+        F.min_by("value", F.expr("if(_block = 0, _serial, NULL)")).alias("header"),
         # With a set among the aggregates Spark hashes by file and does not sort the lines.
-        F.array_max(F.collect_set(has_unclosed_quote("value"))).alias("multi_line"),
+        F.array_max(F.collect_set("is_open")).alias("multi_line"),
     )
     layouts = files.groupBy(header_names("header").alias("names"), "multi_line")
     return sorted(layouts.agg(F.collect_list("_file").alias("files")).collect())
 
 
 def _read_layout(spark: SparkSession, layout: Row) -> DataFrame:
+    """Of header fields that differ at most in case the first counts, and a blank one does not."""
+    folded = [name.lower() for name in layout.names]
+    usable = {i: layout.names[i] for i in map(folded.index, folded) if folded[i]}
+    schema = ", ".join(f"{quoted(usable.get(i, f'_unused{i}'))} string" for i in range(len(folded)))
     paths = [escape_glob(unquote(uri)) for uri in layout.files]
-    schema = ", ".join(f"_c{position} string" for position in range(len(layout.names)))
     fields = spark.read.csv(paths, schema=schema, multiLine=layout.multi_line, **_DIALECT)
-    named = [
-        without_gap_tokens(f"_c{layout.names.index(name)}").alias(name)
-        for name in dict.fromkeys(layout.names)
-        if name
-    ]
-    return with_file_position(fields).select(*named, "_file", "_block", "_serial")
+    values = {name: without_gap_tokens(quoted(name)) for name in usable.values()}
+    return with_file_position(fields).withColumns(values)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lotline.operators.lookup import Lookup
 from lotline.workspace import stage
 
+POSITION = ("_file", "_block", "_serial")
+
 
 def with_file_position(df: DataFrame) -> DataFrame:
-    """Add ``_file``, ``_block`` and ``_serial``, which order the rows of a file reader."""
+    """Add the ``POSITION`` columns, which order the rows of a file reader."""
     return df.selectExpr(
         "*",
         "_metadata.file_path AS _file",

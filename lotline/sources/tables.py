@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline import filesystem
 from lotline.sources.csv_files import read_csv_text
+from lotline.sources.positions import POSITION, number_rows, with_file_position
 from lotline.sources.types import conform
 
 # What a listing says about a home. Price and sale date stay text until they are cleaned.
@@ -59,13 +60,13 @@ def table_path(spark: SparkSession, source: str, name: str) -> str:
     raise InputError(f"Input '{name}' is missing: {source} has no {name}.parquet or {name}.csv.")
 
 
-def select_declared(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """The needed ``columns`` of the input ``name`` (by default all) in their declared types."""
+def needed_types(name: str, columns: Sequence[str] | None, found: Sequence[str]) -> dict[str, str]:
+    """The declared types of an input's ``columns``, by default all, which must be in ``found``."""
     types = {column: TABLE_TYPES[name][column] for column in columns or TABLE_TYPES[name]}
-    missing = [column for column in types if column not in df.columns]
+    missing = [column for column in types if column not in found]
     if missing:
         raise InputError(f"Input '{name}' lacks needed columns: {', '.join(missing)}.")
-    return conform(df, types)
+    return types
 
 
 def read_table(
@@ -81,10 +82,11 @@ def read_table(
     ``row_number`` names a column to fill with each row's position, for files that have no key.
     """
     path = table_path(spark, source, name)
-    if not path.endswith(".parquet"):
-        df = read_csv_text(spark, path, row_number)
-    elif row_number:
-        df = files.number_rows(files.with_file_position(spark.read.parquet(path)), row_number)
-    else:
-        df = spark.read.parquet(path)
-    return select_declared(df, name, columns)
+    is_parquet = path.endswith(".parquet")
+    df = spark.read.parquet(path) if is_parquet else read_csv_text(spark, path)
+    if not row_number:
+        return conform(df, needed_types(name, columns, df.columns))
+    types = needed_types(name, columns, [*df.columns, row_number])
+    stored = [column for column in types if column != row_number]
+    positioned = with_file_position(df) if is_parquet else df
+    return conform(number_rows(positioned.select(*stored, *POSITION), row_number), types)

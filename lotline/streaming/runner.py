@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotline import filesystem, settings
 from lotline.sources.keyed_table import KeyedTable
-from lotline.sources.tables import InputError, select_declared, table_path
+from lotline.sources.tables import InputError, needed_types, table_path
+from lotline.sources.types import conform
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,7 +30,7 @@ def read_stream(
     # A file stream takes a folder or a pattern, so a single file is named as a pattern.
     pattern = path if filesystem.is_folder(spark, path) else f"{source}/{{{name}.parquet}}"
     stream = reader.option("maxBytesPerTrigger", settings.batch_bytes(spark)).parquet(pattern)
-    return select_declared(stream, name, columns)
+    return conform(stream, needed_types(name, columns, stream.columns))
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, destination: str, every: str | None) -> None:

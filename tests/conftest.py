@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
         4,
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's zone shows.

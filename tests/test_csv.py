@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lotline.plans.files import exports, imports
 from lotline.sources.csv_files import read_csv, read_csv_text, read_written_csv, write_csv
 from lotline.sources.deliveries import lines_of_contents
+from lotline.sources.positions import number_rows
+from lotline.sources.tables import read_table
 from lotline.workspace import small_table
 from tests import tables
 from tests.support import assert_same_rows, configured, stated_rows
@@ -84,11 +86,20 @@ def test_a_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_pat
     for name, values in (("a.csv", range(3000)), ("b.csv", range(3000, 3010))):
         (tmp_path / name).write_text("n\n" + "".join(f"{value}\n" for value in values))
     with configured(spark, SMALL_SPLITS):
-        assert read_csv_text(spark, str(tmp_path)).rdd.getNumPartitions() > 5
-        numbered = read_csv_text(spark, str(tmp_path), row_number="position").collect()
+        texts = read_csv_text(spark, str(tmp_path))
+        assert texts.rdd.getNumPartitions() > 5
+        numbered = number_rows(texts, "number").select("n", "number").collect()
     assert_same_rows(numbered, [(str(value), value) for value in range(3010)])
 
 
+def test_parquet_columns_of_other_types_are_converted_and_rows_numbered(spark, tmp_path):
+    rows, schema = [(601.0, 3, 2.5e7), (601.5, None, None)], "zip_code float, bed int, price double"
+    small_table(spark, rows, schema).write.parquet(f"{tmp_path}/listings.parquet")
+    columns = ["listing_id", "zip_code", "bed", "price"]
+    found = read_table(spark, str(tmp_path), "listings", columns, row_number="listing_id")
+    assert_same_rows(found.collect(), [(0, 601, 3.0, "2.5E7"), (1, None, None, None)])
+
+
 @pytest.mark.parametrize("job", [imports.csv_scan, imports.csv_quarantine, imports.csv_infer_types])
 def test_a_folder_of_deliveries_reads_like_their_table(spark, awkward, tmp_path, either_plan, job):
     folder = tmp_path / "listing_files"
