@@ -19,6 +19,8 @@ from lotline.functions.columns import quoted
 
 # A column that varies by less than this share of its magnitude is constant but for float error.
 _CONSTANT_BELOW = 1e-12
+# Bounds the number of blocks that are fetched, however many tasks read the rows.
+_MERGING_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ class Moments:
         rows = df.selectExpr(f"array(1D, 1D, {values}) AS block")
         per_task = rows.mapInArrow(_condenser(width), schema)
         gathered = per_task.withColumn("task", F.spark_partition_id()).repartition("task")
-        merged = gathered.mapInArrow(_condenser(width), schema).collect()
+        merged = gathered.coalesce(_MERGING_TASKS).mapInArrow(_condenser(width), schema).collect()
         return cls(list(names), [np.reshape(row.block, (-1, width)) for row in merged])
 
     def spread(self, names: Sequence[str] | None = None) -> Spread:
@@ -99,21 +101,28 @@ def spread_of(df: DataFrame, names: Sequence[str]) -> Spread:
 
 
 def _condenser(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function that condenses flattened blocks, of which a single row is one."""
+
+    def to_block(rows, pattern):
+        columns = np.flatnonzero(pattern)[1:]
+        values = rows[:, columns]
+        # Measured from the first row, a constant column is zero and gathers no float error.
+        origin = np.append(0.0, values[0, 1:] / values[0, 0])
+        triangle = np.linalg.qr(values - values[:, :1] * origin, mode="r")
+        triangle[0] += triangle[0, 0] * origin
+        block = np.where(pattern, np.zeros((len(triangle), width)), np.nan)
+        block[0, 0], block[:, columns] = rows[:, 0].sum(), triangle
+        return block
+
     def condense(batches):
         blocks = {}
         for batch in batches:
             rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             while len(rows):
                 present = np.isfinite(rows)
-                pattern = present[0]
-                alike = (present == pattern).all(axis=1)
-                stacked = np.vstack([blocks.get(pattern.tobytes(), rows[:0]), rows[alike]])
-                columns = np.flatnonzero(pattern)[1:]
-                triangle = np.linalg.qr(stacked[:, columns], mode="r")
-                block = np.where(pattern, np.zeros((len(triangle), width)), np.nan)
-                block[0, 0], block[:, columns] = stacked[:, 0].sum(), triangle
-                blocks[pattern.tobytes()] = block
-                rows = rows[~alike]
+                key, alike = present[0].tobytes(), (present == present[0]).all(axis=1)
+                stacked = np.vstack([blocks.get(key, rows[:0]), rows[alike]])
+                blocks[key], rows = to_block(stacked, present[0]), rows[~alike]
         if blocks:
             yield pa.record_batch({"block": [block.ravel() for block in blocks.values()]})
 

@@ -6,9 +6,8 @@ of CSV files called ``listing_files``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline import filesystem
 from lotline.sources import deliveries
-from lotline.sources.tables import HOME_TYPES, read_table
+from lotline.sources.tables import HOME_TYPES, delivery_folder, read_table
 from lotline.workspace import new_folder, spread, store
 
 RECORD_TYPES = {"listing_id": "bigint", **HOME_TYPES}
@@ -16,8 +15,7 @@ RECORD_TYPES = {"listing_id": "bigint", **HOME_TYPES}
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Every line of every delivered file, cut into fields."""
-    folder = f"{source}/listing_files"
-    if filesystem.is_folder(spark, folder):
+    if folder := delivery_folder(spark, source):
         lines = deliveries.lines_of_folder(spark, folder)
     else:
         contents = read_table(spark, source, "listing_files", ["file_id", "content"])

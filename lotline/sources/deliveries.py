@@ -10,7 +10,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline import settings
 from lotline.functions.csv_fields import (
     has_unclosed_quote,
     header_names,
@@ -23,18 +22,17 @@ from lotline.sources.positions import number_rows, with_file_position
 from lotline.sources.types import convert, type_width
 
 _BYTE_ORDER_MARK = "\ufeff"
-_TYPICAL_LINE_BYTES = 100
+_LARGE_FILE_BYTES = 2**20
 _LINES_PER_CHUNK = 1000
 
 
 def lines_of_contents(files: DataFrame) -> DataFrame:
     """The lines of a table with ``file_id`` and ``content``.
 
-    Ordinary files are parsed where they are read. Only the lines of very large ones are
-    shuffled, so that no task is left parsing one of them alone.
+    Ordinary files are parsed where they are read. Only the lines of large ones are shuffled,
+    so that no task is left parsing one of them alone.
     """
-    limit = settings.group_rows(files.sparkSession) * _TYPICAL_LINE_BYTES
-    is_large = F.octet_length("content") > limit
+    is_large = F.octet_length("content") > _LARGE_FILE_BYTES
     chunk = F.expr(f"line_number DIV {_LINES_PER_CHUNK}")
     spread = _explode_lines(files.where(is_large)).repartition("file_id", chunk)
     return _explode_lines(files.where(~is_large)).unionByName(spread)
@@ -52,17 +50,19 @@ def _explode_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of CSV files, which may be of any size.
+def file_id_of(path: str) -> Column:
+    """The ``file_id`` for a column of paths: a hash of the name, so the folder may move."""
+    return F.xxhash64(F.substring_index(path, "/", -1)).alias("file_id")
 
-    ``file_id`` is ``xxhash64`` of the file's name, so it stays the same if the folder moves.
-    """
+
+def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of CSV files, which may be of any size."""
     text = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r"))
     numbered = number_rows(with_file_position(text), "line_number", restart_by=["_file"])
     lines = numbered.withColumn("line", F.regexp_replace("value", r"\r\z", ""))
     headers = lines.where("line_number = 0").select("_file", header_names("line").alias("header"))
-    file_id = F.xxhash64(F.substring_index("_file", "/", -1)).alias("file_id")
-    return Lookup(headers, ["_file"]).attach(lines).select(file_id, "line_number", "line", "header")
+    headed = Lookup(headers, ["_file"]).attach(lines)
+    return headed.select(file_id_of("_file"), "line_number", "line", "header")
 
 
 def split_records(lines: DataFrame) -> DataFrame:

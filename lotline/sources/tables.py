@@ -60,6 +60,13 @@ def table_path(spark: SparkSession, source: str, name: str) -> str:
     raise InputError(f"Input '{name}' is missing: {source} has no {name}.parquet or {name}.csv.")
 
 
+def delivery_folder(spark: SparkSession, source: str) -> str | None:
+    """The folder of delivered files, if the deliveries come as one and not as a table."""
+    folder = f"{source}/listing_files"
+    is_table = filesystem.exists(spark, f"{folder}.parquet")
+    return folder if not is_table and filesystem.is_folder(spark, folder) else None
+
+
 def needed_types(name: str, columns: Sequence[str] | None, found: Sequence[str]) -> dict[str, str]:
     """The declared types of an input's ``columns``, by default all, which must be in ``found``."""
     types = {column: TABLE_TYPES[name][column] for column in columns or TABLE_TYPES[name]}

@@ -1,5 +1,6 @@
 """Following the change feed: each listing's current state, and the feed's quality per day."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,18 @@ def read_changes(spark: SparkSession, source: str, *columns: str) -> DataFrame:
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
-    """Each change once, however often and however late it is delivered again."""
-    return changes.dropDuplicates(["change_id"])
+    """Each change once, however often and however late it is delivered again.
+
+    On a stream ``dropDuplicates`` does not combine before its shuffle, so a flood of copies of one
+    change would all reach one task. They are thinned out first, where they are read.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            _, firsts = np.unique(batch.column("change_id").to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return changes.mapInArrow(thin_out, changes.schema).dropDuplicates(["change_id"])
 
 
 def stream_listings_upsert(

@@ -5,10 +5,20 @@ from pyspark.sql import functions as F
 
 from lotline.plans.files.imports import RECORD_TYPES
 from lotline.sources import deliveries
-from lotline.streaming.runner import read_stream, run
+from lotline.sources.tables import delivery_folder
+from lotline.streaming.runner import file_stream, read_stream, run
 from lotline.workspace import in_parallel, new_folder, spread, store
 
 
+def _read_arriving_files(spark: SparkSession, source: str) -> DataFrame:
+    folder = delivery_folder(spark, source)
+    if folder is None:
+        return read_stream(spark, source, "listing_files")
+    whole_files = file_stream(spark).text(folder, wholetext=True)
+    file_id = deliveries.file_id_of("_metadata.file_path")
+    return whole_files.select(file_id, "_metadata.file_name", F.col("value").alias("content"))
+
+
 def stream_csv_ingest(
     spark: SparkSession, source: str, destination: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -31,7 +41,7 @@ def stream_csv_ingest(
         )
         stored(_load_log(batch, records, malformed), "load_log")
 
-    writer = read_stream(spark, source, "listing_files").writeStream.foreachBatch(load)
+    writer = _read_arriving_files(spark, source).writeStream.foreachBatch(load)
     run(spark, writer, destination, every)
     return spark.read.parquet(f"{destination}/load_log").drop("batch")
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from lotline import filesystem, settings
 from lotline.sources.keyed_table import KeyedTable
@@ -19,17 +19,21 @@ _STATE_STORE = {
 }
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes in new files ``spark.lotline.batchBytes`` at a time."""
+    return spark.readStream.option("maxBytesPerTrigger", settings.batch_bytes(spark))
+
+
 def read_stream(
     spark: SparkSession, source: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """An input table as a stream of its files, ``spark.lotline.batchBytes`` at a time."""
+    """An input table as a stream of its Parquet files."""
     path = table_path(spark, source, name)
     if not path.endswith(".parquet"):
         raise InputError(f"Input '{name}' must be Parquet to be read as a stream.")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     # A file stream takes a folder or a pattern, so a single file is named as a pattern.
     pattern = path if filesystem.is_folder(spark, path) else f"{source}/{{{name}.parquet}}"
-    stream = reader.option("maxBytesPerTrigger", settings.batch_bytes(spark)).parquet(pattern)
+    stream = file_stream(spark).schema(spark.read.parquet(path).schema).parquet(pattern)
     return conform(stream, needed_types(name, columns, stream.columns))
 
 

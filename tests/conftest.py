@@ -24,16 +24,18 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        4,
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.shuffle.partitions": "3",
-            "spark.ui.showConsoleProgress": "false",
-            # Far from UTC, so that any dependence on the session's zone shows.
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        },
-    )
+    folder = tmp_path_factory.mktemp("spark")
+    options = {
+        "spark.checkpoint.dir": str(folder),
+        "spark.sql.shuffle.partitions": "3",
+        "spark.ui.showConsoleProgress": "false",
+        # Far from UTC, so that any dependence on the session's zone shows.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    # Started outside the repository, workers cannot import the package, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(folder)
+        session = build_session(4, options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -50,6 +52,16 @@ def awkward(tmp_path_factory) -> str:
     return tables.write_source(tmp_path_factory.mktemp("awkward"), **tables.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> str:
+    """A source with the deliveries of ``awkward`` as a folder of CSV files."""
+    source = tmp_path_factory.mktemp("awkward_folder")
+    (source / "listing_files").mkdir()
+    for file in tables.awkward_tables()["listing_files"]:
+        (source / "listing_files" / file["file_name"]).write_bytes((file["content"] or "").encode())
+    return str(source)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """All the tables, without a row."""

@@ -57,7 +57,9 @@ def add_part(folder: Path, name: str, rows) -> None:
     """Add one more file to an input table that is a folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    # A running stream must not see the file half written.
+    pq.write_table(arrow_table(name, rows), folder / "arriving")
+    (folder / "arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def home(rng: random.Random) -> dict:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotline.plans.files import exports, imports
 from lotline.sources.csv_files import read_csv, read_csv_text, read_written_csv, write_csv
-from lotline.sources.deliveries import lines_of_contents
+from lotline.sources.deliveries import lines_of_contents, split_records, typed_records
 from lotline.sources.positions import number_rows
 from lotline.sources.tables import read_table
 from lotline.workspace import small_table
@@ -101,15 +101,11 @@ def test_parquet_columns_of_other_types_are_converted_and_rows_numbered(spark, t
 
 
 @pytest.mark.parametrize("job", [imports.csv_scan, imports.csv_quarantine, imports.csv_infer_types])
-def test_a_folder_of_deliveries_reads_like_their_table(spark, awkward, tmp_path, either_plan, job):
-    folder = tmp_path / "listing_files"
-    folder.mkdir()
-    for file in tables.awkward_tables()["listing_files"]:
-        (folder / file["file_name"]).write_bytes((file["content"] or "").encode())
+def test_a_folder_reads_like_the_table(spark, awkward, awkward_folder, either_plan, job):
     files = spark.read.parquet(f"{awkward}/listing_files.parquet")
     table_ids = dict(files.select(F.xxhash64("file_name"), "file_id").collect())
     with configured(spark, SMALL_SPLITS):
-        found = [(table_ids[key], *rest) for key, *rest in job(spark, str(tmp_path)).collect()]
+        found = [(table_ids[key], *rest) for key, *rest in job(spark, awkward_folder).collect()]
     assert_same_rows(found, [row.values() for row in stated_rows(awkward, job.__name__)])
 
 
@@ -139,8 +135,11 @@ def test_records_and_quarantine_of_one_broken_file(spark, tmp_path):
     assert_same_rows(stored.collect(), zip(lines[5:], reasons, strict=True))
 
 
-def test_the_lines_of_a_very_large_delivery_are_spread(spark, large_data_plans):
-    files = small_table(spark, [(1, "n\n" + "1\n" * 20_000)], "file_id bigint, content string")
+def test_a_large_delivery_is_parsed_whole_by_several_tasks(spark):
+    large = "n\n" + "".join(f"{number:099}\n" for number in range(20_000))
+    files = small_table(spark, [(1, large), (2, "n\n7")], "file_id bigint, content string")
+    records = typed_records(split_records(lines_of_contents(files)), {"n": "bigint"})
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = lines_of_contents(files).select(F.spark_partition_id()).distinct()
-        assert tasks.count() > 1
+        found = records.select("file_id", "n", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [*((1, n) for n in range(20_000)), (2, 7)]
+    assert len({row.task for row in found if row.file_id == 1}) > 1

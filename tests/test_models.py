@@ -35,6 +35,12 @@ def test_a_column_that_is_constant_on_the_shared_rows_has_no_correlation(spark):
     assert spread_of(table, ["a", "b"]).correlation("a", "b") is None
 
 
+def test_float_error_does_not_make_a_long_constant_column_vary(spark):
+    rows = spark.range(0, 3_000_000, numPartitions=5).selectExpr("0.1D a", "1e9 / 7 b", "id = 9 c")
+    spread = spread_of(rows, rows.columns)
+    assert (spread.n_rows, spread.varying(rows.columns)) == (3_000_000, ["c"])
+
+
 def test_least_squares_survives_constant_and_collinear_predictors(spark):
     x = np.arange(30.0)
     table = table_of(spark, x=x, twice=2 * x + 1, constant=np.full(30, 0.1), y=3 * x + np.cos(x))

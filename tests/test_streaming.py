@@ -2,11 +2,14 @@
 
 import math
 import statistics
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from lotline import settings
+from lotline.sources.keyed_table import KeyedTable
 from lotline.streaming.feed import stream_daily_counts, stream_listings_upsert
 from lotline.streaming.ingest import stream_csv_ingest
 from lotline.streaming.medians import stream_group_medians
@@ -72,6 +75,33 @@ def test_deliveries_are_loaded_quarantined_and_logged_once(spark, awkward, tmp_p
         assert_matches_statement(stored, awkward, name)
 
 
+def test_a_folder_of_deliveries_is_logged_like_their_table(spark, awkward, awkward_folder):
+    log = stream_csv_ingest(spark, awkward_folder).drop("file_id")
+    # Spark's file source passes over files without a single byte.
+    seen = {path.name for path in Path(awkward_folder).glob("*/*") if path.stat().st_size}
+    expected = [[*row.values()][1:] for row in stated_rows(awkward, "stream_csv_ingest")]
+    assert_same_rows(log.collect(), [row for row in expected if row[0] in seen])
+
+
+def test_a_running_stream_picks_up_new_files(spark, awkward, tmp_path):
+    changes, source = tables.awkward_tables()["listing_changes"], tmp_path / "source"
+    stored = KeyedTable(spark, f"{tmp_path}/current_listings", ["listing_id"])
+    tables.add_part(source, "listing_changes", changes[::2])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_listings_upsert, spark, source, tmp_path, every="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            tables.add_part(source, "listing_changes", changes[1::2])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert_matches_statement(stored.read(), awkward, "stream_listings_upsert")
+
+
 def test_medians_forget_removed_and_superseded_prices(spark, awkward, tmp_path, either_plan):
     found = run_with_a_stop(spark, stream_group_medians, tmp_path).collect()
     assert_medians_are_current(found, awkward, tmp_path)
