@@ -19,7 +19,7 @@ def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataF
 
 
 def touched_by(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``stored``, one per key, whose key occurs in ``changes``.
+    """The rows of ``stored``, in which no key is common, whose key occurs in ``changes``.
 
     While the changed keys are few enough to broadcast, the stored table is not shuffled.
     """

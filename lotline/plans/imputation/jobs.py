@@ -24,9 +24,10 @@ def _read_kept_lots(spark: SparkSession, source: str) -> DataFrame:
     return with_coordinates(spark, source, read_parsed(spark, source, *columns)).where(is_kept())
 
 
-def _imputed_prices(spark: SparkSession, source: str, rule: Rule) -> DataFrame:
+def _imputed_prices(spark: SparkSession, source: str, rule: Rule, exact: bool = True) -> DataFrame:
     prices = read_prices(spark, source)
-    return fit_prices(prices, rule).transform(prices).select(*KEY, "price", "price_source")
+    imputed = fit_prices(prices, rule, exact=exact).transform(prices)
+    return imputed.select(*KEY, "price", "price_source")
 
 
 def impute_group_median(spark: SparkSession, source: str) -> DataFrame:
@@ -42,12 +43,12 @@ def impute_global_median(spark: SparkSession, source: str) -> DataFrame:
     return _imputed_prices(spark, source, Rule.GLOBAL_MEDIAN)
 
 
-def impute_group_first(spark: SparkSession, source: str) -> DataFrame:
+def impute_group_first(spark: SparkSession, source: str, *, exact: bool = True) -> DataFrame:
     """Replace each invalid price by that of the lowest-numbered home with equal beds and baths.
 
-    Without such a home it takes the overall median.
+    Without such a home it takes the overall median, from a one-pass sketch unless ``exact``.
     """
-    return _imputed_prices(spark, source, Rule.GROUP_FIRST)
+    return _imputed_prices(spark, source, Rule.GROUP_FIRST, exact)
 
 
 def impute_group_median_approx(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import filesystem
-from lotline.operators.changes import latest, overlay
+from lotline.operators.changes import latest, overlay, touched_by
 from lotline.workspace import checkpoint
 
 # An upserted row in which this column is true takes its key out of the table.
@@ -60,17 +60,24 @@ class KeyedTable:
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after write number ``up_to``."""
-        versions = [v for v in self.versions() if up_to is None or v.number <= up_to]
-        paths = [version.path for version in _since_last_full(versions)]
-        if not paths:
-            raise FileNotFoundError(f"There is no finished table at {self.path}.")
-        table = self.spark.read.parquet(paths[0])
-        if len(paths) == 1:
+        full, *upserts = self._paths(up_to)
+        table = self.spark.read.parquet(full)
+        if not upserts:
             return table
-        upserts = self.spark.read.parquet(*paths[1:])
-        if len(paths) > 2:
-            upserts = latest(upserts, self.keys, [_WRITE_NUMBER])
-        return self._applied(table, upserts.drop(_WRITE_NUMBER))
+        changed = self.spark.read.parquet(*upserts)
+        if len(upserts) > 1:
+            changed = latest(changed, self.keys, [_WRITE_NUMBER])
+        return self._applied(table, changed.drop(_WRITE_NUMBER))
+
+    def read_touched(self, changes: DataFrame, up_to: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose key occurs in ``changes``. No other rows are merged."""
+        full, *upserts = self._paths(up_to)
+        table = self.spark.read.parquet(full)
+        if not upserts:
+            return touched_by(table, changes, self.keys)
+        history = table.unionByName(self.spark.read.parquet(*upserts), allowMissingColumns=True)
+        newest = latest(touched_by(history, changes, self.keys), self.keys, [_WRITE_NUMBER])
+        return newest.where(f"{DELETED} IS NOT TRUE").select(*table.columns)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> bool:
         """Make ``rows`` the whole table. Returns whether they were written."""
@@ -95,6 +102,13 @@ class KeyedTable:
             self._write(rows.selectExpr("*", f"{number}L AS {_WRITE_NUMBER}"), number, "upsert")
         return True
 
+    def _paths(self, up_to: int | None) -> list[str]:
+        """The last full write and the upserts after it."""
+        versions = [v for v in self.versions() if up_to is None or v.number <= up_to]
+        if not versions:
+            raise FileNotFoundError(f"There is no finished table at {self.path}.")
+        return [version.path for version in _since_last_full(versions)]
+
     def _applied(self, table: DataFrame, rows: DataFrame) -> DataFrame:
         merged = overlay(table.withColumn(DELETED, F.lit(False)), rows, self.keys)
         return merged.where(f"NOT {DELETED}").drop(DELETED)

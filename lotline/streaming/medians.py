@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import all_present
-from lotline.operators.changes import latest, touched_by
+from lotline.operators.changes import latest
 from lotline.plans.cleaning.fields import parse_fields
 from lotline.plans.columns import KEY, ROOMS
 from lotline.plans.imputation.jobs import read_prices
@@ -43,7 +43,7 @@ class _StoredMedians:
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Move every changed listing out of its old band and into its new one."""
-        old = checkpoint(touched_by(self.listings.read(up_to=batch), changes, KEY))
+        old = checkpoint(self.listings.read_touched(changes, up_to=batch))
         new = checkpoint(latest(old.unionByName(changes), KEY, CHANGE_ORDER))
         moves = old.selectExpr(*_CELL, "-1L AS n").unionByName(new.selectExpr(*_CELL, "1L AS n"))
         in_parallel(

@@ -27,6 +27,8 @@ def test_upserts_and_deletes_survive_compaction(spark, table, either_plan):
         table.upsert(changes(spark, values))
         expected = {key: value for key, value in (expected | values).items() if value}
         assert sorted(table.read().collect()) == sorted(expected.items())
+        touched = table.read_touched(changes(spark, {1: "", 3: ""})).collect()
+        assert sorted(touched) == [(key, expected[key]) for key in (1, 3) if key in expected]
     versions = table.versions()
     assert [version.is_full for version in versions] == [True, False, False] * 2
     assert table.superseded() == [version.path for version in versions[:3]]
