@@ -24,10 +24,10 @@ from lotline.models.least_squares import fit_least_squares
 from lotline.models.moments import spread_of
 from lotline.operators.lookup import Lookup
 from lotline.operators.quantiles import OrderStatistic, summarize
+from lotline.operators.tuning import computed_once
 from lotline.sources.reports import read_json, write_json
 from lotline.workspace import checkpoint
 
-# The outer two also clip the training prices, which tames placeholders such as $1.
 _KNOT_FRACTIONS = (0.005, 0.1, 0.35, 0.65, 0.9, 0.995)
 _AREAS_PER_DEGREE = (0.25, 1.0, 4.0, 16.0)
 _SQUARES = tuple(f"square{depth}" for depth in range(len(_AREAS_PER_DEGREE)))
@@ -88,12 +88,12 @@ class HedonicModel:
         0/1 column whose premium is measured between homes of the same smallest area.
         """
         rows = df.where(F.col(label) > 0)
-        knots = _knots(rows, [label, *attributes])
-        if not knots[label]:
+        quantiles = _quantiles(rows, [label, *attributes])
+        if not quantiles[label]:
             return None
-        clipped = F.least(F.greatest(label, F.lit(knots[label][0])), F.lit(knots[label][-1]))
-        rows = rows.withColumn("_target", F.log(clipped))
-        base, curves = _fit_curves(rows, [Curve(name, knots[name]) for name in attributes])
+        rows = rows.withColumn("_target", F.log(_clipped(label, quantiles[label])))
+        shapes = [Curve(name, sorted(set(quantiles[name]))) for name in attributes]
+        base, curves = _fit_curves(rows, shapes)
         explained = sum((curve.effect() for curve in curves), F.lit(base))
         rows = rows.withColumn("_excess", F.col("_target") - explained)
         return cls(base, curves, list(coordinates), flag, *_fit_areas(rows, coordinates, flag))
@@ -121,7 +121,7 @@ class HedonicModel:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which is finite and above 0 on every row."""
         price = F.expr("exp(least(greatest(log_price, -700), 700))")
-        return self.effects(df).withColumn("predicted_price", price).drop("effects", "log_price")
+        return computed_once(self.effects(df), predicted_price=price).drop("effects", "log_price")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model in place of earlier output."""
@@ -137,14 +137,26 @@ class HedonicModel:
         return cls(**fields, areas=Lookup(spark.read.parquet(f"{path}/areas"), ["_area"]))
 
 
-def _knots(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """Each column's distinct values at the knot fractions, ascending."""
+def _quantiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    """Each column's values at the knot fractions; none for a column without values."""
     wanted = list(itertools.product(columns, _KNOT_FRACTIONS))
     outputs = {f"knot_{index}": OrderStatistic(*pair) for index, pair in enumerate(wanted)}
-    knots = {column: set() for column in columns}
+    found = {column: [] for column in columns}
     for (column, _), value in zip(wanted, summarize(rows, [], **outputs).first(), strict=True):
-        knots[column].add(value)
-    return {column: sorted(values - {None}) for column, values in knots.items()}
+        if value is not None:
+            found[column].append(value)
+    return found
+
+
+def _clipped(label: str, quantiles: Sequence[float]) -> Column:
+    """The price, pulled in so that placeholders such as $1 cannot drag the fit.
+
+    It stays within the outermost quantiles and, in case even those are placeholders, within the
+    span of the middle 80% of prices beyond either end of it.
+    """
+    lowest, low, *_, high, highest = quantiles
+    floor, ceiling = max(lowest, low / (high / low)), min(highest, high * (high / low))
+    return F.least(F.greatest(label, F.lit(floor)), F.lit(ceiling))
 
 
 def _fit_curves(rows: DataFrame, shapes: Sequence[Curve]) -> tuple[float, list[Curve]]:

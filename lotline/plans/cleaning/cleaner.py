@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from lotline.operators.impute import Imputer, Rule
 from lotline.operators.lookup import Lookup
+from lotline.operators.tuning import over_all_cores
 from lotline.plans.cleaning.fields import parse_fields
 from lotline.plans.cleaning.locations import Locations, coordinate_lookup, is_kept, store_zips
 from lotline.plans.columns import CLEAN_COLUMNS, KEY, RAW_COLUMNS, ROOMS
 from lotline.plans.inputs import Inputs, read_inputs, read_new_listings
-from lotline.workspace import in_parallel, spread, stage
+from lotline.workspace import in_parallel, stage
 
 
 def fit_prices(
@@ -69,7 +70,8 @@ class Cleaner:
     ) -> tuple[Cleaner, DataFrame]:
         """``fit`` and ``transform`` for work with many passes: the text is parsed only once."""
         locations = Locations.of(inputs.stores, inputs.zip_coords)
-        located = stage(locations.attach(parse_fields(spread(inputs.listings, KEY))), "located")
+        parsed = parse_fields(over_all_cores(inputs.listings, KEY))
+        located = stage(locations.attach(parsed), "located")
         prices, lots = in_parallel(
             located.sparkSession,
             lambda: fit_prices(located, rule),

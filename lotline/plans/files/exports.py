@@ -5,13 +5,14 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.operators.tuning import over_all_cores
 from lotline.operators.vectors import FEATURES, assembler, vector_elements
 from lotline.plans.cleaning.cleaner import read_cleaned
 from lotline.plans.columns import KEY, LABEL, PREDICTORS
 from lotline.sources.csv_files import read_written_csv, write_csv
 from lotline.sources.feature_files import FileFormat, read_features, write_features
 from lotline.sources.tables import read_table
-from lotline.workspace import in_parallel, new_folder, spread
+from lotline.workspace import in_parallel, new_folder
 
 
 def csv_sink(
@@ -23,7 +24,7 @@ def csv_sink(
     """
     path = f"{destination or new_folder(spark, 'csv_sink')}/listings_csv"
     listings = read_table(spark, source, "listings")
-    write_csv(spread(listings, KEY), path, single_file=single_file)
+    write_csv(over_all_cores(listings, KEY), path, single_file=single_file)
     return read_written_csv(spark, path, listings.schema)
 
 

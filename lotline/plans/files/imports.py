@@ -6,9 +6,10 @@ of CSV files called ``listing_files``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.operators.tuning import over_all_cores
 from lotline.sources import deliveries
 from lotline.sources.tables import HOME_TYPES, delivery_folder, read_table
-from lotline.workspace import new_folder, spread, store
+from lotline.workspace import new_folder, store
 
 RECORD_TYPES = {"listing_id": "bigint", **HOME_TYPES}
 
@@ -19,7 +20,7 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
         lines = deliveries.lines_of_folder(spark, folder)
     else:
         contents = read_table(spark, source, "listing_files", ["file_id", "content"])
-        lines = deliveries.lines_of_contents(spread(contents, ["file_id"]))
+        lines = deliveries.lines_of_contents(over_all_cores(contents, ["file_id"]))
     return deliveries.split_records(lines)
 
 

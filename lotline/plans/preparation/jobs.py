@@ -5,13 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators.impute import Rule
+from lotline.operators.tuning import over_all_cores
 from lotline.plans.columns import KEY, RAW_COLUMNS
 from lotline.plans.files.imports import RECORD_TYPES, read_deliveries
 from lotline.plans.inputs import Inputs, read_inputs
 from lotline.plans.preparation.recipe import Recipe, prepare
 from lotline.sources.deliveries import malformed_lines, typed_records
 from lotline.sources.tables import read_table
-from lotline.workspace import new_folder, spread, store
+from lotline.workspace import new_folder, store
 
 
 def _run(
@@ -24,7 +25,7 @@ def _run(
     **options,
 ) -> DataFrame:
     inputs = read_inputs(spark, source, number_rows=number_rows)
-    inputs = replace(inputs, listings=spread(inputs.listings, KEY))
+    inputs = replace(inputs, listings=over_all_cores(inputs.listings, KEY))
     return prepare(inputs, destination or new_folder(spark, "prepared"), replace(recipe, **options))
 
 

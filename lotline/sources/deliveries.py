@@ -18,6 +18,7 @@ from lotline.functions.csv_fields import (
     without_gap_tokens,
 )
 from lotline.operators.lookup import Lookup
+from lotline.operators.tuning import computed_once
 from lotline.sources.positions import number_rows, with_file_position
 from lotline.sources.types import convert, type_width
 
@@ -67,7 +68,7 @@ def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def split_records(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields``, and the ``reason`` why it is malformed (null if it is not)."""
-    split = _computed_once(lines, fields=split_fields("line"), _open=has_unclosed_quote("line"))
+    split = computed_once(lines, fields=split_fields("line"), _open=has_unclosed_quote("line"))
     reason = (
         "CASE WHEN _open THEN 'unclosed_quote'"
         " WHEN size(fields) != size(header) THEN 'field_count' END"
@@ -118,9 +119,3 @@ def column_types(records: DataFrame) -> DataFrame:
 
 def _field_named(name: Column) -> Column:
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
-
-
-def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that no later filter computes them again."""
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(row)))

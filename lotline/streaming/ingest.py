@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.operators.tuning import over_all_cores
 from lotline.plans.files.imports import RECORD_TYPES
 from lotline.sources import deliveries
 from lotline.sources.tables import delivery_folder
 from lotline.streaming.runner import file_stream, read_stream, run
-from lotline.workspace import in_parallel, new_folder, spread, store
+from lotline.workspace import in_parallel, new_folder, store
 
 
 def _read_arriving_files(spark: SparkSession, source: str) -> DataFrame:
@@ -33,7 +34,8 @@ def stream_csv_ingest(
         def stored(rows: DataFrame, table: str) -> DataFrame:
             return store(rows, f"{destination}/{table}/batch={number}")
 
-        lines = deliveries.split_records(deliveries.lines_of_contents(spread(batch, ["file_id"])))
+        files = over_all_cores(batch, ["file_id"])
+        lines = deliveries.split_records(deliveries.lines_of_contents(files))
         records, malformed = in_parallel(
             batch.sparkSession,
             lambda: stored(deliveries.typed_records(lines, RECORD_TYPES), "records"),

@@ -73,15 +73,6 @@ def discard_staged(spark: SparkSession) -> None:
         system.delete(staged, True)
 
 
-def spread(scan: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shuffle a file scan over all cores if it has too few parts to keep half of them busy.
-
-    Large inputs pass untouched. It pays before heavy work on one compressed file or row group.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few fitted values, built without starting Python workers."""
     struct = StructType.fromDDL(schema)

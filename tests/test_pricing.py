@@ -154,7 +154,7 @@ def test_imputed_prices_are_learned_from_only_for_want_of_others(spark, tmp_path
 
 
 def test_planted_price_mistakes_are_the_suspects(spark, tmp_path):
-    mistakes = {10: 1, 500: 20_000_000}
+    mistakes = dict.fromkeys(range(7, 1000, 20), 1) | {500: 20_000_000}
     listings = [
         {"listing_id": key, "zip_code": 601, "house_size": 1000.0 + key} for key in range(1000)
     ]
@@ -162,7 +162,7 @@ def test_planted_price_mistakes_are_the_suspects(spark, tmp_path):
         row["price"] = str(mistakes.get(row["listing_id"], 150 * row["house_size"]))
     directory = [{"zip": 601, "lat": 18.25, "lng": -66.75}]
     source = tables.write_source(tmp_path, listings=listings, zip_coords=directory)
-    suspects = predictions.suspect_prices(spark, source)["listing_id", "asking_price"]
+    suspects = predictions.suspect_prices(spark, source, factor=1.2)["listing_id", "asking_price"]
     assert dict(suspects.collect()) == mistakes
 
 
