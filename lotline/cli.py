@@ -20,7 +20,7 @@ def _job_list() -> str:
     for subject, jobs in SUBJECTS.items():
         lines.append(f"\n{subject}:")
         lines += [f"  {job.__name__:33}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
-    return "\n".join(lines)
+    return "\n".join(lines).replace("``", "")
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -57,7 +57,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     arguments = parser.parse_args(argv)
 
-    stores_output = "destination" in inspect.signature(JOBS[arguments.job]).parameters
+    signature = inspect.signature(JOBS[arguments.job])
+    try:
+        signature.bind_partial(**dict(arguments.option))
+    except TypeError as error:
+        parser.error(f"{arguments.job} {error}")
+    stores_output = "destination" in signature.parameters
     if stores_output and not arguments.destination:
         parser.error(f"{arguments.job} needs a destination")
     if arguments.destination and not stores_output:

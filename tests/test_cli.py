@@ -47,10 +47,12 @@ def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys
     assert "Input 'listings' is missing" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("argv", [["prepare_flat", "in"], ["run_counts", "in", "out"], ["x", "in"]])
-def test_wrong_arguments_are_refused(argv):
+@pytest.mark.parametrize(
+    "line", ["prepare_flat in", "run_counts in out", "no_job in", "run_counts in --option seed=1"]
+)
+def test_wrong_arguments_are_refused(line):
     with pytest.raises(SystemExit, match="2"):
-        cli.parse_arguments(argv)
+        cli.parse_arguments(line.split())
 
 
 def test_only_a_single_machine_falls_back_to_a_temporary_folder():

@@ -12,6 +12,7 @@ from lotline.plans.market.premiums import store_premium_adjusted
 from lotline.plans.pricing import linear, predictions
 from lotline.plans.pricing.price_model import PriceModel
 from lotline.sources.reports import read_json
+from lotline.workspace import in_parallel
 from tests import tables
 from tests.support import assert_same_rows, stated_rows
 
@@ -129,13 +130,18 @@ def test_the_model_beats_a_constant_on_held_out_listings(spark, sample, tmp_path
 
 
 def test_held_out_prices_do_not_reach_the_model(spark, awkward, tmp_path, either_plan):
-    before = predictions.price_model_holdout(spark, awkward).collect()
-    held_out = {row.listing_id for row in before if row.split == "test"}
+    sides = stated_rows(awkward, "split_exact")
+    held_out = {row["listing_id"] for row in sides if row["split"] == "test"}
     rows = tables.awkward_tables()
     for listing in rows["listings"]:
         if listing["listing_id"] in held_out:
             listing["price"] = "99000000"
-    after = predictions.price_model_holdout(spark, tables.write_source(tmp_path, **rows)).collect()
+    altered = tables.write_source(tmp_path, **rows)
+    before, after = in_parallel(
+        spark,
+        lambda: predictions.price_model_holdout(spark, awkward).collect(),
+        lambda: predictions.price_model_holdout(spark, altered).collect(),
+    )
     assert all(0 < row.predicted_price < np.inf for row in after)
     assert_same_rows(*([(r.listing_id, r.predicted_price) for r in rs] for rs in (before, after)))
 
