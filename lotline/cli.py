@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from lotline.catalog import JOBS, SUBJECTS
 from lotline.session import build_session
 from lotline.sources.tables import InputError
-from lotline.workspace import discard_staged
+from lotline.workspace import staging_scope
 
 
 def _job_list() -> str:
@@ -74,16 +74,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the job, write or show its rows, and return the exit status."""
     folders = [folder for folder in (arguments.source, arguments.destination) if folder]
     try:
-        rows = JOBS[arguments.job](spark, *folders, **dict(arguments.option))
-        if arguments.result:
-            rows.write.parquet(arguments.result)
-        else:
-            rows.show(truncate=40)
+        with staging_scope(spark):
+            rows = JOBS[arguments.job](spark, *folders, **dict(arguments.option))
+            if arguments.result:
+                rows.write.parquet(arguments.result)
+            else:
+                rows.show(truncate=40)
     except InputError as error:
         print(f"lotline: {error}", file=sys.stderr)
         return 1
-    finally:
-        discard_staged(spark)
     return 0
 
 

@@ -11,6 +11,26 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which is the default file system's if it has none."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def scratch_area(spark: SparkSession) -> str:
+    """Where Hadoop's settings put temporary data on the default file system."""
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
+def make_until_exit(spark: SparkSession, path: str) -> None:
+    """Make a new folder that goes again when the application exits."""
+    system, location = resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = resolve(spark, path)

@@ -1,10 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import functools
-import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,27 +16,26 @@ from lotline import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_staged_by_this_run: list[str] = []
-
-
-@functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="lotline-", ignore_cleanup_errors=True)
+# A property of the calling thread, which Spark hands on to the threads and streams it starts.
+_SCOPE = "lotline.stagingFolder"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
-    Where that is unset, a single-machine session gets a temporary folder. A cluster does not,
-    because its executors could not see it.
+    Where that is unset, the application gets a folder of its own on the default file system,
+    until it exits. A cluster whose default file system is each machine's disk has to set it.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    root = f"{filesystem.scratch_area(spark)}/lotline-{uuid.uuid4().hex}"
+    if root.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-    return _local_folder().name
+    filesystem.make_until_exit(spark, root)
+    context.setCheckpointDir(root)
+    return root
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -47,30 +45,40 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage. Suits tables that are read whole."""
-    context = df.sparkSession.sparkContext
+    context, root = df.sparkSession.sparkContext, shared_root(df.sparkSession)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_root(df.sparkSession))
+        context.setCheckpointDir(root)
     return df.checkpoint()
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet in place of earlier output, and read it back."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.options(**options).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``df`` now into shared Parquet. Suits large tables whose passes read few columns."""
-    path = new_folder(df.sparkSession, f"staged/{label}")
-    _staged_by_this_run.append(path)
-    return store(df, path)
+    spark = df.sparkSession
+    scope = spark.sparkContext.getLocalProperty(_SCOPE) or f"{shared_root(spark)}/lotline/staged"
+    return store(df, f"{scope}/{label}-{uuid.uuid4().hex}", **options)
 
 
-def discard_staged(spark: SparkSession) -> None:
-    """Remove the tables that this run has staged. Call it when no result is needed any more."""
-    while _staged_by_this_run:
-        system, staged = filesystem.resolve(spark, _staged_by_this_run.pop())
-        system.delete(staged, True)
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Stage this block's tables in a new folder, and remove that folder when the block ends.
+
+    Jobs on other threads are not affected. Results have to be used up inside the block.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, "staged")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        system, location = filesystem.resolve(spark, folder)
+        system.delete(location, True)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
