@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.frames import Carried, let, whole_text
 
-_WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW_WORDS = 3
 _POSITION_BITS = 31
 
@@ -46,8 +46,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         named = zip(counts, MEASURES, strict=True)
         return F.struct(*(count.cast("long").alias(name) for count, name in named))
 
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     row = let(all_words, lambda words: let(all_lines, lambda lines: measures(words, lines)))
     carried = Carried(docs, text=whole_text())
     return carried.restore(carried.rows.select("*", F.inline(F.array(row))), *MEASURES)
