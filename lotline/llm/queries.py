@@ -4,6 +4,7 @@ The jobs report on every document. Where the operator's output is bulky, such as
 or token ids, they return a digest of it, by which two runs can be compared.
 """
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,22 @@ from pyspark.sql import functions as F
 from lotline.llm.corpus import read_documents, read_labels
 from lotline.llm.exact_dedup import mark_exact_duplicates
 from lotline.llm.frames import whole_text
+from lotline.llm.minhash import MinHasher
+from lotline.llm.mixing import damped_weights, mix_sources
+from lotline.llm.near_dedup import mark_near_duplicates
+from lotline.llm.packing import cut_pieces, pack_best_fit
 from lotline.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from lotline.llm.quality import QualityRules
 from lotline.llm.secret_scan import KNOWN_SHAPES, find_secrets
-from lotline.llm.text_measures import measure_texts
-from lotline.workspace import stage
+from lotline.llm.substring_dedup import remove_repeated_passages
+from lotline.llm.text_measures import WORD, measure_texts
+from lotline.llm.token_shards import ShardFormat, write_token_shards
+from lotline.llm.tokens import tokenize
+from lotline.workspace import new_folder, stage
+
+TOKENIZER = "byte_bpe_50k.json"
+# That vocabulary's <|endoftext|>.
+END_OF_TEXT = 50256
 
 
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -26,6 +38,23 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_duplicates(spark: SparkSession, source: str, shingle_words: int = 2) -> DataFrame:
+    """Group the documents that share 80% of their shingles, and keep the first of each group."""
+    marked = mark_near_duplicates(read_documents(spark, source), MinHasher(shingle_words))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, source: str, window: int = 20) -> DataFrame:
+    """Tell for each document how many words go as repeats, with a digest of those that stay."""
+    cut = remove_repeated_passages(read_documents(spark, source), window)
+    return cut.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0)).select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "words"), 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     """Count and locate the secrets in each document."""
     return _span_report(find_secrets(read_documents(spark, source)), list(KNOWN_SHAPES))
@@ -48,6 +77,45 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, source: str) -> DataFrame:
+    """Give each document its slot in a stream in which the largest sources are damped."""
+    docs = read_documents(spark, source).select("doc_id", "source", "text")
+    return mix_sources(docs, damped_weights(docs)).drop("text", "epoch")
+
+
+def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 1,024 tokens, and tell where each piece lies."""
+    return packing_report(read_documents(spark, source), tokenizer_dir)
+
+
+def packing_report(
+    docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, end_id: int = 2
+) -> DataFrame:
+    """The place of every piece of ``docs``, with a checksum of its 32-bit ids."""
+    tokenized = tokenize(docs.select("doc_id", "text"), _tokenizer_file(tokenizer_dir), end_id)
+    pieces = cut_pieces(tokenized, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_best_fit(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"), capacity)
+
+
+def training_shards(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write the documents' token ids as shuffled binary shards, and return their index."""
+    return write_token_shards(
+        read_documents(spark, source),
+        destination or new_folder(spark, "shards"),
+        _tokenizer_file(tokenizer_dir),
+        ShardFormat(END_OF_TEXT),
+    )
+
+
+def _tokenizer_file(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Per document: a count for each base kind, a digest of those spans, and all spans as text."""
 
