@@ -104,6 +104,15 @@ def mix_sources(
     return carried.restore(timed.withColumns(outputs), *_OUTPUTS)
 
 
+def mixed_documents(
+    docs: DataFrame, weights: Mapping[str, float] | DataFrame, block_size: int = 8192
+) -> DataFrame:
+    """The rows that ``mix_sources`` selects, unchanged and in the order of the stream."""
+    carried = Carried(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
+    stream = mix_sources(carried.rows, weights, block_size).where("selected")
+    return carried.restore(stream.orderBy("slot", "offset"))
+
+
 def _shares(
     supply: DataFrame, weights: Mapping[str, float] | DataFrame, resolution: int
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from lotline.llm.substring_dedup import remove_repeated_passages
 from lotline.llm.text_measures import WORD, measure_texts
 from lotline.llm.token_shards import ShardFormat, write_token_shards
 from lotline.llm.tokens import tokenize
+from lotline.llm.toxicity import ToxicityModel
 from lotline.workspace import new_folder, stage
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -77,6 +78,14 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score each document for toxicity. A quarter is held out of the fit, to measure it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs, labels = read_documents(spark, source), read_labels(spark, source)
+    model = ToxicityModel.fit(docs.where(~held_out), labels.where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """Give each document its slot in a stream in which the largest sources are damped."""
     docs = read_documents(spark, source).select("doc_id", "source", "text")

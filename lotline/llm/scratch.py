@@ -28,3 +28,10 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     """Write a step's result to shared storage, where it outlives any executor, and read it back."""
     with releasing_shuffles(df.sparkSession):
         return stage(df, label, **_PARQUET_OPTIONS)
+
+
+def write_step(df: DataFrame, path: str) -> DataFrame:
+    """``settle`` into a new folder of the caller's choice, which is there to stay."""
+    with releasing_shuffles(df.sparkSession):
+        df.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
