@@ -1,23 +1,17 @@
 """Token ids of documents, by a ready-made tokenizer of the ``tokenizers`` library."""
 
-import json
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lotline.llm.arrays import as_binary, chunks, slices
+from lotline.llm.arrays import as_binary, chunks
 from lotline.llm.frames import Carried, decodable_text, let
-
-_CACHE_BYTES = 32 * 2**20
-# The library holds about a hundred bytes for each token of a call.
-_BYTES_PER_CALL = 2**17
+from lotline.llm.word_encoder import WordEncoder, is_safe_to_split
 
 
 def tokenize(
@@ -34,11 +28,11 @@ def tokenize(
     if max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id) >= 256**id_bytes:
         raise ValueError(f"The ids of {tokenizer_file} do not fit in {id_bytes} bytes.")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    by_word = _ends_tokens_at_spaces(json.loads(definition))
+    by_word = is_safe_to_split(definition)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(shared.value, by_word, plain_text)
+        encoder = WordEncoder(shared.value, by_word, plain_text)
         for texts in batches:
             encoded = []
             for part in chunks(texts):
@@ -70,70 +64,3 @@ def cut_ids(first_length: Column, length: int) -> Column:
 
     indexes = F.sequence(F.lit(0), n_later)
     return let(F.col("ids"), lambda ids: F.transform(indexes, lambda index: part(ids, index)))
-
-
-def _ends_tokens_at_spaces(definition: dict) -> bool:
-    """Whether text can be cut before a space that follows a word, without changing its ids."""
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
-    )
-
-
-class _Encoder:
-    """The tokenizer of one task. Words recur, so where it is safe each is encoded only once."""
-
-    def __init__(self, definition: str, by_word: bool, plain_text: bool):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = plain_text
-        self._by_word = by_word
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts end to end, and the bounds between texts."""
-        words, text_bounds = self._split(texts.cast(pa.large_string()))
-        encoded = words.dictionary_encode()
-        ids = self._ids_of(encoded.dictionary).take(encoded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[text_bounds]
-
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        _, offset_buffer, data = texts.buffers()
-        bounds = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-        codes = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-        is_cut = np.zeros(len(codes) + 1, bool)
-        is_cut[bounds - bounds[0]] = True
-        if self._by_word:
-            spaces = np.flatnonzero(codes[2:] == 0x20) + 2
-            last, lead = codes[spaces - 1], codes[spaces - 2]
-            # Printable ASCII and U+00C0 to U+07FF are certain not to be white space.
-            is_cut[spaces] |= ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-        cuts = np.flatnonzero(is_cut) + bounds[0]
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-        return words, np.searchsorted(cuts, bounds)
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = [self._ids]
-        for part in slices(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL):
-            spellings = new[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(ids)
-        return self._ids.take(places)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))

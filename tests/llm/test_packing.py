@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from lotline.llm.packing import assemble_sequences, cut_pieces, pack_best_fit, successor_claims
 from lotline.llm.queries import packed_pieces
 from lotline.llm.tokens import tokenize
+from lotline.llm.word_encoder import is_safe_to_split
 from lotline.workspace import small_table
 from tests.llm import corpora
 from tests.llm.corpora import documents
@@ -46,9 +47,10 @@ def count_sound_sequences(placed: list, capacity: int) -> int:
 def test_ids_are_those_of_the_library(spark, tokenizer_dir, vocabulary):
     rng, path = random.Random(6), os.path.join(tokenizer_dir, vocabulary)
     parts = [" ", " ", "  ", "\n", "\t", " ", "\u0085", "　", "\x1c", "'s", "'", "a", "The"]
-    parts += ["é", "я", "語", "😀", "12", "!?", "\0", "<|endoftext|>"]
+    parts += ["é", "я", "語", "😀", "12", "!?", ".", ",", "\0", "<|endoftext|>"]
     texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000))]
     library = Tokenizer.from_file(path)
+    assert is_safe_to_split(library.to_str()) == vocabulary.startswith("byte")
     for row in tokenize(documents(spark, enumerate(texts)), path, end_id=2).collect():
         expected = [*library.encode(row.text or "", add_special_tokens=False).ids, 2]
         assert (np.frombuffer(row.ids, "<u4").tolist(), row.n_tokens) == (expected, len(expected))
