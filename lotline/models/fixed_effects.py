@@ -1,9 +1,9 @@
 """Least squares with a separate level for every value of two factors, without dummy columns.
 
-The rows are read once, into one cell per pair of values. The *absorbed* factor, which may have
-any number of values, is removed exactly by centring within each of them. The levels of the
-*crossed* factor are then found by conjugate gradients, one pass over the cells per step. What
-both factors leave of the regressors and the label gives the slopes (Frisch, Waugh and Lovell).
+The rows are read once, into one cell per pair of values. The *absorbed* factor is removed exactly
+by centring within each of its values. The levels of the *crossed* factor are then found by
+conjugate gradients over the cells. What both factors leave of the regressors and the label gives
+the slopes (Frisch, Waugh and Lovell). Levels stay in tables, so either factor may have any number.
 """
 
 import itertools
@@ -14,11 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.models.totals import total_over_batches
-from lotline.workspace import checkpoint, in_parallel
+from lotline.operators.lookup import Lookup
+from lotline.workspace import checkpoint
 
-# The crossed factor's levels are coefficients that every task holds.
-_MOST_CROSSED_LEVELS = 1_000_000
 _CONVERGED_BELOW = 1e-16
 _UNDETERMINED_BELOW = 1e-10
 
@@ -41,106 +39,100 @@ def fit_fixed_effects(
 ) -> FixedEffectsFit:
     """Fit ``label = level(absorbed) + level(crossed) + slopes * regressors`` on complete rows."""
     variables = [*regressors, label]
+    size = len(variables)
     cells = checkpoint(_cells(df, variables, absorbed, crossed))
-    levels, level_rows = _crossed_levels(cells)
-    if len(levels) == 0:
+    n_rows, n_absorbed = cells.selectExpr("sum(n)", "count(DISTINCT absorbed)").first()
+    if not n_rows:
         return FixedEffectsFit(None, 0, 0)
 
-    # A group has at most one cell per crossed level, whose number has just been checked.
-    members = F.collect_list(F.struct("level", "n", "means"))
-    groups = checkpoint(cells.groupBy(*absorbed).agg(members).drop(*absorbed))
-    n_absorbed, (within_cells, magnitudes) = in_parallel(
-        df.sparkSession, groups.count, lambda: _cell_totals(cells, len(variables))
-    )
-
-    gradient, between_cells = _sweep(groups, levels, np.zeros((len(levels), len(variables))), 1.0)
-    scale = np.diag(within_cells + between_cells) + 1e-12 * magnitudes + np.finfo(float).tiny
-    effects = _solve_levels(groups, levels, level_rows, gradient, _CONVERGED_BELOW * scale)
-    left = within_cells + _sweep(groups, levels, effects, 1.0)[1]
+    within_cells = _sums(cells, "n * covariance{i}", size * size).reshape(size, size)
+    centred = _centred(cells, "mean{i}", size)
+    magnitudes = _sums(cells, "n * mean{i} * mean{i}", size)
+    scale = np.diag(within_cells + _products(centred, size)) + 1e-12 * magnitudes
+    scale += np.finfo(float).tiny
+    levels = _solve_levels(cells, centred, _CONVERGED_BELOW * scale)
+    unexplained = _centred(levels.attach(cells), "mean{i} - effect{i}", size)
+    left = within_cells + _products(unexplained, size)
 
     products, units = left[:-1, :-1], np.sqrt(scale[:-1])
     slopes = None
     if np.linalg.eigvalsh(products / np.outer(units, units))[0] > _UNDETERMINED_BELOW:
         solution = np.linalg.solve(products, left[:-1, -1])
         slopes = dict(zip(regressors, solution.tolist(), strict=True))
-    return FixedEffectsFit(slopes, int(level_rows.sum()), n_absorbed)
+    return FixedEffectsFit(slopes, n_rows, n_absorbed)
 
 
 def _cells(
     df: DataFrame, variables: Sequence[str], absorbed: Sequence[str], crossed: Sequence[str]
 ) -> DataFrame:
     pairs = itertools.product(variables, repeat=2)
-    cells = df.groupBy(*absorbed, *crossed).agg(
+    return df.groupBy(F.struct(*absorbed).alias("absorbed"), F.struct(*crossed).alias("level")).agg(
         F.count("*").alias("n"),
-        F.array(*map(F.avg, variables)).alias("means"),
-        F.array(*(F.covar_pop(*sorted(pair)) for pair in pairs)).alias("covariances"),
+        *(F.avg(name).alias(f"mean{i}") for i, name in enumerate(variables)),
+        *(F.covar_pop(*sorted(pair)).alias(f"covariance{i}") for i, pair in enumerate(pairs)),
     )
-    return cells.withColumn("level", F.xxhash64(*crossed)).drop(*crossed)
-
-
-def _crossed_levels(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The crossed factor's levels in ascending order, and the rows of each."""
-    found = cells.groupBy("level").sum("n").limit(_MOST_CROSSED_LEVELS + 1).toArrow()
-    if len(found) > _MOST_CROSSED_LEVELS:
-        raise ValueError("The crossed factor has over a million levels; absorb it instead.")
-    levels, level_rows = found.sort_by("level").columns
-    return levels.to_numpy(), level_rows.to_numpy()
-
-
-def _cell_totals(cells: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The variables' cross-products within cells, and the sums of their squared cell means."""
-    products = [f"sum(n * covariances[{index}])" for index in range(size * size)]
-    squares = [f"sum(n * means[{index}] * means[{index}])" for index in range(size)]
-    totals = np.array(cells.selectExpr(*products, *squares).first()).reshape(-1, size)
-    return totals[:-1], totals[-1]
-
-
-def _sweep(
-    groups: DataFrame, levels: np.ndarray, effects: np.ndarray, data_weight: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: centre ``data_weight * cell means - effects`` within each absorbed group.
-
-    Returns what is left as a total per crossed level, and as the variables' cross-products.
-    """
-    size = effects.shape[1]
-
-    def measure(batch):
-        cells = batch.column(0).flatten()
-        group = np.repeat(np.arange(len(batch)), batch.column(0).value_lengths().to_numpy())
-        level = np.searchsorted(levels, cells.field("level").to_numpy())
-        n = cells.field("n").to_numpy()
-        means = cells.field("means").flatten().to_numpy().reshape(-1, size)
-        left = (data_weight * means - effects[level]).T
-        for values in left:
-            values -= (np.bincount(group, n * values) / np.bincount(group, n))[group]
-        per_level = [np.bincount(level, n * values, len(levels)) for values in left]
-        return np.append(np.transpose(per_level), (n * left) @ left.T)
-
-    totals = total_over_batches(groups, measure).sums.reshape(-1, size)
-    return totals[:-size], totals[-size:]
-
-
-def _solve_levels(
-    groups: DataFrame,
-    levels: np.ndarray,
-    level_rows: np.ndarray,
-    gradient: np.ndarray,
-    goal: np.ndarray,
-) -> np.ndarray:
-    """The crossed levels of every variable, by conjugate gradients scaled by the levels' rows."""
-    effects = np.zeros_like(gradient)
-    direction = gradient / level_rows[:, None]
-    remaining = (gradient * direction).sum(axis=0)
-    for _ in range(10 * len(levels) + 10):
+
+
+def _each(formula: str, size: int) -> list[str]:
+    """A formula once for every variable, whose number it calls ``{i}``."""
+    return [formula.format(i=index) for index in range(size)]
+
+
+def _sums(df: DataFrame, formula: str, size: int) -> np.ndarray:
+    return np.array(df.selectExpr(*_each(f"sum({formula})", size)).first())
+
+
+def _products(centred: DataFrame, size: int) -> np.ndarray:
+    sums = [f"sum(n * left{a} * left{b})" for a, b in itertools.product(range(size), repeat=2)]
+    return np.reshape(centred.selectExpr(*sums).first(), (size, size))
+
+
+def _centred(cells: DataFrame, formula: str, size: int) -> DataFrame:
+    """The cells with ``left{i}``: the formula less its mean over the absorbed group's rows."""
+    values = cells.selectExpr("absorbed", "level", "n", *_each(formula + " AS value{i}", size))
+    means = map(F.expr, _each("sum(n * value{i}) / sum(n) AS centre{i}", size))
+    centres = Lookup(values.groupBy("absorbed").agg(*means), ["absorbed"])
+    left = _each("value{i} - centre{i} AS left{i}", size)
+    return centres.attach(values).selectExpr("level", "n", *left)
+
+
+def _by_level(centred: DataFrame, name: str, size: int) -> DataFrame:
+    totals = map(F.expr, _each("sum(n * left{i}) AS " + name + "{i}", size))
+    return centred.groupBy("level").agg(F.sum("n").alias("rows"), *totals)
+
+
+def _solve_levels(cells: DataFrame, centred: DataFrame, goal: np.ndarray) -> Lookup:
+    """Each crossed level's ``effect{i}``, by conjugate gradients scaled by the levels' rows."""
+    size = len(goal)
+
+    def assign(state: DataFrame, factors: np.ndarray, **formulas: str) -> DataFrame:
+        return state.withColumns(
+            {
+                f"{name}{i}": F.expr(formula.format(i=i, factor=f"{factor!r}D"))
+                for name, formula in formulas.items()
+                for i, factor in enumerate(factors.tolist())
+            }
+        )
+
+    start = _by_level(centred, "gradient", size)
+    state = checkpoint(assign(start, goal, effect="0D", direction="0D"))
+    before = np.ones(size)
+    # In exact arithmetic the method ends after as many steps as there are levels.
+    for _ in range(10 * state.count() + 10):
+        remaining = _sums(state, "gradient{i} * gradient{i} / rows", size)
         active = remaining > goal
         if not active.any():
-            return effects
-        response = _sweep(groups, levels, -direction, 0.0)[0]
-        curvature = (direction * response).sum(axis=0)
-        length = np.divide(remaining, curvature, out=np.zeros_like(goal), where=active)
-        effects, gradient = effects + length * direction, gradient - length * response
-        scaled = gradient / level_rows[:, None]
-        remaining, before = (gradient * scaled).sum(axis=0), remaining
-        carried = np.divide(remaining, before, out=np.zeros_like(goal), where=active)
-        direction = scaled + carried * direction
-    raise RuntimeError("The crossed factor's levels did not converge.")
+            return Lookup(state, ["level"])
+        carried = np.divide(remaining, before, out=np.zeros(size), where=active)
+        state = assign(state, carried, direction="gradient{i} / rows + {factor} * direction{i}")
+        moved = _centred(Lookup(state, ["level"]).attach(cells), "direction{i}", size)
+        state = checkpoint(state.join(_by_level(moved, "response", size).drop("rows"), "level"))
+        curvature = _sums(state, "direction{i} * response{i}", size)
+        state = assign(
+            state,
+            np.divide(remaining, curvature, out=np.zeros(size), where=active),
+            effect="effect{i} + {factor} * direction{i}",
+            gradient="gradient{i} - {factor} * response{i}",
+        ).drop(*_each("response{i}", size))
+        before = remaining
+    raise ArithmeticError("The crossed factor's levels did not converge.")

@@ -5,7 +5,6 @@ error, while the width shrinks. Every step also yields a lower bound on the leas
 by linear programming duality, so the fit stops when it has proved that it is close enough.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,13 +19,12 @@ from lotline.models.totals import total_over_batches
 from lotline.operators.quantiles import Quantile, summarize
 from lotline.workspace import in_parallel
 
-logger = logging.getLogger(__name__)
-
 # Each step tries three directions, from Newton's (0) to that of reweighted least squares (1),
 # which is slower but always descends, and several lengths of each.
 _DAMPINGS = np.array([0.0, 0.03, 1.0])
 _LENGTHS = np.array([1 / 16, 1 / 4, 1 / 2, 1.0, 2.0, 4.0])
-_MOST_STEPS = 100
+# Progress has stalled if so many steps in a row do not narrow the gap to the bound by 1%.
+_PATIENCE = 40
 
 
 @dataclass(frozen=True)
@@ -125,6 +123,7 @@ def fit_median_regression(
     """Fit to within ``tolerance`` of the least mean absolute error; None without rows.
 
     ``df`` must have no gaps, and is read many times, so pass a stored or cached table.
+    Raises an ``ArithmeticError`` rather than return a fit that it cannot prove so close.
     """
     quartiles = {f"q{percent}": Quantile(label, percent / 100) for percent in (25, 50, 75)}
     rows, start = in_parallel(
@@ -140,7 +139,8 @@ def fit_median_regression(
     negligible = 1e-13 * (abs(start.q50) + width)
     best, least_error, bound = position, math.inf, 0.0
 
-    for _ in range(_MOST_STEPS):
+    gaps: list[float] = []
+    while True:
         directions, is_exact = problem.directions(position, width)
         smooth, absolute, bounds, slack = problem.trials(position, width, directions)
         reached = position + (_LENGTHS[:, None] * directions[:, None, :]).reshape(-1, problem.size)
@@ -149,10 +149,10 @@ def fit_median_regression(
             best, least_error = reached[absolute.argmin()], float(absolute.min())
         bound = float(bounds[is_exact].max(initial=bound))
         if least_error <= (1 + tolerance) * bound + negligible:
-            break
+            return MedianFit(problem.model(best), least_error, bound, rows.n_rows)
+        gaps.append(least_error - bound)
+        if len(gaps) > _PATIENCE and not gaps[-1] < 0.99 * gaps[-1 - _PATIENCE]:
+            raise ArithmeticError(f"The fit stalled at error {least_error:g}, bound {bound:g}.")
         # Narrow the smoothing once it, and not the distance from the optimum, holds the bound down.
         if slack > max(tolerance * least_error / 4, (least_error - bound) / 10):
             width /= 4
-    else:
-        logger.warning("Median regression stopped at error %g, bound %g.", least_error, bound)
-    return MedianFit(problem.model(best), least_error, bound, rows.n_rows)

@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lotline.models.fixed_effects import fit_fixed_effects
 from lotline.models.hedonic import HedonicModel
@@ -87,6 +88,14 @@ def test_median_regression_comes_close_to_the_least_possible_error(spark, case):
     assert reached <= 1.004 * best + 1e-6
 
 
+def test_median_regression_never_returns_an_unproved_fit(spark, monkeypatch):
+    a, _, y = median_regression_cases()["plain"]
+    monkeypatch.setattr("lotline.models.median_regression._PATIENCE", 3)
+    monkeypatch.setattr("lotline.models.median_regression._LENGTHS", np.zeros(1))
+    with pytest.raises(ArithmeticError, match="stalled"):
+        fit_median_regression(table_of(spark, a=a, y=y).checkpoint(), ["a"], "y")
+
+
 def slopes_with_dummies(data: pd.DataFrame) -> list[float]:
     dummies = pd.get_dummies(data[["town", "kind"]].astype(str), dtype=float)
     design = np.column_stack([data.x, data.flag, dummies])
@@ -114,6 +123,12 @@ def test_fixed_effects_equal_a_fit_with_dummy_columns(spark, towns):
     assert list(fit.slopes.values()) == pytest.approx(slopes_with_dummies(towns), rel=1e-9)
 
 
+def test_the_crossed_factor_may_have_over_a_million_levels(spark):
+    homes = spark.range(2_100_000).selectExpr("id % 2 AS town", "id div 2 AS kind", "sin(id) AS x")
+    rows = homes.withColumn("y", F.expr("0.8 * x + town + cos(kind)"))
+    assert fit_fixed_effects(rows, "y", ["x"], ["town"], ["kind"]).slopes == pytest.approx({"x": 0.8})
+
+
 @pytest.mark.parametrize("flag", ["town * 0", "town % 2", "kind % 2 + town % 3", "2 * x + town"])
 def test_slopes_that_the_levels_could_absorb_are_not_reported(spark, towns, flag):
     assert fixed_effects_of(spark, towns.assign(flag=towns.eval(flag))).slopes is None
