@@ -105,7 +105,10 @@ def _shortlists_in_tasks(rows: DataFrame, by: list[str], length: int) -> DataFra
         for steps in range(1, length + 1)
     ]
     pool = f"flatten(array_compact(array(_offers, {', '.join(around)})))"
-    with_distance = "transform(_pool, offer -> struct(abs(offer.position - _position), offer))"
+    # The rounding error of the difference (Knuth's two-sum) orders distances that round alike.
+    gap = "(offer.position - _position)"
+    error = f"(offer.position - ({gap} + _position)) - (_position + ({gap} - ({gap} + _position)))"
+    with_distance = f"transform(_pool, offer -> struct(abs{gap}, sign{gap} * ({error}), offer))"
     return (
         positions.withColumn("_pool", F.expr(pool))
         .withColumn("_shortlist", F.expr(f"slice(sort_array({with_distance}), 1, {length}).offer"))

@@ -7,6 +7,7 @@ fitting, keep them when scaling, and leave all other columns alone.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
@@ -22,6 +23,8 @@ from lotline.operators.quantiles import Count, Quantile, summarize
 from lotline.workspace import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# Beyond this magnitude, or its inverse, a column is measured again in units of its largest value.
+_SAFE_TO_SQUARE = 1e100
 
 
 class _ColumnScalerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -110,16 +113,19 @@ class StandardColumnScaler(Estimator, HasInputCols, DefaultParamsReadable, Defau
 
     def _fit(self, dataset: DataFrame) -> StandardColumnScalerModel:
         columns = self.getInputCols()
-        # Merging partial results leaves a constant column a tiny deviation, hence min and max.
-        spreads = [
-            f"struct(count({name}), if(min({name}) < max({name}), stddev_samp({name}), 0D))"
-            for name in map(quoted, columns)
-        ]
         values = dataset.withColumns({column: finite(column) for column in columns})
-        found = values.selectExpr(*spreads).first()
-        return StandardColumnScalerModel(
-            [
-                {"feature": column, "n_values": n_values, "deviation": deviation}
-                for column, (n_values, deviation) in zip(columns, found, strict=True)
-            ]
+        spreads = (
+            f"struct(count({name}), min({name}), max({name}), stddev_samp({name}))"
+            for name in map(quoted, columns)
         )
+        statistics = []
+        for column, spread in zip(columns, values.selectExpr(*spreads).first(), strict=True):
+            n_values, lowest, highest, deviation = spread
+            if lowest == highest:
+                # Merging partial results leaves a constant column a tiny deviation.
+                deviation = 0.0
+            elif not 1 / _SAFE_TO_SQUARE < (unit := max(-lowest, highest)) < _SAFE_TO_SQUARE:
+                (in_units,) = values.select(F.stddev_samp(F.col(quoted(column)) / unit)).first()
+                deviation = min(in_units * unit, sys.float_info.max)
+            statistics.append({"feature": column, "n_values": n_values, "deviation": deviation})
+        return StandardColumnScalerModel(statistics)

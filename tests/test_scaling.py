@@ -55,6 +55,16 @@ def test_standard_scaler_does_not_centre_and_keeps_gaps(spark, train, later):
     assert_same_rows(model.transform(later).collect(), expected)
 
 
+@pytest.mark.parametrize(
+    ("values", "deviation"),
+    [([1e200, 1000.0, 2000.0], 1e200 / math.sqrt(3)), ([1e-200, 2e-200, 3e-200], 1e-200)],
+)
+def test_deviations_of_values_whose_squares_do_not_fit(spark, values, deviation):
+    rows = small_table(spark, zip(values), "size double")
+    fitted = StandardColumnScaler(["size"]).fit(rows).summary(spark).first()
+    assert math.isclose(fitted.deviation, deviation)
+
+
 def test_standard_scaler_agrees_with_mllib_on_complete_rows(spark):
     rows = spark.range(50).selectExpr("sin(id) AS a", "double(id * id) AS b")
     stock = Pipeline(stages=[assembler(["a", "b"], "raw"), StandardScaler(inputCol="raw")])

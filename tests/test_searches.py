@@ -44,6 +44,14 @@ def test_neighbours_are_the_nearest_with_ties_to_the_lower_key(spark, either_pla
         assert found[key] == keys[others][order[:k]].tolist()
 
 
+def test_distances_that_round_alike_are_still_ordered(spark):
+    rows = [(0, key, 1000.0 + key, 1.0) for key in range(20)]
+    rows += [(0, 98, -1e30, None), (0, 99, 1e30, None)]
+    table = small_table(spark, rows, "kind int, id bigint, size double, price double")
+    found = dict(nearest_neighbours(table, ["kind"], "id", "size", "price", 3).collect())
+    assert [[other.key for other in found[key]] for key in (98, 99)] == [[0, 1, 2], [19, 18, 17]]
+
+
 def distances_km(point, sites: np.ndarray) -> np.ndarray:
     (lat, lng), (lats, lngs) = np.radians(point), np.radians(sites).T
     across = np.cos(lat) * np.cos(lats) * np.sin((lngs - lng) / 2) ** 2
