@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lotline.catalog import JOBS, SUBJECTS
+from lotline.errors import InputError
 from lotline.session import build_session
-from lotline.sources.tables import InputError
+from lotline.sources.tables import InputFiles
 from lotline.workspace import staging_scope
 
 
@@ -55,6 +56,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--option", type=_option, help="an option of the job", **repeatable)
     parser.add_argument("--conf", type=_assignment, help="a Spark setting", **repeatable)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    inputs = parser.add_argument_group("how the inputs are written")
+    inputs.add_argument("--input", type=_assignment, help="an input's own path", **repeatable)
+    inputs.add_argument("--number-rows", action="store_true", help="the listings have no id")
+    inputs.add_argument("--date-format", metavar="PATTERN", help="of sale dates, as MM/dd/yyyy")
+    inputs.add_argument("--multi-line", action="store_true", help="CSV fields hold line breaks")
+    inputs.add_argument("--quarantine", metavar="FOLDER", help="set malformed records aside here")
     arguments = parser.parse_args(argv)
 
     signature = inspect.signature(JOBS[arguments.job])
@@ -72,10 +79,20 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the job, write or show its rows, and return the exit status."""
-    folders = [folder for folder in (arguments.source, arguments.destination) if folder]
+    options = dict(arguments.option)
+    if arguments.destination:
+        options["destination"] = arguments.destination
     try:
+        source = InputFiles(
+            arguments.source,
+            dict(arguments.input),
+            arguments.number_rows,
+            arguments.date_format,
+            arguments.multi_line,
+            arguments.quarantine,
+        )
         with staging_scope(spark):
-            rows = JOBS[arguments.job](spark, *folders, **dict(arguments.option))
+            rows = JOBS[arguments.job](spark, source, **options)
             if arguments.result:
                 rows.write.parquet(arguments.result)
             else:

@@ -1,5 +1,8 @@
 """Files and folders on any storage that Spark can reach, through Hadoop's file system API."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\{}[]*?"
@@ -54,12 +57,76 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the complete folders directly under ``path``, sorted."""
-    system, markers = resolve(spark, f"{escape_glob(path)}/*/_SUCCESS")
+def finished_folders(spark: SparkSession, path: str, marker: str) -> list[str]:
+    """The names of the folders directly under ``path`` that hold the file ``marker``, sorted."""
+    system, markers = resolve(spark, f"{escape_glob(path)}/*/{marker}")
     return sorted(found.getPath().getParent().getName() for found in system.globStatus(markers))
 
 
+def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The names directly under ``path`` that match a wildcard pattern, sorted."""
+    system, location = resolve(spark, f"{escape_glob(path)}/{pattern}")
+    return sorted(found.getPath().getName() for found in system.globStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, whole or not at all."""
+    system, draft = resolve(spark, f"{path}.draft")
+    spark._jvm.org.apache.hadoop.fs.FileUtil.write(system, draft, text.encode())
+    if not system.rename(draft, resolve(spark, path)[1]):
+        raise OSError(f"{path} could not be written.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system at ``path`` can join files."""
+    system, location = resolve(spark, path)
+    return _unchecked(system).hasPathCapability(location, "fs.capability.paths.concat")
+
+
+@contextmanager
+def appending_parts(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a folder whose parts are then joined onto the one part just written in ``path``.
+
+    Until that is done, ``path`` is not marked as complete.
+    """
+    system, _ = resolve(spark, path)
+
+    def at(name: str):
+        return resolve(spark, f"{path}/{name}")[1]
+
+    (target,) = names_in(spark, path, "part-*")
+    system.delete(at("_SUCCESS"), False)
+    yield f"{path}/_parts"
+
+    parts = [at(f"_parts/{name}") for name in names_in(spark, f"{path}/_parts", "part-*")]
+    head, whole = at("_parts/head"), at("_parts/whole")
+    pieces = [head, *(part for part in parts if system.getFileStatus(part).getLen())]
+    sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(pieces))
+    sources[:] = pieces
+    system.rename(at(target), head)
+    _unchecked(system).createNewFile(whole)
+    _unchecked(system).concat(whole, sources)
+    if not system.rename(whole, at(target)):
+        raise OSError(f"The joined file could not be moved into {path}.")
+    system.delete(at("_parts"), True)
+    mark_complete(spark, path)
+
+
+def _unchecked(system):
+    """The local file system joins files only beneath its layer of checksums."""
+    return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
+
+
 def escape_glob(path: str) -> str:
     """The path, spelled so that Spark's readers take none of its characters as a wildcard."""
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)

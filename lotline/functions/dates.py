@@ -16,10 +16,22 @@ def parse_date(column: ColumnOrName, pattern: str | None = None) -> Column:
     """
     text = as_column(column).cast("string")
     if pattern is not None:
-        return F.try_to_date(F.trim(text), pattern)
+        date = F.try_to_date(F.trim(text), pattern)
+        # Spark also reads the year 0, and years of more digits if they have a sign.
+        return F.when((F.year(date) > 0) & ~text.rlike(r"\+[0-9]{5}"), date)
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def respell_date(column: ColumnOrName, pattern: str) -> Column:
+    """Text in a date ``pattern``, rewritten so that ``parse_date`` reads it alike without one.
+
+    Other text stays unreadable: if it happens to look like an ISO date, it gets a ``?`` in front.
+    """
+    text = as_column(column).cast("string")
+    misleading = F.when(parse_date(text).isNotNull(), F.concat(F.lit("?"), text))
+    return F.coalesce(parse_date(text, pattern).cast("string"), misleading, text)
+
+
 def date_parts(date: ColumnOrName, missing: int = 0) -> tuple[Column, Column]:
     """The year and the month of a date; both are ``missing`` without one."""
     return F.coalesce(F.year(date), F.lit(missing)), F.coalesce(F.month(date), F.lit(missing))

@@ -26,14 +26,16 @@ def touched_by(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
     return Lookup(changes.select(*keys).distinct(), keys).attach(stored, "semi", skewed=False)
 
 
-def winning_rows(
+def newer_rows(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """For each changed key, the latest of its changes and its stored row: what to upsert.
+    """Each key's latest change if it is newer than the ``stored`` row: what to upsert.
 
-    Because stored rows compete too, repeating or reordering merges gives the same table.
+    So reordering merges gives the same table, and repeating one gives nothing to write.
     """
-    return latest(touched_by(stored, changes, keys).unionByName(changes), keys, order_by)
+    sides = [rows.withColumn("_is_stored", F.lit(rows is stored)) for rows in (stored, changes)]
+    winners = latest(DataFrame.unionByName(*sides), keys, [*order_by, "_is_stored"])
+    return winners.where("NOT _is_stored").drop("_is_stored")
 
 
 def overlay(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

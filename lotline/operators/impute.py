@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import all_present
+from lotline.functions.columns import all_present, quoted
 from lotline.functions.numbers import finite
 from lotline.operators.lookup import Lookup
-from lotline.operators.quantiles import Count, median, summarize, with_overall_group
-from lotline.workspace import small_table
+from lotline.operators.quantiles import Count, median, summarize_with_overall
+from lotline.workspace import checkpoint, small_table
 
 _OVERALL_SCHEMA = "fill double, n_donors bigint"
 
@@ -62,28 +62,58 @@ class Imputer:
         A row with a null key belongs to no group. ``order_by`` says which row of a group is
         first, and ``exact=False`` takes the medians from sketches.
         """
+        options = {"rule": rule, "order_by": order_by, "exact": exact}
+        return cls.fit_together(donors, column, by, {}, **options)[0]
+
+    @classmethod
+    def fit_together(
+        cls,
+        donors: DataFrame,
+        column: str,
+        by: Sequence[str],
+        cohorts: Mapping[str, Column],
+        *,
+        rule: Rule | str = Rule.GROUP_MEDIAN,
+        order_by: Sequence[str] = (),
+        exact: bool = True,
+    ) -> list[Imputer]:
+        """``fit``, and in the same passes an imputer for each further column in ``cohorts``.
+
+        Such a column is filled with its median over the donors that meet its condition.
+        """
         rule = Rule(rule)
         if rule is Rule.GROUP_FIRST and not (by and order_by):
             raise ValueError("The group_first rule needs both by and order_by.")
         by = () if rule is Rule.GLOBAL_MEDIAN else by
-        values = with_overall_group(donors, by)
-        if rule is not Rule.GROUP_FIRST:
-            fill = median(column, exact=exact)
-            return cls(column, summarize(values, by, fill=fill, n_donors=Count(column)))
-        fills = summarize(
-            values.withColumns({column: finite(column), "_overall": ~all_present(by)}),
-            by,
-            overall=median(column, where="_overall", exact=exact),
-            first=first_present(column, order_by),
-            n_donors=F.count(column),
-        )
-        fill = F.coalesce("overall", "first").alias("fill")
-        return cls(column, fills.select(*by, fill, "n_donors"))
+        is_overall = f"{quoted(by[0])} IS NULL" if by else "true"
+        outputs = {"fill": median(column, exact=exact), "n_donors": Count(column)}
+        if rule is Rule.GROUP_FIRST:
+            outputs["fill"] = median(column, is_overall, exact=exact)
+            outputs["first"] = first_present(column, order_by)
+        for name in cohorts:
+            outputs[f"{name}_fill"] = median(name, is_overall, exact=exact)
+            outputs[f"{name}_donors"] = Count(name, is_overall)
+
+        members = {name: F.when(is_member, F.col(name)) for name, is_member in cohorts.items()}
+        values = donors.withColumns({column: finite(column), **members})
+        fills = summarize_with_overall(values, by, **outputs)
+        if rule is Rule.GROUP_FIRST:
+            fills = fills.withColumn("fill", F.coalesce("fill", "first"))
+        others = []
+        if cohorts:
+            fills = checkpoint(fills)
+            overall = fills.where(is_overall).first()
+            for name in cohorts:
+                found = (overall[f"{name}_fill"], overall[f"{name}_donors"]) if overall else (None,)
+                others.append(cls.constant(donors.sparkSession, name, *found))
+        return [cls(column, fills.select(*by, "fill", "n_donors")), *others]
 
     @classmethod
-    def constant(cls, spark: SparkSession, column: str, value: float | None) -> Imputer:
+    def constant(
+        cls, spark: SparkSession, column: str, value: float | None, n_donors: int = 0
+    ) -> Imputer:
         """The imputer that fills every gap with ``value``, or leaves it if that is None."""
-        return cls(column, small_table(spark, [(value, 0)], _OVERALL_SCHEMA))
+        return cls(column, small_table(spark, [(value, n_donors)], _OVERALL_SCHEMA))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the gaps, and say how in ``<column>_source`` and ``<column>_donors``.

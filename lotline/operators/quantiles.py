@@ -1,11 +1,11 @@
 """Grouped aggregation with exact medians and quantiles, for groups of any size.
 
-Spark's ``percentile`` holds every distinct value of a group in one task. ``summarize`` counts the
-groups first, and sorts one in a task only if it has at most ``spark.lotline.groupRows`` rows.
-Larger groups go through ``select_ranks``, which never brings their rows together.
+Spark's ``percentile`` holds every distinct value of a group in one task. ``summarize`` does that
+only for a table of at most ``spark.lotline.groupRows`` rows, which it tells by reading that many.
+Larger tables go through ``select_ranks``, which never brings a group's rows together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lotline import settings
 from lotline.functions.columns import all_present, quoted
-from lotline.operators.lookup import Lookup
 from lotline.operators.selection import Rank, select_ranks
 
 # Sketches are twice as fine as the promised rank error of n / 10,000.
@@ -70,23 +69,28 @@ def summarize(df: DataFrame, by: Sequence[str], /, **outputs: Output) -> DataFra
 
     >>> summarize(homes, ["state"], mean=F.avg("price"), sold=median("price", "is_sold = 1"))
 
-    Exact statistics read ``df`` several times, so it must give the same rows each time. All but the
-    last of those passes run at once.
+    Exact statistics of a large table take two passes, and ordinary aggregates beside them a third,
+    so ``df`` must give the same rows each time.
     """
+    return _summary(df, df, by, outputs)
+
+
+def summarize_with_overall(df: DataFrame, by: Sequence[str], /, **outputs: Output) -> DataFrame:
+    """``summarize`` for the groups of ``with_overall_group``, in the same passes."""
+    return _summary(df, with_overall_group(df, by), by, outputs)
+
+
+def _summary(
+    source: DataFrame, rows: DataFrame, by: Sequence[str], outputs: Mapping[str, Output]
+) -> DataFrame:
+    """The outputs of the groups of ``rows``, none of which is larger than ``source``."""
     needs = _Needs()
     results = [f"{needs.formula(wanted)} AS {quoted(name)}" for name, wanted in outputs.items()]
-    values = df.selectExpr("*", *(f"{sql} AS {name}" for sql, name in needs.series.items()))
+    values = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in needs.series.items()))
     if needs.sketched:
         values = values.coalesce(_SKETCH_TASKS)
-
-    large = _large_groups(values, by) if needs.ranks else None
-    if large is None:
-        groups = _sort_in_tasks(values, by, needs)
-    elif not by:
-        groups = _select_across_tasks(values, large, needs)
-    else:
-        small = _sort_in_tasks(large.attach(values, "anti"), by, needs)
-        groups = small.unionByName(_select_across_tasks(large.attach(values, "semi"), large, needs))
+    is_large = needs.ranks and source.select().offset(settings.group_rows(rows.sparkSession)).take(1)
+    groups = (_select_across_tasks if is_large else _sort_in_tasks)(values, by, needs)
     return groups.selectExpr(*map(quoted, by), *results)
 
 
@@ -157,16 +161,8 @@ class _Needs:
         return [*self.plain, *map(F.expr, texts)]
 
 
-def _large_groups(values: DataFrame, by: Sequence[str]) -> Lookup | None:
-    """The groups that are too large for one task, with their sizes; None if there are none."""
-    sizes = values.groupBy(*by).agg(F.expr("count(*) AS _group_rows"))
-    too_large = f"_group_rows > {settings.group_rows(values.sparkSession)}"
-    large = Lookup(sizes.where(too_large), by, match_nulls=True)
-    return large if large.n_rows else None
-
-
 def _sort_in_tasks(values: DataFrame, by: Sequence[str], needs: _Needs) -> DataFrame:
-    """The needed columns in one aggregation, for groups that were counted and found small."""
+    """The needed columns in one aggregation, for a table that was found small."""
     texts = ["count(*) AS _group_rows"]
     for series in needs.ranked_series():
         texts.append(f"count({series}) AS {series}_count")
@@ -179,14 +175,16 @@ def _sort_in_tasks(values: DataFrame, by: Sequence[str], needs: _Needs) -> DataF
     return groups.selectExpr("*", *picks).drop(*needs.ranked_series())
 
 
-def _select_across_tasks(values: DataFrame, large: Lookup, needs: _Needs) -> DataFrame:
-    """The needed columns for the ``large`` groups, whose rows are ``values``."""
-    parts = [select_ranks(values, large.keys, needs.ranks)]
-    if aggregates := needs.aggregates():
-        parts.append(values.groupBy(*large.keys).agg(*aggregates))
-    rows = large.table
-    for part in parts:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+def _select_across_tasks(values: DataFrame, by: Sequence[str], needs: _Needs) -> DataFrame:
+    """The needed columns for groups of any size."""
+    # A series and its gaps together count a group's rows, at no further pass.
+    first = needs.ranked_series()[0]
+    with_gaps = values.withColumn("_gaps", F.expr(f"if({first} IS NULL, 0D, NULL)"))
+    selected = select_ranks(with_gaps, by, {**needs.ranks, Rank("_gaps", 0.0, 0): "_first_gap"})
+    groups = selected.selectExpr("*", f"coalesce({first}_count + _gaps_count, 0) AS _group_rows")
+    if not (aggregates := needs.aggregates()):
+        return groups
+    rows = groups.unionByName(values.groupBy(*by).agg(*aggregates), allowMissingColumns=True)
     # Each part fills its own columns of a group, so the one value present is the group's.
-    merged = (f"any_value({name}, true) AS {name}" for name in rows.drop(*large.keys).columns)
-    return rows.groupBy(*large.keys).agg(*map(F.expr, merged))
+    merged = (f"any_value({name}, true) AS {name}" for name in rows.drop(*by).columns)
+    return rows.groupBy(*by).agg(*map(F.expr, merged))

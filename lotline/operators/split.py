@@ -5,10 +5,10 @@ key, so reruns, retried tasks and other cluster sizes all agree.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotline import settings
@@ -17,7 +17,7 @@ TEST_FRACTION = 0.2
 SEED = 42
 TRAIN, TEST = "train", "test"
 
-# Each counting pass reads 12 more leading bits of the draw, so it returns at most 4,096 counts.
+# Each counting pass reads 12 more leading bits, so it returns at most 4,096 counts.
 _SHIFTS = (52, 40, 28, 16, 4, 0)
 
 
@@ -31,6 +31,11 @@ def _share(test_fraction: float) -> Fraction:
     return Fraction(str(test_fraction))
 
 
+def exact_test_size(n_rows: int, test_fraction: float) -> int:
+    """The number of test rows in an exact split."""
+    return math.ceil(_share(test_fraction) * n_rows)
+
+
 def _labelled(df: DataFrame, is_test: Column) -> DataFrame:
     return df.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
@@ -60,28 +65,58 @@ def split_exact(
     is found by counting draws by their leading bits, so the table is neither sorted nor shuffled.
     """
     share, draw = _share(test_fraction), _draw(keys, seed)
-    candidates = df.select(draw.alias("_draw"), *keys)
+    last = _row_at(df.select(draw.alias("_order"), *keys), lambda n_rows: math.ceil(share * n_rows))
+    if last is None:
+        return _labelled(df, F.lit(False))
+    last_key = F.struct(*(F.lit(last[key]).cast(df.schema[key].dataType) for key in keys))
+    wins_tie = (draw == last["_order"]) & (F.struct(*keys) <= last_key)
+    return _labelled(df, (draw < last["_order"]) | wins_tie)
+
+
+def split_latest(
+    df: DataFrame, date: str, key: str, test_fraction: float = TEST_FRACTION
+) -> DataFrame:
+    """Add ``split``, with the ``ceil(test_fraction * n)`` rows of latest ``date`` in ``test``.
+
+    Among equal dates the greater integer ``key`` is later. Rows without a date count towards n
+    but always train. As in ``split_exact``, the cut is found by counting.
+    """
+    day = F.unix_date(date)
+    spans = df.groupBy(F.shiftright(day, 12)).count().collect()
+    dated = sorted((span, n_rows) for span, n_rows in spans if span is not None)
+    n_test = exact_test_size(sum(n_rows for _, n_rows in spans), test_fraction)
+    n_earlier = sum(n_rows for _, n_rows in dated) - n_test
+    if n_earlier <= 0:
+        return _labelled(df, day.isNotNull())
+    span, _, rank = _bucket_of_rank(dated, n_earlier + 1)
+    days = sorted(df.where(F.shiftright(day, 12) == span).groupBy(day).count().collect())
+    first_day, _, rank = _bucket_of_rank(days, rank)
+    keys = df.where(day == first_day).select(F.col(key).cast("long").alias("_order"))
+    first_key = _row_at(keys, lambda _: rank)["_order"]
+    return _labelled(df, (day > first_day) | ((day == first_day) & (F.col(key) >= first_key)))
+
+
+def _row_at(candidates: DataFrame, rank_among: Callable[[int], int]) -> Row | None:
+    """The row at a rank, from 1, by the long ``_order`` and then the other columns."""
     rank = None
     for shift in _SHIFTS:
-        leading_bits = F.shiftright("_draw", shift)
+        leading_bits = F.shiftright("_order", shift)
         counts = sorted(candidates.groupBy(leading_bits).count().collect())
         if not counts:
-            return _labelled(df, F.lit(False))
+            return None
         if rank is None:
-            rank = math.ceil(share * sum(n_rows for _, n_rows in counts))
+            rank = rank_among(sum(n_rows for _, n_rows in counts))
         bucket, n_rows, rank = _bucket_of_rank(counts, rank)
         candidates = candidates.where(leading_bits == bucket)
-        if n_rows <= settings.group_rows(df.sparkSession):
+        if n_rows <= settings.group_rows(candidates.sparkSession):
             break
     else:
         raise ValueError(f"An exact split needs unique keys, but {n_rows} rows share one.")
 
-    last, *following = candidates.orderBy("_draw", *keys).offset(rank - 1).take(2)
-    if last in following:
-        raise ValueError(f"An exact split needs unique keys, but several rows have {last[1:]}.")
-    last_key = F.struct(*(F.lit(last[key]).cast(df.schema[key].dataType) for key in keys))
-    wins_tie = (draw == last["_draw"]) & (F.struct(*keys) <= last_key)
-    return _labelled(df, (draw < last["_draw"]) | wins_tie)
+    found, *following = candidates.orderBy(*candidates.columns).offset(rank - 1).take(2)
+    if found in following:
+        raise ValueError(f"An exact split needs unique keys, but several rows have {found[1:]}.")
+    return found
 
 
 def _bucket_of_rank(counts: Sequence[tuple[int, int]], rank: int) -> tuple[int, int, int]:

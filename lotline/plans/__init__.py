@@ -1,7 +1,8 @@
 """The batch jobs, by subject.
 
-A job takes a session and the folder of the input tables, and returns a DataFrame. One that stores
-something also takes a ``destination`` folder, by default a new one under ``spark.checkpoint.dir``.
+A job takes a session and a source, which is the folder of the input tables or an ``InputFiles``,
+and returns a DataFrame. One that stores something also takes a ``destination`` folder, by default
+a new one under ``spark.checkpoint.dir``.
 
 Three words recur. A price is *valid* if, without ``$``, commas and outer spaces, it is a finite
 decimal number above 0. A listing is *kept* if it has a house size and its ZIP has both

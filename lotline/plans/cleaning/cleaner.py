@@ -5,38 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.impute import Imputer, Rule
-from lotline.operators.lookup import Lookup
 from lotline.operators.tuning import over_all_cores
 from lotline.plans.cleaning.fields import parse_fields
-from lotline.plans.cleaning.locations import Locations, coordinate_lookup, is_kept, store_zips
+from lotline.plans.cleaning.locations import Locations, is_kept
 from lotline.plans.columns import CLEAN_COLUMNS, KEY, RAW_COLUMNS, ROOMS
 from lotline.plans.inputs import Inputs, read_inputs, read_new_listings
+from lotline.sources.tables import Source
 from lotline.workspace import in_parallel, stage
 
 
-def fit_prices(
-    donors: DataFrame,
-    rule: Rule | str | None = Rule.GROUP_MEDIAN,
-    *,
-    exact: bool = True,
-    keys: Sequence[str] = KEY,
-) -> Imputer:
-    """Learn the prices of homes with equal beds and baths from parsed listings.
+def fit_prices(donors: DataFrame, rule: Rule = Rule.GROUP_MEDIAN, *, exact: bool = True) -> Imputer:
+    """Learn the prices of homes with equal beds and baths from parsed listings."""
+    return Imputer.fit(donors, "price", ROOMS, rule=rule, order_by=KEY, exact=exact)
+
+
+def fit_lots(located: DataFrame, *, exact: bool = True) -> Imputer:
+    """Learn the median lot of kept, sold homes."""
+    return Imputer.fit(located.where(_donates_lot()), "acre_lot", exact=exact)
+
+
+def fit_prices_and_lots(
+    located: DataFrame, rule: Rule | str | None, *, exact: bool = True, keys: Sequence[str] = KEY
+) -> list[Imputer]:
+    """Learn both in the same passes: prices from all listings, dropped ones too, and then lots.
 
     Without a ``rule`` invalid prices stay null, which saves the work where they are not used.
     """
     if rule is None:
-        return Imputer.constant(donors.sparkSession, "price", None)
-    return Imputer.fit(donors, "price", ROOMS, rule=rule, order_by=keys, exact=exact)
+        return [Imputer.constant(located.sparkSession, "price", None), fit_lots(located, exact=exact)]
+    lots = {"acre_lot": _donates_lot()}
+    return Imputer.fit_together(located, "price", ROOMS, lots, rule=rule, order_by=keys, exact=exact)
 
 
-def fit_lots(kept: DataFrame, *, exact: bool = True) -> Imputer:
-    """Learn the median lot of sold homes. The unsold include bare land, which would inflate it."""
-    return Imputer.fit(kept.where("is_sold = 1"), "acre_lot", exact=exact)
+def _donates_lot() -> Column:
+    """The unsold include bare land, which would inflate the median."""
+    return is_kept() & (F.col("is_sold") == 1)
 
 
 @dataclass(frozen=True)
@@ -50,34 +57,17 @@ class Cleaner:
     @classmethod
     def fit(cls, inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN) -> Cleaner:
         """Learn prices from all listings, dropped ones too, and lots from the kept ones."""
-        parsed = parse_fields(inputs.listings)
-
-        def locate_and_fit_lots() -> tuple[Lookup, Imputer]:
-            coordinates = coordinate_lookup(inputs.zip_coords)
-            return coordinates, fit_lots(coordinates.attach(parsed).where(is_kept()))
-
-        prices, (coordinates, lots), stores = in_parallel(
-            parsed.sparkSession,
-            lambda: fit_prices(parsed, rule),
-            locate_and_fit_lots,
-            lambda: store_zips(inputs.stores),
-        )
-        return cls(Locations(stores, coordinates), prices, lots)
+        return cls.fit_staged(inputs, rule)[0]
 
     @classmethod
     def fit_staged(
         cls, inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN
     ) -> tuple[Cleaner, DataFrame]:
-        """``fit`` and ``transform`` for work with many passes: the text is parsed only once."""
+        """``fit`` and ``transform``. The raw listings are read once, however many passes follow."""
         locations = Locations.of(inputs.stores, inputs.zip_coords)
         parsed = parse_fields(over_all_cores(inputs.listings, KEY))
         located = stage(locations.attach(parsed), "located")
-        prices, lots = in_parallel(
-            located.sparkSession,
-            lambda: fit_prices(located, rule),
-            lambda: fit_lots(located.where(is_kept())),
-        )
-        cleaner = cls(locations, prices, lots)
+        cleaner = cls(locations, *fit_prices_and_lots(located, rule))
         return cleaner, cleaner._keep_and_fill(located).select(*KEY, *CLEAN_COLUMNS)
 
     def transform(self, listings: DataFrame) -> DataFrame:
@@ -111,24 +101,24 @@ class Cleaner:
 
 def clean(inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN) -> DataFrame:
     """The listings, cleaned with values learned from themselves."""
-    return Cleaner.fit(inputs, rule).transform(inputs.listings)
+    return Cleaner.fit_staged(inputs, rule)[1]
 
 
 def read_cleaned(
-    spark: SparkSession, source: str, rule: Rule | None = Rule.GROUP_MEDIAN
+    spark: SparkSession, source: Source, rule: Rule | None = Rule.GROUP_MEDIAN
 ) -> DataFrame:
     """The cleaned table of the inputs in ``source``."""
     return clean(read_inputs(spark, source), rule)
 
 
 def read_old_and_new(
-    spark: SparkSession, source: str, rule: Rule | None = Rule.GROUP_MEDIAN
+    spark: SparkSession, source: Source, rule: Rule | None = Rule.GROUP_MEDIAN
 ) -> tuple[DataFrame, DataFrame]:
     """The stored listings and those that the feed added, both cleaned with the former's values."""
     inputs = read_inputs(spark, source)
-    cleaner, arrivals = in_parallel(
+    (cleaner, old), arrivals = in_parallel(
         spark,
-        lambda: Cleaner.fit(inputs, rule),
+        lambda: Cleaner.fit_staged(inputs, rule),
         lambda: read_new_listings(spark, source, inputs.listings),
     )
-    return cleaner.transform(inputs.listings), cleaner.transform(arrivals)
+    return old, cleaner.transform(arrivals)

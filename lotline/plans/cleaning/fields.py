@@ -6,7 +6,7 @@ from lotline.functions.columns import place_name, presence_flag
 from lotline.functions.dates import date_parts, parse_date
 from lotline.functions.numbers import finite, valid_amount
 from lotline.plans.columns import MEASURES
-from lotline.sources.tables import read_table
+from lotline.sources.tables import Source, read_table
 
 _PARSERS = {
     "price": valid_amount,
@@ -34,6 +34,6 @@ def parse_fields(listings: DataFrame) -> DataFrame:
     return dated.drop("prev_sold_date")
 
 
-def read_parsed(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+def read_parsed(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """The given raw columns of the listings, through ``parse_fields``."""
     return parse_fields(read_table(spark, source, "listings", columns))

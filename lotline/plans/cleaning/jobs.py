@@ -7,35 +7,36 @@ from lotline.functions import numbers
 from lotline.functions.columns import all_present
 from lotline.operators.lookup import Lookup
 from lotline.operators.quantiles import median, summarize
-from lotline.plans.cleaning.cleaner import Cleaner, read_cleaned
+from lotline.plans.cleaning.cleaner import Cleaner, clean
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.cleaning.locations import Locations, coordinate_columns, with_coordinates
 from lotline.plans.columns import CITY, COORDINATES
 from lotline.plans.inputs import read_inputs, read_new_listings
-from lotline.sources.tables import read_table
+from lotline.plans.quality.validation import require_unique_zips
+from lotline.sources.tables import InputFiles, Source, read_table
 from lotline.workspace import in_parallel, new_folder, store
 
 
-def parse_currency(spark: SparkSession, source: str) -> DataFrame:
+def parse_currency(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each listing's price text into a number, and mark the prices that need imputing."""
     listings = read_table(spark, source, "listings", ["listing_id", "price"])
     parsed = listings.withColumn("price", numbers.parse_currency("price"))
     return parsed.withColumn("is_invalid", numbers.is_invalid_amount("price"))
 
 
-def sale_date_parts(spark: SparkSession, source: str) -> DataFrame:
+def sale_date_parts(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each listing's sold flag, and the year and month of its last sale (0 if unknown)."""
     return read_parsed(spark, source, "listing_id", "prev_sold_date")
 
 
-def enrich_locations(spark: SparkSession, source: str) -> DataFrame:
+def enrich_locations(spark: SparkSession, source: Source) -> DataFrame:
     """Give every listing its ZIP's coordinates and a flag for sharing that ZIP with a store."""
     listings = read_table(spark, source, "listings", ["listing_id", "zip_code"])
     located = Locations.read(spark, source).attach(listings)
     return located.select("listing_id", "zip_code", "is_near_store", *COORDINATES)
 
 
-def locate_by_city(spark: SparkSession, source: str) -> DataFrame:
+def locate_by_city(spark: SparkSession, source: Source) -> DataFrame:
     """Place the listings whose ZIP has no coordinates in the middle of their city.
 
     The middle is the median position of the city's other listings. ``location_source`` is ``zip``,
@@ -52,7 +53,7 @@ def locate_by_city(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def enrich_repeated_zips(spark: SparkSession, source: str) -> DataFrame:
+def enrich_repeated_zips(spark: SparkSession, source: Source) -> DataFrame:
     """List every position that the directory's revisions offer for each listing.
 
     This is what the coordinate lookup does with a source that repeats ZIPs: a listing comes once
@@ -66,19 +67,39 @@ def enrich_repeated_zips(spark: SparkSession, source: str) -> DataFrame:
     return matched.select("listing_id", "revision_id", *COORDINATES, "n_matches")
 
 
-def clean_listings(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def clean_listings(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Build the cleaned, unscaled table and store it as ``clean_listings``.
 
     Listings without a size or coordinates are dropped. An invalid price takes the median of homes
     with equal beds and baths, failing that of all homes; a missing lot takes the median of kept,
-    sold homes. Beds and baths are never filled in.
+    sold homes. Beds and baths are never filled in. Nothing is written if an input is unsound.
     """
     destination = destination or new_folder(spark, "clean_listings")
-    return store(read_cleaned(spark, source), f"{destination}/clean_listings")
+    return store(_checked_and_cleaned(spark, source), f"{destination}/clean_listings")
+
+
+def clean_csv_files(
+    spark: SparkSession, listings: str, stores: str, zip_coords: str, destination: str, **options
+) -> DataFrame:
+    """``clean_listings`` for three freely named inputs whose listings have no id.
+
+    ``record_number``, a listing's position in its files, takes the place of the id. The options
+    are those of ``InputFiles``, such as ``date_format`` and ``quarantine``.
+    """
+    paths = {"listings": listings, "stores": stores, "zip_coords": zip_coords}
+    cleaned = _checked_and_cleaned(spark, InputFiles(paths=paths, number_rows=True, **options))
+    numbered = cleaned.withColumnRenamed("listing_id", "record_number")
+    return store(numbered, f"{destination}/clean_listings")
+
+
+def _checked_and_cleaned(spark: SparkSession, source: Source) -> DataFrame:
+    inputs = read_inputs(spark, source)
+    steps = (lambda: require_unique_zips(inputs.zip_coords), lambda: clean(inputs))
+    return in_parallel(spark, *steps)[1]
 
 
 def clean_new_listings(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
     """Clean the listings that the change feed added, with the medians of the old ones.
 

@@ -11,7 +11,7 @@ from lotline.functions.columns import all_present
 from lotline.functions.numbers import finite
 from lotline.operators.lookup import KeySet, Lookup
 from lotline.plans.columns import COORDINATES
-from lotline.sources.tables import read_table
+from lotline.sources.tables import Source, read_table
 from lotline.workspace import in_parallel
 
 
@@ -40,12 +40,12 @@ def store_zips(stores: DataFrame) -> KeySet:
     return KeySet(stores, "zip", "zip_code")
 
 
-def with_store_flag(spark: SparkSession, source: str, listings: DataFrame) -> DataFrame:
+def with_store_flag(spark: SparkSession, source: Source, listings: DataFrame) -> DataFrame:
     """Add ``is_near_store`` from the stores in ``source``."""
     return store_zips(read_table(spark, source, "stores")).flag(listings, "is_near_store")
 
 
-def with_coordinates(spark: SparkSession, source: str, listings: DataFrame) -> DataFrame:
+def with_coordinates(spark: SparkSession, source: Source, listings: DataFrame) -> DataFrame:
     """Add ``latitude`` and ``longitude`` from the ZIP directory in ``source``."""
     return coordinate_lookup(read_table(spark, source, "zip_coords")).attach(listings)
 
@@ -64,7 +64,7 @@ class Locations:
         return cls(*in_parallel(stores.sparkSession, *steps))
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str) -> Locations:
+    def read(cls, spark: SparkSession, source: Source) -> Locations:
         """Build the lookups from the tables in ``source``."""
         return cls.of(read_table(spark, source, "stores"), read_table(spark, source, "zip_coords"))
 

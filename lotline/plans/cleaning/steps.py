@@ -10,80 +10,80 @@ from lotline.plans.cleaning.fields import parse_fields, read_parsed
 from lotline.plans.cleaning.locations import Locations, is_kept, with_coordinates, with_store_flag
 from lotline.plans.columns import MODEL_COLUMNS, PREDICTORS, ROOMS
 from lotline.plans.inputs import read_inputs
-from lotline.sources.tables import read_table
+from lotline.sources.tables import Source, read_table
 
 
-def sold_flags(spark: SparkSession, source: str) -> DataFrame:
+def sold_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Show each raw sale date beside ``is_sold``, which is 1 for any text at all."""
     listings = read_table(spark, source, "listings", ["listing_id", "prev_sold_date"])
     return listings.withColumn("is_sold", presence_flag("prev_sold_date"))
 
 
-def sale_dates(spark: SparkSession, source: str) -> DataFrame:
+def sale_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Show each raw sale date beside the date that it is read as."""
     listings = read_table(spark, source, "listings", ["listing_id", "prev_sold_date"])
     return listings.withColumn("sold_on", parse_date("prev_sold_date"))
 
 
-def sale_months(spark: SparkSession, source: str) -> DataFrame:
+def sale_months(spark: SparkSession, source: Source) -> DataFrame:
     """Show each parsed sale date beside its year and month, which are 0 without a date."""
     year, month = date_parts("sold_on")
     dates = sale_dates(spark, source).drop("prev_sold_date")
     return dates.withColumns({"year_sold": year, "month_sold": month})
 
 
-def invalid_price_flags(spark: SparkSession, source: str) -> DataFrame:
+def invalid_price_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Show each raw price beside whether it is missing, unreadable, zero or negative."""
     listings = read_table(spark, source, "listings", ["listing_id", "price"])
     return listings.withColumn("is_invalid", is_invalid_amount(parse_currency("price")))
 
 
-def price_donors(spark: SparkSession, source: str) -> DataFrame:
+def price_donors(spark: SparkSession, source: Source) -> DataFrame:
     """List the validly priced listings, from which all price medians are taken."""
     return read_parsed(spark, source, "listing_id", *ROOMS, "price").where("price IS NOT NULL")
 
 
-def replaced_prices(spark: SparkSession, source: str) -> DataFrame:
+def replaced_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Show each price as listed, zero and negative too, beside the label that it ends up as."""
     listings = read_table(spark, source, "listings", ["listing_id", *ROOMS, "price"])
     parsed = parse_fields(listings.withColumn("listed_price", parse_currency("price")))
     return fit_prices(parsed).transform(parsed).select("listing_id", "listed_price", "price")
 
 
-def zero_filled_rooms(spark: SparkSession, source: str) -> DataFrame:
+def zero_filled_rooms(spark: SparkSession, source: Source) -> DataFrame:
     """Read missing beds and baths as none, as on bare land, for learners that allow no gaps."""
     return read_parsed(spark, source, "listing_id", *ROOMS).fillna(0.0, subset=list(ROOMS))
 
 
-def store_flags(spark: SparkSession, source: str) -> DataFrame:
+def store_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Flag the listings whose ZIP has a store. Repeated stores never repeat a listing."""
     return with_store_flag(spark, source, read_parsed(spark, source, "listing_id", "zip_code"))
 
 
-def listing_coordinates(spark: SparkSession, source: str) -> DataFrame:
+def listing_coordinates(spark: SparkSession, source: Source) -> DataFrame:
     """Look up each listing's coordinates by ZIP; they are null where the directory has none."""
     return with_coordinates(spark, source, read_parsed(spark, source, "listing_id", "zip_code"))
 
 
-def map_points(spark: SparkSession, source: str) -> DataFrame:
+def map_points(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce each listing to ``id``, ``x`` and ``y``, the names that mapping tools expect."""
     located = listing_coordinates(spark, source)
     return located.selectExpr("listing_id AS id", "longitude AS x", "latitude AS y")
 
 
-def raw_predictors(spark: SparkSession, source: str) -> DataFrame:
+def raw_predictors(spark: SparkSession, source: Source) -> DataFrame:
     """Give every listing's ten predictors before anything is dropped or filled, without its ZIP."""
     inputs = read_inputs(spark, source)
     located = Locations.of(inputs.stores, inputs.zip_coords).attach(parse_fields(inputs.listings))
     return located.select("listing_id", *PREDICTORS)
 
 
-def kept_listings(spark: SparkSession, source: str) -> DataFrame:
+def kept_listings(spark: SparkSession, source: Source) -> DataFrame:
     """List the listings that have a size and both coordinates, and so survive cleaning."""
     listings = read_parsed(spark, source, "listing_id", "zip_code", "house_size")
     return with_coordinates(spark, source, listings).where(is_kept()).drop("zip_code")
 
 
-def labelled_predictors(spark: SparkSession, source: str) -> DataFrame:
+def labelled_predictors(spark: SparkSession, source: Source) -> DataFrame:
     """Give the cleaned table in the layout of a training file: ten predictors, then the price."""
     return read_cleaned(spark, source).select("listing_id", *MODEL_COLUMNS)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.models.moments import Moments
 from lotline.plans.cleaning.cleaner import read_cleaned
 from lotline.plans.columns import MODEL_COLUMNS
+from lotline.sources.tables import Source
 from lotline.workspace import small_table
 
 
-def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate the predictors with the price and each other, on the rows that have both values."""
     moments = Moments.of(read_cleaned(spark, source), MODEL_COLUMNS)
     rows = []

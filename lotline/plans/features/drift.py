@@ -5,29 +5,43 @@ from pyspark.sql import functions as F
 
 from lotline.operators.lookup import Lookup
 from lotline.operators.quantiles import OrderStatistic, summarize
-from lotline.plans.cleaning.cleaner import read_old_and_new
+from lotline.plans.cleaning.fields import parse_fields
+from lotline.plans.cleaning.locations import Locations, is_kept
 from lotline.plans.columns import MODEL_COLUMNS
-from lotline.workspace import stage
+from lotline.plans.inputs import read_inputs, read_new_listings
+from lotline.sources.tables import Source
+from lotline.workspace import in_parallel, stage
 
 _DECILES = {f"decile_{tenth}": OrderStatistic("value", tenth / 10) for tenth in range(1, 10)}
 
 
-def new_listing_drift(spark: SparkSession, source: str) -> DataFrame:
+def new_listing_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how far each predictor and the price have shifted from old to new listings.
 
-    ``stability_index`` is the population stability index over the old listings' deciles, with
-    gaps as one more bin. Below 0.1 is usually read as stable, and above 0.25 as time to refit.
-    It is null if either side has no listings.
+    ``stability_index`` is the population stability index of the kept listings before imputing.
+    The bins lie between the old listings' deciles. A value on which several deciles fall has a
+    bin of its own, and so have gaps. Below 0.1 is usually read as stable, and above 0.25 as time
+    to refit. It is null if either side has no listings.
     """
-    old, new = read_old_and_new(spark, source)
-    old_values, new_values = (
-        rows.unpivot([], list(MODEL_COLUMNS), "column_name", "value")
-        for rows in (stage(old.select(*MODEL_COLUMNS), "cleaned"), new)
+    inputs = read_inputs(spark, source)
+    locations = Locations.of(inputs.stores, inputs.zip_coords)
+
+    def values_of(listings: DataFrame) -> DataFrame:
+        kept = locations.attach(parse_fields(listings)).where(is_kept()).select(*MODEL_COLUMNS)
+        return stage(kept, "kept").unpivot([], list(MODEL_COLUMNS), "column_name", "value")
+
+    old, new = in_parallel(
+        spark,
+        lambda: values_of(inputs.listings),
+        lambda: values_of(read_new_listings(spark, source, inputs.listings)),
+    )
+    edges = Lookup(summarize(old, ["column_name"], **_DECILES), ["column_name"])
+    values = old.selectExpr("*", "1 AS is_old").union(new.selectExpr("*", "0"))
+    passed, met = (
+        " + ".join(f"if(value {relation} {edge}, 1, 0)" for edge in _DECILES) for relation in ">="
     )
-    edges = Lookup(summarize(old_values, ["column_name"], **_DECILES), ["column_name"])
-    values = old_values.selectExpr("*", "1 AS is_old").union(new_values.selectExpr("*", "0"))
-    edges_passed = F.expr(" + ".join(f"int(value > {edge})" for edge in _DECILES))
-    bins = edges.attach(values).groupBy("column_name", edges_passed)
+    place = F.expr(f"struct(value IS NULL, {passed}, {met} > 1)")
+    bins = edges.attach(values).groupBy("column_name", place)
     counts = bins.agg(F.sum("is_old").alias("old"), F.expr("sum(1 - is_old) AS new"))
 
     # Half a listing more in every bin keeps the logarithm finite where one side has none.

@@ -1,14 +1,18 @@
-WITH cells AS (
+WITH arrivals AS (
+    SELECT * FROM {{latest_changes}} ANTI JOIN listings USING (listing_id)
+    WHERE change_type <> 'remove'
+), cells AS (
     SELECT is_old,
         unnest(['bed', 'bath', 'acre_lot', 'house_size', 'latitude', 'longitude',
                 'is_near_store', 'is_sold', 'year_sold', 'month_sold', 'price']) AS column_name,
         unnest([bed, bath, acre_lot, house_size, latitude, longitude,
                 is_near_store, is_sold, year_sold, month_sold, price]) AS value
     FROM (
-        SELECT *, true AS is_old FROM {{clean_listings}}
+        SELECT *, true AS is_old FROM {{located_listings}}
         UNION ALL
-        SELECT *, false FROM {{clean_new_listings}}
+        SELECT *, false FROM (WITH listings AS (FROM arrivals) FROM {{located_listings}})
     )
+    WHERE is_kept
 ), deciles AS (
     SELECT column_name,
         [sorted[floor(tenth / 10 * (len(sorted) - 1))::BIGINT + 1] FOR tenth IN range(1, 10)] edges
@@ -19,7 +23,9 @@ WITH cells AS (
 ), bins AS (
     SELECT column_name, count(*) FILTER (is_old) AS a, count(*) FILTER (NOT is_old) AS b
     FROM cells JOIN deciles USING (column_name)
-    GROUP BY column_name, list_sum([(value > edge)::INTEGER FOR edge IN edges])
+    GROUP BY column_name, value IS NULL,
+        list_sum([if(value > edge, 1, 0) FOR edge IN edges]),
+        list_sum([if(value = edge, 1, 0) FOR edge IN edges]) > 1
 ), shares AS (
     SELECT *,
         (a + 0.5) / sum(a + 0.5) OVER (PARTITION BY column_name) AS p,

@@ -8,6 +8,7 @@ from lotline.operators.split import TRAIN, side, split_exact, split_weighted
 from lotline.operators.vectors import FEATURES, OnMissing, assembler, vector_elements
 from lotline.plans.cleaning.cleaner import read_cleaned, read_old_and_new
 from lotline.plans.columns import KEY, LABEL, MODEL_COLUMNS, PREDICTORS, SCALED, UNSCALED
+from lotline.sources.tables import Source
 from lotline.workspace import new_folder
 
 
@@ -21,7 +22,7 @@ def fit_on_train(estimator: Estimator, rows: DataFrame) -> DataFrame:
     return estimator.fit(side(rows, TRAIN)).transform(rows)
 
 
-def _read_predictors(spark: SparkSession, source: str) -> DataFrame:
+def _read_predictors(spark: SparkSession, source: Source) -> DataFrame:
     return read_cleaned(spark, source, rule=None).select(*KEY, *PREDICTORS)
 
 
@@ -30,32 +31,32 @@ def _with_label(vectors: DataFrame, *leading: str) -> DataFrame:
 
 
 def _fit_and_save(
-    spark: SparkSession, source: str, destination: str | None, scaler: Estimator
+    spark: SparkSession, source: Source, destination: str | None, scaler: Estimator
 ) -> DataFrame:
     model = scaler.fit(_read_predictors(spark, source))
     model.write().overwrite().save(f"{destination or new_folder(spark, 'scaler_fit')}/scaler")
     return model.summary(spark)
 
 
-def robust_fit(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def robust_fit(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Learn the exact quartiles of the scaled predictors, and save them as ``scaler``."""
     return _fit_and_save(spark, source, destination, RobustColumnScaler(SCALED))
 
 
 def robust_fit_approx(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
     """Learn the quartiles in one pass, within n/10,000 ranks, and save them as ``scaler``."""
     return _fit_and_save(spark, source, destination, RobustColumnScaler(SCALED, exact=False))
 
 
-def standard_fit(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def standard_fit(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Learn the standard deviations of the scaled predictors, and save them as ``scaler``."""
     return _fit_and_save(spark, source, destination, StandardColumnScaler(SCALED))
 
 
 def _apply_to_new_listings(
-    spark: SparkSession, source: str, destination: str | None, estimator: Estimator
+    spark: SparkSession, source: Source, destination: str | None, estimator: Estimator
 ) -> DataFrame:
     path = f"{destination or new_folder(spark, 'new_listings')}/scaler"
     old, new = read_old_and_new(spark, source)
@@ -65,7 +66,7 @@ def _apply_to_new_listings(
 
 
 def robust_transform_new_listings(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
     """Scale the new listings with the robust scaler of the old ones, as loaded from ``scaler``."""
     scaled = _apply_to_new_listings(spark, source, destination, RobustColumnScaler(SCALED))
@@ -73,38 +74,38 @@ def robust_transform_new_listings(
 
 
 def standard_transform_new_listings(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
     """Turn the new listings into vectors with the old ones' saved scaling and assembly."""
     return _with_label(_apply_to_new_listings(spark, source, destination, vector_stages()))
 
 
-def robust_transform(spark: SparkSession, source: str) -> DataFrame:
+def robust_transform(spark: SparkSession, source: Source) -> DataFrame:
     """Robust-scale the six predictors on both sides of the exact split, from train's quartiles."""
     rows = split_exact(_read_predictors(spark, source), KEY)
     return fit_on_train(RobustColumnScaler(SCALED), rows).select(*KEY, "split", *SCALED)
 
 
-def standard_transform(spark: SparkSession, source: str) -> DataFrame:
+def standard_transform(spark: SparkSession, source: Source) -> DataFrame:
     """Divide the six predictors on both sides of the weighted split by train's deviations."""
     rows = split_weighted(_read_predictors(spark, source), KEY)
     return fit_on_train(StandardColumnScaler(SCALED), rows).select(*KEY, "split", *SCALED)
 
 
-def scaled_predictors(spark: SparkSession, source: str) -> DataFrame:
+def scaled_predictors(spark: SparkSession, source: Source) -> DataFrame:
     """Robust-scale the whole cleaned table, for work without a test set such as clustering."""
     predictors = _read_predictors(spark, source)
     return RobustColumnScaler(SCALED).fit(predictors).transform(predictors)
 
 
-def split_vectors(spark: SparkSession, source: str) -> DataFrame:
+def split_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """Fit scaling and assembly on train as one unit, and apply it to train and test."""
     rows = split_weighted(read_cleaned(spark, source), KEY)
     return _with_label(fit_on_train(vector_stages(), rows), "split")
 
 
 def assemble_vector(
-    spark: SparkSession, source: str, *, on_missing: OnMissing = "skip"
+    spark: SparkSession, source: Source, *, on_missing: OnMissing = "skip"
 ) -> DataFrame:
     """Pack the ten unscaled predictors into one vector, for learners that accept no gaps.
 
@@ -114,7 +115,7 @@ def assemble_vector(
     return _with_label(packing.transform(read_cleaned(spark, source)))
 
 
-def concat_vector(spark: SparkSession, source: str) -> DataFrame:
+def concat_vector(spark: SparkSession, source: Source) -> DataFrame:
     """Give the vector of the six measurements, and that vector with the other four appended."""
     measured = assembler(SCALED, "measurements").transform(_read_predictors(spark, source))
     extended = assembler(["measurements", *UNSCALED]).transform(measured)

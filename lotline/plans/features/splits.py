@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.functions.dates import parse_date
 from lotline.operators import split
 from lotline.operators.quantiles import Count, median, summarize
 from lotline.plans.cleaning.cleaner import Cleaner
+from lotline.plans.cleaning.fields import parse_fields
+from lotline.plans.cleaning.locations import is_kept, with_coordinates
 from lotline.plans.cleaning.steps import kept_listings
 from lotline.plans.columns import KEY, MODEL_COLUMNS
 from lotline.plans.inputs import read_inputs
-from lotline.workspace import small_table
+from lotline.sources.tables import Source, read_table
+from lotline.workspace import small_table, stage
 
 _FIGURES = {
     "n_values": Count,
@@ -20,17 +24,29 @@ _FIGURES = {
 }
 
 
-def split_exact(spark: SparkSession, source: str, *, seed: int = split.SEED) -> DataFrame:
+def split_exact(spark: SparkSession, source: Source, *, seed: int = split.SEED) -> DataFrame:
     """Send exactly a fifth of the kept listings to test, at random but alike on every run."""
     return split.split_exact(kept_listings(spark, source).select(*KEY), KEY, seed=seed)
 
 
-def split_weighted(spark: SparkSession, source: str, *, seed: int = split.SEED) -> DataFrame:
+def split_weighted(spark: SparkSession, source: Source, *, seed: int = split.SEED) -> DataFrame:
     """Send each kept listing to test with chance 0.2, so that its side survives new data."""
     return split.split_weighted(kept_listings(spark, source).select(*KEY), KEY, seed=seed)
 
 
-def split_balance(spark: SparkSession, source: str, *, seed: int = split.SEED) -> DataFrame:
+def split_by_sale_date(spark: SparkSession, source: Source) -> DataFrame:
+    """Hold out the most recently sold fifth of the kept listings, to test on later sales.
+
+    Among equal dates the greater id is later. A listing without a readable date always trains.
+    """
+    columns = (*KEY, "zip_code", "house_size", "prev_sold_date")
+    listings = read_table(spark, source, "listings", columns)
+    dated = parse_fields(listings.withColumn("sale_date", parse_date("prev_sold_date")))
+    kept = with_coordinates(spark, source, dated).where(is_kept()).select(*KEY, "sale_date")
+    return split.split_latest(stage(kept, "sale_dates"), "sale_date", *KEY)
+
+
+def split_balance(spark: SparkSession, source: Source, *, seed: int = split.SEED) -> DataFrame:
     """Describe every predictor and the price on both sides of the exact split, to compare them."""
     _, cleaned = Cleaner.fit_staged(read_inputs(spark, source))
     rows = split.split_exact(cleaned, KEY, seed=seed)

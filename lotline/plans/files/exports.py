@@ -11,12 +11,12 @@ from lotline.plans.cleaning.cleaner import read_cleaned
 from lotline.plans.columns import KEY, LABEL, PREDICTORS
 from lotline.sources.csv_files import read_written_csv, write_csv
 from lotline.sources.feature_files import FileFormat, read_features, write_features
-from lotline.sources.tables import read_table
+from lotline.sources.tables import Source, read_table
 from lotline.workspace import in_parallel, new_folder
 
 
 def csv_sink(
-    spark: SparkSession, source: str, destination: str | None = None, *, single_file: bool = False
+    spark: SparkSession, source: Source, destination: str | None = None, *, single_file: bool = False
 ) -> DataFrame:
     """Export the listings to ``listings_csv`` so that they read back unchanged, awkward text too.
 
@@ -28,17 +28,7 @@ def csv_sink(
     return read_written_csv(spark, path, listings.schema)
 
 
-def csv_sink_single_file(
-    spark: SparkSession, source: str, destination: str | None = None
-) -> DataFrame:
-    """Export the cleaned table as one file in ``clean_csv``, for tools that cannot read many."""
-    path = f"{destination or new_folder(spark, 'csv_sink_single_file')}/clean_csv"
-    cleaned = read_cleaned(spark, source)
-    write_csv(cleaned, path, single_file=True)
-    return read_written_csv(spark, path, cleaned.schema)
-
-
-def vector_sink(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def vector_sink(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Store unscaled feature vectors and prices in ``features_parquet`` and ``features_csv``."""
     destination = destination or new_folder(spark, "vector_sink")
     assembled = assembler(PREDICTORS).transform(read_cleaned(spark, source))

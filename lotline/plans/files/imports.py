@@ -1,30 +1,31 @@
 """Jobs that read delivered listing files.
 
 The deliveries are the table ``listing_files``, which holds each file's content, or a plain folder
-of CSV files called ``listing_files``.
+called ``listing_files`` with CSV files at any depth.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators.tuning import over_all_cores
 from lotline.sources import deliveries
-from lotline.sources.tables import HOME_TYPES, delivery_folder, read_table
+from lotline.sources.tables import HOME_TYPES, Source, delivery_folder, read_table
+from lotline.sources.text_files import list_files
 from lotline.workspace import new_folder, store
 
 RECORD_TYPES = {"listing_id": "bigint", **HOME_TYPES}
 
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of every delivered file, cut into fields."""
     if folder := delivery_folder(spark, source):
-        lines = deliveries.lines_of_folder(spark, folder)
+        lines = deliveries.lines_of_files(spark, folder, list_files(spark, folder))
     else:
         contents = read_table(spark, source, "listing_files", ["file_id", "content"])
         lines = deliveries.lines_of_contents(over_all_cores(contents, ["file_id"]))
     return deliveries.split_records(lines)
 
 
-def csv_scan(spark: SparkSession, source: str) -> DataFrame:
+def csv_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Read the delivered files into one typed table, each by its own header.
 
     Gap tokens and unreadable numbers become null, and malformed lines are left out.
@@ -33,13 +34,13 @@ def csv_scan(spark: SparkSession, source: str) -> DataFrame:
     return records.drop("line_number")
 
 
-def csv_quarantine(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def csv_quarantine(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Store the lines that ``csv_scan`` leaves out in ``quarantine``, each with the reason."""
     destination = destination or new_folder(spark, "csv_quarantine")
     malformed = deliveries.malformed_lines(read_deliveries(spark, source))
     return store(malformed, f"{destination}/quarantine")
 
 
-def csv_infer_types(spark: SparkSession, source: str) -> DataFrame:
+def csv_infer_types(spark: SparkSession, source: Source) -> DataFrame:
     """Infer each delivered file's column types, to show where prices are text or ZIPs fractions."""
     return deliveries.column_types(read_deliveries(spark, source))

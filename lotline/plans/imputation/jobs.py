@@ -11,26 +11,27 @@ from lotline.plans.cleaning.cleaner import fit_lots, fit_prices
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.cleaning.locations import is_kept, with_coordinates
 from lotline.plans.columns import KEY, ROOMS
+from lotline.sources.tables import Source
 from lotline.workspace import in_parallel, small_table
 
 
-def read_prices(spark: SparkSession, source: str) -> DataFrame:
+def read_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Each listing's id, beds, baths and valid price."""
     return read_parsed(spark, source, *KEY, *ROOMS, "price")
 
 
-def _read_kept_lots(spark: SparkSession, source: str) -> DataFrame:
+def _read_kept_lots(spark: SparkSession, source: Source) -> DataFrame:
     columns = (*KEY, "zip_code", "house_size", "prev_sold_date", "acre_lot")
     return with_coordinates(spark, source, read_parsed(spark, source, *columns)).where(is_kept())
 
 
-def _imputed_prices(spark: SparkSession, source: str, rule: Rule, exact: bool = True) -> DataFrame:
+def _imputed_prices(spark: SparkSession, source: Source, rule: Rule, exact: bool = True) -> DataFrame:
     prices = read_prices(spark, source)
     imputed = fit_prices(prices, rule, exact=exact).transform(prices)
     return imputed.select(*KEY, "price", "price_source")
 
 
-def impute_group_median(spark: SparkSession, source: str) -> DataFrame:
+def impute_group_median(spark: SparkSession, source: Source) -> DataFrame:
     """Replace each invalid price by the median of homes with equal beds and baths.
 
     Without such homes it takes the overall median. ``price_source`` says which was used.
@@ -38,12 +39,12 @@ def impute_group_median(spark: SparkSession, source: str) -> DataFrame:
     return _imputed_prices(spark, source, Rule.GROUP_MEDIAN)
 
 
-def impute_global_median(spark: SparkSession, source: str) -> DataFrame:
+def impute_global_median(spark: SparkSession, source: Source) -> DataFrame:
     """Replace each invalid price by the median of all valid prices."""
     return _imputed_prices(spark, source, Rule.GLOBAL_MEDIAN)
 
 
-def impute_group_first(spark: SparkSession, source: str, *, exact: bool = True) -> DataFrame:
+def impute_group_first(spark: SparkSession, source: Source, *, exact: bool = True) -> DataFrame:
     """Replace each invalid price by that of the lowest-numbered home with equal beds and baths.
 
     Without such a home it takes the overall median, from a one-pass sketch unless ``exact``.
@@ -51,21 +52,21 @@ def impute_group_first(spark: SparkSession, source: str, *, exact: bool = True)
     return _imputed_prices(spark, source, Rule.GROUP_FIRST, exact)
 
 
-def impute_group_median_approx(spark: SparkSession, source: str) -> DataFrame:
+def impute_group_median_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Price the listings that lack a valid price from one-pass, approximate group medians."""
     prices = read_prices(spark, source)
     imputed = fit_prices(prices, exact=False).transform(prices.where("price IS NULL"))
     return imputed.selectExpr(*KEY, "price", "price_source", "price_donors AS n_donors")
 
 
-def impute_cohort_median(spark: SparkSession, source: str) -> DataFrame:
+def impute_cohort_median(spark: SparkSession, source: Source) -> DataFrame:
     """Fill the kept listings' missing lots with the median lot of the kept homes that were sold."""
     kept = _read_kept_lots(spark, source)
     filled = fit_lots(kept).transform(kept.withColumn("lot_imputed", F.isnull("acre_lot")))
     return filled.select(*KEY, "is_sold", "acre_lot", "lot_imputed")
 
 
-def _overall_medians(spark: SparkSession, source: str, *, exact: bool) -> DataFrame:
+def _overall_medians(spark: SparkSession, source: Source, *, exact: bool) -> DataFrame:
     imputers = in_parallel(
         spark,
         lambda: fit_prices(read_prices(spark, source), Rule.GLOBAL_MEDIAN, exact=exact),
@@ -75,17 +76,17 @@ def _overall_medians(spark: SparkSession, source: str, *, exact: bool) -> DataFr
     return small_table(spark, rows, "column_name string, n_donors bigint, median_value double")
 
 
-def exact_median(spark: SparkSession, source: str) -> DataFrame:
+def exact_median(spark: SparkSession, source: Source) -> DataFrame:
     """Give the median of all valid prices and the median lot of kept, sold homes."""
     return _overall_medians(spark, source, exact=True)
 
 
-def approx_median(spark: SparkSession, source: str) -> DataFrame:
+def approx_median(spark: SparkSession, source: Source) -> DataFrame:
     """Give the price and lot medians in one pass each, as observed values within n/10,000 ranks."""
     return _overall_medians(spark, source, exact=False)
 
 
-def price_group_stats(spark: SparkSession, source: str) -> DataFrame:
+def price_group_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Build the donor table: counts, median and first price for each pair of beds and baths."""
     return summarize(
         read_prices(spark, source).where(all_present(ROOMS)),
@@ -97,7 +98,7 @@ def price_group_stats(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def first_donors(spark: SparkSession, source: str) -> DataFrame:
+def first_donors(spark: SparkSession, source: Source) -> DataFrame:
     """Name, for each pair of beds and baths, the listing whose price the first-price rule uses."""
     donors = read_prices(spark, source).where(all_present((*ROOMS, "price")))
     return donors.groupBy(*ROOMS).agg(
@@ -105,7 +106,7 @@ def first_donors(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def group_median_transform(spark: SparkSession, source: str) -> DataFrame:
+def group_median_transform(spark: SparkSession, source: Source) -> DataFrame:
     """Compare every price with the median of homes with equal beds and baths."""
     prices = read_prices(spark, source)
     medians = summarize(prices.where(all_present(ROOMS)), ROOMS, group_median=median("price"))
@@ -113,7 +114,7 @@ def group_median_transform(spark: SparkSession, source: str) -> DataFrame:
     return compared.selectExpr(*KEY, "price", "group_median", "price / group_median AS price_ratio")
 
 
-def group_price_ranges(spark: SparkSession, source: str) -> DataFrame:
+def group_price_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Put the number and the range of its group's valid prices beside every listing.
 
     They show how far an imputed price can be trusted. A listing without beds or baths has no group.

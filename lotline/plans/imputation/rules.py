@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import all_present
 from lotline.operators.impute import Rule, first_present
 from lotline.operators.lookup import Lookup
-from lotline.operators.quantiles import OrderStatistic, median, summarize, with_overall_group
+from lotline.operators.quantiles import OrderStatistic, median, summarize, summarize_with_overall
 from lotline.plans.columns import KEY, ROOMS
 from lotline.plans.imputation.jobs import read_prices
+from lotline.sources.tables import Source
 from lotline.workspace import stage
 
 
@@ -19,14 +20,11 @@ def _attach_both_levels(rows: DataFrame, groups: Lookup, names: list[str]) -> Da
     return Lookup(renamed, []).attach(groups.attach(rows))
 
 
-def impute_rule_comparison(spark: SparkSession, source: str) -> DataFrame:
+def impute_rule_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Show side by side the price that each rule gives to every listing without a valid one."""
     prices = read_prices(spark, source)
-    fills = summarize(
-        with_overall_group(prices, ROOMS),
-        ROOMS,
-        middle=median("price"),
-        first_price=first_present("price", KEY),
+    fills = summarize_with_overall(
+        prices, ROOMS, middle=median("price"), first_price=first_present("price", KEY)
     )
     gaps = _attach_both_levels(prices.where("price IS NULL"), Lookup(fills, ROOMS), ["middle"])
     return gaps.selectExpr(
@@ -61,7 +59,7 @@ def _estimates_from_others(priced: DataFrame) -> DataFrame:
         "above": OrderStatistic("price", 0.5, 1),
     }
     firsts = {"first_id": F.min("listing_id"), "first_price": first_present("price", KEY)}
-    statistics = summarize(with_overall_group(priced, ROOMS), ROOMS, **around_middle, **firsts)
+    statistics = summarize_with_overall(priced, ROOMS, **around_middle, **firsts)
     rows = _attach_both_levels(priced, Lookup(statistics, ROOMS), list(around_middle))
 
     # A group's first listing cannot borrow from itself, so it borrows from the second.
@@ -78,7 +76,7 @@ def _estimates_from_others(priced: DataFrame) -> DataFrame:
     )
 
 
-def impute_rule_backtest(spark: SparkSession, source: str) -> DataFrame:
+def impute_rule_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each rule's error by hiding every known price in turn and imputing it."""
     priced = stage(read_prices(spark, source), "prices").where("price IS NOT NULL")
     rules = [rule.value for rule in Rule]

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.errors import InputError
 from lotline.operators.changes import latest, touched_by
 from lotline.plans.columns import KEY, RAW_COLUMNS
-from lotline.sources.tables import InputError, read_table
+from lotline.sources.tables import Source, read_table
 from lotline.workspace import in_parallel
 
 # Of a listing's changes only the last by these columns counts, whenever it arrived.
@@ -24,25 +25,18 @@ class Inputs:
     zip_coords: DataFrame
 
 
-def read_inputs(
-    spark: SparkSession, source: str, extra: Sequence[str] = (), *, number_rows: bool = False
-) -> Inputs:
-    """Read the three tables, or raise one ``InputError`` that names everything missing.
+def read_inputs(spark: SparkSession, source: Source) -> Inputs:
+    """Read the three tables, or raise one ``InputError`` that names everything wrong with them."""
 
-    ``extra`` lists further columns of the listings. ``number_rows`` makes each listing's
-    position in its files the ``listing_id``, for files that have none.
-    """
-
-    def attempt(name: str, **options) -> DataFrame | InputError:
+    def attempt(name: str, columns: Sequence[str] | None = None) -> DataFrame | InputError:
         try:
-            return read_table(spark, source, name, **options)
+            return read_table(spark, source, name, columns)
         except InputError as error:
             return error
 
-    columns, row_number = (*KEY, *RAW_COLUMNS, *extra), KEY[0] if number_rows else None
     tables = in_parallel(
         spark,
-        lambda: attempt("listings", columns=columns, row_number=row_number),
+        lambda: attempt("listings", (*KEY, *RAW_COLUMNS)),
         lambda: attempt("stores"),
         lambda: attempt("zip_coords"),
     )
@@ -57,7 +51,7 @@ def mark_removals(changes: DataFrame) -> DataFrame:
     return changes.selectExpr("* EXCEPT (change_type)", "change_type <=> 'remove' AS is_removed")
 
 
-def read_new_listings(spark: SparkSession, source: str, listings: DataFrame) -> DataFrame:
+def read_new_listings(spark: SparkSession, source: Source, listings: DataFrame) -> DataFrame:
     """The listings that only the change feed knows, as their latest change left them."""
     changes = read_table(spark, source, "listing_changes", (*CHANGE_COLUMNS, *RAW_COLUMNS))
     current = latest(mark_removals(changes), KEY, CHANGE_ORDER).where("NOT is_removed")

@@ -2,22 +2,26 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import all_present
+from lotline.models.bootstrap import resampled_medians
 from lotline.models.fixed_effects import fit_fixed_effects
 from lotline.operators.quantiles import Count, median, summarize
+from lotline.operators.split import SEED
 from lotline.plans.cleaning.cleaner import fit_prices
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.cleaning.locations import with_store_flag
 from lotline.plans.columns import CITY, ROOMS
-from lotline.workspace import in_parallel, small_table
+from lotline.sources.tables import Source
+from lotline.workspace import in_parallel, small_table, stage
 
 _NEAR, _OTHER = "is_near_store = 1", "is_near_store = 0"
 
 
-def _read_flagged(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+def _read_flagged(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     return with_store_flag(spark, source, read_parsed(spark, source, "zip_code", "price", *columns))
 
 
@@ -38,12 +42,10 @@ def _compare_sides(listings: DataFrame, by: Sequence[str], column: str, prefix:
     return sides.withColumn("price_ratio", F.try_divide(near, other))
 
 
-def store_price_premium(spark: SparkSession, source: str) -> DataFrame:
+def store_price_premium(spark: SparkSession, source: Source) -> DataFrame:
     """Compare all listings near a store with the rest, with and without imputed prices."""
-    listings = read_parsed(spark, source, "zip_code", *ROOMS, "price")
-    prices, flagged = in_parallel(
-        spark, lambda: fit_prices(listings), lambda: with_store_flag(spark, source, listings)
-    )
+    flagged = stage(_read_flagged(spark, source, *ROOMS).drop("zip_code"), "flagged")
+    prices = fit_prices(flagged)
     return summarize(
         prices.transform(flagged.withColumn("valid_price", F.col("price"))),
         ["is_near_store"],
@@ -54,13 +56,13 @@ def store_price_premium(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def store_premium_by_state(spark: SparkSession, source: str) -> DataFrame:
+def store_premium_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the median valid price inside and outside store ZIPs within each state."""
     sides = _compare_sides(_read_flagged(spark, source, "state"), ["state"], "price", "median")
     return sides.where("n_near + n_other > 0")
 
 
-def store_premium_like_for_like(spark: SparkSession, source: str) -> DataFrame:
+def store_premium_like_for_like(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the price per square foot among homes of one city with equal beds and baths.
 
     Only groups with validly priced homes both inside and outside store ZIPs appear.
@@ -71,7 +73,7 @@ def store_premium_like_for_like(spark: SparkSession, source: str) -> DataFrame:
     return sides.where("n_near > 0 AND n_other > 0")
 
 
-def store_premium_adjusted(spark: SparkSession, source: str) -> DataFrame:
+def store_premium_adjusted(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the store's effect on log price, net of city, room counts and log size.
 
     Every city and every pair of beds and baths has a price level of its own. Both effects are
@@ -85,7 +87,33 @@ def store_premium_adjusted(spark: SparkSession, source: str) -> DataFrame:
     return small_table(spark, [(fit.n_rows, fit.n_absorbed, *effects)], schema)
 
 
-def prices_by_sale_month(spark: SparkSession, source: str) -> DataFrame:
+def store_premium_interval(
+    spark: SparkSession, source: Source, *, n_resamples: int = 4000, seed: int = SEED
+) -> DataFrame:
+    """Tell whether the store premium could be chance: a 95% interval for the ratio of medians.
+
+    All homes of a ZIP share the store flag, so whole ZIPs are resampled, on each side apart. The
+    ratios are null if a side has no validly priced listing with a ZIP.
+    """
+    priced = stage(_read_flagged(spark, source), "flagged").where(all_present(("zip_code", "price")))
+
+    def resample(is_near: int) -> tuple[int, np.ndarray]:
+        homes = priced.where(F.col("is_near_store") == is_near)
+        return resampled_medians(homes, "zip_code", "price", n_resamples, (seed, is_near))
+
+    (n_near, near), (n_other, other), observed = in_parallel(
+        spark,
+        lambda: resample(1),
+        lambda: resample(0),
+        lambda: _compare_sides(priced, [], "price", "median").first(),
+    )
+    ends = np.quantile(near / other, [0.025, 0.975]).tolist() if n_near and n_other else [None] * 2
+    ratios = ", ".join(f"{name} double" for name in ("price_ratio", "ratio_low", "ratio_high"))
+    row = (n_near, n_other, observed.price_ratio, *ends)
+    return small_table(spark, [row], f"n_near_zips bigint, n_other_zips bigint, {ratios}")
+
+
+def prices_by_sale_month(spark: SparkSession, source: Source) -> DataFrame:
     """Show counts and median prices by month of the previous sale, near stores and elsewhere."""
     return summarize(
         _read_flagged(spark, source, "prev_sold_date"),

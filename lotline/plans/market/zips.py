@@ -11,11 +11,11 @@ from lotline.plans.cleaning.cleaner import read_cleaned
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.cleaning.locations import coordinate_columns
 from lotline.plans.columns import COORDINATES
-from lotline.sources.tables import read_table
+from lotline.sources.tables import Source, read_table
 from lotline.workspace import in_parallel
 
 
-def zip_market_summary(spark: SparkSession, source: str) -> DataFrame:
+def zip_market_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise the cleaned listings per ZIP, with coordinates and store flag, for a price map."""
     return summarize(
         read_cleaned(spark, source),
@@ -30,7 +30,7 @@ def zip_market_summary(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def zip_price_quartiles_approx(spark: SparkSession, source: str) -> DataFrame:
+def zip_price_quartiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Give every ZIP's price quartiles in one pass, as observed prices within n/10,000 ranks."""
     prices = read_parsed(spark, source, "zip_code", "price").where("zip_code IS NOT NULL")
     quartiles = {name: Quantile("price", share, exact=False) for name, share in QUARTILES.items()}
@@ -38,7 +38,7 @@ def zip_price_quartiles_approx(spark: SparkSession, source: str) -> DataFrame:
     return zips.where("n_prices > 0")
 
 
-def price_by_store_distance(spark: SparkSession, source: str) -> DataFrame:
+def price_by_store_distance(spark: SparkSession, source: Source) -> DataFrame:
     """Put each located ZIP's median price beside its distance to the closest store ZIP.
 
     If prices fade with distance, sharing a ZIP is too narrow a meaning of near.

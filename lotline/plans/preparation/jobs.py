@@ -1,9 +1,10 @@
-"""The end-to-end jobs. Each takes fields of ``Recipe``, such as ``seed``, as further options."""
+"""The end-to-end jobs. Each takes the fields of ``Recipe`` and ``InputFiles`` as options."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline import filesystem
 from lotline.operators.impute import Rule
 from lotline.operators.tuning import over_all_cores
 from lotline.plans.columns import KEY, RAW_COLUMNS
@@ -11,26 +12,29 @@ from lotline.plans.files.imports import RECORD_TYPES, read_deliveries
 from lotline.plans.inputs import Inputs, read_inputs
 from lotline.plans.preparation.recipe import Recipe, prepare
 from lotline.sources.deliveries import malformed_lines, typed_records
-from lotline.sources.tables import read_table
+from lotline.sources.tables import InputFiles, Source, input_files, read_table
 from lotline.workspace import new_folder, store
 
 
 def _run(
-    spark: SparkSession,
-    source: str,
-    destination: str | None,
-    recipe: Recipe,
-    *,
-    number_rows: bool = False,
-    **options,
+    spark: SparkSession, source: Source, destination: str | None, recipe: Recipe, **options
 ) -> DataFrame:
-    inputs = read_inputs(spark, source, number_rows=number_rows)
+    reading = {name: options.pop(name) for name in vars(InputFiles()) if name in options}
+    files = replace(input_files(source), **reading)
+    inputs = read_inputs(spark, files)
     inputs = replace(inputs, listings=over_all_cores(inputs.listings, KEY))
-    return prepare(inputs, destination or new_folder(spark, "prepared"), replace(recipe, **options))
+
+    def quarantined() -> dict[str, int]:
+        path = f"{files.quarantine}/listings"
+        is_used = files.quarantine and filesystem.exists(spark, path)
+        return {"n_malformed": spark.read.parquet(path).count()} if is_used else {}
+
+    destination = destination or new_folder(spark, "prepared")
+    return prepare(inputs, destination, replace(recipe, **options), quarantined)
 
 
 def prepare_flat(
-    spark: SparkSession, source: str, destination: str | None = None, **options
+    spark: SparkSession, source: Source, destination: str | None = None, **options
 ) -> DataFrame:
     """Write robust-scaled train and test CSV files, with exactly a fifth of the rows in test.
 
@@ -41,7 +45,7 @@ def prepare_flat(
 
 
 def prepare_flat_global_median(
-    spark: SparkSession, source: str, destination: str | None = None, **options
+    spark: SparkSession, source: Source, destination: str | None = None, **options
 ) -> DataFrame:
     """Run ``prepare_flat`` with every invalid price replaced by the one overall median."""
     recipe = Recipe(price_rule=Rule.GLOBAL_MEDIAN)
@@ -49,14 +53,14 @@ def prepare_flat_global_median(
 
 
 def prepare_flat_no_leakage(
-    spark: SparkSession, source: str, destination: str | None = None, **options
+    spark: SparkSession, source: Source, destination: str | None = None, **options
 ) -> DataFrame:
     """Run ``prepare_flat`` with the split first, so that test rows influence no statistic."""
     return _run(spark, source, destination, Recipe(split_first=True), **options)
 
 
 def prepare_vector(
-    spark: SparkSession, source: str, destination: str | None = None, **options
+    spark: SparkSession, source: Source, destination: str | None = None, **options
 ) -> DataFrame:
     """Write standard-scaled feature vectors and their prices as Parquet, ready for MLlib.
 
@@ -70,12 +74,12 @@ def prepare_vector(
 
 
 def prepare_vector_group_first(
-    spark: SparkSession, source: str, destination: str | None = None, **options
+    spark: SparkSession, source: Source, destination: str | None = None, **options
 ) -> DataFrame:
     """Write standard-scaled vectors as one train and one test CSV file, in the fewest passes.
 
     An invalid price takes its group's first price, and medians are approximate. The files lie in
-    ``training_imputed_csv`` and ``test_imputed_csv``; ``single_file=False`` writes in parallel.
+    ``training_imputed_csv`` and ``test_imputed_csv``; ``single_file=False`` leaves the parts.
     """
     recipe = Recipe(
         price_rule=Rule.GROUP_FIRST,
@@ -89,7 +93,7 @@ def prepare_vector_group_first(
 
 
 def prepare_flat_from_csv(
-    spark: SparkSession, source: str, destination: str | None = None, **options
+    spark: SparkSession, source: Source, destination: str | None = None, **options
 ) -> DataFrame:
     """Run ``prepare_flat`` on the delivered CSV files, with malformed lines sent to ``quarantine``.
 

@@ -3,8 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotline.operators import split
@@ -12,7 +11,7 @@ from lotline.operators.impute import Imputer, Rule
 from lotline.operators.scaling import RobustColumnScaler
 from lotline.operators.split import TEST, TRAIN, side
 from lotline.operators.vectors import FEATURES, unpack_vector
-from lotline.plans.cleaning.cleaner import fit_lots, fit_prices
+from lotline.plans.cleaning.cleaner import fit_prices_and_lots
 from lotline.plans.cleaning.fields import parse_fields
 from lotline.plans.cleaning.locations import Locations, is_kept
 from lotline.plans.columns import KEY, LABEL, MODEL_COLUMNS, PREDICTORS, SCALED
@@ -71,17 +70,16 @@ def prepare(
         lambda: Locations.of(inputs.stores, inputs.zip_coords),
         lambda: require_unique_zips(inputs.zip_coords),
     )
-    located = stage(locations.attach(parse_fields(inputs.listings)).drop("zip_code"), "located")
-    learn = _learn_from_train if recipe.split_first else _learn_from_all
-    rows, prices, scaler = learn(located, recipe)
-    priced = prices.transform(rows.withColumn("price_imputed", F.isnull(LABEL)))
-    scaled = scaler.transform(priced)
-
+    located, counts = _stage_and_count(locations.attach(parse_fields(inputs.listings)), recipe)
+    rows, prices, lots = _split_and_fit_imputers(located, recipe)
+    filled = lots.transform(rows)
+    robust = RobustColumnScaler(SCALED, exact=recipe.exact)
+    scaler = (vector_stages() if recipe.vector_format else robust).fit(side(filled, TRAIN))
+    scaled = scaler.transform(prices.transform(filled.withColumn("price_imputed", F.isnull(LABEL))))
     columns = (FEATURES, LABEL) if recipe.vector_format else MODEL_COLUMNS
     train_path, test_path = (f"{destination}/{folder}" for folder in recipe.folders)
-    counts, other_counts, *_ = in_parallel(
+    other_counts, *_ = in_parallel(
         spark,
-        lambda: _count(located, rows),
         other_output,
         lambda: _write(side(scaled, TRAIN).select(*columns), train_path, recipe),
         lambda: _write(side(scaled, TEST).select(*columns), test_path, recipe),
@@ -92,32 +90,38 @@ def prepare(
     return unpack_vector(result, PREDICTORS) if recipe.vector_format else result
 
 
-def _learn_from_all(located: DataFrame, recipe: Recipe) -> tuple[DataFrame, Imputer, Model]:
-    """The split rows with their lots filled, the price imputer, and the scaler."""
-    spark, kept = located.sparkSession, located.where(is_kept())
+def _stage_and_count(located: DataFrame, recipe: Recipe) -> tuple[DataFrame, dict[str, int]]:
+    """Store the parsed listings, and take the report's counts as they pass."""
+    weighted = split.split_weighted(located, recipe.keys, recipe.test_fraction, recipe.seed)
+    observation = Observation()
+    observed = weighted.observe(
+        observation,
+        F.count("*").alias("n_loaded"),
+        F.count_if(F.col("is_sold") == 1).alias("n_sold"),
+        F.count_if(is_kept()).alias("n_kept"),
+        F.count_if(is_kept() & (F.col("split") == TEST)).alias("n_test"),
+    )
+    staged, counts = stage(observed.drop("zip_code", "split"), "located"), observation.get
+    if recipe.exact_split:
+        counts["n_test"] = split.exact_test_size(counts["n_kept"], recipe.test_fraction)
+    return staged, counts | {"n_train": counts["n_kept"] - counts["n_test"]}
 
-    def split_and_fit_scaler() -> tuple[DataFrame, Model]:
-        rows, lots = in_parallel(
-            spark, lambda: _split(kept, recipe), lambda: fit_lots(kept, exact=recipe.exact)
-        )
-        return _fill_lots_and_fit_scaler(rows, lots, recipe)
 
-    prices, (rows, scaler) = in_parallel(
-        spark, lambda: _fit_prices(located, recipe), split_and_fit_scaler
-    )
-    return rows, prices, scaler
+def _split_and_fit_imputers(
+    located: DataFrame, recipe: Recipe
+) -> tuple[DataFrame, Imputer, Imputer]:
+    """The kept rows with their ``split``, and the imputers of prices and lots."""
+    kept = located.where(is_kept())
 
+    def fit(donors: DataFrame) -> list[Imputer]:
+        return fit_prices_and_lots(donors, recipe.price_rule, exact=recipe.exact, keys=recipe.keys)
 
-def _learn_from_train(located: DataFrame, recipe: Recipe) -> tuple[DataFrame, Imputer, Model]:
-    """As ``_learn_from_all``, with the train rows as the only donors."""
-    rows = _split(located.where(is_kept()), recipe)
-    train = side(rows, TRAIN)
-    prices, (rows, scaler) = in_parallel(
-        located.sparkSession,
-        lambda: _fit_prices(train, recipe),
-        lambda: _fill_lots_and_fit_scaler(rows, fit_lots(train, exact=recipe.exact), recipe),
-    )
-    return rows, prices, scaler
+    if recipe.split_first:
+        rows = _split(kept, recipe)
+        return rows, *fit(side(rows, TRAIN))
+    steps = (lambda: _split(kept, recipe), lambda: fit(located))
+    rows, imputers = in_parallel(located.sparkSession, *steps)
+    return rows, *imputers
 
 
 def _split(kept: DataFrame, recipe: Recipe) -> DataFrame:
@@ -125,27 +129,8 @@ def _split(kept: DataFrame, recipe: Recipe) -> DataFrame:
     return divide(kept, recipe.keys, recipe.test_fraction, recipe.seed)
 
 
-def _fit_prices(donors: DataFrame, recipe: Recipe) -> Imputer:
-    return fit_prices(donors, recipe.price_rule, exact=recipe.exact, keys=recipe.keys)
-
-
-def _fill_lots_and_fit_scaler(
-    rows: DataFrame, lots: Imputer, recipe: Recipe
-) -> tuple[DataFrame, Model]:
-    filled = lots.transform(rows)
-    robust = RobustColumnScaler(SCALED, exact=recipe.exact)
-    return filled, (vector_stages() if recipe.vector_format else robust).fit(side(filled, TRAIN))
-
-
 def _write(rows: DataFrame, path: str, recipe: Recipe) -> None:
     if recipe.vector_format:
         write_features(rows, path, PREDICTORS, recipe.vector_format, single_file=recipe.single_file)
     else:
         write_csv(rows, path, single_file=recipe.single_file)
-
-
-def _count(located: DataFrame, rows: DataFrame) -> dict[str, int]:
-    loaded, sold = located.selectExpr("count(*)", "count_if(is_sold = 1)").first()
-    kept, test = rows.selectExpr("count(*)", f"count_if(split = '{TEST}')").first()
-    counts = {"loaded": loaded, "sold": sold, "kept": kept, "train": kept - test, "test": test}
-    return {f"n_{name}": count for name, count in counts.items()}

@@ -12,7 +12,8 @@ from lotline.models.median_regression import fit_median_regression
 from lotline.models.moments import Spread, spread_of
 from lotline.plans.cleaning.cleaner import read_cleaned, read_old_and_new
 from lotline.plans.columns import LABEL, MODEL_COLUMNS, PREDICTORS
-from lotline.workspace import in_parallel, new_folder, small_table, stage
+from lotline.sources.tables import Source
+from lotline.workspace import in_parallel, new_folder, small_table
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 _LOG_PRICE = "log_price"
@@ -33,7 +34,7 @@ def _term_table(
 
 
 def price_linear_model(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
     """Fit each predictor's effect on log price, and save the model as ``linear_model``."""
     destination = destination or new_folder(spark, "price_linear_model")
@@ -45,7 +46,7 @@ def price_linear_model(
     return _term_table(spark, model, "r_squared", model.r_squared(rows, _LOG_PRICE), rows.n_rows)
 
 
-def predictor_ablation(spark: SparkSession, source: str) -> DataFrame:
+def predictor_ablation(spark: SparkSession, source: Source) -> DataFrame:
     """Measure what each predictor adds, by refitting without it. All eleven fits share one pass."""
     rows = _log_price_spread(read_cleaned(spark, source, rule=None))
 
@@ -63,7 +64,7 @@ def predictor_ablation(spark: SparkSession, source: str) -> DataFrame:
 
 def price_model_tuning(
     spark: SparkSession,
-    source: str,
+    source: Source,
     destination: str | None = None,
     *,
     penalties: Sequence[float] = PENALTIES,
@@ -89,12 +90,12 @@ def price_model_tuning(
     return small_table(spark, lines, schema)
 
 
-def price_median_regression(spark: SparkSession, source: str) -> DataFrame:
+def price_median_regression(spark: SparkSession, source: Source) -> DataFrame:
     """Fit a linear model of the median price in dollars, which extreme prices cannot drag away.
 
     Its mean absolute error is proved to be within 0.4% of the least possible.
     """
-    values = stage(read_cleaned(spark, source, rule=None).select(*MODEL_COLUMNS), "training")
+    values = read_cleaned(spark, source, rule=None)
     fit = fit_median_regression(values.where(all_present(MODEL_COLUMNS)), PREDICTORS, LABEL)
     if fit is None:
         return _term_table(spark, None, "mean_abs_error", None, 0)

@@ -1,25 +1,28 @@
 """Jobs that put a price on every home, and explain it."""
 
 import math
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import all_present
 from lotline.operators.neighbours import nearest_neighbours
 from lotline.operators.quantiles import Count, median, summarize
-from lotline.operators.split import TEST, TRAIN, side, split_exact
+from lotline.operators.split import SEED, TEST, TRAIN, side, split_exact
 from lotline.plans.cleaning.cleaner import Cleaner
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.columns import KEY, LABEL, PREDICTORS, ROOMS
 from lotline.plans.inputs import read_inputs
 from lotline.plans.pricing.price_model import STORE_FLAG, PriceModel
 from lotline.sources.reports import write_report
-from lotline.workspace import in_parallel, new_folder
+from lotline.sources.tables import Source
+from lotline.workspace import in_parallel, new_folder, stage, store
 
 
 def price_model_holdout(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
     """Train the price model on four fifths of the cleaned listings, and predict all of them.
 
@@ -35,26 +38,63 @@ def price_model_holdout(
         lambda: PriceModel.fit(cleaner, train),
         lambda: summarize(train, [], price=median(LABEL)).first(),
     )
-    predicted, report = model.predict(rows), f"{destination}/test_report"
-    in_parallel(
-        spark,
-        lambda: model.save(spark, f"{destination}/price_model"),
-        lambda: write_report(spark, _test_errors(predicted, constant), report),
-    )
-    return predicted.select(*KEY, "split", LABEL, "price_imputed", "predicted_price")
+
+    def predict_and_report() -> DataFrame:
+        columns = (*KEY, "split", LABEL, "price_imputed", "predicted_price")
+        predicted = stage(model.predict(rows).select(*columns), "predicted")
+        held_out = side(predicted, TEST).where("NOT price_imputed")
+        report = _error_report(held_out, F.lit(constant).cast("double"), []).first()
+        write_report(spark, report.asDict(), f"{destination}/test_report")
+        return predicted
+
+    steps = (predict_and_report, lambda: model.save(spark, f"{destination}/price_model"))
+    return in_parallel(spark, *steps)[0]
 
 
-def _test_errors(predicted: DataFrame, constant: float | None) -> dict[str, float | None]:
-    held_out = side(predicted, TEST).where("NOT price_imputed")
+def _error_report(held_out: DataFrame, constant: Column, by: Sequence[str]) -> DataFrame:
     errors = held_out.select(
+        *by,
         F.abs(F.log("predicted_price") - F.log(LABEL)).alias("model"),
-        F.abs(F.log(F.lit(constant).cast("double")) - F.log(LABEL)).alias("baseline"),
+        F.abs(F.log(constant) - F.log(LABEL)).alias("baseline"),
     )
-    medians = {f"{name}_error": median(name) for name in errors.columns}
-    return summarize(errors, [], n_test=Count(), **medians).first().asDict()
+    medians = {f"{name}_error": median(name) for name in ("model", "baseline")}
+    return summarize(errors, by, n_test=Count(), **medians)
 
 
-def price_explanations(spark: SparkSession, source: str) -> DataFrame:
+def price_cross_validation(
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    n_folds: int = 5,
+    seed: int = SEED,
+) -> DataFrame:
+    """Predict each priced home by a model that has seen no home of its ZIP.
+
+    A hash deals whole ZIPs into folds, and each fold is predicted from the others. ``fold_report``
+    has each fold's median absolute log error, beside that of always predicting the others' median.
+    """
+    destination = destination or new_folder(spark, "price_cross_validation")
+    cleaner, cleaned = Cleaner.fit_staged(read_inputs(spark, source), rule=None)
+    fold = (F.pmod(F.xxhash64(F.lit(seed), "zip_code"), F.lit(n_folds)) + 1).cast("int")
+    rows, folds = cleaned.where("NOT price_imputed").withColumn("fold", fold), range(1, n_folds + 1)
+    others = {f"without_{number}": median(LABEL, f"fold != {number}") for number in folds}
+    constants = summarize(rows, [], **others).first()
+
+    def predict(number: int) -> DataFrame:
+        model = PriceModel.fit(cleaner, rows.where(f"fold != {number}"))
+        constant = F.lit(constants[number - 1]).cast("double").alias("constant")
+        predicted = model.predict(rows.where(f"fold = {number}"))
+        columns = (*KEY, "zip_code", "fold", LABEL, "predicted_price", constant)
+        return stage(predicted.select(*columns), "fold")
+
+    parts = in_parallel(spark, *(partial(predict, number) for number in folds))
+    predicted = reduce(DataFrame.union, parts)
+    store(_error_report(predicted, F.col("constant"), ["fold"]), f"{destination}/fold_report")
+    return predicted.drop("constant")
+
+
+def price_explanations(spark: SparkSession, source: Source) -> DataFrame:
     """Break each cleaned listing's predicted price into the dollars that every predictor adds.
 
     ``base_price`` and the ten ``from_<predictor>`` columns add up to ``predicted_price``. Effects
@@ -81,7 +121,7 @@ def price_explanations(spark: SparkSession, source: str) -> DataFrame:
     return rows.selectExpr(*KEY, "zip_code", STORE_FLAG, *named)
 
 
-def store_premium_by_zip(spark: SparkSession, source: str) -> DataFrame:
+def store_premium_by_zip(spark: SparkSession, source: Source) -> DataFrame:
     """Total the model's store premium over each store ZIP, to see where stores matter most."""
     near = price_explanations(spark, source).where(f"{STORE_FLAG} = 1")
     return near.groupBy("zip_code").agg(
@@ -93,7 +133,7 @@ def store_premium_by_zip(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def suspect_prices(spark: SparkSession, source: str, *, factor: float = 3.0) -> DataFrame:
+def suspect_prices(spark: SparkSession, source: Source, *, factor: float = 3.0) -> DataFrame:
     """List the asking prices that are over ``factor`` times above or below the model's.
 
     Placeholders such as $1 and slipped digits count as valid, so cleaning makes labels of them.
@@ -105,7 +145,7 @@ def suspect_prices(spark: SparkSession, source: str, *, factor: float = 3.0) ->
     return compared.where(F.abs(F.log("price_ratio")) > math.log(factor))
 
 
-def comparable_homes_price(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:
+def comparable_homes_price(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """Estimate each home's price as the median of its ``k`` closest comparables.
 
     They are other validly priced homes with the same ZIP, beds and baths, nearest in size.

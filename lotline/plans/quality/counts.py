@@ -8,9 +8,10 @@ from lotline.plans.cleaning.cleaner import read_cleaned
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.cleaning.locations import is_kept, with_coordinates, with_store_flag
 from lotline.plans.columns import MODEL_COLUMNS, ROOMS
+from lotline.sources.tables import Source
 
 
-def run_counts(spark: SparkSession, source: str) -> DataFrame:
+def run_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the listings loaded, sold, badly priced, kept, and due for train and test.
 
     ``needs_fallback`` tells whether some invalid price has no group to borrow from.
@@ -35,32 +36,32 @@ def run_counts(spark: SparkSession, source: str) -> DataFrame:
     return totals.selectExpr("*", f"n_kept - {n_test} AS n_train", f"{n_test} AS n_test")
 
 
-def stage_row_counts(spark: SparkSession, source: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Give the rows at each stage of a run, one line per stage: loaded, kept, train and test."""
     stages = ["loaded", "kept", "train", "test"]
     counts = run_counts(spark, source).selectExpr(*(f"n_{stage} AS {stage}" for stage in stages))
     return counts.unpivot([], stages, "stage", "n_rows")
 
 
-def sold_count(spark: SparkSession, source: str) -> DataFrame:
+def sold_count(spark: SparkSession, source: Source) -> DataFrame:
     """Count the listings, and those among them that have been sold before."""
     listings = read_parsed(spark, source, "prev_sold_date")
     return listings.selectExpr("count(*) AS n_listings", "coalesce(sum(is_sold), 0) AS n_sold")
 
 
-def invalid_price_count(spark: SparkSession, source: str) -> DataFrame:
+def invalid_price_count(spark: SparkSession, source: Source) -> DataFrame:
     """Count the listings, and those among them whose price has to be imputed."""
     listings = read_parsed(spark, source, "price")
     return listings.selectExpr("count(*) AS n_listings", "count(*) - count(price) AS n_invalid")
 
 
-def remaining_gaps(spark: SparkSession, source: str) -> DataFrame:
+def remaining_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Tell, for each predictor and the price, whether a gap is left after cleaning."""
     has_gap = (f"count({name}) < count(*) AS {name}" for name in MODEL_COLUMNS)
     gaps = read_cleaned(spark, source).selectExpr(*has_gap)
     return gaps.unpivot([], list(MODEL_COLUMNS), "column_name", "any_missing")
 
 
-def listed_zips(spark: SparkSession, source: str) -> DataFrame:
+def listed_zips(spark: SparkSession, source: Source) -> DataFrame:
     """List the distinct ZIPs of the listings, null as one of them, and whether each has a store."""
     return with_store_flag(spark, source, read_parsed(spark, source, "zip_code").distinct())

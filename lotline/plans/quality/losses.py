@@ -11,16 +11,16 @@ from lotline.operators.quantiles import median, summarize
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.cleaning.locations import coordinate_columns, is_kept, with_coordinates
 from lotline.plans.columns import COORDINATES, MEASURES, RAW_COLUMNS
-from lotline.sources.tables import read_table
+from lotline.sources.tables import Source, read_table
 
 
-def _read_directory(spark: SparkSession, source: str) -> DataFrame:
+def _read_directory(spark: SparkSession, source: Source) -> DataFrame:
     """Each ``zip_code`` of the directory, and whether it ``is_located``."""
     directory = coordinate_columns(read_table(spark, source, "zip_coords"))
     return directory.select("zip_code", all_present(COORDINATES).alias("is_located"))
 
 
-def _count_by_zip(spark: SparkSession, source: str) -> DataFrame:
+def _count_by_zip(spark: SparkSession, source: Source) -> DataFrame:
     """Per ZIP, its listings and those with a size. Counting first takes the skew out of joins."""
     listings = read_parsed(spark, source, "zip_code", "house_size").where("zip_code IS NOT NULL")
     counts = listings.groupBy("zip_code").agg(
@@ -29,7 +29,7 @@ def _count_by_zip(spark: SparkSession, source: str) -> DataFrame:
     return counts.join(_read_directory(spark, source), "zip_code", "left")
 
 
-def dropped_listings(spark: SparkSession, source: str) -> DataFrame:
+def dropped_listings(spark: SparkSession, source: Source) -> DataFrame:
     """List the listings that cleaning drops, and whether the size or the location is to blame."""
     listings = read_parsed(spark, source, "listing_id", "zip_code", "house_size")
     located = Lookup(_read_directory(spark, source), ["zip_code"]).attach(listings)
@@ -43,7 +43,7 @@ def dropped_listings(spark: SparkSession, source: str) -> DataFrame:
     ).where("size_missing OR location_gap IS NOT NULL")
 
 
-def unmatched_zips(spark: SparkSession, source: str) -> DataFrame:
+def unmatched_zips(spark: SparkSession, source: Source) -> DataFrame:
     """Find the listed ZIPs without coordinates, and how many rows a fix would bring back."""
     unmatched = _count_by_zip(spark, source).where("is_located IS NOT TRUE")
     return unmatched.selectExpr(
@@ -54,7 +54,7 @@ def unmatched_zips(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def store_zip_coverage(spark: SparkSession, source: str) -> DataFrame:
+def store_zip_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """List the distinct store ZIPs with the listings that each flags, before and after cleaning."""
     store_zips = read_table(spark, source, "stores").groupBy("zip").count()
     covered = store_zips.join(_count_by_zip(spark, source), F.expr("zip = zip_code"), "left")
@@ -66,7 +66,7 @@ def store_zip_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def cleaning_loss_by_state(spark: SparkSession, source: str) -> DataFrame:
+def cleaning_loss_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Show per state how much cleaning drops and fills in, and how the dropped homes are priced."""
     listings = read_parsed(spark, source, "state", "price", "acre_lot", "zip_code", "house_size")
     return summarize(
@@ -81,7 +81,7 @@ def cleaning_loss_by_state(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def missing_value_profile(spark: SparkSession, source: str) -> DataFrame:
+def missing_value_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count per state the gaps, and the values that are present but unusable, by column."""
     listings = read_table(spark, source, "listings", ("state", *RAW_COLUMNS))
     present = {name: finite(name) if name in MEASURES else name for name in RAW_COLUMNS}
@@ -103,7 +103,7 @@ def missing_value_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
+def unreadable_values(spark: SparkSession, source: Source) -> DataFrame:
     """List the price and date spellings that cannot be read, with how often each occurs."""
     parsers = {"price": parse_currency, "prev_sold_date": parse_date}
     listings = read_table(spark, source, "listings", ["listing_id", *parsers])

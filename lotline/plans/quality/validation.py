@@ -5,10 +5,11 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.errors import InputError
 from lotline.functions.numbers import finite
 from lotline.plans.cleaning.locations import coordinate_columns
 from lotline.plans.inputs import read_inputs
-from lotline.sources.tables import InputError
+from lotline.sources.tables import Source
 
 
 def require_unique_zips(zip_coords: DataFrame) -> None:
@@ -28,7 +29,7 @@ def _checks(counted: DataFrame, **fails_if: str) -> DataFrame:
     return totals.unpivot("n_rows", list(fails_if), "check_name", "n_failed")
 
 
-def validate_inputs(spark: SparkSession, source: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, source: Source) -> DataFrame:
     """Count the faults in the three inputs that would lose or multiply rows in a run.
 
     Only repeated keys block a run. A missing input or column raises an ``InputError`` naming it.

@@ -1,19 +1,19 @@
 """Jobs that merge changes into stored tables.
 
 The first run stores the table in the destination. Every run then writes only the rows that the
-changes touch. Merging the same changes again, also after a stop, leaves the same table.
+changes alter. Merging the same changes again, also after a stop, writes none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.numbers import finite
-from lotline.operators.changes import differences, latest, overlay, winning_rows
+from lotline.operators.changes import differences, latest, newer_rows, overlay
 from lotline.plans.cleaning.cleaner import clean
 from lotline.plans.columns import KEY, RAW_COLUMNS
 from lotline.plans.inputs import CHANGE_COLUMNS, CHANGE_ORDER, Inputs, mark_removals, read_inputs
 from lotline.sources.keyed_table import DELETED, KeyedTable
-from lotline.sources.tables import HOME_TYPES, read_table
+from lotline.sources.tables import HOME_TYPES, Source, read_table
 from lotline.workspace import in_parallel, new_folder, stage, store
 
 _REVISION_ORDER = ("released_on", "revision_id")
@@ -25,12 +25,12 @@ def as_unchanged(listings: DataFrame) -> DataFrame:
     return listings.selectExpr("*", *stamps, "false AS is_removed")
 
 
-def _read_usable_revisions(spark: SparkSession, source: str) -> DataFrame:
+def _read_usable_revisions(spark: SparkSession, source: Source) -> DataFrame:
     is_usable = F.isnotnull("zip") & finite("lat").isNotNull() & finite("lng").isNotNull()
     return read_table(spark, source, "zip_revisions").where(is_usable)
 
 
-def listings_merge(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def listings_merge(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Apply the change feed to the stored table ``listings``, and return the listings that exist.
 
     A listing's latest change inserts, replaces or removes it; ``change_id`` names that change.
@@ -41,12 +41,12 @@ def listings_merge(spark: SparkSession, source: str, destination: str | None = N
     changes = mark_removals(read_table(spark, source, "listing_changes"))
     if not table.versions():
         table.replace(as_unchanged(read_table(spark, source, "listings", (*KEY, *HOME_TYPES))))
-    changed_before = table.read().where("change_id IS NOT NULL")
-    table.upsert(winning_rows(changed_before, changes, KEY, CHANGE_ORDER))
+    changed_before = table.read_touched(changes).where("change_id IS NOT NULL")
+    table.upsert(newer_rows(changed_before, changes, KEY, CHANGE_ORDER))
     return table.read().where("NOT is_removed").select(*KEY, "change_id", *HOME_TYPES)
 
 
-def zip_coords_merge(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def zip_coords_merge(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Merge later releases into the stored directory ``zip_coords``, keeping one row per ZIP.
 
     The latest revision with a ZIP and both coordinates wins; ``revision_id`` names it.
@@ -57,11 +57,11 @@ def zip_coords_merge(spark: SparkSession, source: str, destination: str | None =
     if not table.versions():
         unrevised = ("bigint(NULL) AS revision_id", "date(NULL) AS released_on")
         table.replace(read_table(spark, source, "zip_coords").selectExpr("*", *unrevised))
-    table.upsert(winning_rows(table.read(), revisions, ["zip"], _REVISION_ORDER))
+    table.upsert(newer_rows(table.read_touched(revisions), revisions, ["zip"], _REVISION_ORDER))
     return table.read().select("zip", "lat", "lng", "revision_id")
 
 
-def _updated(spark: SparkSession, source: str, inputs: Inputs) -> Inputs:
+def _updated(spark: SparkSession, source: Source, inputs: Inputs) -> Inputs:
     """The inputs with all changes and revisions applied."""
 
     def listings() -> DataFrame:
@@ -79,7 +79,7 @@ def _updated(spark: SparkSession, source: str, inputs: Inputs) -> Inputs:
 
 
 def clean_listings_refresh(
-    spark: SparkSession, source: str, destination: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
     """Refresh the stored ``clean_table`` after changes and revisions, and return the differences.
 

@@ -1,87 +1,48 @@
-"""Tables as header CSV files, through Spark's own CSV reader and writer."""
+"""Writing tables as header CSV files, and reading back what was written."""
 
-import functools
-from collections.abc import Mapping
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from lotline.filesystem import escape_glob
+from lotline import filesystem
 from lotline.functions.columns import quoted
-from lotline.functions.csv_fields import has_unclosed_quote, header_names, without_gap_tokens
 from lotline.functions.numbers import finite
-from lotline.sources.positions import POSITION, with_file_position
-from lotline.sources.types import conform, infer_types
 
 # Spark escapes inner quotes with a backslash unless told to double them, as other tools do.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     # Left at its default, the reader drops a NUL character that stands next to a quote.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
 }
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Write a folder of UTF-8 CSV files, each with a header, in place of earlier output.
 
-    Nulls, empty text, NaN and infinities become empty fields. For a ``single_file`` all tasks
-    format the values and one writes them, so ask for it only if a consumer cannot read a folder.
+    Nulls, empty text, NaN and infinities become empty fields. A ``single_file`` is written in
+    parts by all tasks, which the file system then joins. Where it cannot, as on most object
+    stores, one task has to write all rows.
     """
     floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
     rows = df.withColumns({name: finite(quoted(name)).cast("string") for name in floats})
-    if single_file:
-        rows = rows.repartition(1)
-    rows.write.csv(path, mode="overwrite", emptyValue="", lineSep="\n", **_DIALECT)
+    spark = df.sparkSession
+    if not single_file:
+        _write(rows, path)
+    elif not filesystem.can_concatenate(spark, path):
+        _write(rows.repartition(1), path)
+    else:
+        _write(rows.limit(0), path)
+        with filesystem.appending_parts(spark, path) as parts:
+            _write(rows, parts, header=False)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Only empty fields are null; text such as ``NA`` is text."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    return spark.read.csv(path, schema=schema, multiLine=has_text, lineSep="\n", **_DIALECT)
-
-
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a CSV file or folder into the given column types, or into inferred ones."""
-    texts = read_csv_text(spark, path).drop(*POSITION)
-    return conform(texts, types or infer_types(texts))
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder as text, with gap tokens as null, and each row's ``POSITION``.
-
-    Each file's columns are bound by its own header. A large file is cut into many tasks unless
-    one of its fields spans lines.
-    """
-    parts = [_read_layout(spark, layout) for layout in _layouts(spark, path)]
-    if not parts:
-        return spark.range(0).select()
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def _layouts(spark: SparkSession, path: str) -> list[Row]:
-    """The files, grouped by their header and by whether a field in them spans lines."""
-    lines = with_file_position(spark.read.text(path).where("trim(value) != ''"))
-    lines = lines.withColumn("is_open", has_unclosed_quote("value")).where("_block = 0 OR is_open")
-    files = lines.groupBy("_file").agg(
-        F.min_by("value", F.expr("if(_block = 0, _serial, NULL)")).alias("header"),
-        # With a set among the aggregates Spark hashes by file and does not sort the lines.
-        F.array_max(F.collect_set("is_open")).alias("multi_line"),
-    )
-    layouts = files.groupBy(header_names("header").alias("names"), "multi_line")
-    return sorted(layouts.agg(F.collect_list("_file").alias("files")).collect())
+    return spark.read.csv(path, schema=schema, header=True, multiLine=has_text, **_DIALECT)
 
 
-def _read_layout(spark: SparkSession, layout: Row) -> DataFrame:
-    """Of header fields that differ at most in case the first counts, and a blank one does not."""
-    folded = [name.lower() for name in layout.names]
-    usable = {i: layout.names[i] for i in map(folded.index, folded) if folded[i]}
-    schema = ", ".join(f"{quoted(usable.get(i, f'_unused{i}'))} string" for i in range(len(folded)))
-    paths = [escape_glob(unquote(uri)) for uri in layout.files]
-    fields = spark.read.csv(paths, schema=schema, multiLine=layout.multi_line, **_DIALECT)
-    values = {name: without_gap_tokens(quoted(name)) for name in usable.values()}
-    return with_file_position(fields).withColumns(values)
+def _write(rows: DataFrame, path: str, header: bool = True) -> None:
+    rows.write.csv(path, mode="overwrite", header=header, emptyValue="", **_DIALECT)

@@ -5,7 +5,7 @@ into *lines*: ``file_id``, ``line_number``, ``line`` and the file's ``header`` n
 are not counted, and line 0 is the header.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from lotline.functions.csv_fields import (
 )
 from lotline.operators.lookup import Lookup
 from lotline.operators.tuning import computed_once
-from lotline.sources.positions import number_rows, with_file_position
+from lotline.sources.positions import number_rows
+from lotline.sources.text_files import read_lines
 from lotline.sources.types import convert, type_width
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -51,19 +52,21 @@ def _explode_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def file_id_of(path: str) -> Column:
-    """The ``file_id`` for a column of paths: a hash of the name, so the folder may move."""
-    return F.xxhash64(F.substring_index(path, "/", -1)).alias("file_id")
+def file_identity(folder: str, path: str) -> tuple[Column, Column]:
+    """The ``file_id`` and ``file_name`` for a column of full paths in a delivery ``folder``.
+
+    The name is the path within the folder and the id its hash, so the folder may move.
+    """
+    name = F.substr(path, F.lit(len(folder) + 2))
+    return F.xxhash64(name).alias("file_id"), name.alias("file_name")
 
 
-def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of CSV files, which may be of any size."""
-    text = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r"))
-    numbered = number_rows(with_file_position(text), "line_number", restart_by=["_file"])
-    lines = numbered.withColumn("line", F.regexp_replace("value", r"\r\z", ""))
+def lines_of_files(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
+    """The lines of ``files``, which lie anywhere below ``folder`` and may be of any size."""
+    lines = number_rows(read_lines(spark, files), "line_number", restart_by=["_file"])
     headers = lines.where("line_number = 0").select("_file", header_names("line").alias("header"))
-    headed = Lookup(headers, ["_file"]).attach(lines)
-    return headed.select(file_id_of("_file"), "line_number", "line", "header")
+    file_id, _ = file_identity(folder, "_file")
+    return Lookup(headers, ["_file"]).attach(lines).select(file_id, "line_number", "line", "header")
 
 
 def split_records(lines: DataFrame) -> DataFrame:
@@ -76,8 +79,8 @@ def split_records(lines: DataFrame) -> DataFrame:
     return split.withColumn("reason", F.expr(reason)).drop("_open")
 
 
-def typed_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The well-formed ``split_records`` as ``file_id``, ``line_number`` and the given columns.
+def with_typed_fields(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add to ``split_records`` the struct ``values`` of the given columns.
 
     A column is bound to the first header field of its name, and is null if there is none.
     """
@@ -88,8 +91,13 @@ def typed_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
         convert(F.get("texts", index), "string", kind).alias(name)
         for index, (name, kind) in enumerate(types.items())
     )
+    return records.withColumn("texts", texts).withColumn("values", F.struct(*typed))
+
+
+def typed_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The well-formed ``split_records`` as ``file_id``, ``line_number`` and the given columns."""
     well_formed = records.where("line_number > 0 AND reason IS NULL")
-    return well_formed.withColumn("texts", texts).select("file_id", "line_number", *typed)
+    return with_typed_fields(well_formed, types).select("file_id", "line_number", "values.*")
 
 
 def malformed_lines(records: DataFrame) -> DataFrame:

@@ -1,39 +1,54 @@
 """A stored table with one row per key, as a folder of numbered Parquet folders."""
 
+import json
+import math
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline import filesystem
+from lotline import filesystem, settings
 from lotline.operators.changes import latest, overlay, touched_by
-from lotline.workspace import checkpoint
+from lotline.workspace import checkpoint, small_table
 
 # An upserted row in which this column is true takes its key out of the table.
 DELETED = "_deleted"
-_WRITE_NUMBER = "_write_number"
+_WRITE_NUMBER, _PART = "_write_number", "_part"
+_LAYOUT = "_layout.json"
+# Beyond this number the parts grow instead, each into several files.
+_MOST_PARTS = 4096
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: all rows, or only those that changed."""
+    """One finished write: all rows, or only some."""
 
     number: int
     is_full: bool
     path: str
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """For each part, the write that holds its ``base`` rows, if any, and its later ``upserts``."""
+
+    schema: str
+    bases: list[list[str]]
+    upserts: list[list[str]]
+
+
 class KeyedTable:
     """Every write adds a folder, which counts once it is complete.
 
     A finished folder is never touched again, so a stop at any point leaves the old or the new
-    table readable. An upsert writes only its own rows, until ``compact_after`` of them have piled
-    up and the next writes the whole table. One job writes at a time.
+    table readable. One job writes at a time. A write that is given a ``number`` is skipped if the
+    table has already got that far, which makes it safe to repeat after a stop.
 
-    A write that is given a ``number`` is skipped if the table has already got that far, which
-    makes it safe to repeat after a stop.
+    A hash of the key divides the rows into parts of about ``spark.lotline.groupRows``. An upsert
+    writes only its own rows, except in parts where ``compact_after`` upserts have piled up, which
+    it writes anew. Looking up keys reads only their parts.
     """
 
     def __init__(
@@ -47,7 +62,7 @@ class KeyedTable:
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
         found = []
-        for name in filesystem.finished_folders(self.spark, self.path):
+        for name in filesystem.finished_folders(self.spark, self.path, _LAYOUT):
             if match := re.fullmatch(r"(\d+)-(full|upsert)", name):
                 found.append(Version(int(match[1]), match[2] == "full", f"{self.path}/{name}"))
         return found
@@ -55,36 +70,38 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The folders that neither readers nor a restart need, for a retention job to remove."""
         versions = self.versions()
-        needed = _since_last_full(versions[:-1]) + versions[-1:]
-        return [version.path for version in versions if version not in needed]
+        layouts = [self._layout(version.number) for version in versions[-2:]]
+        needed = {name for x in layouts for names in x.bases + x.upserts for name in names}
+        return [v.path for v in versions[:-2] if v.path.rpartition("/")[2] not in needed]
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after write number ``up_to``."""
-        full, *upserts = self._paths(up_to)
-        table = self.spark.read.parquet(full)
-        if not upserts:
-            return table
-        changed = self.spark.read.parquet(*upserts)
-        if len(upserts) > 1:
-            changed = latest(changed, self.keys, [_WRITE_NUMBER])
-        return self._applied(table, changed.drop(_WRITE_NUMBER))
+        layout = self._layout(up_to)
+        return self._read_parts(layout, range(len(layout.bases)))
 
     def read_touched(self, changes: DataFrame, up_to: int | None = None) -> DataFrame:
         """The rows of ``read`` whose key occurs in ``changes``. No other rows are merged."""
-        full, *upserts = self._paths(up_to)
-        table = self.spark.read.parquet(full)
-        if not upserts:
-            return touched_by(table, changes, self.keys)
-        history = table.unionByName(self.spark.read.parquet(*upserts), allowMissingColumns=True)
+        layout = self._layout(up_to)
+        base, upserts = self._scans(layout, self._touched_parts(layout, changes))
+        if upserts is None:
+            return touched_by(base, changes, self.keys)
+        history = base.unionByName(upserts, allowMissingColumns=True)
         newest = latest(touched_by(history, changes, self.keys), self.keys, [_WRITE_NUMBER])
-        return newest.where(f"{DELETED} IS NOT TRUE").select(*table.columns)
+        return newest.where(f"{DELETED} IS NOT TRUE").select(*base.columns)
+
+    def replace(self, rows: DataFrame, number: int | None = None, n_parts: int = 0) -> bool:
+        """Make ``rows`` the whole table. Returns whether they were written.
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Make ``rows`` the whole table. Returns whether they were written."""
+        The rows are counted first, unless ``n_parts`` is given.
+        """
         number = _free_number(self.versions(), number)
-        if number is not None:
-            self._write(rows, number, "full")
-        return number is not None
+        if number is None:
+            return False
+        n_parts = n_parts or math.ceil(rows.count() / settings.group_rows(self.spark))
+        parts = range(min(max(n_parts, 1), _MOST_PARTS))
+        schema = rows.schema.toNullable().toDDL()
+        self._write(rows, number, _Layout(schema, [[]] * len(parts), [[]] * len(parts)), set(parts))
+        return True
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
         """Insert, replace or delete ``rows``, one per key. Returns whether they were written."""
@@ -92,36 +109,79 @@ class KeyedTable:
         number = _free_number(versions, number)
         if number is None:
             return False
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
+        rows = checkpoint(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)))
         if not versions:
-            self._write(rows.where(f"NOT {DELETED}").drop(DELETED), number, "full")
-        elif len(_since_last_full(versions)) > self.compact_after:
-            self._write(self._applied(self.read(), checkpoint(rows)), number, "full")
-        else:
-            self._write(rows.selectExpr("*", f"{number}L AS {_WRITE_NUMBER}"), number, "upsert")
+            return self.replace(rows.where(f"NOT {DELETED}").drop(DELETED), number)
+        layout = self._layout()
+        due = {part for part, names in enumerate(layout.upserts) if len(names) >= self.compact_after}
+        due = due and due.intersection(self._touched_parts(layout, rows))
+        if len(due) == len(layout.bases):
+            return self.replace(self._applied(self.read(), rows), number)
+        is_due = self._part(layout).isin(*due)
+        written = rows.where(~is_due).selectExpr("*", f"{number}L AS {_WRITE_NUMBER}")
+        if due:
+            compacted = self._applied(self._read_parts(layout, due), rows.where(is_due))
+            written = written.unionByName(compacted, allowMissingColumns=True)
+        self._write(written, number, layout, due)
         return True
 
-    def _paths(self, up_to: int | None) -> list[str]:
-        """The last full write and the upserts after it."""
+    def _layout(self, up_to: int | None = None) -> _Layout:
         versions = [v for v in self.versions() if up_to is None or v.number <= up_to]
         if not versions:
             raise FileNotFoundError(f"There is no finished table at {self.path}.")
-        return [version.path for version in _since_last_full(versions)]
+        text = filesystem.read_text(self.spark, f"{versions[-1].path}/{_LAYOUT}")
+        return _Layout(**json.loads(text))
+
+    def _part(self, layout: _Layout) -> Column:
+        """Keys are hashed as text, so that an id has the same part whatever its width."""
+        texts = (F.col(key).cast("string") for key in self.keys)
+        return F.pmod(F.xxhash64(*texts), F.lit(len(layout.bases)))
+
+    def _touched_parts(self, layout: _Layout, rows: DataFrame) -> list[int]:
+        if len(layout.bases) == 1:
+            return [0]
+        return [part for (part,) in rows.select(self._part(layout)).distinct().collect()]
+
+    def _scans(self, layout: _Layout, parts: Iterable[int]) -> tuple[DataFrame, DataFrame | None]:
+        """The base rows of the parts, and their upserts if they have any."""
+
+        def scan(writes: list[list[str]], schema: str) -> DataFrame | None:
+            paths = [f"{self.path}/{name}/{_PART}={part}" for part in parts for name in writes[part]]
+            return self.spark.read.schema(schema).parquet(*paths) if paths else None
+
+        base = scan(layout.bases, layout.schema) or small_table(self.spark, [], layout.schema)
+        return base, scan(layout.upserts, f"{layout.schema}, {DELETED} boolean, {_WRITE_NUMBER} long")
+
+    def _read_parts(self, layout: _Layout, parts: Iterable[int]) -> DataFrame:
+        base, upserts = self._scans(layout, parts)
+        if upserts is None:
+            return base
+        if any(len(layout.upserts[part]) > 1 for part in parts):
+            upserts = latest(upserts, self.keys, [_WRITE_NUMBER])
+        return self._applied(base, upserts.drop(_WRITE_NUMBER))
 
     def _applied(self, table: DataFrame, rows: DataFrame) -> DataFrame:
         merged = overlay(table.withColumn(DELETED, F.lit(False)), rows, self.keys)
         return merged.where(f"NOT {DELETED}").drop(DELETED)
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        path = f"{self.path}/{number:012d}-{kind}"
-        rows.write.parquet(path, mode="overwrite")
-        filesystem.mark_complete(self.spark, path)
-
-
-def _since_last_full(versions: list[Version]) -> list[Version]:
-    fulls = [index for index, version in enumerate(versions) if version.is_full]
-    return versions[fulls[-1] :] if fulls else []
+    def _write(self, rows: DataFrame, number: int, before: _Layout, anew: set[int]) -> None:
+        """Store rows that are the whole of the parts in ``anew``, and upserts to the others."""
+        parts = range(len(before.bases))
+        name = f"{number:012d}-{'full' if len(anew) == len(parts) else 'upsert'}"
+        path = f"{self.path}/{name}"
+        if len(parts) == 1:
+            placed = rows.withColumn(_PART, F.lit(0))
+        else:
+            placed = rows.withColumn(_PART, self._part(before)).hint("rebalance", _PART)
+        placed.write.parquet(path, mode="overwrite", partitionBy=_PART)
+        folders = set(filesystem.names_in(self.spark, path))
+        new = [[name] if f"{_PART}={part}" in folders else [] for part in parts]
+        layout = _Layout(
+            before.schema,
+            [new[part] if part in anew else before.bases[part] for part in parts],
+            [[] if part in anew else before.upserts[part] + new[part] for part in parts],
+        )
+        filesystem.write_text(self.spark, f"{path}/{_LAYOUT}", json.dumps(asdict(layout)))
 
 
 def _free_number(versions: list[Version], wanted: int | None) -> int | None:

@@ -15,23 +15,33 @@ def with_file_position(df: DataFrame) -> DataFrame:
     """Add the ``POSITION`` columns, which order the rows of a file reader."""
     return df.selectExpr(
         "*",
-        "_metadata.file_path AS _file",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file",
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _serial",
     )
 
 
-def number_rows(positioned: DataFrame, output: str, restart_by: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    positioned: DataFrame, output: str, restart_by: Sequence[str] = (), *, headed: bool = False
+) -> DataFrame:
     """Number the rows of ``with_file_position`` from 0, however the files were cut into tasks.
 
-    Serials differ between scans, so the rows are stored first. The window sees one row per block.
+    If the files are ``headed``, the first row of each is dropped and not counted. Serials differ
+    between scans, so the rows are stored first. The windows see one row per block.
     """
     rows = stage(positioned, "positioned")
     block = ["_file", "_block"]
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*restart_by).orderBy(*block))
-    offsets = blocks.select(*block, (rows_so_far - 1 - F.col("_last")).alias("_offset"))
-    numbered = Lookup(offsets, block).attach(rows, skewed=False)
-    return numbered.withColumn(output, F.expr("_serial + _offset")).drop(
-        "_block", "_serial", "_offset"
+    is_first = F.row_number().over(Window.partitionBy("_file").orderBy("_block")) == 1
+    blocks = (
+        rows.groupBy(*block)
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        .withColumn("_rows", F.col("_rows") - (is_first & F.lit(headed)).cast("int"))
+        .withColumn("_end", F.sum("_rows").over(Window.partitionBy(*restart_by).orderBy(block)))
+    )
+    return (
+        Lookup(blocks, block)
+        .attach(rows, skewed=False)
+        .where("_serial > _last - _rows")
+        .withColumn(output, F.expr("_end - 1 - (_last - _serial)"))
+        .drop("_block", "_serial", "_rows", "_last", "_end")
     )

@@ -1,11 +1,14 @@
-"""The input tables in a source folder: ``<name>.parquet`` or ``<name>.csv``, a file or a folder."""
+"""The input tables: where they lie, and how they are read into their declared types."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline import filesystem
-from lotline.sources.csv_files import read_csv_text
+from lotline.errors import InputError
+from lotline.functions.dates import respell_date
+from lotline.sources.csv_tables import RECORD_NUMBER, CsvTable
 from lotline.sources.positions import POSITION, number_rows, with_file_position
 from lotline.sources.types import conform
 
@@ -44,27 +47,62 @@ TABLE_TYPES = {
     },
 }
 
-_SUFFIXES = (".parquet", ".csv", ".csv.gz")
+_SUFFIXES = (".parquet", ".csv", ".csv.gz", "")
 
 
-class InputError(ValueError):
-    """An input is missing, lacks a needed column, or breaks a rule that the job depends on."""
+@dataclass(frozen=True)
+class InputFiles:
+    """Where a job's inputs lie and how they are written. Any job takes it in place of a folder.
+
+    folder       holds ``<name>.parquet`` or ``<name>.csv``, each one file or a folder of them
+    paths        inputs that lie elsewhere, by name; CSV unless their files end in ``.parquet``
+    number_rows  the listings have no id, so each gets its position in its files, from 0
+    date_format  the Spark pattern of the listings' sale dates, if they are not year-month-day
+    multi_line   quoted CSV fields may hold line breaks; each file is then read by one task
+    quarantine   a folder for malformed CSV records, by input; without it they stop the job
+    """
+
+    folder: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
+    number_rows: bool = False
+    date_format: str | None = None
+    multi_line: bool = False
+    quarantine: str | None = None
+
+    def __post_init__(self):
+        if unknown := set(self.paths) - set(TABLE_TYPES):
+            raise InputError(f"There is no input called {', '.join(sorted(unknown))}.")
+
+
+Source = str | InputFiles
 
 
-def table_path(spark: SparkSession, source: str, name: str) -> str:
-    """Where the table lies in ``source``."""
-    for suffix in _SUFFIXES:
-        path = f"{source}/{name}{suffix}"
+def input_files(source: Source) -> InputFiles:
+    """The source, with a plain folder spelled out."""
+    return source if isinstance(source, InputFiles) else InputFiles(str(source))
+
+
+def table_path(spark: SparkSession, source: Source, name: str) -> str:
+    """Where the table lies."""
+    files = input_files(source)
+    in_folder = [f"{files.folder}/{name}{suffix}" for suffix in _SUFFIXES if files.folder]
+    places = [files.paths[name]] if name in files.paths else in_folder
+    for path in places:
         if filesystem.exists(spark, path):
             return path
-    raise InputError(f"Input '{name}' is missing: {source} has no {name}.parquet or {name}.csv.")
+    raise InputError(f"Input '{name}' is missing: looked for {', '.join(places) or 'no path'}.")
+
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the name of a file or folder, or of a file in it, says that it is Parquet."""
+    return path.endswith(".parquet") or bool(filesystem.names_in(spark, path, "*.parquet"))
 
-def delivery_folder(spark: SparkSession, source: str) -> str | None:
-    """The folder of delivered files, if the deliveries come as one and not as a table."""
-    folder = f"{source}/listing_files"
-    is_table = filesystem.exists(spark, f"{folder}.parquet")
-    return folder if not is_table and filesystem.is_folder(spark, folder) else None
+
+def delivery_folder(spark: SparkSession, source: Source) -> str | None:
+    """The full path of the folder of delivered files; None if the deliveries are a table."""
+    path = table_path(spark, source, "listing_files")
+    is_folder = filesystem.is_folder(spark, path) and not is_parquet(spark, path)
+    return filesystem.qualified(spark, path) if is_folder else None
 
 
 def needed_types(name: str, columns: Sequence[str] | None, found: Sequence[str]) -> dict[str, str]:
@@ -77,23 +115,28 @@ def needed_types(name: str, columns: Sequence[str] | None, found: Sequence[str])
 
 
 def read_table(
-    spark: SparkSession,
-    source: str,
-    name: str,
-    columns: Sequence[str] | None = None,
-    *,
-    row_number: str | None = None,
+    spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read an input, binding columns by name, or raise an ``InputError`` that says what is missing.
-
-    ``row_number`` names a column to fill with each row's position, for files that have no key.
-    """
-    path = table_path(spark, source, name)
-    is_parquet = path.endswith(".parquet")
-    df = spark.read.parquet(path) if is_parquet else read_csv_text(spark, path)
-    if not row_number:
-        return conform(df, needed_types(name, columns, df.columns))
-    types = needed_types(name, columns, [*df.columns, row_number])
-    stored = [column for column in types if column != row_number]
-    positioned = with_file_position(df) if is_parquet else df
-    return conform(number_rows(positioned.select(*stored, *POSITION), row_number), types)
+    """Read an input, binding columns by name, or raise an ``InputError`` that says what is wrong."""
+    files, path = input_files(source), table_path(spark, source, name)
+    numbered = ["listing_id"] if files.number_rows and name == "listings" else []
+
+    def stored_types(found: Sequence[str]) -> dict[str, str]:
+        types = needed_types(name, columns, [*found, *numbered])
+        return {column: kind for column, kind in types.items() if column not in numbered}
+
+    if is_parquet(spark, path):
+        df = spark.read.parquet(path)
+        stored = stored_types(df.columns)
+        if numbered:
+            df = number_rows(with_file_position(df).select(*stored, *POSITION), RECORD_NUMBER)
+    else:
+        table = CsvTable.open(spark, path, multi_line=files.multi_line)
+        quarantine = files.quarantine and f"{files.quarantine}/{name}"
+        df = table.read(stored_types(table.columns()), quarantine)
+    if numbered:
+        df = df.withColumnRenamed(RECORD_NUMBER, "listing_id")
+    df = conform(df, needed_types(name, columns, df.columns))
+    if files.date_format and name == "listings" and "prev_sold_date" in df.columns:
+        return df.withColumn("prev_sold_date", respell_date("prev_sold_date", files.date_format))
+    return df

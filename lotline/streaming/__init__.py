@@ -6,5 +6,6 @@ carries on from its checkpoint without losing or doubling anything. With ``every
 keeps running instead.
 
 Changes may be late or repeated by any length of time, so no job uses a watermark. State grows
-with the feed, and is therefore kept in RocksDB.
+with the feed, and is therefore kept in RocksDB. Lookups are made on each micro-batch as a table,
+so that common keys can be counted and split.
 """

@@ -8,11 +8,23 @@ from lotline.plans.cleaning.fields import parse_fields
 from lotline.plans.cleaning.locations import Locations, is_kept
 from lotline.plans.columns import KEY
 from lotline.plans.inputs import CHANGE_COLUMNS, CHANGE_ORDER, mark_removals
-from lotline.streaming.runner import read_stream, upsert_rows
-from lotline.workspace import new_folder
+from lotline.sources.keyed_table import KeyedTable
+from lotline.sources.tables import Source
+from lotline.streaming.runner import read_stored, read_stream, run
+from lotline.workspace import new_folder, stage
 
+_COUNTED_IF = {
+    "n_changes": "true",
+    "n_removed": "is_removed",
+    "n_sold": "NOT is_removed AND is_sold = 1",
+    "n_near_store": "NOT is_removed AND is_near_store = 1",
+    "n_invalid_price": "NOT is_removed AND price IS NULL",
+    "n_kept": "NOT is_removed AND is_kept",
+}
+_DAILY_COUNTS = ", ".join(["change_day date", *(f"{name} bigint" for name in _COUNTED_IF)])
 
-def read_changes(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+
+def read_changes(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """The change feed as a stream, with ``is_removed`` and the given columns of the home."""
     return mark_removals(read_stream(spark, source, "listing_changes", (*CHANGE_COLUMNS, *columns)))
 
@@ -33,7 +45,7 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
 
 
 def stream_listings_upsert(
-    spark: SparkSession, source: str, destination: str | None = None, *, every: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep each changed listing's latest price and ZIP in the table ``current_listings``.
 
@@ -51,29 +63,32 @@ def stream_listings_upsert(
         "if(newest.is_removed, NULL, newest.zip_code) AS zip_code",
         "n_changes",
     )
-    return upsert_rows(rows, destination, "current_listings", every, KEY)
+    table = KeyedTable(spark, f"{destination}/current_listings", KEY)
+
+    def upsert(changed: DataFrame, number: int) -> None:
+        if not table.upsert(changed, number):
+            changed.write.format("noop").mode("overwrite").save()
+
+    run(rows, upsert, destination, every)
+    return read_stored(table, rows.schema.toDDL())
 
 
 def stream_daily_counts(
-    spark: SparkSession, source: str, destination: str | None = None, *, every: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep ``daily_counts``: per UTC day, the changes sold, near a store, unpriced and kept."""
     destination = destination or new_folder(spark, "stream_daily_counts")
     changes = read_changes(spark, source, "price", "zip_code", "house_size", "prev_sold_date")
-    located = Locations.read(spark, source).attach(parse_fields(changes))
-    counted_if = {
-        "n_removed": "is_removed",
-        "n_sold": "NOT is_removed AND is_sold = 1",
-        "n_near_store": "NOT is_removed AND is_near_store = 1",
-        "n_invalid_price": "NOT is_removed AND price IS NULL",
-        "n_kept": "NOT is_removed AND is_kept",
-    }
-    flags = located.withColumn("is_kept", is_kept()).selectExpr(
-        "change_id",
-        "date(changed_at) AS change_day",
-        *(f"{condition} AS {name}" for name, condition in counted_if.items()),
-    )
-    counts = (F.count_if(name).alias(name) for name in counted_if)
-    days = first_deliveries(flags).groupBy("change_day")
-    rows = days.agg(F.count("*").alias("n_changes"), *counts)
-    return upsert_rows(rows, destination, "daily_counts", every, ["change_day"])
+    locations = Locations.read(spark, source)
+    table = KeyedTable(spark, f"{destination}/daily_counts", ["change_day"])
+
+    def add(batch: DataFrame, number: int) -> None:
+        located = locations.attach(stage(batch, "changes")).withColumn("is_kept", is_kept())
+        ones = (f"bigint({condition}) AS {name}" for name, condition in _COUNTED_IF.items())
+        counted = located.selectExpr("date(changed_at) AS change_day", *ones)
+        days = counted.unionByName(read_stored(table, _DAILY_COUNTS, up_to=number - 1))
+        totals = days.groupBy("change_day").agg(*(F.sum(name).alias(name) for name in _COUNTED_IF))
+        table.replace(totals, number, n_parts=1)
+
+    run(first_deliveries(parse_fields(changes)), add, destination, every)
+    return read_stored(table, _DAILY_COUNTS)

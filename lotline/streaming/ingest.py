@@ -1,59 +1,71 @@
 """Loading listing files as they are delivered."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline import filesystem
 from lotline.operators.tuning import over_all_cores
 from lotline.plans.files.imports import RECORD_TYPES
 from lotline.sources import deliveries
-from lotline.sources.tables import delivery_folder
-from lotline.streaming.runner import file_stream, read_stream, run
-from lotline.workspace import in_parallel, new_folder, store
-
+from lotline.sources.tables import Source, delivery_folder
+from lotline.sources.text_files import list_files
+from lotline.streaming.runner import clock, read_stream, run
+from lotline.workspace import in_parallel, new_folder, small_table, store
 
-def _read_arriving_files(spark: SparkSession, source: str) -> DataFrame:
-    folder = delivery_folder(spark, source)
-    if folder is None:
-        return read_stream(spark, source, "listing_files")
-    whole_files = file_stream(spark).text(folder, wholetext=True)
-    file_id = deliveries.file_id_of("_metadata.file_path")
-    return whole_files.select(file_id, "_metadata.file_name", F.col("value").alias("content"))
+_LOG = "file_id bigint, file_name string, n_loaded bigint, n_malformed bigint, n_sold bigint"
 
 
 def stream_csv_ingest(
-    spark: SparkSession, source: str, destination: str | None = None, *, every: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Load deliveries into ``records`` and ``quarantine``, and return the ``load_log``.
 
     Each micro-batch owns the folder ``batch=<number>`` of the three tables, and replaces it if it
-    is run again after a stop.
+    is run again after a stop. Spark's file source passes over empty files and some names, so a
+    folder of deliveries is listed and compared with the log instead.
     """
     destination = destination or new_folder(spark, "stream_csv_ingest")
 
-    def load(batch: DataFrame, number: int) -> None:
-        def stored(rows: DataFrame, table: str) -> DataFrame:
-            return store(rows, f"{destination}/{table}/batch={number}")
+    def load_contents(files: DataFrame, number: int) -> None:
+        lines = deliveries.lines_of_contents(over_all_cores(files, ["file_id"]))
+        _load(files, lines, lambda table: f"{destination}/{table}/batch={number}")
 
-        files = over_all_cores(batch, ["file_id"])
-        lines = deliveries.split_records(deliveries.lines_of_contents(files))
-        records, malformed = in_parallel(
-            batch.sparkSession,
-            lambda: stored(deliveries.typed_records(lines, RECORD_TYPES), "records"),
-            lambda: stored(deliveries.malformed_lines(lines), "quarantine"),
-        )
-        stored(_load_log(batch, records, malformed), "load_log")
+    def load_unlogged_files(_: DataFrame, number: int) -> None:
+        listed = small_table(spark, ([path] for path in list_files(spark, folder)), "path string")
+        named = listed.select("path", *deliveries.file_identity(folder, "path"))
+        files = named.join(_read_log(spark, destination, without=number), "file_id", "anti")
+        if paths := [row.path for row in files.select("path").collect()]:
+            lines = deliveries.lines_of_files(spark, folder, paths)
+            _load(files, lines, lambda table: f"{destination}/{table}/batch={number}")
 
-    writer = _read_arriving_files(spark, source).writeStream.foreachBatch(load)
-    run(spark, writer, destination, every)
-    return spark.read.parquet(f"{destination}/load_log").drop("batch")
+    if folder := delivery_folder(spark, source):
+        run(clock(spark), load_unlogged_files, destination, every)
+    else:
+        run(read_stream(spark, source, "listing_files"), load_contents, destination, every)
+    return _read_log(spark, destination)
 
 
-def _load_log(files: DataFrame, records: DataFrame, malformed: DataFrame) -> DataFrame:
-    """One row per file, counted from what was really written."""
+def _load(files: DataFrame, lines: DataFrame, path_of: Callable[[str], str]) -> None:
+    """Store one batch. Its log comes last, and counts what was really written."""
+    split = deliveries.split_records(lines)
+    records, malformed = in_parallel(
+        lines.sparkSession,
+        lambda: store(deliveries.typed_records(split, RECORD_TYPES), path_of("records")),
+        lambda: store(deliveries.malformed_lines(split), path_of("quarantine")),
+    )
     loaded = records.groupBy("file_id").agg(
         F.count("*").alias("n_loaded"), F.count("prev_sold_date").alias("n_sold")
     )
     set_aside = malformed.groupBy("file_id").agg(F.count("*").alias("n_malformed"))
     counts = ["n_loaded", "n_malformed", "n_sold"]
     log = files.join(loaded, "file_id", "left").join(set_aside, "file_id", "left")
-    return log.select("file_id", "file_name", *counts).fillna(0, counts)
+    store(log.select("file_id", "file_name", *counts).fillna(0, counts), path_of("load_log"))
+
+
+def _read_log(spark: SparkSession, destination: str, without: int | None = None) -> DataFrame:
+    log = f"{destination}/load_log"
+    batches = set(filesystem.names_in(spark, log, "batch=*")) - {f"batch={without}"}
+    paths = [f"{log}/{batch}" for batch in batches]
+    return spark.read.schema(_LOG).parquet(*paths) if paths else small_table(spark, [], _LOG)

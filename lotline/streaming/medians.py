@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import all_present
-from lotline.operators.changes import latest
+from lotline.operators.changes import newer_rows
 from lotline.plans.cleaning.fields import parse_fields
 from lotline.plans.columns import KEY, ROOMS
 from lotline.plans.imputation.jobs import read_prices
 from lotline.plans.inputs import CHANGE_ORDER
 from lotline.plans.updates.jobs import as_unchanged
 from lotline.sources.keyed_table import KeyedTable
+from lotline.sources.tables import Source
 from lotline.streaming.feed import read_changes
 from lotline.streaming.runner import run
 from lotline.workspace import checkpoint, in_parallel, new_folder
@@ -44,8 +45,9 @@ class _StoredMedians:
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Move every changed listing out of its old band and into its new one."""
         old = checkpoint(self.listings.read_touched(changes, up_to=batch))
-        new = checkpoint(latest(old.unionByName(changes), KEY, CHANGE_ORDER))
-        moves = old.selectExpr(*_CELL, "-1L AS n").unionByName(new.selectExpr(*_CELL, "1L AS n"))
+        new = checkpoint(newer_rows(old, changes, KEY, CHANGE_ORDER))
+        gone = old.join(new, list(KEY), "semi")
+        moves = gone.selectExpr(*_CELL, "-1L AS n").unionByName(new.selectExpr(*_CELL, "1L AS n"))
         in_parallel(
             self.spark,
             lambda: self.listings.upsert(new, batch + 1),
@@ -54,8 +56,8 @@ class _StoredMedians:
 
     def _publish(self, entries: DataFrame, number: int) -> None:
         counts = entries.where(all_present(_CELL)).groupBy(*_CELL).agg(F.sum("n").alias("n"))
-        self.counts.replace(counts.where("n > 0"), number)
-        self.medians.replace(_medians(self.counts.read(up_to=number)), number)
+        self.counts.replace(counts.where("n > 0"), number, n_parts=1)
+        self.medians.replace(_medians(self.counts.read(up_to=number)), number, n_parts=1)
 
 
 def _banded(listings: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def _medians(counts: DataFrame) -> DataFrame:
 
 
 def stream_group_medians(
-    spark: SparkSession, source: str, destination: str | None = None, *, every: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep ``group_medians``, the median price by beds and baths, current to within 1%."""
     destination = destination or new_folder(spark, "stream_group_medians")
@@ -86,5 +88,5 @@ def stream_group_medians(
     if not stored.medians.versions():
         stored.start_from(_banded(as_unchanged(read_prices(spark, source))))
     changes = _banded(parse_fields(read_changes(spark, source, *ROOMS, "price")))
-    run(spark, changes.writeStream.foreachBatch(stored.apply), destination, every)
+    run(changes, stored.apply, destination, every)
     return stored.medians.read()

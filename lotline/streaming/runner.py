@@ -1,14 +1,16 @@
 """Starting streams over the input tables, and the sinks that they share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from lotline import filesystem, settings
+from lotline.errors import InputError
 from lotline.sources.keyed_table import KeyedTable
-from lotline.sources.tables import InputError, needed_types, table_path
+from lotline.sources.tables import TABLE_TYPES, Source, is_parquet, needed_types, table_path
 from lotline.sources.types import conform
+from lotline.workspace import small_table, staging_scope
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,28 +21,55 @@ _STATE_STORE = {
 }
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes in new files ``spark.lotline.batchBytes`` at a time."""
-    return spark.readStream.option("maxBytesPerTrigger", settings.batch_bytes(spark))
-
-
 def read_stream(
-    spark: SparkSession, source: str, name: str, columns: Sequence[str] | None = None
+    spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """An input table as a stream of its Parquet files."""
+    """An input table as a stream of its Parquet files, ``spark.lotline.batchBytes`` at a time.
+
+    Until the first file has arrived, the columns are taken to have their declared types.
+    """
     path = table_path(spark, source, name)
-    if not path.endswith(".parquet"):
+    is_folder = filesystem.is_folder(spark, path)
+    if not is_parquet(spark, path) and not (is_folder and not filesystem.names_in(spark, path)):
         raise InputError(f"Input '{name}' must be Parquet to be read as a stream.")
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = ", ".join(f"{column} {kind}" for column, kind in TABLE_TYPES[name].items())
     # A file stream takes a folder or a pattern, so a single file is named as a pattern.
-    pattern = path if filesystem.is_folder(spark, path) else f"{source}/{{{name}.parquet}}"
-    stream = file_stream(spark).schema(spark.read.parquet(path).schema).parquet(pattern)
+    folder, slash, file = path.rpartition("/")
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.batch_bytes(spark))
+    stream = reader.schema(schema).parquet(path if is_folder else f"{folder}{slash}{{{file}}}")
     return conform(stream, needed_types(name, columns, stream.columns))
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, destination: str, every: str | None) -> None:
-    """Run a stream until it has caught up or, given an interval, until it is stopped."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{destination}/checkpoint")
+def clock(spark: SparkSession) -> DataFrame:
+    """A stream that only numbers micro-batches: one for each trigger."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
+def run(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], destination: str, every: str | None
+) -> None:
+    """Handle each micro-batch until the stream has caught up or, given an interval, is stopped.
+
+    After a stop the last batch may come again, under the same number. ``handle`` has to compute
+    it exactly once each time, or the stream's state would not see it.
+    """
+
+    def in_own_scope(batch: DataFrame, number: int) -> None:
+        with staging_scope(batch.sparkSession):
+            handle(batch, number)
+
+    spark = stream.sparkSession
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(in_own_scope)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .option("checkpointLocation", f"{destination}/checkpoint")
+    )
     # A stream copies the session's settings as it starts, so the caller's are put back at once.
     unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
     try:
@@ -56,30 +85,15 @@ def run(spark: SparkSession, writer: DataStreamWriter, destination: str, every:
         query.stop()
 
 
-def append_rows(
-    rows: DataFrame, destination: str, name: str, every: str | None, by: Sequence[str] = ()
-) -> DataFrame:
-    """Append a stream exactly once to the Parquet table ``name``, and return that table."""
-    spark, path = rows.sparkSession, f"{destination}/{name}"
-    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(list(by))
-    run(spark, writer, destination, every)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def upsert_rows(
-    rows: DataFrame, destination: str, name: str, every: str | None, keys: Sequence[str]
-) -> DataFrame:
-    """Keep the ``KeyedTable`` called ``name`` equal to a streaming aggregation, and return it.
-
-    Each micro-batch writes only the rows that it changed.
-    """
-    table = KeyedTable(rows.sparkSession, f"{destination}/{name}", keys)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table to which each micro-batch has written its folder ``batch=<number>``, if any has."""
+    empty = small_table(spark, [], schema)
+    if not filesystem.exists(spark, path):
+        return empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
-    def write(batch: DataFrame, number: int) -> None:
-        if not table.upsert(batch, number):
-            # The rows were stored before a stop, but the stream's state still has to see them.
-            batch.write.format("noop").mode("overwrite").save()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(write)
-    run(rows.sparkSession, writer, destination, every)
-    return table.read()
+def read_stored(table: KeyedTable, schema: str, up_to: int | None = None) -> DataFrame:
+    """A table that micro-batches keep; it has no rows before the first of them."""
+    is_written = any(up_to is None or version.number <= up_to for version in table.versions())
+    return table.read(up_to) if is_written else small_table(table.spark, [], schema)

@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline import filesystem
 from lotline.operators.scaling import RobustColumnScaler, RobustColumnScalerModel
-from lotline.operators.split import split_weighted
+from lotline.operators.split import TEST, TRAIN, side, split_weighted
 from lotline.plans.cleaning.cleaner import Cleaner
 from lotline.plans.cleaning.locations import Locations
-from lotline.plans.columns import KEY, MODEL_COLUMNS, RAW_COLUMNS, SCALED
+from lotline.plans.columns import KEY, MODEL_COLUMNS, RAW_COLUMNS, SCALED, UNSCALED
 from lotline.plans.inputs import Inputs, read_inputs
 from lotline.plans.pricing.price_model import PriceModel
+from lotline.sources.tables import Source
 from lotline.streaming.feed import first_deliveries, read_changes
-from lotline.streaming.runner import append_rows
-from lotline.workspace import in_parallel, new_folder
+from lotline.streaming.runner import read_batches, run
+from lotline.workspace import in_parallel, new_folder, stage, store
+
+_PREPARED = ", ".join(
+    [
+        "change_id bigint, listing_id bigint, split string",
+        *(f"{name} {'int' if name in UNSCALED else 'double'}" for name in MODEL_COLUMNS),
+    ]
+)
+_PREDICTIONS = "change_id bigint, listing_id bigint, asking_price double, predicted_price double"
 
 
 def _fit_once(
-    spark: SparkSession, source: str, path: str, fit_and_save: Callable[[Inputs], Cleaner]
+    spark: SparkSession, source: Source, path: str, fit_and_save: Callable[[Inputs], Cleaner]
 ) -> Locations:
     """Fit unless an earlier run finished doing so, and return today's ZIP lookups."""
     if filesystem.is_complete(spark, path):
@@ -28,13 +37,13 @@ def _fit_once(
     return cleaner.locations
 
 
-def _read_offered_homes(spark: SparkSession, source: str) -> DataFrame:
+def _read_offered_homes(spark: SparkSession, source: Source) -> DataFrame:
     changes = read_changes(spark, source, *RAW_COLUMNS)
-    return changes.where("NOT is_removed").select("change_id", *KEY, *RAW_COLUMNS)
+    return first_deliveries(changes.where("NOT is_removed").select("change_id", *KEY, *RAW_COLUMNS))
 
 
 def stream_prepare_listings(
-    spark: SparkSession, source: str, destination: str | None = None, *, every: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Clean and scale each change, and append it to ``prepared/split=train`` or ``split=test``.
 
@@ -45,10 +54,10 @@ def stream_prepare_listings(
     fitted = f"{destination}/fitted"
 
     def fit_and_save(inputs: Inputs) -> Cleaner:
-        cleaner = Cleaner.fit(inputs)
+        cleaner, cleaned = Cleaner.fit_staged(inputs)
         scaler, _ = in_parallel(
             spark,
-            lambda: RobustColumnScaler(SCALED).fit(cleaner.transform(inputs.listings)),
+            lambda: RobustColumnScaler(SCALED).fit(cleaned),
             lambda: cleaner.save(spark, f"{fitted}/medians"),
         )
         scaler.write().overwrite().save(f"{fitted}/scaler")
@@ -57,13 +66,22 @@ def stream_prepare_listings(
     locations = _fit_once(spark, source, fitted, fit_and_save)
     cleaner = Cleaner.load(spark, f"{fitted}/medians", locations)
     scaler = RobustColumnScalerModel.load(f"{fitted}/scaler")
-    scaled = scaler.transform(cleaner.transform(_read_offered_homes(spark, source)))
-    rows = split_weighted(scaled, KEY).select("change_id", *KEY, "split", *MODEL_COLUMNS)
-    return append_rows(first_deliveries(rows), destination, "prepared", every, by=["split"])
+
+    def append(batch: DataFrame, number: int) -> None:
+        rows = split_weighted(scaler.transform(cleaner.transform(stage(batch, "changes"))), KEY)
+
+        def write(name: str) -> None:
+            path = f"{destination}/prepared/split={name}/batch={number}"
+            store(side(rows, name).select("change_id", *KEY, *MODEL_COLUMNS), path)
+
+        in_parallel(spark, lambda: write(TRAIN), lambda: write(TEST))
+
+    run(_read_offered_homes(spark, source), append, destination, every)
+    return read_batches(spark, f"{destination}/prepared", _PREPARED)
 
 
 def stream_price_scoring(
-    spark: SparkSession, source: str, destination: str | None = None, *, every: str | None = None
+    spark: SparkSession, source: Source, destination: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Predict a price for each change, and append it with the asking price to ``predictions``.
 
@@ -78,7 +96,11 @@ def stream_price_scoring(
         return trained.cleaner
 
     model = PriceModel.load(spark, path, _fit_once(spark, source, path, fit_and_save))
-    cleaned = first_deliveries(model.cleaner.transform(_read_offered_homes(spark, source)))
-    scored = model.predict(cleaned)
-    rows = scored.selectExpr("change_id", *KEY, "price AS asking_price", "predicted_price")
-    return append_rows(rows, destination, "predictions", every)
+
+    def append(batch: DataFrame, number: int) -> None:
+        scored = model.score(stage(batch, "changes"))
+        rows = scored.selectExpr("change_id", *KEY, "price AS asking_price", "predicted_price")
+        store(rows, f"{destination}/predictions/batch={number}")
+
+    run(_read_offered_homes(spark, source), append, destination, every)
+    return read_batches(spark, f"{destination}/predictions", _PREDICTIONS)

@@ -43,7 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The sample tables with 20,000 listings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set.")
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

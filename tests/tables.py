@@ -36,6 +36,24 @@ ODD_TEXTS = [
     None, "", " ", "NA", "NaN", "null", '36" doors', '"As is"', "a,b", "washer\\dryer", "ends\\",
     "one\ntwo", "one\r\ntwo", "lone\rreturn", "\n", "  padded  ", "#1 view", "Café 庭 🏡", '""',
 ]
+# Deliveries that share a name, lie deep, have names that Spark hides, or have no byte.
+SCATTERED_DELIVERIES = {
+    "day=1/a.csv": "listing_id,price\n1,900\n",
+    "day=2/a.csv": "listing_id,price\n2,$900\n",
+    "_b.csv": "\ufefflisting_id\r\n3\r\n3,too long\r\n",
+    "sub/a + 50% [x]/c.csv": "listing_id\n4",
+    "_late/d.csv": "listing_id\n5\n",
+    "nothing.csv": "",
+}
+
+
+def write_deliveries(source: Path, files: dict[str, str]) -> str:
+    """Add files, and a marker that is no delivery, to the delivery folder of ``source``."""
+    for name, content in {**files, "_SUCCESS": ""}.items():
+        path = source / "listing_files" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
+    return str(source)
 
 
 def arrow_table(name: str, rows) -> pa.Table:

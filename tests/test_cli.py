@@ -1,7 +1,8 @@
 """The command line and the shared workspace."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,14 +16,6 @@ def run(spark, *argv) -> int:
     return cli.run(spark, cli.parse_arguments([str(argument) for argument in argv]))
 
 
-def session_on(master: str, checkpoint_dir: str | None):
-    """A stand-in for a session of which only the settings are read."""
-    return SimpleNamespace(
-        conf={workspace.CHECKPOINT_DIR: checkpoint_dir},
-        sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None),
-    )
-
-
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.parse_arguments(["--help"])
@@ -30,11 +23,13 @@ def test_help_lists_every_job(capsys):
 
 
 def test_options_reach_the_job_and_staged_tables_are_removed(spark, awkward, tmp_path):
+    scratch = Path(workspace.shared_root(spark), "lotline")
+    before = set(scratch.glob("staged*/*"))
     options = ("--option", "test_fraction=0.5", "--option", "price_rule=global_median")
     assert run(spark, "prepare_flat", awkward, tmp_path, *options) == 0
     report = read_json(spark, f"{tmp_path}/run_report")
     assert report["n_test"] - report["n_train"] in (0, 1)
-    assert not list(Path(workspace.shared_root(spark), "lotline", "staged").iterdir())
+    assert set(scratch.glob("staged*/*")) == before
 
 
 def test_a_report_can_be_written_out(spark, awkward, tmp_path):
@@ -55,8 +50,33 @@ def test_wrong_arguments_are_refused(line):
         cli.parse_arguments(line.split())
 
 
-def test_only_a_single_machine_falls_back_to_a_temporary_folder():
-    assert workspace.shared_root(session_on("yarn", "hdfs:///scratch/")) == "hdfs:///scratch"
-    assert Path(workspace.shared_root(session_on("local[2]", None))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_root(session_on("yarn", None))
+def test_inputs_can_be_named_and_described(spark, tmp_path):
+    (tmp_path / "homes.txt").write_text("prev_sold_date\n07/04/2019\nnone,too long\n2019-07-04\n")
+    described = ("--input", f"listings={tmp_path}/homes.txt", "--number-rows", "--date-format")
+    folders = ("--quarantine", tmp_path / "aside", "--result", tmp_path / "dates")
+    assert run(spark, "sale_date_parts", tmp_path, *described, "MM/dd/yyyy", *folders) == 0
+    assert sorted(spark.read.parquet(f"{tmp_path}/dates").collect()) == [(0, 1, 2019, 7), (2, 1, 0, 0)]
+
+
+def test_a_job_removes_only_its_own_staged_tables(spark):
+    def staged_file() -> Path:
+        return Path(workspace.stage(spark.range(1), "one").inputFiles()[0].removeprefix("file://"))
+
+    with ThreadPoolExecutor(1) as other_job, workspace.staging_scope(spark):
+        ours, theirs = workspace.in_parallel(spark, staged_file)[0], other_job.submit(staged_file)
+        assert ours.exists() and theirs.result().exists()
+    assert not ours.exists() and theirs.result().exists()
+
+
+def test_only_a_single_machine_falls_back_to_its_own_disk(spark):
+    def root_on(master: str, checkpoint_dir: str | None) -> str:
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        conf = {workspace.CHECKPOINT_DIR: checkpoint_dir}
+        session = Mock(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+        return workspace.shared_root(session)
+
+    assert root_on("yarn", "hdfs:///scratch/") == "hdfs:///scratch"
+    assert Path(root_on("local[2]", None).removeprefix("file:")).is_dir()
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            root_on(master, None)

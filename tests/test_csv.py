@@ -10,11 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lotline import filesystem
+from lotline.errors import InputError
 from lotline.plans.files import exports, imports
-from lotline.sources.csv_files import read_csv, read_csv_text, read_written_csv, write_csv
+from lotline.sources.csv_files import read_written_csv, write_csv
+from lotline.sources.csv_tables import CsvTable, read_csv
 from lotline.sources.deliveries import lines_of_contents, split_records, typed_records
-from lotline.sources.positions import number_rows
-from lotline.sources.tables import read_table
+from lotline.sources.tables import InputFiles, read_table
 from lotline.workspace import small_table
 from tests import tables
 from tests.support import assert_same_rows, configured, stated_rows
@@ -70,7 +72,7 @@ def test_each_file_of_a_table_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "marked.csv").write_bytes('\ufeffname,zip\r\n"two\nlines ""é""",602.0\r\n'.encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"\nzip\n603\n\n60x\n"))
     (tmp_path / "nothing.csv").write_bytes(b"")
-    found = read_csv(spark, str(tmp_path), {"zip": "bigint", "name": "string"})
+    found = read_csv(spark, str(tmp_path), {"zip": "bigint", "name": "string"}, multi_line=True)
     expected = [(601, None), (602, 'two\nlines "é"'), (603, None), (None, None)]
     assert_same_rows(found.collect(), expected)
 
@@ -86,17 +88,58 @@ def test_a_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_pat
     for name, values in (("a.csv", range(3000)), ("b.csv", range(3000, 3010))):
         (tmp_path / name).write_text("n\n" + "".join(f"{value}\n" for value in values))
     with configured(spark, SMALL_SPLITS):
-        texts = read_csv_text(spark, str(tmp_path))
-        assert texts.rdd.getNumPartitions() > 5
-        numbered = number_rows(texts, "number").select("n", "number").collect()
+        table = CsvTable.open(spark, str(tmp_path))
+        assert table.lines.rdd.getNumPartitions() > 5
+        numbered = table.read({"n": "string"}).collect()
     assert_same_rows(numbered, [(str(value), value) for value in range(3010)])
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_broken_records_stop_the_read_or_are_set_aside(spark, tmp_path, multi_line):
+    broken = {10: '10,"stray', 500: "500", 700: "700,x,extra"}
+    lines = [broken.get(number, f"{number},x") for number in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join(["n,text", *lines]))
+    with configured(spark, SMALL_SPLITS):
+        table = CsvTable.open(spark, f"{tmp_path}/a.csv", multi_line=multi_line)
+        assert multi_line or table.lines.rdd.getNumPartitions() > 5
+        with pytest.raises(InputError, match="3 malformed records.*unclosed_quote"):
+            table.read({"n": "bigint"})
+        loaded = table.read({"n": "bigint"}, f"{tmp_path}/aside").collect()
+    assert_same_rows(loaded, [(number, number) for number in range(3000) if number not in broken])
+    assert dict(spark.read.parquet(f"{tmp_path}/aside")["record_number", "line"].collect()) == broken
+
+
+def test_written_line_breaks_are_read_as_part_of_their_field(spark, tmp_path):
+    runs = itertools.product(["", *'a,"\r\n'], repeat=4)
+    rows = [(text, text) for text in {"".join(run) for run in runs} if text]
+    write_csv(small_table(spark, rows, "a string, z string"), str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path), multi_line=True).collect(), rows)
+
+
+@pytest.mark.parametrize("can_join", [True, False])
+def test_a_single_file_is_joined_from_parts_where_possible(spark, tmp_path, monkeypatch, can_join):
+    assert filesystem.can_concatenate(spark, str(tmp_path))
+    monkeypatch.setattr(filesystem, "can_concatenate", lambda *_: can_join)
+    write_csv(spark.range(0, 1000, numPartitions=7), str(tmp_path), single_file=True)
+    marker, file = sorted(path for path in tmp_path.iterdir() if path.suffix != ".crc")
+    header, *lines = file.read_text().splitlines()
+    assert (marker.name, header, sorted(map(int, lines))) == ("_SUCCESS", "id", list(range(1000)))
+
+
+def test_every_file_of_a_delivery_folder_is_read_apart(spark, tmp_path):
+    source = tables.write_deliveries(tmp_path, tables.SCATTERED_DELIVERIES)
+    records = imports.csv_scan(spark, source).collect()
+    assert sorted(row.listing_id for row in records) == [1, 2, 3, 4, 5]
+    assert len({row.file_id for row in records}) == 5
+    prices = imports.csv_infer_types(spark, source).where("column_name = 'price'").collect()
+    assert sorted(row.inferred_type for row in prices) == ["integer", "string"]
+
+
 def test_parquet_columns_of_other_types_are_converted_and_rows_numbered(spark, tmp_path):
     rows, schema = [(601.0, 3, 2.5e7), (601.5, None, None)], "zip_code float, bed int, price double"
     small_table(spark, rows, schema).write.parquet(f"{tmp_path}/listings.parquet")
     columns = ["listing_id", "zip_code", "bed", "price"]
-    found = read_table(spark, str(tmp_path), "listings", columns, row_number="listing_id")
+    found = read_table(spark, InputFiles(str(tmp_path), number_rows=True), "listings", columns)
     assert_same_rows(found.collect(), [(0, 601, 3.0, "2.5E7"), (1, None, None, None)])
 
 

@@ -105,6 +105,7 @@ def test_other_spellings_and_impossible_dates_are_null(check):
 
 def test_a_date_pattern_can_be_named(check):
     expected = {"03/15/2019": date(2019, 3, 15), "2019-03-15": None, "03/15/2019 or so": None}
+    expected |= dict.fromkeys(["3/15/2019", "02/30/2019", "01/01/0000", "01/01/+02019", "01/01/19"])
     check(lambda column: parse_date(column, "MM/dd/yyyy"), expected)
 
 

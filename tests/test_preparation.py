@@ -11,11 +11,15 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
+from lotline.errors import InputError
+from lotline.plans.cleaning.jobs import clean_csv_files
 from lotline.plans.columns import MODEL_COLUMNS, SCALED, UNSCALED
+from lotline.plans.features.scaling import robust_fit, standard_fit
 from lotline.plans.preparation import jobs
+from lotline.plans.pricing.linear import price_linear_model
 from lotline.plans.quality.validation import validate_inputs
 from lotline.sources.reports import read_json
-from lotline.sources.tables import InputError
+from lotline.sources.tables import InputFiles
 from tests import tables
 from tests.support import assert_matches_statement, assert_near_rank, assert_same_rows, stated_rows
 
@@ -153,7 +157,7 @@ def test_without_leakage_a_test_row_changes_no_other(spark, awkward, tmp_path):
 
 
 def test_csv_inputs_give_the_result_of_the_same_tables(spark, tmp_path):
-    result = jobs.prepare_flat(spark, write_as_csv(tmp_path))
+    result = jobs.prepare_flat(spark, write_as_csv(tmp_path), multi_line=True)
     rows = tables.awkward_tables()
     for listing in rows["listings"]:
         listing["prev_sold_date"] = listing["prev_sold_date"] or None
@@ -162,7 +166,7 @@ def test_csv_inputs_give_the_result_of_the_same_tables(spark, tmp_path):
 
 
 def test_listings_without_ids_can_be_numbered(spark, awkward, tmp_path):
-    source = write_as_csv(tmp_path, drop_ids=True)
+    source = InputFiles(write_as_csv(tmp_path, drop_ids=True), multi_line=True)
     with pytest.raises(InputError, match="listing_id"):
         jobs.prepare_flat(spark, source)
     result = jobs.prepare_flat(spark, source, number_rows=True, test_fraction=0.5).collect()
@@ -172,6 +176,53 @@ def test_listings_without_ids_can_be_numbered(spark, awkward, tmp_path):
     assert len(side_rows(result, "test")) == math.ceil(len(result) / 2)
 
 
+@pytest.fixture
+def users_files(tmp_path) -> dict[str, str]:
+    """Made-up inputs with names of their own, no ids, US dates, and a last part that is broken."""
+    header = "price,bed,bath,acre_lot,zip_code,house_size,prev_sold_date\n"
+    twice = "50,3,1,3,602,30, 12/31/0001\n"
+    contents = {
+        "raw/homes/1.csv": header + '"$1,000",2,1,1,00601,10,07/04/2019\n3000,2,1,9,999,10,\n',
+        "raw/homes/2.csv": header + "NA,2,1,,601.0,20,2019-07-04\n" + twice * 2,
+        "raw/homes/3.csv": header + '"5,2,1,1,601,10,\n',
+        "raw/chain-locations.csv": "name,zip\nMain St,601\n",
+        "geo/us.txt": "zip,lat,lng\n00601,18,-66\n00602,19,-67\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    names = ("raw/homes", "raw/chain-locations.csv", "geo/us.txt")
+    return {table: f"{tmp_path}/{name}" for table, name in zip(INPUTS, names, strict=True)}
+
+
+def test_a_malformed_record_stops_the_run_before_it_writes(spark, users_files, tmp_path):
+    with pytest.raises(InputError, match="1 malformed records"):
+        jobs.prepare_flat(spark, InputFiles(paths=users_files, number_rows=True), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_every_kind_of_job_takes_files_as_users_have_them(spark, users_files, tmp_path):
+    options = {"date_format": "MM/dd/yyyy", "quarantine": f"{tmp_path}/aside"}
+    cleaned = clean_csv_files(spark, *users_files.values(), f"{tmp_path}/clean", **options)
+    shown = ("record_number", "acre_lot", "is_near_store", "is_sold", "year_sold", "month_sold")
+    assert sorted(cleaned.select(*shown, "price").collect()) == [
+        (0, 1.0, 1, 1, 2019, 7, 1000.0),
+        (2, 3.0, 1, 1, 0, 0, 2000.0),
+        (3, 3.0, 0, 1, 1, 12, 50.0),
+        (4, 3.0, 0, 1, 1, 12, 50.0),
+    ]
+    source = InputFiles(paths=users_files, number_rows=True, **options)
+    faults = validate_inputs(spark, source).where("n_failed > 0")
+    assert faults.collect() == [("listing_zip_unknown", 5, 1, False)]
+    assert robust_fit(spark, source).where("feature = 'house_size'").first().q50 == 25
+    assert standard_fit(spark, source).where("feature = 'acre_lot'").first().deviation == 1
+    assert price_linear_model(spark, source).first().n_rows == 3
+    prepared = jobs.prepare_flat(spark, source, f"{tmp_path}/out")
+    assert dict(prepared["listing_id", "year_sold"].collect()) == {0: 2019, 2: 0, 3: 1, 4: 1}
+    report = read_json(spark, f"{tmp_path}/out/run_report")
+    assert (report["n_loaded"], report["n_malformed"]) == (5, 1)
+
+
 @pytest.mark.parametrize("job", [jobs.prepare_flat, jobs.prepare_vector, validate_inputs])
 def test_everything_missing_is_named_at_once(spark, tmp_path, job):
     listings = tables.arrow_table("listings", []).drop_columns(["bath", "remarks"])

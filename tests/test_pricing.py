@@ -8,13 +8,13 @@ from lotline.models.least_squares import LinearModel
 from lotline.plans.cleaning.locations import Locations
 from lotline.plans.columns import PREDICTORS
 from lotline.plans.inputs import read_inputs
-from lotline.plans.market.premiums import store_premium_adjusted
+from lotline.plans.market.premiums import store_premium_adjusted, store_premium_interval
 from lotline.plans.pricing import linear, predictions
 from lotline.plans.pricing.price_model import PriceModel
 from lotline.sources.reports import read_json
 from lotline.workspace import in_parallel
 from tests import tables
-from tests.support import assert_same_rows, stated_rows
+from tests.support import assert_same_rows, configured, stated_rows
 
 
 def training_arrays(source: str, name: str = "clean_listings") -> tuple[np.ndarray, np.ndarray]:
@@ -187,3 +187,56 @@ def test_explanations_add_up_to_the_prediction(spark, source):
     totals = predictions.store_premium_by_zip(spark, source)["zip_code", "total_premium"].collect()
     near = rows.query("is_near_store == 1")
     assert dict(totals) == pytest.approx(near.groupby("zip_code").store_premium.sum().to_dict())
+
+
+def test_cross_validation_beats_a_constant_on_unseen_zips(spark, sample, tmp_path):
+    rows = predictions.price_cross_validation(spark, sample, str(tmp_path)).toPandas()
+    priced = [row for row in stated_rows(sample, "clean_listings") if not row["price_imputed"]]
+    assert sorted(rows.listing_id) == sorted(row["listing_id"] for row in priced)
+    zips = rows.drop_duplicates(["zip_code", "fold"])
+    assert zips.zip_code.is_unique
+    assert (abs(zips.fold.value_counts()[[1, 2, 3, 4, 5]] - len(zips) / 5) < 2 * len(zips) ** 0.5).all()
+    errors = np.abs(np.log(rows.predicted_price / rows.price))
+    assert errors.median() < 0.6 * np.abs(np.log(rows.price.median() / rows.price)).median()
+    report = spark.read.parquet(f"{tmp_path}/fold_report").orderBy("fold").toPandas()
+    assert list(report.model_error) == pytest.approx(list(errors.groupby(rows.fold).median()))
+    assert (report.model_error < report.baseline_error).all()
+
+
+def test_a_folds_own_prices_do_not_reach_its_predictions(spark, awkward, tmp_path):
+    before = predictions.price_cross_validation(spark, awkward).where("fold = 2")
+    prices, rows = dict(before["listing_id", "price"].collect()), tables.awkward_tables()
+    for listing in rows["listings"]:
+        if listing["listing_id"] in prices:
+            listing["price"] = str(2 * prices[listing["listing_id"]])
+    after = predictions.price_cross_validation(spark, tables.write_source(tmp_path, **rows))
+    sides = (df.where("fold = 2")["listing_id", "predicted_price"] for df in (before, after))
+    assert prices
+    assert_same_rows(*(df.collect() for df in sides))
+
+
+def test_a_lone_zip_has_no_prediction_and_no_interval(spark, tmp_path):
+    source = tables.write_source(
+        tmp_path,
+        listings=[{"listing_id": 1, "price": "9", "zip_code": 601, "house_size": 900.0}],
+        zip_coords=[{"zip": 601, "lat": 18.25, "lng": -66.75}],
+    )
+    assert predictions.price_cross_validation(spark, source).first()[3:] == (9.0, None)
+    assert store_premium_interval(spark, source).collect() == [(0, 1, None, None, None)]
+
+
+def test_the_premium_interval_is_that_of_resampling_rows(spark, source):
+    homes = pd.DataFrame(stated_rows(source, "located_listings")).dropna(subset=["zip_code", "price"])
+    rng, n_zips, middles, resampled = np.random.default_rng(0), [], [], []
+    for _, side in sorted(homes.sort_values("price").groupby("is_near_store"), reverse=True):
+        zip_of, prices = side.groupby("zip_code").ngroup().to_numpy(), side.price.to_numpy()
+        n_zips.append(n := zip_of.max() + 1)
+        middles.append(np.median(prices))
+        weights = (np.bincount(rng.integers(n, size=n), minlength=n) for _ in range(5000))
+        resampled.append([np.median(prices.repeat(weight[zip_of])) for weight in weights])
+    limits = np.quantile(np.divide(*resampled), [0.01, 0.04, 0.96, 0.99]) * ([0.998, 1.002] * 2)
+    found = store_premium_interval(spark, source).first()
+    assert found[:3] == (*n_zips, pytest.approx(middles[0] / middles[1]))
+    assert limits[0] <= found.ratio_low <= limits[1] and limits[2] <= found.ratio_high <= limits[3]
+    with configured(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert store_premium_interval(spark, source).first() == found

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline import settings
-from lotline.operators.split import TEST, side, split_exact, split_weighted
+from lotline.operators.split import TEST, side, split_exact, split_latest, split_weighted
 from lotline.plans.features import splits
 from tests.support import configured, physical_plan
 
@@ -73,3 +73,11 @@ def test_no_kind_of_listing_is_favoured(spark, sample, job):
         groups = rows.withColumn("kind", F.expr(kind)).groupBy("kind")
         for _, n, n_test in groups.agg(F.count("*"), F.expr("count_if(split = 'test')")).collect():
             assert n < 100 or abs(n_test - n / 5) <= 2 * math.sqrt(n)
+
+
+@pytest.mark.parametrize("n_dated", [0, 20, 21, 22, 101])
+def test_the_latest_fifth_is_cut_inside_a_common_date(spark, either_plan, n_dated):
+    date = f"if(id < {n_dated}, date_add(DATE '2020-01-01', int(id = 0)), NULL) AS sold"
+    split = split_latest(spark.range(101).selectExpr("id", date), "sold", "id").collect()
+    latest_first = [0, *range(n_dated - 1, 0, -1)][:n_dated]
+    assert {row.id for row in split if row.split == "test"} == set(latest_first[:21])

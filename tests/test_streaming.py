@@ -77,10 +77,41 @@ def test_deliveries_are_loaded_quarantined_and_logged_once(spark, awkward, tmp_p
 
 def test_a_folder_of_deliveries_is_logged_like_their_table(spark, awkward, awkward_folder):
     log = stream_csv_ingest(spark, awkward_folder).drop("file_id")
-    # Spark's file source passes over files without a single byte.
-    seen = {path.name for path in Path(awkward_folder).glob("*/*") if path.stat().st_size}
     expected = [[*row.values()][1:] for row in stated_rows(awkward, "stream_csv_ingest")]
-    assert_same_rows(log.collect(), [row for row in expected if row[0] in seen])
+    assert_same_rows(log.collect(), expected)
+
+
+def test_scattered_deliveries_are_each_logged_once(spark, tmp_path):
+    source, destination = tables.write_deliveries(tmp_path / "source", {}), tmp_path / "out"
+    assert stream_csv_ingest(spark, source, str(destination)).collect() == []
+    files = list(tables.SCATTERED_DELIVERIES.items())
+    for arrived, is_stopped in [(files[:1], False), (files[2:3], True), (files, False), ([], False)]:
+        tables.write_deliveries(Path(source), dict(arrived))
+        log = stream_csv_ingest(spark, source, str(destination)).collect()
+        if is_stopped:
+            forget_last_commit(destination)
+    expected = [(name, int(bool(content)), int(name == "_b.csv"), 0) for name, content in files]
+    assert_same_rows([row[1:] for row in log], expected)
+    assert len({row.file_id for row in log}) == len(files)
+    records = spark.read.parquet(f"{destination}/records").collect()
+    assert sorted(row.listing_id for row in records) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize(
+    "job", [stream_csv_ingest, stream_daily_counts, stream_listings_upsert, stream_prepare_listings]
+)
+def test_a_stream_can_start_before_its_first_file(spark, awkward, tmp_path, job):
+    rows, source = tables.awkward_tables(), tmp_path / "source"
+    feeds = ("listing_changes", "listing_files")
+    for feed in feeds:
+        (source / f"{feed}.parquet").mkdir(parents=True)
+    before = job(spark, tables.write_source(source, **rows), f"{tmp_path}/out")
+    assert before.collect() == []
+    for feed in feeds:
+        tables.add_part(source, feed, rows[feed])
+    after = job(spark, str(source), f"{tmp_path}/out")
+    assert after.dtypes == before.dtypes
+    assert_matches_statement(after, awkward, job.__name__)
 
 
 def test_a_running_stream_picks_up_new_files(spark, awkward, tmp_path):

@@ -1,5 +1,7 @@
 """Stored tables: merging again, merging out of order, and stopping half way."""
 
+from pathlib import Path
+
 import pytest
 
 from lotline.plans.updates import jobs
@@ -35,6 +37,18 @@ def test_upserts_and_deletes_survive_compaction(spark, table, either_plan):
     assert dict(table.read(up_to=1).collect()) == {1: "a", 2: "b", 3: "b"}
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_part(spark, table, large_data_plans):
+    expected = dict.fromkeys(range(400), "old")
+    table.upsert(changes(spark, expected))
+    for value in ("a", "b", "c", None):
+        table.upsert(changes(spark, {7: value}))
+    n_written = [spark.read.parquet(version.path).count() for version in table.versions()]
+    assert n_written[:3] + n_written[4:] == [400, 1, 1, 1] and 1 < n_written[3] < 40
+    files = table.read_touched(changes(spark, {7: ""})).inputFiles()
+    assert len({Path(file).parent.name for file in files}) == 1
+    assert dict(table.read().collect()) == {key: "old" for key in expected if key != 7}
+
+
 def test_a_numbered_write_happens_once(spark, table):
     assert table.upsert(changes(spark, {1: "first"}), 4)
     assert not table.upsert(changes(spark, {1: "again"}), 4)
@@ -64,6 +78,8 @@ def test_merging_in_parts_and_again_equals_merging_once(spark, awkward, tmp_path
         source = tables.write_source(tmp_path / f"part{index}", **rows | {feed: part})
         merged = job(spark, source, f"{tmp_path}/stored")
     assert_matches_statement(merged, awkward, job.__name__)
+    *_, second_merge, repeated_merge = sorted(tmp_path.glob("stored/*/*"))
+    assert list(second_merge.rglob("*.parquet")) and not list(repeated_merge.rglob("*.parquet"))
 
 
 def test_the_refreshed_table_equals_a_full_rebuild(spark, awkward, tmp_path):
