@@ -7,12 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays take about thirty times the size of their text.
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of a few megabytes each, which bound the memory that a task needs."""
-    return slices(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES)
+    """Consecutive slices of a few megabytes each, which bound the memory that a task needs.
+
+    What Arrow has freed is handed back after each, or a reused worker would keep it for good.
+    """
+    for part in slices(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

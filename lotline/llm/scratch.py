@@ -1,4 +1,4 @@
-"""Keeping the disk use of a many-step job near that of its largest step."""
+"""Keeping the disk and memory of a many-step job near those of its largest step."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,31 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.workspace import stage
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # A query's shuffle files go when it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held on both sides, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Writers buffer a whole row group, and rows of text or tokens are wide.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Use sparing settings for the length of a block, except where the session has its own."""
+    unset = [key for key in _LEAN_SETTINGS if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, _LEAN_SETTINGS[key])
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def settle(df: DataFrame, label: str) -> DataFrame:
     """Write a step's result to shared storage, where it outlives any executor, and read it back."""
-    with releasing_shuffles(df.sparkSession):
+    with lean_settings(df.sparkSession):
         return stage(df, label, **_PARQUET_OPTIONS)
 
 
 def write_step(df: DataFrame, path: str) -> DataFrame:
     """``settle`` into a new folder of the caller's choice, which is there to stay."""
-    with releasing_shuffles(df.sparkSession):
+    with lean_settings(df.sparkSession):
         df.write.options(**_PARQUET_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

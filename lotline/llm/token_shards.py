@@ -24,7 +24,7 @@ from lotline import filesystem
 from lotline.llm.arrays import bounds_of
 from lotline.llm.feistel import permute
 from lotline.llm.frames import document_id
-from lotline.llm.scratch import releasing_shuffles, settle
+from lotline.llm.scratch import lean_settings, settle
 from lotline.llm.skew import STRETCH, stretch_starts, with_stretch_offsets
 from lotline.llm.tokens import cut_ids, tokenize
 from lotline.operators.lookup import Lookup
@@ -86,7 +86,7 @@ def write_token_shards(
     fragments = _fragments(starts.attach(stream), layout.sequence_length)
     shards = range(math.ceil(writer.n_sequences / layout.shard_sequences))
     per_wave = max(math.ceil(len(shards) / waves), 1)
-    with releasing_shuffles(spark):
+    with lean_settings(spark):
         for first in shards[::per_wave] or [0]:
             index = writer.write(fragments, shards[first : first + per_wave])
             index.write.parquet(f"{folder}/index", mode="append")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotline.llm.arrays import bounds_of, chunks
 from lotline.llm.frames import Carried, decodable_text, document_id
 from lotline.llm.pu_learning import SparseRows, fit_non_negative_risk, sigmoid
-from lotline.llm.scratch import settle
+from lotline.llm.scratch import lean_settings, settle
 from lotline.llm.terms import TermCounts
 from lotline.operators.lookup import Lookup
 
@@ -81,9 +81,10 @@ class ToxicityModel:
 
         drawn = _draw(texts, ids.where("is_toxic"), n_toxic, training.max_positives)
         positives = settle(drawn, "toxic_examples")
-        terms = _telling_terms(positives, texts, prior, training)
         unlabelled = _draw(texts, ids, n_docs, training.max_unlabelled)
-        examples = (_collect_features(sample, terms) for sample in (positives, unlabelled))
+        with lean_settings(docs.sparkSession):
+            terms = _telling_terms(positives, texts, prior, training)
+            examples = [_collect_features(sample, terms) for sample in (positives, unlabelled)]
         return cls(terms, fit_non_negative_risk(*examples, len(terms), prior, training.penalty))
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:

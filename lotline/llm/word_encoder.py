@@ -85,7 +85,10 @@ class WordEncoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the other way round would hash the whole cache for every chunk.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
         new = np.flatnonzero(places < 0)
         is_plain = np.array(pc.match_substring_regex(words.take(new), r"^ \pL+$")) & self._by_word
         for chosen, encode in ((is_plain, self._encode_joined), (~is_plain, self._encode_each)):
