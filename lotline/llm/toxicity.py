@@ -146,20 +146,24 @@ def _term_uses(texts: DataFrame, terms: Sequence[str] | None = None) -> DataFram
     """The ``uses`` and ``documents`` of the given terms, or of all."""
     vocabulary = None if terms is None else pa.array(terms, pa.string())
 
-    def tally(chunk: pa.Array) -> pa.Table:
-        found = TermCounts.of(chunk, vocabulary)
-        uses = np.bincount(found.terms, np.minimum(found.counts, _USES_PER_DOCUMENT)).astype(int)
-        used = np.flatnonzero(uses)
-        columns = [found.vocabulary.take(used), uses[used], np.bincount(found.terms)[used]]
-        return pa.table(columns, ["term", "uses", "documents"])
+    def tally(found: TermCounts) -> np.ndarray:
+        weights = (np.minimum(found.counts, _USES_PER_DOCUMENT), None)
+        return np.array([np.bincount(found.terms, x, len(found.vocabulary)) for x in weights], int)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                yield from tally(batch["text"][part]).to_batches()
+    def listed(spellings: pa.Array, tallies: np.ndarray) -> pa.RecordBatch:
+        table = pa.record_batch([spellings, *tallies], ["term", "uses", "documents"])
+        return table.filter(tallies[0] > 0)
 
-    counted = texts.select("text").mapInArrow(count, "term string, uses long, documents long")
-    return counted.groupBy("term").agg(*(F.sum(x).alias(x) for x in ("uses", "documents")))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch["text"][part] for batch in batches for part in chunks(batch["text"]))
+        counted = (TermCounts.of(part, vocabulary) for part in parts)
+        if vocabulary is None:
+            yield from (listed(found.vocabulary, tally(found)) for found in counted)
+        else:
+            yield listed(vocabulary, sum(map(tally, counted), np.zeros((2, len(vocabulary)), int)))
+
+    tallies = texts.select("text").mapInArrow(count, "term string, uses long, documents long")
+    return tallies.groupBy("term").agg(*(F.sum(x).alias(x) for x in ("uses", "documents")))
 
 
 def _features(texts: pa.Array, terms: Sequence[str]) -> SparseRows:
