@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import Carried, document_id, whole_text
+from lotline.operators.changes import latest
 from lotline.operators.lookup import Lookup
 from lotline.workspace import stage
 
-_OUTLINE = ["length", "prefix_hash"]
+# Surviving groups set bits in so many longs, which bounds the broadcast at about 25 MB.
+_BITMAP_WORDS = 2**20
 
 
 def mark_exact_duplicates(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
@@ -23,25 +25,7 @@ def mark_exact_duplicates(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
     only decides how many texts reach the full comparison.
     """
     carried = Carried(docs, doc_id=document_id(), text=whole_text())
-    return carried.restore(_marked(carried.rows, prefix_chars), "keep_id", "group_size", "kept")
-
-
-def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
-    """One row for each distinct text: the one that is marked as kept, once even if it repeats."""
-    carried = Carried(docs, doc_id=document_id(), text=whole_text())
-    kept = _marked(carried.rows, prefix_chars).where("kept")
-    winners = kept.where("group_size > 1").dropDuplicates(["full_hash"])
-    return carried.restore(kept.where("group_size = 1").unionByName(winners))
-
-
-def _marked(rows: DataFrame, prefix_chars: int) -> DataFrame:
-    outlined = rows.withColumns(
-        {
-            "length": F.octet_length("text"),
-            "prefix_hash": F.xxhash64(F.substring("text", 1, prefix_chars)),
-        }
-    )
-    hashed = _with_full_hash(outlined, _shared_outlines(outlined))
+    hashed = _with_full_hash(carried.rows, prefix_chars)
     groups = (
         hashed.where("survives")
         .groupBy("full_hash")
@@ -54,27 +38,45 @@ def _marked(rows: DataFrame, prefix_chars: int) -> DataFrame:
         "group_size": F.coalesce("group_size", F.lit(1)),
         "kept": F.col("doc_id").eqNullSafe(keep_id),
     }
-    return Lookup(groups, ["full_hash"]).attach(hashed).withColumns(verdict)
+    marked = Lookup(groups, ["full_hash"]).attach(hashed).withColumns(verdict)
+    return carried.restore(marked, *verdict)
 
 
-def _shared_outlines(outlined: DataFrame) -> Lookup:
-    """The groups that survive the first two levels."""
-
-    def shared(rows: DataFrame, keys: list[str]) -> Lookup:
-        repeated = rows.groupBy(*keys).count().where("count > 1")
-        return Lookup(repeated.select(*keys, F.lit(True).alias("survives")), keys)
+def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
+    """One row for each distinct text: the one that is marked as kept, once even if it repeats.
 
-    outlines = stage(outlined.select(*_OUTLINE), "outlines")
-    return shared(shared(outlines, ["length"]).attach(outlines, "semi"), _OUTLINE)
+    Only the rows of surviving groups are shuffled.
+    """
+    carried = Carried(docs, doc_id=document_id(), text=whole_text())
+    hashed = _with_full_hash(carried.rows, prefix_chars).drop("text")
+    winners = latest(hashed.where("survives"), ["full_hash"], ["doc_id"])
+    return carried.restore(hashed.where("NOT survives").unionByName(winners))
 
 
-def _with_full_hash(outlined: DataFrame, survivors: Lookup) -> DataFrame:
-    """Add ``survives`` and ``full_hash``, which are null outside the surviving groups.
+def _with_full_hash(rows: DataFrame, prefix_chars: int) -> DataFrame:
+    """Add whether a row ``survives`` the first two levels and, if so, its ``full_hash``.
 
-    If the survivors are too many to broadcast, the join shuffles. Texts are then hashed ahead
-    of it, since hashing one in vain costs less than moving it.
+    Rows look themselves up in a bitmap, so no text moves. One that shares its bit with a
+    surviving group by chance is hashed in vain, which changes no result.
     """
-    digest = F.unhex(F.sha2("text", 256))
-    if not survivors.is_small:
-        outlined, digest = outlined.withColumn("digest", digest), F.col("digest")
-    return survivors.attach(outlined).withColumn("full_hash", F.when(F.col("survives"), digest))
+    length = F.octet_length("text").alias("length")
+    outline = F.xxhash64(length, F.substring("text", 1, prefix_chars)).alias("outline")
+    outlines = stage(rows.select(length, outline), "outlines")
+    lengths = Lookup(_shared(outlines, "length"), ["length"])
+    surviving = _shared(lengths.attach(outlines, "semi"), "outline")
+
+    word = F.pmod(F.shiftright("outline", 6), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(outline & 63))")
+    bitmap = stage(surviving.groupBy(word).agg(F.bit_or(bit).alias("bits")), "surviving")
+    return (
+        rows.select("*", outline)
+        .select("*", word)
+        .join(F.broadcast(bitmap), "word", "left")
+        .withColumn("survives", F.coalesce(bit.bitwiseAND(F.col("bits")) != 0, F.lit(False)))
+        .withColumn("full_hash", F.when(F.col("survives"), F.unhex(F.sha2("text", 256))))
+        .drop("outline", "word", "bits")
+    )
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where("count > 1").select(key)

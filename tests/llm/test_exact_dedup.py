@@ -39,6 +39,11 @@ def test_each_level_tells_texts_apart(spark, either_plan):
     assert_same_rows(kept.select("doc_id").collect(), {(case[2],) for case in CASES})
 
 
+def test_a_crowded_bitmap_changes_no_result(spark, sample, monkeypatch):
+    monkeypatch.setattr("lotline.llm.exact_dedup._BITMAP_WORDS", 1)
+    assert_matches_statement(exact_duplicates(spark, sample), sample, "exact_duplicates")
+
+
 def test_an_empty_table(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
 
