@@ -74,7 +74,8 @@ def mix_sources(
     own, also one that repeats or has no id.
     """
     working = {"doc_id": document_id(), "source": _source_name(), "size": _size_of(size)}
-    carried = Carried(docs, **working, text_hash=F.xxhash64(whole_text()))
+    text_hash = F.xxhash64(whole_text()) if "text" in docs.columns else F.lit(0)
+    carried = Carried(docs, **working, text_hash=text_hash)
     rows = carried.rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     supply = carried.rows.groupBy("source").agg(F.sum("size").alias("total"))
     shares = _shares(supply, weights, resolution)

@@ -88,8 +88,9 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """Give each document its slot in a stream in which the largest sources are damped."""
-    docs = read_documents(spark, source).select("doc_id", "source", "text")
-    return mix_sources(docs, damped_weights(docs)).drop("text", "epoch")
+    sizes = read_documents(spark, source).select("doc_id", "source", F.length("text").alias("size"))
+    docs, size = stage(sizes, "sizes"), F.col("size")
+    return mix_sources(docs, damped_weights(docs, size=size), size=size).drop("epoch")
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
