@@ -11,7 +11,7 @@ Test").
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import quoted
@@ -37,6 +37,8 @@ RULES = {
 # The multiples of the proposed cutoffs that the holdout tests.
 LADDER = (1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0)
 
+# In proposing cutoffs, losing a good document counts as much as keeping so many bad ones.
+_WORTH_OF_GOOD = 2
 _CUTOFF_STEPS = 200
 _TERMS_AT_ONCE = 4096
 
@@ -127,30 +129,33 @@ def _labelled(measured: DataFrame, labels: DataFrame, stratum: str) -> DataFrame
 
 
 def _proposed_cutoffs(labelled: DataFrame) -> dict[str, float]:
-    """For each rule, the cutoff above which bad documents outnumber good ones by the most.
+    """Take the best rule for the documents that are still unrejected, for as long as one gains.
 
-    Of equally good cutoffs the middle one is taken. A rule that gains nothing is left out.
+    A rule that would only catch what others already do is thus left out, with its mistakes.
     """
+    cutoffs: dict[str, float] = {}
+    while best := _best_cutoff(labelled.where(_severity(cutoffs) <= 1), list(cutoffs)):
+        cutoffs[best.rule] = best.cutoff / _CUTOFF_STEPS
+    return cutoffs
+
+
+def _best_cutoff(labelled: DataFrame, taken: list[str]) -> Row | None:
+    """The rule and step above which the most is gained; the middle one of equally good steps."""
     shares = labelled.select("is_good", *(F.expr(RULES[rule]).alias(rule) for rule in RULES))
     histogram = (
         shares.unpivot("is_good", list(RULES), "rule", "share")
         .groupBy("rule", F.ceil(F.col("share") * _CUTOFF_STEPS).alias("step"))
-        .agg(F.sum(F.when(F.col("is_good"), -1).otherwise(1)).alias("gain"))
+        .agg(F.sum(F.when(F.col("is_good"), -_WORTH_OF_GOOD).otherwise(1)).alias("gain"))
     )
     gains = (
-        histogram.where("step > 1")
+        histogram.where((F.col("step") > 1) & ~F.col("rule").isin(taken))
         .selectExpr("rule", "gain", "explode(sequence(1, step - 1)) AS cutoff")
         .groupBy("rule", "cutoff")
         .agg(F.sum("gain").alias("gain"))
     )
-    best = (
-        gains.where("gain > 0")
-        .groupBy("rule", "gain")
-        .agg(F.median("cutoff").alias("cutoff"))
-        .groupBy("rule")
-        .agg(F.max_by("cutoff", "gain") / _CUTOFF_STEPS)
-    )
-    return dict(sorted(best.collect()))
+    steps = F.sort_array(F.collect_list("cutoff")).alias("steps")
+    best = gains.where("gain > 0").groupBy("rule", "gain").agg(steps).orderBy(F.desc("gain"), "rule")
+    return best.selectExpr("rule", "steps[size(steps) div 2] AS cutoff").first()
 
 
 def _severity(cutoffs: Mapping[str, float]) -> Column:
