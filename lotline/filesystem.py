@@ -111,7 +111,8 @@ def appending_parts(spark: SparkSession, path: str) -> Iterator[str]:
     parts = [at(f"_parts/{name}") for name in names_in(spark, f"{path}/_parts", "part-*")]
     head, whole = at("_parts/head"), at("_parts/whole")
     pieces = [head, *(part for part in parts if system.getFileStatus(part).getLen())]
-    sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(pieces))
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    sources = spark.sparkContext._gateway.new_array(path_class, len(pieces))
     sources[:] = pieces
     system.rename(at(target), head)
     _unchecked(system).createNewFile(whole)

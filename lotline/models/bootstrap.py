@@ -69,7 +69,8 @@ def _weigher(block_draws: np.ndarray, seed: tuple[int, ...]) -> Callable:
         counts[clusters.searchsorted(entries["cluster"].to_numpy()), columns] = entries["n"]
         rng, totals = np.random.default_rng([*seed, block + 1]), []
         for first in range(0, block_draws.shape[1], at_once):
-            draws = (rng.integers(len(clusters), size=n) for n in block_draws[block, first:][:at_once])
+            sizes = block_draws[block, first : first + at_once]
+            draws = (rng.integers(len(clusters), size=size) for size in sizes)
             weights = [np.bincount(drawn, minlength=len(clusters)) for drawn in draws]
             totals.append(np.array(weights, float) @ counts)
         rows = pa.array([column.tobytes() for column in np.vstack(totals).T], pa.binary())

@@ -42,7 +42,8 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left", *, skewed: bool = True) -> DataFrame:
         """Join the table to ``rows`` on the keys: ``left``, ``inner``, ``semi`` or ``anti``.
 
-        ``skewed=False`` promises that no key is common, which saves counting them.
+        ``skewed=False`` promises that no key is common, which saves counting them. The keys of a
+        stream cannot be counted, so attach to its micro-batches if any may be common.
         """
         if not self.keys:
             return self._attach_constants(rows)

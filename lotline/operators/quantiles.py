@@ -89,7 +89,8 @@ def _summary(
     values = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in needs.series.items()))
     if needs.sketched:
         values = values.coalesce(_SKETCH_TASKS)
-    is_large = needs.ranks and source.select().offset(settings.group_rows(rows.sparkSession)).take(1)
+    limit = settings.group_rows(rows.sparkSession)
+    is_large = needs.ranks and source.select().offset(limit).take(1)
     groups = (_select_across_tasks if is_large else _sort_in_tasks)(values, by, needs)
     return groups.selectExpr(*map(quoted, by), *results)
 

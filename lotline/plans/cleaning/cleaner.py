@@ -36,9 +36,11 @@ def fit_prices_and_lots(
     Without a ``rule`` invalid prices stay null, which saves the work where they are not used.
     """
     if rule is None:
-        return [Imputer.constant(located.sparkSession, "price", None), fit_lots(located, exact=exact)]
-    lots = {"acre_lot": _donates_lot()}
-    return Imputer.fit_together(located, "price", ROOMS, lots, rule=rule, order_by=keys, exact=exact)
+        no_prices = Imputer.constant(located.sparkSession, "price", None)
+        return [no_prices, fit_lots(located, exact=exact)]
+    return Imputer.fit_together(
+        located, "price", ROOMS, {"acre_lot": _donates_lot()}, rule=rule, order_by=keys, exact=exact
+    )
 
 
 def _donates_lot() -> Column:

@@ -67,7 +67,9 @@ def enrich_repeated_zips(spark: SparkSession, source: Source) -> DataFrame:
     return matched.select("listing_id", "revision_id", *COORDINATES, "n_matches")
 
 
-def clean_listings(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def clean_listings(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Build the cleaned, unscaled table and store it as ``clean_listings``.
 
     Listings without a size or coordinates are dropped. An invalid price takes the median of homes

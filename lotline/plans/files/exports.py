@@ -16,7 +16,11 @@ from lotline.workspace import in_parallel, new_folder
 
 
 def csv_sink(
-    spark: SparkSession, source: Source, destination: str | None = None, *, single_file: bool = False
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    *,
+    single_file: bool = False,
 ) -> DataFrame:
     """Export the listings to ``listings_csv`` so that they read back unchanged, awkward text too.
 

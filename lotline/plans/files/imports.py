@@ -34,7 +34,9 @@ def csv_scan(spark: SparkSession, source: Source) -> DataFrame:
     return records.drop("line_number")
 
 
-def csv_quarantine(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def csv_quarantine(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Store the lines that ``csv_scan`` leaves out in ``quarantine``, each with the reason."""
     destination = destination or new_folder(spark, "csv_quarantine")
     malformed = deliveries.malformed_lines(read_deliveries(spark, source))

@@ -25,7 +25,9 @@ def _read_kept_lots(spark: SparkSession, source: Source) -> DataFrame:
     return with_coordinates(spark, source, read_parsed(spark, source, *columns)).where(is_kept())
 
 
-def _imputed_prices(spark: SparkSession, source: Source, rule: Rule, exact: bool = True) -> DataFrame:
+def _imputed_prices(
+    spark: SparkSession, source: Source, rule: Rule, exact: bool = True
+) -> DataFrame:
     prices = read_prices(spark, source)
     imputed = fit_prices(prices, rule, exact=exact).transform(prices)
     return imputed.select(*KEY, "price", "price_source")

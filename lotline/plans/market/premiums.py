@@ -95,7 +95,8 @@ def store_premium_interval(
     All homes of a ZIP share the store flag, so whole ZIPs are resampled, on each side apart. The
     ratios are null if a side has no validly priced listing with a ZIP.
     """
-    priced = stage(_read_flagged(spark, source), "flagged").where(all_present(("zip_code", "price")))
+    flagged = stage(_read_flagged(spark, source), "flagged")
+    priced = flagged.where(all_present(("zip_code", "price")))
 
     def resample(is_near: int) -> tuple[int, np.ndarray]:
         homes = priced.where(F.col("is_near_store") == is_near)

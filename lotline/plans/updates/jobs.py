@@ -30,7 +30,9 @@ def _read_usable_revisions(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "zip_revisions").where(is_usable)
 
 
-def listings_merge(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def listings_merge(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Apply the change feed to the stored table ``listings``, and return the listings that exist.
 
     A listing's latest change inserts, replaces or removes it; ``change_id`` names that change.
@@ -46,7 +48,9 @@ def listings_merge(spark: SparkSession, source: Source, destination: str | None
     return table.read().where("NOT is_removed").select(*KEY, "change_id", *HOME_TYPES)
 
 
-def zip_coords_merge(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def zip_coords_merge(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Merge later releases into the stored directory ``zip_coords``, keeping one row per ZIP.
 
     The latest revision with a ZIP and both coordinates wins; ``revision_id`` names it.

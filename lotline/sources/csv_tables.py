@@ -1,6 +1,7 @@
 """Reading a table from header CSV files without losing or shifting a record unnoticed."""
 
 import logging
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from lotline.sources.types import conform, infer_types
 logger = logging.getLogger(__name__)
 
 RECORD_NUMBER = "_record_number"
+# A job may read one input on several threads.
+_QUARANTINING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,8 @@ class CsvTable:
         firsts = lines.groupBy("_file", "_block").agg(
             F.min_by("line", "_serial").alias("line"), F.collect_set("_block")[0].alias("start")
         )
-        headers = firsts.groupBy("_file").agg(header_names(F.min_by("line", "start")).alias("header"))
-        return cls(path, lines, Lookup(headers, ["_file"]))
+        header = header_names(F.min_by("line", "start")).alias("header")
+        return cls(path, lines, Lookup(firsts.groupBy("_file").agg(header), ["_file"]))
 
     def columns(self) -> list[str]:
         """The names in any header, leftmost first. Of those that differ only in case, one."""
@@ -65,12 +68,14 @@ class CsvTable:
         )
         n_malformed = malformed.count()
         if quarantine:
-            malformed.write.parquet(quarantine, mode="overwrite")
-            logger.warning("%d malformed records of %s are in %s", n_malformed, self.path, quarantine)
+            with _QUARANTINING:
+                malformed.write.parquet(quarantine, mode="overwrite")
+            logger.info("%s holds %d malformed records", quarantine, n_malformed)
         elif n_malformed:
-            first = malformed.orderBy("record_number").withColumn("line", F.substring("line", 1, 80))
+            shown = malformed.withColumn("line", F.substring("line", 1, 80))
+            first = shown.orderBy("record_number").first().asDict()
             raise InputError(
-                f"{self.path} has {n_malformed} malformed records, first {first.first().asDict()}."
+                f"{self.path} has {n_malformed} malformed records, first {first}."
                 " Name a quarantine folder to set them aside, or set multi_line if fields hold"
                 " line breaks."
             )

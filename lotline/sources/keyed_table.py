@@ -109,11 +109,14 @@ class KeyedTable:
         number = _free_number(versions, number)
         if number is None:
             return False
-        rows = checkpoint(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)))
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        rows = checkpoint(rows)
         if not versions:
             return self.replace(rows.where(f"NOT {DELETED}").drop(DELETED), number)
         layout = self._layout()
-        due = {part for part, names in enumerate(layout.upserts) if len(names) >= self.compact_after}
+        piles = enumerate(map(len, layout.upserts))
+        due = {part for part, n_upserts in piles if n_upserts >= self.compact_after}
         due = due and due.intersection(self._touched_parts(layout, rows))
         if len(due) == len(layout.bases):
             return self.replace(self._applied(self.read(), rows), number)
@@ -146,11 +149,13 @@ class KeyedTable:
         """The base rows of the parts, and their upserts if they have any."""
 
         def scan(writes: list[list[str]], schema: str) -> DataFrame | None:
-            paths = [f"{self.path}/{name}/{_PART}={part}" for part in parts for name in writes[part]]
+            folders = (f"{name}/{_PART}={part}" for part in parts for name in writes[part])
+            paths = [f"{self.path}/{folder}" for folder in folders]
             return self.spark.read.schema(schema).parquet(*paths) if paths else None
 
         base = scan(layout.bases, layout.schema) or small_table(self.spark, [], layout.schema)
-        return base, scan(layout.upserts, f"{layout.schema}, {DELETED} boolean, {_WRITE_NUMBER} long")
+        marks = f"{DELETED} boolean, {_WRITE_NUMBER} long"
+        return base, scan(layout.upserts, f"{layout.schema}, {marks}")
 
     def _read_parts(self, layout: _Layout, parts: Iterable[int]) -> DataFrame:
         base, upserts = self._scans(layout, parts)

@@ -117,7 +117,7 @@ def needed_types(name: str, columns: Sequence[str] | None, found: Sequence[str])
 def read_table(
     spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read an input, binding columns by name, or raise an ``InputError`` that says what is wrong."""
+    """Read an input, binding columns by name, or raise an ``InputError`` that says why not."""
     files, path = input_files(source), table_path(spark, source, name)
     numbered = ["listing_id"] if files.number_rows and name == "listings" else []
 

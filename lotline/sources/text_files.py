@@ -17,7 +17,7 @@ from lotline.workspace import small_table
 _LINES = "_file string, _block bigint, _serial bigint, line string"
 _LINES_PER_BATCH = 10_000
 # Markers, checksums and unfinished uploads, which are not data.
-_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|.*\._COPYING_|\..*(?<!\.csv)")
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_parts|_\w*metadata|.*\._COPYING_|\..*(?<!\.csv)")
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
@@ -51,10 +51,11 @@ def read_quoted_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 
 
 def _read_in_tasks(spark: SparkSession, files: Sequence[str], join_quoted: bool) -> DataFrame:
-    """Stream each file through one task."""
+    """Stream each file through one task. A quote that is not properly closed joins no lines."""
     if not files:
         return small_table(spark, [], _LINES)
     quoted_field = re.compile(r'(?:\A|,)"(?:[^"]+|"")*(?P<closed>")?')
+    closes_mid_field = re.compile(r'(?:[^"]|"")*"[^",\r\n]')
 
     def ends_open(line: str) -> bool:
         return '"' in line and any(not field["closed"] for field in quoted_field.finditer(line))
@@ -64,12 +65,14 @@ def _read_in_tasks(spark: SparkSession, files: Sequence[str], join_quoted: bool)
         with storage.open_input_stream(name) as stream:
             pending: list[str] = []
             for line in io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n"):
+                if pending and closes_mid_field.match(line):
+                    yield from pending
+                    pending = []
                 is_open = join_quoted and ends_open('"' + line if pending else line)
                 pending.append(line)
                 if not is_open:
                     yield "".join(pending)
                     pending = []
-            # A quote that never closes spoils its own line only.
             yield from pending
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,8 @@ def test_inputs_can_be_named_and_described(spark, tmp_path):
     described = ("--input", f"listings={tmp_path}/homes.txt", "--number-rows", "--date-format")
     folders = ("--quarantine", tmp_path / "aside", "--result", tmp_path / "dates")
     assert run(spark, "sale_date_parts", tmp_path, *described, "MM/dd/yyyy", *folders) == 0
-    assert sorted(spark.read.parquet(f"{tmp_path}/dates").collect()) == [(0, 1, 2019, 7), (2, 1, 0, 0)]
+    dates = spark.read.parquet(f"{tmp_path}/dates").collect()
+    assert sorted(dates) == [(0, 1, 2019, 7), (2, 1, 0, 0)]
 
 
 def test_a_job_removes_only_its_own_staged_tables(spark):

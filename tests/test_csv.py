@@ -96,17 +96,19 @@ def test_a_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_pat
 
 @pytest.mark.parametrize("multi_line", [False, True])
 def test_broken_records_stop_the_read_or_are_set_aside(spark, tmp_path, multi_line):
-    broken = {10: '10,"stray', 500: "500", 700: "700,x,extra"}
+    broken = {10: '10,"stray', 500: "500", 700: "700,x,extra", 2000: '2000,"stray'}
     lines = [broken.get(number, f"{number},x") for number in range(3000)]
+    lines[20] = '20,"quoted"'
     (tmp_path / "a.csv").write_text("\n".join(["n,text", *lines]))
     with configured(spark, SMALL_SPLITS):
         table = CsvTable.open(spark, f"{tmp_path}/a.csv", multi_line=multi_line)
         assert multi_line or table.lines.rdd.getNumPartitions() > 5
-        with pytest.raises(InputError, match="3 malformed records.*unclosed_quote"):
+        with pytest.raises(InputError, match="4 malformed records.*unclosed_quote"):
             table.read({"n": "bigint"})
         loaded = table.read({"n": "bigint"}, f"{tmp_path}/aside").collect()
     assert_same_rows(loaded, [(number, number) for number in range(3000) if number not in broken])
-    assert dict(spark.read.parquet(f"{tmp_path}/aside")["record_number", "line"].collect()) == broken
+    set_aside = spark.read.parquet(f"{tmp_path}/aside")
+    assert dict(set_aside["record_number", "line"].collect()) == broken
 
 
 def test_written_line_breaks_are_read_as_part_of_their_field(spark, tmp_path):

@@ -126,7 +126,8 @@ def test_fixed_effects_equal_a_fit_with_dummy_columns(spark, towns):
 def test_the_crossed_factor_may_have_over_a_million_levels(spark):
     homes = spark.range(2_100_000).selectExpr("id % 2 AS town", "id div 2 AS kind", "sin(id) AS x")
     rows = homes.withColumn("y", F.expr("0.8 * x + town + cos(kind)"))
-    assert fit_fixed_effects(rows, "y", ["x"], ["town"], ["kind"]).slopes == pytest.approx({"x": 0.8})
+    fit = fit_fixed_effects(rows, "y", ["x"], ["town"], ["kind"])
+    assert fit.slopes == pytest.approx({"x": 0.8})
 
 
 @pytest.mark.parametrize("flag", ["town * 0", "town % 2", "kind % 2 + town % 3", "2 * x + town"])

@@ -195,7 +195,8 @@ def test_cross_validation_beats_a_constant_on_unseen_zips(spark, sample, tmp_pat
     assert sorted(rows.listing_id) == sorted(row["listing_id"] for row in priced)
     zips = rows.drop_duplicates(["zip_code", "fold"])
     assert zips.zip_code.is_unique
-    assert (abs(zips.fold.value_counts()[[1, 2, 3, 4, 5]] - len(zips) / 5) < 2 * len(zips) ** 0.5).all()
+    sizes = list(zips.fold.value_counts()[[1, 2, 3, 4, 5]])
+    assert sizes == pytest.approx([len(zips) / 5] * 5, abs=2 * len(zips) ** 0.5)
     errors = np.abs(np.log(rows.predicted_price / rows.price))
     assert errors.median() < 0.6 * np.abs(np.log(rows.price.median() / rows.price)).median()
     report = spark.read.parquet(f"{tmp_path}/fold_report").orderBy("fold").toPandas()
@@ -226,7 +227,8 @@ def test_a_lone_zip_has_no_prediction_and_no_interval(spark, tmp_path):
 
 
 def test_the_premium_interval_is_that_of_resampling_rows(spark, source):
-    homes = pd.DataFrame(stated_rows(source, "located_listings")).dropna(subset=["zip_code", "price"])
+    homes = pd.DataFrame(stated_rows(source, "located_listings"))
+    homes = homes.dropna(subset=["zip_code", "price"])
     rng, n_zips, middles, resampled = np.random.default_rng(0), [], [], []
     for _, side in sorted(homes.sort_values("price").groupby("is_near_store"), reverse=True):
         zip_of, prices = side.groupby("zip_code").ngroup().to_numpy(), side.price.to_numpy()

@@ -139,7 +139,8 @@ def test_a_total_shift_in_either_direction_is_drift(spark, tmp_path):
         listing_changes=[{"change_id": n, "listing_id": 100 + n, **shifted} for n in range(100)],
         zip_coords=[{"zip": 601, "lat": 18.25, "lng": -66.75}],
     )
-    found = dict(JOBS["new_listing_drift"](spark, source)["column_name", "stability_index"].collect())
+    drift = JOBS["new_listing_drift"](spark, source)
+    found = dict(drift["column_name", "stability_index"].collect())
     # Two bins, each padded by half a listing: 100.5 and 0.5 out of 101 change places.
     total = pytest.approx(2 * 100 / 101 * math.log(201))
     unsold = pytest.approx(95 / 101 * (math.log(95.5 / 0.5) + math.log(100.5 / 5.5)))

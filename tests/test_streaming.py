@@ -85,7 +85,8 @@ def test_scattered_deliveries_are_each_logged_once(spark, tmp_path):
     source, destination = tables.write_deliveries(tmp_path / "source", {}), tmp_path / "out"
     assert stream_csv_ingest(spark, source, str(destination)).collect() == []
     files = list(tables.SCATTERED_DELIVERIES.items())
-    for arrived, is_stopped in [(files[:1], False), (files[2:3], True), (files, False), ([], False)]:
+    runs = [(files[:1], False), (files[2:3], True), (files, False), ([], False)]
+    for arrived, is_stopped in runs:
         tables.write_deliveries(Path(source), dict(arrived))
         log = stream_csv_ingest(spark, source, str(destination)).collect()
         if is_stopped:
