@@ -13,6 +13,7 @@ _LEAN_SETTINGS = {
     # A batch for Python is held on both sides, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_LARGE_HEAP_SHARE = 2 / 3
 # Writers buffer a whole row group, and rows of text or tokens are wide.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
 
@@ -28,6 +29,14 @@ def lean_settings(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in unset:
             spark.conf.unset(key)
+        _release_finished_steps(spark)
+
+
+def _release_finished_steps(spark: SparkSession) -> None:
+    """Collect garbage once the heap has grown large; only then does Spark drop old broadcasts."""
+    runtime = spark._jvm.java.lang.Runtime.getRuntime()
+    if runtime.totalMemory() > _LARGE_HEAP_SHARE * runtime.maxMemory():
+        runtime.gc()
 
 
 def settle(df: DataFrame, label: str) -> DataFrame:

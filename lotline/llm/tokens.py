@@ -1,5 +1,6 @@
 """Token ids of documents, by a ready-made tokenizer of the ``tokenizers`` library."""
 
+import json
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -7,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lotline.llm.arrays import as_binary, chunks
 from lotline.llm.frames import Carried, decodable_text, let
@@ -25,10 +25,12 @@ def tokenize(
     to the executors.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id) >= 256**id_bytes:
+    parts = json.loads(definition)
+    added_ids = (token["id"] for token in parts.get("added_tokens", []))
+    if max(len(parts["model"]["vocab"]) - 1, end_id, *added_ids) >= 256**id_bytes:
         raise ValueError(f"The ids of {tokenizer_file} do not fit in {id_bytes} bytes.")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    by_word = is_safe_to_split(definition)
+    by_word = is_safe_to_split(parts)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -130,7 +130,7 @@ def _telling_terms(
     common = _term_uses(positives).where(F.col("documents") >= _LEAST_DOCUMENTS)
     commonest = common.orderBy(F.desc("uses"), "term").limit(training.max_candidates)
     candidates = settle(commonest.select("term", F.col("uses").alias("seen")), "toxic_terms")
-    everywhere = _term_uses(texts, [row.term for row in candidates.select("term").collect()])
+    everywhere = _term_uses(texts, candidates.select("term").toArrow()["term"].combine_chunks())
     seen, expected = F.col("seen"), F.col("uses") * (positives.count() / texts.count())
     telling = (
         candidates.join(everywhere, "term")
@@ -142,9 +142,8 @@ def _telling_terms(
     return [row.term for row in best]
 
 
-def _term_uses(texts: DataFrame, terms: Sequence[str] | None = None) -> DataFrame:
-    """The ``uses`` and ``documents`` of the given terms, or of all."""
-    vocabulary = None if terms is None else pa.array(terms, pa.string())
+def _term_uses(texts: DataFrame, vocabulary: pa.Array | None = None) -> DataFrame:
+    """The ``uses`` and ``documents`` of the terms in ``vocabulary``, or of all."""
 
     def tally(found: TermCounts) -> np.ndarray:
         weights = (np.minimum(found.counts, _USES_PER_DOCUMENT), None)

@@ -5,7 +5,6 @@ therefore be split wherever that pattern is certain to cut, and the ids of its p
 Any other kind of tokenizer is given whole texts.
 """
 
-import json
 import os
 
 import numpy as np
@@ -24,9 +23,8 @@ _PUNCTUATION = b".,;:!?"
 _SPACE = "Ġ"
 
 
-def is_safe_to_split(definition: str) -> bool:
-    """Whether the tokenizer is plain byte-level BPE, with no special token that a cut could hit."""
-    parts = json.loads(definition)
+def is_safe_to_split(parts: dict) -> bool:
+    """Whether a tokenizer file is plain byte-level BPE, with no special token that a cut could hit."""
     splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
     cut_at, decode = set(" \n" + _PUNCTUATION.decode()), decoders.ByteLevel().decode
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

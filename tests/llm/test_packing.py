@@ -1,6 +1,7 @@
 """Token ids, pieces and best-fit packing, against the tokenizer and one-at-a-time packing."""
 
 import bisect
+import json
 import os
 import random
 import zlib
@@ -50,7 +51,7 @@ def test_ids_are_those_of_the_library(spark, tokenizer_dir, vocabulary):
     parts += ["é", "я", "語", "😀", "12", "!?", ".", ",", "\0", "<|endoftext|>"]
     texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000))]
     library = Tokenizer.from_file(path)
-    assert is_safe_to_split(library.to_str()) == vocabulary.startswith("byte")
+    assert is_safe_to_split(json.loads(library.to_str())) == vocabulary.startswith("byte")
     for row in tokenize(documents(spark, enumerate(texts)), path, end_id=2).collect():
         expected = [*library.encode(row.text or "", add_special_tokens=False).ids, 2]
         assert (np.frombuffer(row.ids, "<u4").tolist(), row.n_tokens) == (expected, len(expected))
