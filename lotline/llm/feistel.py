@@ -4,7 +4,7 @@ import numpy as np
 
 from lotline.llm.hashing import mix, seeded_values
 
-_FEISTEL_ROUNDS = 8
+_N_SUBKEYS = 8
 
 
 def permute(values: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -16,7 +16,7 @@ def permute(values: np.ndarray, size: int, key: int) -> np.ndarray:
     if len(values) and not 0 <= values.min() <= values.max() < size:
         raise ValueError(f"Only values from 0 to {size - 1} have a place.")
     half_bits = max(((size - 1).bit_length() + 1) // 2, 1)
-    mask, subkeys = 2**half_bits - 1, seeded_values(key, _FEISTEL_ROUNDS)
+    mask, subkeys = 2**half_bits - 1, seeded_values(key, _N_SUBKEYS)
     places, walking = values.astype(np.uint64), np.arange(len(values))
     while len(walking):
         left, right = places[walking] >> half_bits, places[walking] & mask

@@ -157,4 +157,5 @@ def _turns(shares: DataFrame, period: int) -> DataFrame:
                 done = []
 
     sources = shares.select("source", "share").repartition(1)
-    return stage(sources.mapInArrow(schedule, "source string, turn long, period_slot long"), "turns")
+    turns = sources.mapInArrow(schedule, "source string, turn long, period_slot long")
+    return stage(turns, "turns")

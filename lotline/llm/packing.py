@@ -164,8 +164,8 @@ def _matched(ranks: DataFrame, gaps: DataFrame, claims: list[Claim], capacity: i
         )
     )
     offered = with_offsets(gaps, ["gap"], F.lit(1), ["sequence_id"])
-    matches = bids.join(offered.withColumnRenamed("offset", "gap_rank"), ["gap", "gap_rank"], "full")
-    return matches.selectExpr(
+    ranked = offered.withColumnRenamed("offset", "gap_rank")
+    return bids.join(ranked, ["gap", "gap_rank"], "full").selectExpr(
         "row",
         "coalesce(sequence_id, gap_rank) AS sequence_id",
         f"{capacity} - gap + place * length AS offset",

@@ -154,7 +154,8 @@ def _best_cutoff(labelled: DataFrame, taken: list[str]) -> Row | None:
         .agg(F.sum("gain").alias("gain"))
     )
     steps = F.sort_array(F.collect_list("cutoff")).alias("steps")
-    best = gains.where("gain > 0").groupBy("rule", "gain").agg(steps).orderBy(F.desc("gain"), "rule")
+    plateaus = gains.where("gain > 0").groupBy("rule", "gain").agg(steps)
+    best = plateaus.orderBy(F.desc("gain"), "rule")
     return best.selectExpr("rule", "steps[size(steps) div 2] AS cutoff").first()
 
 

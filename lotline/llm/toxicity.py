@@ -181,7 +181,8 @@ def _collect_features(sample: DataFrame, terms: Sequence[str]) -> SparseRows:
             for part in chunks(batch["text"]):
                 found = _features(batch["text"][part], terms)
                 bounds = bounds_of(np.bincount(found.rows, minlength=found.n_rows))
-                lists = (pa.ListArray.from_arrays(bounds, x) for x in (found.features, found.values))
+                columns = (found.features, found.values)
+                lists = (pa.ListArray.from_arrays(bounds, column) for column in columns)
                 yield pa.record_batch([batch["doc_id"][part], *lists], ["id", "features", "values"])
 
     schema = "id long, features array<long>, values array<double>"

@@ -24,7 +24,7 @@ _SPACE = "Ġ"
 
 
 def is_safe_to_split(parts: dict) -> bool:
-    """Whether a tokenizer file is plain byte-level BPE, with no special token that a cut could hit."""
+    """Whether a tokenizer file is plain byte-level BPE, with no special token across a cut."""
     splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
     cut_at, decode = set(" \n" + _PUNCTUATION.decode()), decoders.ByteLevel().decode
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

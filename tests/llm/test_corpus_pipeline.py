@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path, encode):
     columns = write_corpus(spark, tmp_path, rows + toxic + copies + near + odd, labels)
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:4]]
+    folders = [f"{tmp_path}/out/{name}" for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(folder) for folder in folders[:-1]]
     assert all(stage.columns == columns for stage in stages)
     calm, distinct, unlike, mixed = (Counter(x.doc_id for x in stage.collect()) for stage in stages)
     assert calm == Counter(row[0] for row in rows + copies + near + odd)

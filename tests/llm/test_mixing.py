@@ -27,7 +27,7 @@ def counted(spark, counts: dict[str, int]):
 def earliest_deadline_first(weights: dict[str, Fraction], supply: dict[str, int]) -> list[str]:
     order, done = [], Counter()
     while True:
-        released = [name for name in weights if math.floor(done[name] / weights[name]) <= len(order)]
+        released = [name for name in weights if done[name] // weights[name] <= len(order)]
         name = min(released, key=lambda name: (math.ceil((done[name] + 1) / weights[name]), name))
         if done[name] == supply[name]:
             return order
@@ -74,7 +74,8 @@ def test_damping_thins_out_only_the_large_source(spark):
     docs = counted(spark, {"hot": 900, "a": 50, "b": 49, "tiny": 1})
     mixed = mix_sources(docs, damped_weights(docs), block_size=1).where("selected")
     selected = dict(mixed.groupBy("source").count().collect())
-    assert selected == {"hot": pytest.approx(math.sqrt(900 * 250), abs=10), "a": 50, "b": 49, "tiny": 1}
+    damped = pytest.approx(math.sqrt(900 * 250), abs=10)
+    assert selected == {"hot": damped, "a": 50, "b": 49, "tiny": 1}
 
 
 def test_a_source_below_the_resolution_does_not_end_the_mixture(spark):

@@ -94,7 +94,8 @@ def test_dropping_keeps_the_first_of_each_group_of_five_word_shingles(spark):
     texts = [edited(rng, base, 1), base, edited(rng, base, 12), ["a", "b"], ["A", "b"], ["a"]]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     kept = drop_near_duplicates(docs)
-    assert (kept.columns, sorted(row.doc_id for row in kept.collect())) == (docs.columns, [0, 2, 3, 5])
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3, 5]
 
 
 def test_an_empty_table(spark):

@@ -47,7 +47,7 @@ def count_sound_sequences(placed: list, capacity: int) -> int:
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_library(spark, tokenizer_dir, vocabulary):
     rng, path = random.Random(6), os.path.join(tokenizer_dir, vocabulary)
-    parts = [" ", " ", "  ", "\n", "\t", " ", "\u0085", "　", "\x1c", "'s", "'", "a", "The"]
+    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\u0085", "\u3000", "\x1c", "'s", "'", "a", "The"]
     parts += ["é", "я", "語", "😀", "12", "!?", ".", ",", "\0", "<|endoftext|>"]
     texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000))]
     library = Tokenizer.from_file(path)
@@ -90,10 +90,8 @@ def test_packing_is_as_tight_as_one_piece_at_a_time(spark, shape):
 
 def test_the_longest_piece_gets_the_smallest_gap_that_holds_it():
     claims, n_sequences = successor_claims({6: 1, 5: 3}, {4: 1, 6: 2, 9: 1}, 10, n_sequences=4)
-    assert [(claim.length, claim.gap, claim.first_gap) for claim in claims] == [
-        *[(6, 6, 0), (5, 6, 1), (5, 9, 0)],
-        (5, 10, 4),
-    ]
+    matches = [(claim.length, claim.gap, claim.first_gap) for claim in claims]
+    assert matches == [(6, 6, 0), (5, 6, 1), (5, 9, 0), (5, 10, 4)]
     assert n_sequences == 5
 
 
@@ -112,9 +110,8 @@ def test_odd_rows_come_back_from_the_sequences(spark, tokenizer_file, encode):
     placed = packed.collect()
     corpora.assert_clashing_columns_survive(placed, "ids", "length", "offset")
     count_sound_sequences(placed, 16)
-    assert sorted((row.doc_id, row.length) for row in placed if row.doc_id in (4, 5)) == [
-        *[(4, 16), (5, 1), (5, 16)]
-    ]
+    at_the_limit = [(row.doc_id, row.piece, row.length) for row in placed if row.doc_id in (4, 5)]
+    assert sorted(at_the_limit) == [(4, 0, 16), (5, 0, 1), (5, 1, 16)]
     sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
     restored, expected = defaultdict(list), defaultdict(list)
     for row in sorted(placed, key=lambda row: row.piece):

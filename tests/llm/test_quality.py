@@ -23,8 +23,8 @@ def plain_measures(text: str | None) -> tuple[int, ...]:
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     repeated = {at + step for at, x in enumerate(windows) if counts[x] > 1 for step in range(3)}
-    symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def labels_of(spark, rows):

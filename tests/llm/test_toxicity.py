@@ -26,7 +26,7 @@ def corpus() -> list[tuple]:
     """Every seventh document is toxic."""
     rng = random.Random(10)
     texts = (prose(rng, rng.randint(30, 200)) for _ in range(1400))
-    return [(n, " ".join(words if n % 7 else insulted(rng, words))) for n, words in enumerate(texts)]
+    return [(n, " ".join(text if n % 7 else insulted(rng, text))) for n, text in enumerate(texts)]
 
 
 def labels_of(spark, rows):
