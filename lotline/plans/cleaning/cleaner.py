@@ -48,6 +48,13 @@ def _donates_lot() -> Column:
     return is_kept() & (F.col("is_sold") == 1)
 
 
+def stage_located(inputs: Inputs) -> tuple[Locations, DataFrame]:
+    """The ZIP lookups, and a stored table of all listings, parsed and looked up."""
+    locations = Locations.of(inputs.stores, inputs.zip_coords)
+    parsed = parse_fields(over_all_cores(inputs.listings, KEY))
+    return locations, stage(locations.attach(parsed), "located")
+
+
 @dataclass(frozen=True)
 class Cleaner:
     """Parses and locates raw listings, drops the incomplete, and fills in prices and lots."""
@@ -66,9 +73,13 @@ class Cleaner:
         cls, inputs: Inputs, rule: Rule | None = Rule.GROUP_MEDIAN
     ) -> tuple[Cleaner, DataFrame]:
         """``fit`` and ``transform``. The raw listings are read once, however many passes follow."""
-        locations = Locations.of(inputs.stores, inputs.zip_coords)
-        parsed = parse_fields(over_all_cores(inputs.listings, KEY))
-        located = stage(locations.attach(parsed), "located")
+        return cls.fit_located(*stage_located(inputs), rule)
+
+    @classmethod
+    def fit_located(
+        cls, locations: Locations, located: DataFrame, rule: Rule | None = Rule.GROUP_MEDIAN
+    ) -> tuple[Cleaner, DataFrame]:
+        """``fit_staged`` for the output of ``stage_located``."""
         cleaner = cls(locations, *fit_prices_and_lots(located, rule))
         return cleaner, cleaner._keep_and_fill(located).select(*KEY, *CLEAN_COLUMNS)
 
@@ -113,14 +124,22 @@ def read_cleaned(
     return clean(read_inputs(spark, source), rule)
 
 
+def fit_old_and_read_new(
+    spark: SparkSession, source: Source, rule: Rule | None = Rule.GROUP_MEDIAN
+) -> tuple[Cleaner, DataFrame, DataFrame]:
+    """``fit_staged`` on the stored listings, and then the raw listings that the feed added."""
+    locations, located = stage_located(read_inputs(spark, source))
+    fitted, arrivals = in_parallel(
+        spark,
+        lambda: Cleaner.fit_located(locations, located, rule),
+        lambda: read_new_listings(spark, source, located),
+    )
+    return *fitted, arrivals
+
+
 def read_old_and_new(
     spark: SparkSession, source: Source, rule: Rule | None = Rule.GROUP_MEDIAN
 ) -> tuple[DataFrame, DataFrame]:
     """The stored listings and those that the feed added, both cleaned with the former's values."""
-    inputs = read_inputs(spark, source)
-    (cleaner, old), arrivals = in_parallel(
-        spark,
-        lambda: Cleaner.fit_staged(inputs, rule),
-        lambda: read_new_listings(spark, source, inputs.listings),
-    )
+    cleaner, old, arrivals = fit_old_and_read_new(spark, source, rule)
     return old, cleaner.transform(arrivals)

@@ -7,11 +7,11 @@ from lotline.functions import numbers
 from lotline.functions.columns import all_present
 from lotline.operators.lookup import Lookup
 from lotline.operators.quantiles import median, summarize
-from lotline.plans.cleaning.cleaner import Cleaner, clean
+from lotline.plans.cleaning.cleaner import Cleaner, clean, fit_old_and_read_new
 from lotline.plans.cleaning.fields import read_parsed
 from lotline.plans.cleaning.locations import Locations, coordinate_columns, with_coordinates
 from lotline.plans.columns import CITY, COORDINATES
-from lotline.plans.inputs import read_inputs, read_new_listings
+from lotline.plans.inputs import read_inputs
 from lotline.plans.quality.validation import require_unique_zips
 from lotline.sources.tables import InputFiles, Source, read_table
 from lotline.workspace import in_parallel, new_folder, store
@@ -109,11 +109,6 @@ def clean_new_listings(
     the training data and never influence each other.
     """
     path = f"{destination or new_folder(spark, 'clean_new_listings')}/medians"
-    inputs = read_inputs(spark, source)
-    fitted, arrivals = in_parallel(
-        spark,
-        lambda: Cleaner.fit(inputs),
-        lambda: read_new_listings(spark, source, inputs.listings),
-    )
+    fitted, _, arrivals = fit_old_and_read_new(spark, source)
     fitted.save(spark, path)
     return Cleaner.load(spark, path, fitted.locations).transform(arrivals)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from lotline.operators.lookup import Lookup
 from lotline.operators.quantiles import OrderStatistic, summarize
+from lotline.plans.cleaning.cleaner import stage_located
 from lotline.plans.cleaning.fields import parse_fields
-from lotline.plans.cleaning.locations import Locations, is_kept
+from lotline.plans.cleaning.locations import is_kept
 from lotline.plans.columns import MODEL_COLUMNS
 from lotline.plans.inputs import read_inputs, read_new_listings
 from lotline.sources.tables import Source
-from lotline.workspace import in_parallel, stage
 
 _DECILES = {f"decile_{tenth}": OrderStatistic("value", tenth / 10) for tenth in range(1, 10)}
 
@@ -23,17 +23,11 @@ def new_listing_drift(spark: SparkSession, source: Source) -> DataFrame:
     bin of its own, and so have gaps. Below 0.1 is usually read as stable, and above 0.25 as time
     to refit. It is null if either side has no listings.
     """
-    inputs = read_inputs(spark, source)
-    locations = Locations.of(inputs.stores, inputs.zip_coords)
-
-    def values_of(listings: DataFrame) -> DataFrame:
-        kept = locations.attach(parse_fields(listings)).where(is_kept()).select(*MODEL_COLUMNS)
-        return stage(kept, "kept").unpivot([], list(MODEL_COLUMNS), "column_name", "value")
-
-    old, new = in_parallel(
-        spark,
-        lambda: values_of(inputs.listings),
-        lambda: values_of(read_new_listings(spark, source, inputs.listings)),
+    locations, stored = stage_located(read_inputs(spark, source))
+    arrived = locations.attach(parse_fields(read_new_listings(spark, source, stored)))
+    old, new = (
+        located.where(is_kept()).unpivot([], list(MODEL_COLUMNS), "column_name", "value")
+        for located in (stored, arrived)
     )
     edges = Lookup(summarize(old, ["column_name"], **_DECILES), ["column_name"])
     values = old.selectExpr("*", "1 AS is_old").union(new.selectExpr("*", "0"))
