@@ -13,7 +13,7 @@ from lotline.operators.changes import latest
 from lotline.operators.lookup import Lookup
 from lotline.workspace import stage
 
-# Surviving groups set bits in so many longs, which bounds the broadcast at about 25 MB.
+# Surviving groups set bits in so many longs, which bounds the broadcast at about 40 MB.
 _BITMAP_WORDS = 2**20
 
 

@@ -30,6 +30,7 @@ from lotline.workspace import new_folder, stage
 TOKENIZER = "byte_bpe_50k.json"
 # That vocabulary's <|endoftext|>.
 END_OF_TEXT = 50256
+SEQUENCE_TOKENS = 1024
 
 
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -95,16 +96,16 @@ def source_mixture(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and tell where each piece lies."""
-    return packing_report(read_documents(spark, source), tokenizer_dir)
+    pieces = token_pieces(read_documents(spark, source), tokenizer_dir)
+    return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_report(
-    docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, end_id: int = 2
-) -> DataFrame:
-    """The place of every piece of ``docs``, with a checksum of its 32-bit ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 2) -> DataFrame:
+    """The pieces of ``docs`` that fit a sequence, each with its 32-bit ids and their checksum."""
     tokenized = tokenize(docs.select("doc_id", "text"), _tokenizer_file(tokenizer_dir), end_id)
-    pieces = cut_pieces(tokenized, capacity).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_best_fit(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"), capacity)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces = cut_pieces(tokenized, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "ids")
 
 
 def training_shards(

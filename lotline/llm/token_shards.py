@@ -8,6 +8,7 @@ partition and one file. Slot ``s`` is record ``s % shard_sequences`` of shard
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -182,7 +183,9 @@ def _shard_name(shard: int) -> str:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    """Arrow's file system for a path as Hadoop spells it."""
+    uri = re.sub("^s3a:", "s3:", quote(path, safe="/:@"))
+    return FileSystem.from_uri(path if path.startswith("/") else uri)
 
 
 def _publish(path: str, content: bytes | memoryview) -> None:
