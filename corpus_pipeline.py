@@ -4,7 +4,10 @@
 
 Toxic documents go, then exact and near copies. What is left is mixed so that no source
 dominates, and packed. Each stage's result is stored before the next one reads it, so a lost
-executor costs part of one stage. The operators' docstrings say how each treats odd rows.
+executor costs part of one stage.
+
+In every stage a null text counts as empty, a text of any length is processed whole, and an empty
+table gives an empty table. All but the last return their input's columns, whatever those are.
 """
 
 import argparse
@@ -15,7 +18,8 @@ from lotline.llm.corpus import read_documents, read_labels
 from lotline.llm.exact_dedup import drop_exact_duplicates
 from lotline.llm.mixing import damped_weights, mixed_documents
 from lotline.llm.near_dedup import drop_near_duplicates
-from lotline.llm.queries import packing_report
+from lotline.llm.packing import pack_best_fit
+from lotline.llm.queries import SEQUENCE_TOKENS, token_pieces
 from lotline.llm.scratch import write_step
 from lotline.llm.toxicity import ToxicityModel
 from lotline.session import build_session
@@ -23,29 +27,42 @@ from lotline.workspace import new_folder, staging_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from the tables in ``sf_dir`` calls toxic."""
+    """Drop the documents that a classifier learned from the tables in ``sf_dir`` calls toxic.
+
+    Each row is judged by its text alone. Without a document labelled toxic, all stay.
+    """
     model = ToxicityModel.fit(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
     return model.drop_toxic(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each distinct text, that with the largest id. Null equals empty."""
+    """Keep one row of each distinct text: that with the largest id, once even if it repeats."""
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by sharing 80% of their five-word shingles."""
+    """Keep the smallest id of each group linked by sharing 80% of their five-word shingles.
+
+    Rows without words or without an id stay, and rows with one id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, thinning out those of more than the mean size."""
+    """Interleave the sources, thinning out those of more than the mean size.
+
+    Rows without a source form one. A row that repeats or has no id counts like any other.
+    """
     return mixed_documents(docs, damped_weights(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 1,024; one row per piece."""
-    return packing_report(docs)
+    """Place the tokens of every row, repeated or not, in sequences of 1,024.
+
+    Returns each piece's place and ``ids``; ``assemble_sequences`` joins them up.
+    """
+    placed = pack_best_fit(token_pieces(docs), SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
