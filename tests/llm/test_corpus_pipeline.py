@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, prose
@@ -39,8 +41,8 @@ def test_every_stage_takes_effect(spark, tmp_path, encode):
     assert mixed < unlike and {rows[doc_id][2] for doc_id in unlike - mixed} == {"hot"}
 
     count_sound_sequences(pieces, 1024)
-    n_tokens = {row.doc_id: len(encode(row.text)) + 1 for row in stages[-1].collect()}
-    assert {row.doc_id: row.length for row in pieces} == n_tokens
+    ids = {row.doc_id: [*encode(row.text), 2] for row in stages[-1].collect()}
+    assert {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in pieces} == ids
 
 
 def test_an_empty_corpus(spark, tmp_path, tokenizer_dir):
