@@ -61,7 +61,7 @@ def _read_in_tasks(spark: SparkSession, files: Sequence[str], join_quoted: bool)
         return '"' in line and any(not field["closed"] for field in quoted_field.finditer(line))
 
     def records(path: str) -> Iterator[str]:
-        storage, name = FileSystem.from_uri(quote(path, safe="/:@"))
+        storage, name = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, safe="/:@")))
         with storage.open_input_stream(name) as stream:
             pending: list[str] = []
             for line in io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n"):
