@@ -85,7 +85,8 @@ def _band_ends(bands: DataFrame, by: list[str], length: int) -> DataFrame:
         ranked = bands.where("_offer IS NOT NULL").withColumn("_rank", rank)
         outermost = ranked.where(f"_rank <= {length}").select(*by, "_position", "_offer")
         ends = ends.unionByName(outermost, allowMissingColumns=True)
-    return stage(ends, "band_ends")
+    # An offer that is best from both sides must not take two places at the next level.
+    return stage(ends.distinct(), "band_ends")
 
 
 def _shortlists_in_tasks(rows: DataFrame, by: list[str], length: int) -> DataFrame:

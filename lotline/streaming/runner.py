@@ -55,8 +55,8 @@ def run(
 ) -> None:
     """Handle each micro-batch until the stream has caught up or, given an interval, is stopped.
 
-    After a stop the last batch may come again, under the same number. ``handle`` has to compute
-    it exactly once each time, or the stream's state would not see it.
+    After a stop the last batch may come again, under the same number. If the stream has state,
+    ``handle`` has to compute the batch exactly once each time.
     """
 
     def in_own_scope(batch: DataFrame, number: int) -> None:

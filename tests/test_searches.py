@@ -44,6 +44,12 @@ def test_neighbours_are_the_nearest_with_ties_to_the_lower_key(spark, either_pla
         assert found[key] == keys[others][order[:k]].tolist()
 
 
+def test_a_tie_over_very_many_bands_goes_to_the_lowest_keys(spark, large_data_plans):
+    tied = spark.range(4000).selectExpr("0 AS kind", "id", "5D AS size", "1D AS price")
+    found = nearest_neighbours(tied, ["kind"], "id", "size", "price", 5).where("id > 4")
+    assert found.select("neighbours.key").distinct().collect() == [([0, 1, 2, 3, 4],)]
+
+
 def test_distances_that_round_alike_are_still_ordered(spark):
     rows = [(0, key, 1000.0 + key, 1.0) for key in range(20)]
     rows += [(0, 98, -1e30, None), (0, 99, 1e30, None)]
