@@ -59,9 +59,13 @@ def store(df: DataFrame, path: str, **options: str) -> DataFrame:
 
 def stage(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``df`` now into shared Parquet. Suits large tables whose passes read few columns."""
-    spark = df.sparkSession
+    return store(df, staging_path(df.sparkSession, label), **options)
+
+
+def staging_path(spark: SparkSession, label: str) -> str:
+    """An unused path that goes when the current ``staging_scope``, if there is one, ends."""
     scope = spark.sparkContext.getLocalProperty(_SCOPE) or f"{shared_root(spark)}/lotline/staged"
-    return store(df, f"{scope}/{label}-{uuid.uuid4().hex}", **options)
+    return f"{scope}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
