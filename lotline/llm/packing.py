@@ -12,17 +12,16 @@ each task then matches its own pieces to gaps by size and rank.
 
 from collections import Counter
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import Carried, document_id
-from lotline.llm.scratch import settle
+from lotline.llm.scratch import settle, write_step
 from lotline.llm.skew import with_offsets
 from lotline.llm.tokens import cut_ids
-from lotline.workspace import small_table
+from lotline.workspace import small_table, staging_path
 
 
 class Claim(NamedTuple):
@@ -132,18 +131,19 @@ def _placements(ranks: DataFrame, totals: Mapping[int, int], capacity: int) -> D
     """``row``, ``sequence_id`` and ``offset`` of all pieces. Each step's result is stored."""
     spark, waiting, n_sequences = ranks.sparkSession, Counter(totals), 0
     gaps = small_table(spark, [], "sequence_id long, gap long")
-    steps = [small_table(spark, [], "row long, sequence_id long, offset long")]
+    folders = []
     while waiting:
         gaps = gaps.where(F.col("gap") >= min(waiting))
         sizes = dict(gaps.groupBy("gap").count().collect())
         claims, n_sequences = successor_claims(waiting, sizes, capacity, n_sequences)
-        step = settle(_matched(ranks, gaps, claims, capacity), "packing")
-        steps.append(step.where("row IS NOT NULL").select("row", "sequence_id", "offset"))
+        folders.append(staging_path(spark, "packing"))
+        step = write_step(_matched(ranks, gaps, claims, capacity), folders[-1])
         gaps = step.select("sequence_id", "gap")
         for claim in claims:
             waiting[claim.length] -= claim.n_pieces
         waiting = +waiting
-    return reduce(DataFrame.union, steps)
+    steps = spark.read.schema("row long, sequence_id long, offset long").parquet(*folders)
+    return steps.where("row IS NOT NULL")
 
 
 def _matched(ranks: DataFrame, gaps: DataFrame, claims: list[Claim], capacity: int) -> DataFrame:

@@ -13,7 +13,7 @@ _LEAN_SETTINGS = {
     # A batch for Python is held on both sides, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-_LARGE_HEAP_SHARE = 2 / 3
+_LARGE_HEAP_SHARE = 0.5
 # Writers buffer a whole row group, and rows of text or tokens are wide.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
 
