@@ -2,9 +2,12 @@
 
 Unlabelled data is positive with a known prior, so the loss on the unseen negatives equals the
 loss on the unlabelled data less that prior times the loss on the positives. A flexible model can
-drive this estimate below zero by memorising the positives. When it does, the step is taken to
-raise the estimate again (Kiryo et al. 2017, "Positive-Unlabeled Learning with Non-Negative Risk
-Estimator").
+drive this estimate below zero by memorising the positives, so it counts only down to zero, and far
+below that the step is taken to raise it again (Kiryo et al. 2017, "Positive-Unlabeled Learning
+with Non-Negative Risk Estimator").
+
+That floor applies to each side of the decision boundary. Under one floor for both, a few examples
+with large margins make a deficit so deep that errors on all the clean examples cost nothing.
 """
 
 from dataclasses import dataclass
@@ -14,6 +17,10 @@ import numpy as np
 _STEPS, _FIRST_STEP_SIZE = 400, 0.1
 # Adam's usual rates of forgetting.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+# Weights are drawn to this share of their mean, so that a rare feature borrows from the others.
+_POOLING = 0.9
+# Up to this factor, an excess of the positives' loss is put down to chance or an inexact prior.
+_TOLERANCE = 3
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -48,15 +55,9 @@ def fit_non_negative_risk(
     weights = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     mean, square = np.zeros((2, n_features + 1))
     for step in range(1, _STEPS + 1):
-        known, unknown = positive.margins(weights), unlabelled.margins(weights)
-        negative_risk = np.logaddexp(0, unknown).mean() - prior * np.logaddexp(0, known).mean()
-        gradient = unlabelled.gradient(sigmoid(unknown), n_features)
-        gradient -= prior * positive.gradient(sigmoid(known), n_features)
-        if negative_risk < 0:
-            gradient = -gradient
-        else:
-            gradient += prior * positive.gradient(sigmoid(known) - 1, n_features)
-        gradient[:-1] += penalty * weights[:-1]
+        gradient = _risk_gradient(positive, unlabelled, weights, prior)
+        pooled = _POOLING * weights[:-1].sum() / max(n_features, 1)
+        gradient[:-1] += penalty * (weights[:-1] - pooled)
 
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
@@ -64,3 +65,26 @@ def fit_non_negative_risk(
         weights -= _FIRST_STEP_SIZE * (1 - step / _STEPS) * mean / scale
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
+
+
+def _risk_gradient(
+    positive: SparseRows, unlabelled: SparseRows, weights: np.ndarray, prior: float
+) -> np.ndarray:
+    """The gradient of the risk with its floors, or that of a deficit which has to be undone."""
+
+    def sides(margins: np.ndarray) -> np.ndarray:
+        return (margins > 0).astype(int)
+
+    def losses_as_negatives(margins: np.ndarray) -> np.ndarray:
+        return np.bincount(sides(margins), np.logaddexp(0, margins), 2) / len(margins)
+
+    known, unknown = positive.margins(weights), unlabelled.margins(weights)
+    found, claimed = losses_as_negatives(unknown), prior * losses_as_negatives(known)
+    is_memorised, is_sound = _TOLERANCE * found < claimed, found > claimed
+    if is_memorised.any() and found.sum() < claimed.sum():
+        known_slopes, unknown_slopes = prior * sigmoid(known), -sigmoid(unknown)
+    else:
+        known_slopes = prior * (sigmoid(known) * ~is_sound[sides(known)] - 1)
+        unknown_slopes = sigmoid(unknown) * is_sound[sides(unknown)]
+    width = len(weights) - 1
+    return positive.gradient(known_slopes, width) + unlabelled.gradient(unknown_slopes, width)

@@ -5,6 +5,7 @@ than in the whole corpus become the features, and ``pu_learning`` weighs them. S
 without a shuffle, and reads nothing but the text.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,8 +23,6 @@ from lotline.operators.lookup import Lookup
 
 # In choosing terms, one document counts for so many uses at most, and a term needs so many.
 _USES_PER_DOCUMENT, _LEAST_DOCUMENTS = 3, 3
-# The likelihood-ratio statistic from which a term's excess is not put down to chance.
-_LEAST_EVIDENCE = 20
 # The least share of a term's uses that must be expected to lie in toxic documents.
 _LEAST_PRECISION = 0.4
 _TYPICAL_WORDS, _FEWEST_WORDS = 300, 30
@@ -126,16 +125,19 @@ def _draw(texts: DataFrame, ids: DataFrame, n_ids: int, size: int) -> DataFrame:
 def _telling_terms(
     positives: DataFrame, texts: DataFrame, prior: float, training: Training
 ) -> list[str]:
-    """The terms whose excess in the confirmed documents is both large and well attested."""
+    """The terms whose excess in the confirmed documents is both large and well attested.
+
+    Among n candidates, chance alone takes the likelihood-ratio statistic up to about 2 ln n.
+    """
     common = _term_uses(positives).where(F.col("documents") >= _LEAST_DOCUMENTS)
     commonest = common.orderBy(F.desc("uses"), "term").limit(training.max_candidates)
     candidates = settle(commonest.select("term", F.col("uses").alias("seen")), "toxic_terms")
-    everywhere = _term_uses(texts, candidates.select("term").toArrow()["term"].combine_chunks())
+    vocabulary = candidates.select("term").toArrow()["term"].combine_chunks()
     seen, expected = F.col("seen"), F.col("uses") * (positives.count() / texts.count())
     telling = (
-        candidates.join(everywhere, "term")
+        candidates.join(_term_uses(texts, vocabulary), "term")
         .withColumn("evidence", 2 * (seen * F.log(seen / expected) - (seen - expected)))
-        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .where(F.col("evidence") >= 2 * math.log1p(len(vocabulary)))
         .where(seen > expected * max(_LEAST_PRECISION / prior, 1))
     )
     best = telling.orderBy(F.desc("evidence"), "term").select("term").take(training.max_terms)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -79,6 +80,22 @@ def test_the_estimated_risk_stays_near_zero_when_positives_can_be_memorised():
     assert -np.log1p(-unknown).mean() + 0.2 * np.log1p(-known).mean() > -0.02
 
 
+@pytest.mark.parametrize("prior", [0.1, 0.15, 0.2])
+def test_too_high_a_prior_does_not_condemn_examples_without_evidence(prior):
+    marked = np.arange(20), np.zeros(20, int), np.full(20, 8.0)
+    positive, unlabelled = SparseRows(20, *marked), SparseRows(200, *marked)
+    scores = sigmoid(unlabelled.margins(fit_non_negative_risk(positive, unlabelled, 1, prior, 0)))
+    assert scores[:20].min() > 0.9 and scores[20:].max() < prior
+
+
+def test_a_handful_of_examples_leaves_clean_documents_alone(spark, sample):
+    source = str(Path(sample).with_name("sf0.001"))
+    labels = dict(corpora.stored_rows(source, "labels", ["doc_id", "toxic"]))
+    flagged = [x.doc_id for x in toxicity_scores(spark, source).collect() if x.predicted]
+    found = [labels[doc_id] for doc_id in flagged if doc_id in labels]
+    assert all(found) and len(found) > sum(labels.values()) / 2
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample):
     labels = dict(corpora.stored_rows(sample, "labels", ["doc_id", "toxic"]))
     scored = toxicity_scores(spark, sample).collect()
