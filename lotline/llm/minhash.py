@@ -69,6 +69,10 @@ class MinHasher:
             texts, lambda *sets: {"shingles": as_binary(*sets)}, "shingles binary"
         )
 
+    def bands(self, texts: pa.Array) -> np.ndarray:
+        """The ``bands`` of ``sketches`` for texts inside a task, end to end."""
+        return self._bands(self._minima(*self._shingles(texts)))
+
     def signature_matrix(self, signatures: pa.Array) -> np.ndarray:
         """A column of signatures with one row for each."""
         joined = b"".join(signatures.to_numpy(zero_copy_only=False))

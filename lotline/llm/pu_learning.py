@@ -30,12 +30,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """``n_rows`` examples: ``rows[i]`` has ``values[i]`` for the feature ``features[i]``."""
+    """``n_rows`` examples: ``rows[i]`` has ``values[i]`` for the feature ``features[i]``.
+
+    Each example's loss is multiplied by its ``importance``.
+    """
 
     n_rows: int
     rows: np.ndarray
     features: np.ndarray
     values: np.ndarray
+    importance: np.ndarray | float = 1.0
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each example's log-odds. The last weight is the intercept."""
@@ -44,6 +48,7 @@ class SparseRows:
 
     def gradient(self, slopes: np.ndarray, n_features: int) -> np.ndarray:
         """The gradient of a mean loss that has these ``slopes`` at the examples' margins."""
+        slopes = slopes * self.importance
         sums = np.bincount(self.features, self.values * slopes[self.rows], n_features)
         return np.append(sums, slopes.sum()) / self.n_rows
 
@@ -54,6 +59,7 @@ def fit_non_negative_risk(
     """The weights, each evidence for the positive class or 0, and then the intercept."""
     weights = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     mean, square = np.zeros((2, n_features + 1))
+    penalty *= np.mean(unlabelled.importance)
     for step in range(1, _STEPS + 1):
         gradient = _risk_gradient(positive, unlabelled, weights, prior)
         pooled = _POOLING * weights[:-1].sum() / max(n_features, 1)
@@ -75,11 +81,13 @@ def _risk_gradient(
     def sides(margins: np.ndarray) -> np.ndarray:
         return (margins > 0).astype(int)
 
-    def losses_as_negatives(margins: np.ndarray) -> np.ndarray:
-        return np.bincount(sides(margins), np.logaddexp(0, margins), 2) / len(margins)
+    def losses_as_negatives(examples: SparseRows, margins: np.ndarray) -> np.ndarray:
+        losses = examples.importance * np.logaddexp(0, margins)
+        return np.bincount(sides(margins), losses, 2) / examples.n_rows
 
     known, unknown = positive.margins(weights), unlabelled.margins(weights)
-    found, claimed = losses_as_negatives(unknown), prior * losses_as_negatives(known)
+    found = losses_as_negatives(unlabelled, unknown)
+    claimed = prior * losses_as_negatives(positive, known)
     is_memorised, is_sound = _TOLERANCE * found < claimed, found > claimed
     if is_memorised.any() and found.sum() < claimed.sum():
         known_slopes, unknown_slopes = prior * sigmoid(known), -sigmoid(unknown)

@@ -1,20 +1,22 @@
 """A toxicity classifier learned from confirmed toxic documents and unlabelled text.
 
 No document is ever taken to be clean. Terms that are far more common in the confirmed documents
-than in the whole corpus become the features, and ``pu_learning`` weighs them. Scoring is one pass
-without a shuffle, and reads nothing but the text.
+than in the whole corpus become the features, and ``pu_learning`` weighs them. Copies of a
+confirmed document count as one, or each of its ordinary words would look like an insult. Scoring
+is one pass without a shuffle, and reads nothing but the text.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import bounds_of, chunks
+from lotline.llm.copy_weights import CopyWeights
 from lotline.llm.frames import Carried, decodable_text, document_id
 from lotline.llm.pu_learning import SparseRows, fit_non_negative_risk, sigmoid
 from lotline.llm.scratch import lean_settings, settle
@@ -26,6 +28,8 @@ _USES_PER_DOCUMENT, _LEAST_DOCUMENTS = 3, 3
 # The least share of a term's uses that must be expected to lie in toxic documents.
 _LEAST_PRECISION = 0.4
 _TYPICAL_WORDS, _FEWEST_WORDS = 300, 30
+# Counted as if every text used it to the full, this term gives the total weight of the texts.
+_EVERY_TEXT = ""
 
 
 @dataclass(frozen=True)
@@ -82,8 +86,9 @@ class ToxicityModel:
         positives = settle(drawn, "toxic_examples")
         unlabelled = _draw(texts, ids, n_docs, training.max_unlabelled)
         with lean_settings(docs.sparkSession):
-            terms = _telling_terms(positives, texts, prior, training)
-            examples = [_collect_features(sample, terms) for sample in (positives, unlabelled)]
+            copies = CopyWeights.among(positives)
+            terms = _telling_terms(positives, texts, copies, prior, training)
+            examples = [_collect_features(x, terms, copies) for x in (positives, unlabelled)]
         return cls(terms, fit_non_negative_risk(*examples, len(terms), prior, training.penalty))
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -123,48 +128,58 @@ def _draw(texts: DataFrame, ids: DataFrame, n_ids: int, size: int) -> DataFrame:
 
 
 def _telling_terms(
-    positives: DataFrame, texts: DataFrame, prior: float, training: Training
+    positives: DataFrame, texts: DataFrame, copies: CopyWeights, prior: float, training: Training
 ) -> list[str]:
     """The terms whose excess in the confirmed documents is both large and well attested.
 
     Among n candidates, chance alone takes the likelihood-ratio statistic up to about 2 ln n.
     """
-    common = _term_uses(positives).where(F.col("documents") >= _LEAST_DOCUMENTS)
+    common = _term_uses(positives, copies).where(F.col("documents") >= _LEAST_DOCUMENTS)
     commonest = common.orderBy(F.desc("uses"), "term").limit(training.max_candidates)
-    candidates = settle(commonest.select("term", F.col("uses").alias("seen")), "toxic_terms")
-    vocabulary = candidates.select("term").toArrow()["term"].combine_chunks()
-    seen, expected = F.col("seen"), F.col("uses") * (positives.count() / texts.count())
-    telling = (
-        candidates.join(_term_uses(texts, vocabulary), "term")
-        .withColumn("evidence", 2 * (seen * F.log(seen / expected) - (seen - expected)))
-        .where(F.col("evidence") >= 2 * math.log1p(len(vocabulary)))
-        .where(seen > expected * max(_LEAST_PRECISION / prior, 1))
-    )
-    best = telling.orderBy(F.desc("evidence"), "term").select("term").take(training.max_terms)
-    return [row.term for row in best]
-
-
-def _term_uses(texts: DataFrame, vocabulary: pa.Array | None = None) -> DataFrame:
-    """The ``uses`` and ``documents`` of the terms in ``vocabulary``, or of all."""
-
-    def tally(found: TermCounts) -> np.ndarray:
-        weights = (np.minimum(found.counts, _USES_PER_DOCUMENT), None)
-        return np.array([np.bincount(found.terms, x, len(found.vocabulary)) for x in weights], int)
+    candidates = commonest.toArrow()
+    vocabulary, seen = candidates["term"].combine_chunks(), candidates["uses"].to_numpy()
+    everywhere = _term_uses(texts, copies, vocabulary).toArrow()
+    uses = everywhere["uses"].take(pc.index_in(vocabulary, everywhere["term"])).to_numpy()
+    # No term is commoner than _EVERY_TEXT, so it comes first.
+    expected = uses * (seen[:1] / uses[:1])
+    evidence = 2 * (seen * np.log(seen / expected) - (seen - expected))
+    precision = prior * (seen / positives.count()) / (uses / texts.count())
+    is_attested = (seen > expected) & (evidence >= 2 * np.log1p(len(vocabulary)))
+    telling = np.flatnonzero(is_attested & (precision > _LEAST_PRECISION))
+    best = telling[np.argsort(-evidence[telling], kind="stable")[: training.max_terms]]
+    return vocabulary.take(best).to_pylist()
+
+
+def _term_uses(
+    texts: DataFrame, copies: CopyWeights, vocabulary: pa.Array | None = None
+) -> DataFrame:
+    """The weighted ``uses`` and ``documents`` of the terms in ``vocabulary``, or of all."""
+
+    def tally(part: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        found, weights = TermCounts.of(part, vocabulary), copies.of(part)
+        documents = weights[found.texts]
+        uses = documents * np.minimum(found.counts, _USES_PER_DOCUMENT)
+        sums = [np.bincount(found.terms, x, len(found.vocabulary)) for x in (uses, documents)]
+        overall = weights.sum() * np.array([_USES_PER_DOCUMENT, 1])
+        return found.vocabulary, np.column_stack([overall, sums])
 
     def listed(spellings: pa.Array, tallies: np.ndarray) -> pa.RecordBatch:
-        table = pa.record_batch([spellings, *tallies], ["term", "uses", "documents"])
+        terms = pa.concat_arrays([pa.array([_EVERY_TEXT]), spellings])
+        table = pa.record_batch([terms, *tallies], ["term", "uses", "documents"])
         return table.filter(tallies[0] > 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch["text"][part] for batch in batches for part in chunks(batch["text"]))
-        counted = (TermCounts.of(part, vocabulary) for part in parts)
         if vocabulary is None:
-            yield from (listed(found.vocabulary, tally(found)) for found in counted)
+            yield from (listed(*tally(part)) for part in parts)
         else:
-            yield listed(vocabulary, sum(map(tally, counted), np.zeros((2, len(vocabulary)), int)))
+            total = sum((tally(part)[1] for part in parts), np.zeros((2, len(vocabulary) + 1)))
+            yield listed(vocabulary, total)
 
-    tallies = texts.select("text").mapInArrow(count, "term string, uses long, documents long")
-    return tallies.groupBy("term").agg(*(F.sum(x).alias(x) for x in ("uses", "documents")))
+    tallies = texts.select("text").mapInArrow(count, "term string, uses double, documents double")
+    # Rounding hides the order in which the tasks' sums were added up.
+    totals = (F.round(F.sum(x), 4).alias(x) for x in ("uses", "documents"))
+    return tallies.groupBy("term").agg(*totals)
 
 
 def _features(texts: pa.Array, terms: Sequence[str]) -> SparseRows:
@@ -175,7 +190,7 @@ def _features(texts: pa.Array, terms: Sequence[str]) -> SparseRows:
     return SparseRows(len(texts), found.texts, found.terms, values)
 
 
-def _collect_features(sample: DataFrame, terms: Sequence[str]) -> SparseRows:
+def _collect_features(sample: DataFrame, terms: Sequence[str], copies: CopyWeights) -> SparseRows:
     """The features of a bounded sample. Its texts stay on the executors."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +200,11 @@ def _collect_features(sample: DataFrame, terms: Sequence[str]) -> SparseRows:
                 bounds = bounds_of(np.bincount(found.rows, minlength=found.n_rows))
                 columns = (found.features, found.values)
                 lists = (pa.ListArray.from_arrays(bounds, column) for column in columns)
-                yield pa.record_batch([batch["doc_id"][part], *lists], ["id", "features", "values"])
+                described = [batch["doc_id"][part], copies.of(batch["text"][part]), *lists]
+                yield pa.record_batch(described, ["id", "weight", "features", "values"])
 
-    schema = "id long, features array<long>, values array<double>"
+    schema = "id long, weight double, features array<long>, values array<double>"
     table = sample.mapInArrow(describe, schema).toArrow().sort_by("id")
     features, values = (table[name].combine_chunks() for name in ("features", "values"))
     columns = (features.value_parent_indices(), features.flatten(), values.flatten())
-    return SparseRows(len(table), *(column.to_numpy() for column in columns))
+    return SparseRows(len(table), *(x.to_numpy() for x in (*columns, table["weight"])))

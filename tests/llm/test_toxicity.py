@@ -12,7 +12,7 @@ from lotline.llm.queries import toxicity_scores
 from lotline.llm.toxicity import ToxicityModel, Training
 from lotline.workspace import small_table
 from tests.llm import corpora
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, edited, prose
 
 # Insults made up for the test; each takes various endings.
 INSULTS = ("grumph", "snarkl", "blerg")
@@ -46,6 +46,21 @@ def test_confirmed_examples_alone_find_the_unconfirmed(spark, model):
     assert [row.doc_id for row in scored if row.predicted] == list(range(420, 1400, 7))
 
 
+@pytest.mark.parametrize("n_edits", [0, 3])
+def test_a_third_of_the_corpus_may_be_copies_of_one_toxic_text(spark, n_edits):
+    rng = random.Random(11)
+    harmless = prose(rng, 300)
+    original = insulted(rng, harmless)
+    copies = [(-n, " ".join(edited(rng, original, n_edits))) for n in range(1, 701)]
+    docs = documents(spark, corpus() + copies)
+    labels = labels_of(spark, [(n, int(n < 0 or n % 7 == 0)) for n in range(-700, 1400, 2)])
+    model = ToxicityModel.fit(docs, labels)
+    assert len(model.terms) < 100
+    tested = [*corpus(), (-1, " ".join(original)), (-2, " ".join(harmless))]
+    scored = model.score(documents(spark, tested)).collect()
+    assert {row.doc_id for row in scored if row.predicted} == {-1, *range(0, 1400, 7)}
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     long = "calm words " * 100_000
     rows = [(1, None), (2, ""), (None, "GRUMPHISH, blergs!"), (3, long), (4, long + "blerg " * 999)]
